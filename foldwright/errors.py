@@ -1,18 +1,23 @@
 """The ways in which a job refuses to go on."""
 
 from collections.abc import Sequence
+from typing import Any
 
 
 class Refusal(Exception):
-    """A job cannot give a trustworthy result, so it gives none."""
+    """A job cannot give a trustworthy result, so it gives none. ``known`` is what it did find."""
+
+    def __init__(self, reason: str, **known: Any):
+        super().__init__(reason)
+        self.known = known
 
 
 class MissingInputs(Refusal):
     """Input files are absent. All of them are named at once."""
 
-    def __init__(self, names: Sequence[str]):
-        self.names = list(names)
-        super().__init__(f"absent input files: {', '.join(self.names)}")
+    def __init__(self, missing_files: Sequence[str], **known: Any):
+        reason = f"absent input files: {', '.join(missing_files)}"
+        super().__init__(reason, missing_files=list(missing_files), **known)
 
 
 class InvalidData(Refusal):

@@ -6,7 +6,8 @@ plan building fast on wide tables, where each Column method would be a call into
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of the expressions, balanced so that thousands of them nest only shallowly."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})"
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested constant, sent as one JSON text that Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def pick(values: Iterable[str | float | bool | None], index: str) -> str:
     """The constant at the place, counted from 0, that the expression ``index`` gives."""
     return f"{array(map(literal, values))}[{index}]"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructField
 
-from foldwright.functions.sql import literal, quoted
+from foldwright.functions.sql import literal, quoted, total
 
 # The category of a missing value, and the pattern of a row that lacks nothing.
 MISSING_MARKER = "__MISSING__"
@@ -76,11 +76,12 @@ def category_text(field: StructField) -> str:
 
 
 def missing_count(fields: Sequence[StructField]) -> str:
-    """How many of the columns a row lacks. The sum is balanced, so wide tables nest shallowly."""
-    if len(fields) <= 1:
-        return f"int({is_missing(fields[0])})" if fields else "0"
-    half = len(fields) // 2
-    return f"({missing_count(fields[:half])} + {missing_count(fields[half:])})"
+    """How many of the columns a row lacks.
+
+    The terms must not be spelled like the missing indicators. Catalyst doubles a projection's
+    constraints for each term that is also selected by itself, and would never finish planning.
+    """
+    return total([f"if({is_missing(field)}, 1, 0)" for field in fields])
 
 
 def missing_pattern(fields: Sequence[StructField]) -> str:

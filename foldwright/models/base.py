@@ -6,23 +6,13 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.ml import Transformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwright.operators.encoders import Dictionary, Encoder
 from foldwright.sources.storage import Location
 
-# The columns through which Spark's classifiers are used.
+# The column through which Spark's learners get a row's features.
 VECTOR = "_vector"
-CLASSIFIER_COLUMNS = {
-    "featuresCol": VECTOR,
-    "labelCol": "target",
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "_margins",
-    "predictionCol": "_class",
-}
 MODEL_DOCUMENT = "model.json"
 
 
@@ -47,13 +37,6 @@ class Model(ABC):
         return {}
 
 
-def with_probability(classifier: Transformer, vectors: DataFrame, output: str) -> DataFrame:
-    """Replace the vector column by the classifier's probability of label 1."""
-    scored = classifier.transform(vectors)
-    positive = vector_to_array(F.col("_probabilities"))[1]
-    return scored.withColumn(output, positive).drop(VECTOR, "_probabilities", "_margins", "_class")
-
-
 def save_encoder(encoder: Encoder, folder: Location) -> dict[str, Any]:
     """Write a single fit's large dictionaries, and return the rest for the model document."""
     if encoder.table is not None:

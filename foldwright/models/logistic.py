@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.sql import literal, named, quoted
+from foldwright.functions.sql import constant, literal, named, quoted, total
 from foldwright.functions.values import finite_or_null
-from foldwright.models.base import (
-    CLASSIFIER_COLUMNS,
-    MODEL_DOCUMENT,
-    VECTOR,
-    Model,
-    load_encoder,
-    save_encoder,
-    with_probability,
-)
+from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
 from foldwright.operators.encoders import Encoder
 from foldwright.runtime import Record, local_table
 from foldwright.sources.storage import Location
 
 INTERCEPT = "__intercept__"
+# Spark stops once 20 iterations together gain less than this share of the objective. That
+# leaves it about a millionth above the minimum, and each further iteration is a pass over the rows.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -43,6 +37,12 @@ class Design:
         """The number of indicators of each categorical feature."""
         return {name: entry.size for name, entry in self.encoder.fits[0].items()}
 
+    @property
+    def starts(self) -> dict[str, int]:
+        """The place in the vector of each categorical feature's first indicator."""
+        places = accumulate(self.sizes.values(), initial=len(self.scaling))
+        return dict(zip(self.sizes, places, strict=False))
+
     def with_vector(self, rows: DataFrame) -> DataFrame:
         numbers = {f"_number_{no}": _scaled(stats) for no, stats in enumerate(self.scaling)}
         slots = [f"_slot_{no}" for no in range(len(self.sizes))]
@@ -58,80 +58,89 @@ class Design:
         if slots:
             one_hot = OneHotEncoder(inputCols=slots, outputCols=indicators)
             parts = one_hot.fit(parts).transform(parts)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
-        return assembler.transform(parts).selectExpr(*map(quoted, rows.columns), VECTOR)
+        return VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(parts)
 
 
 @dataclass(frozen=True)
 class LogisticModel(Model):
-    """Minimises summed log loss plus half the summed squared weights, intercept unpenalised."""
+    """Minimises summed log loss plus half the summed squared weights, intercept unpenalised.
+
+    Scoring needs no vectors: it is arithmetic on the numbers and one lookup per category.
+    """
 
     design: Design
-    classifier: LogisticRegressionModel
+    coefficients: list[float]
+    intercept: float
 
     @classmethod
     def fit(cls, training: TrainingSet, fit: int) -> LogisticModel:
         design = Design(training.encoder(fit), training.scaling(fit))
         # Spark minimises the mean loss, so the penalty is divided by the number of rows too.
         learner = LogisticRegression(
+            featuresCol=VECTOR,
+            labelCol="target",
             regParam=1 / training.kinds[fit].row_count,
             standardization=False,
             maxIter=training.settings.logistic_iterations,
-            **CLASSIFIER_COLUMNS,
+            tol=TOLERANCE,
         )
-        return cls(design, learner.fit(training.matrix(fit, design.with_vector)))
+        fitted = learner.fit(training.matrix(fit, design.with_vector))
+        return cls(design, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return with_probability(self.classifier, self.design.with_vector(rows), output)
+        probability = F.expr("1 / (1 + exp(-_margin))")
+        return self._with_margin(rows).withColumn(output, probability).drop("_margin")
 
     def objective(self, rows: DataFrame) -> float:
         """The minimised sum, evaluated on labelled rows."""
-        scored = self.classifier.transform(self.design.with_vector(rows))
-        margins = scored.select("target", vector_to_array(F.col("_margins"))[1].alias("margin"))
-        (loss,) = margins.selectExpr(
-            "sum(greatest(margin, 0) - target * margin + log1p(exp(-abs(margin))))"
-        ).first()
-        weights = self.classifier.coefficients
-        return loss + float(weights.dot(weights)) / 2
+        log_loss = "greatest(_margin, 0) - target * _margin + log1p(exp(-abs(_margin)))"
+        (loss,) = self._with_margin(rows).selectExpr(f"sum({log_loss})").first()
+        return loss + sum(weight**2 for weight in self.coefficients) / 2
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """One row per coefficient: ``feature``, ``category`` (empty for numbers) and ``weight``."""
-        coefficients = [*self.classifier.coefficients.toArray(), self.classifier.intercept]
-        by_slot = spark.createDataFrame(
-            pa.table({"slot": range(len(coefficients)), "weight": coefficients})
-        )
-        widths = [
-            *((stats["feature"], 1) for stats in self.design.scaling),
-            *self.design.sizes.items(),
-            (INTERCEPT, 1),
-        ]
-        starts, start = [], 0
-        for feature, width in widths:
-            starts.append({"feature": feature, "start": start})
-            start += width
-        features = local_table(spark, starts, "feature string, start bigint")
-        single = features.where(~F.col("feature").isin(list(self.design.sizes)))
-        return (
-            self.design.encoder.codes(spark)
-            .join(F.broadcast(features), "feature")
-            .unionByName(single.selectExpr("*", "'' AS category", "0 AS code"))
-            .selectExpr("feature", "category", "start + code AS slot")
-            .join(by_slot, "slot")
-            .drop("slot")
+        numerical = (stats["feature"] for stats in self.design.scaling)
+        plain = [*zip(numerical, self.coefficients, strict=False), (INTERCEPT, self.intercept)]
+        start = constant(self.design.starts, "map<string, int>")
+        indicators = self.design.encoder.codes(spark).select(
+            "feature",
+            "category",
+            self._coefficient_array[start[F.col("feature")] + F.col("code")].alias("weight"),
         )
+        rows = [{"feature": name, "category": "", "weight": weight} for name, weight in plain]
+        return indicators.unionByName(local_table(spark, rows, indicators.schema))
 
     def save(self, folder: Location) -> None:
-        self.classifier.save((folder / "classifier").uri)
-        encoder = save_encoder(self.design.encoder, folder)
-        document = {"kind": "logistic", **encoder, "scaling": self.design.scaling}
-        (folder / MODEL_DOCUMENT).write_json(document)
+        (folder / MODEL_DOCUMENT).write_json(
+            {
+                "kind": "logistic",
+                **save_encoder(self.design.encoder, folder),
+                "scaling": self.design.scaling,
+                "coefficients": self.coefficients,
+                "intercept": self.intercept,
+            }
+        )
 
     @classmethod
     def load(cls, document: dict[str, Any], folder: Location) -> LogisticModel:
         design = Design(load_encoder(document, folder), document["scaling"])
-        return cls(design, LogisticRegressionModel.load((folder / "classifier").uri))
+        return cls(design, document["coefficients"], document["intercept"])
+
+    @property
+    def _coefficient_array(self) -> Column:
+        return constant(self.coefficients, "array<double>")
+
+    def _with_margin(self, rows: DataFrame) -> DataFrame:
+        encoder = self.design.encoder
+        terms = [literal(self.intercept)]
+        for stats, weight in zip(self.design.scaling, self.coefficients, strict=False):
+            terms.append(f"{literal(weight)} * {_scaled(stats)}")
+        for name, start in self.design.starts.items():
+            terms.append(f"coalesce(_coefficients[{start} + {encoder.code_column(name)}], 0)")
+        coded = encoder.with_codes(rows).withColumn("_coefficients", self._coefficient_array)
+        return coded.selectExpr(*map(quoted, rows.columns), f"{total(terms)} AS _margin")
 
 
 def _scaled(stats: Record) -> str:
     median, mean, scale = (literal(stats[f"{name}_value"]) for name in ("median", "mean", "scale"))
-    return f"(coalesce({finite_or_null(quoted(stats['feature']))}, {median}) - {mean}) / {scale}"
+    return f"((coalesce({finite_or_null(quoted(stats['feature']))}, {median}) - {mean}) / {scale})"

@@ -17,7 +17,7 @@ from foldwright.runtime import Record, materialize, parallelism, records
 from foldwright.settings import Settings
 
 # Learners run one job per step, so a task should have enough rows to outweigh its start.
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 50_000
 
 
 class TrainingSet:
@@ -27,7 +27,9 @@ class TrainingSet:
         self.settings = settings
         self.folds = range(settings.fold_count if fold_count is None else fold_count)
         self.full_fit = len(self.folds)
-        self.rows = materialize(folded.repartition("id"))
+        tasks = math.ceil(folded.count() / ROWS_PER_TASK)
+        self._partitions = max(1, min(tasks, parallelism(folded.sparkSession)))
+        self.rows = materialize(self._by_id(folded))
         self._fitted: dict[str, Any] = {}
         self._locks = {name: threading.Lock() for name in ("kinds", "encoder", "scaling")}
 
@@ -56,13 +58,16 @@ class TrainingSet:
         return sorted((row for row in fitted if row["fold"] == fit), key=lambda row: row["feature"])
 
     def matrix(self, fit: int, with_vector: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The fit's labelled vectors, laid out by id so that seeded row sampling is repeatable."""
-        tasks = math.ceil(self.kinds[fit].row_count / ROWS_PER_TASK)
-        partitions = max(1, min(tasks, parallelism(self.rows.sparkSession)))
-        vectors = with_vector(self.fitting_rows(fit)).select("id", "target", VECTOR)
-        return materialize(
-            vectors.repartition(partitions, "id").sortWithinPartitions("id").drop("id")
-        )
+        """The fit's labelled vectors, materialized for a learner's many passes."""
+        vectors = with_vector(self.fitting_rows(fit))
+        if self.encoder(fit).table is not None:
+            # Joining a large dictionary may have shuffled the rows.
+            vectors = self._by_id(vectors)
+        return materialize(vectors.select("target", VECTOR))
+
+    def _by_id(self, rows: DataFrame) -> DataFrame:
+        """A layout that depends on the ids alone, which makes seeded row sampling repeatable."""
+        return rows.repartition(self._partitions, "id").sortWithinPartitions("id")
 
     def _once(self, name: str, compute: Callable[[], Any]) -> Any:
         with self._locks[name]:

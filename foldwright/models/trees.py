@@ -8,21 +8,13 @@ from itertools import batched
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import array, literal, named, quoted
 from foldwright.functions.values import MISSING_MARKER, category_text, is_missing
-from foldwright.models.base import (
-    CLASSIFIER_COLUMNS,
-    MODEL_DOCUMENT,
-    VECTOR,
-    Model,
-    load_encoder,
-    save_encoder,
-    with_probability,
-)
+from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
 from foldwright.operators.auc import roc_auc
 from foldwright.operators.encoders import UNSEEN_CODE, Encoder
@@ -59,7 +51,8 @@ class TreeInputs:
     def with_vector(self, rows: DataFrame) -> DataFrame:
         features, arities = self.encoder.features, self.arities
         nominal = [{"idx": features.index(name), "num_vals": n} for name, n in arities.items()]
-        metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(features)}}
+        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+        metadata = {"ml_attr": {**attributes, "num_attrs": len(features)}}
         entries = array(f"double({self._entry(rows, name)})" for name in features)
         coded = self.encoder.with_codes(rows, listed_only=self.categories != "ordinal")
         vector = array_to_vector(F.expr(entries)).alias(VECTOR, metadata=metadata)
@@ -118,7 +111,12 @@ class TreeModel(Model):
                 return cls(inputs, first_trees(classifier, best), curve)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return with_probability(self.classifier, self.inputs.with_vector(rows), output)
+        classifier = self.classifier.setFeaturesCol(VECTOR).setProbabilityCol("_probabilities")
+        # An output without a name is not computed.
+        classifier.setRawPredictionCol("").setPredictionCol("")
+        scored = classifier.transform(self.inputs.with_vector(rows))
+        positive = vector_to_array(F.col("_probabilities"))[1]
+        return scored.withColumn(output, positive).drop(VECTOR, "_probabilities")
 
     @property
     def rounds(self) -> int:
@@ -182,21 +180,14 @@ def first_trees(classifier: GBTClassificationModel, count: int) -> GBTClassifica
     if count == classifier.getNumTrees:
         return classifier
     grown = classifier._java_obj
-    shortened = GBTClassificationModel(
+    return GBTClassificationModel(
         classifier._new_java_obj(
             "org.apache.spark.ml.classification.GBTClassificationModel",
             classifier.uid,
-            _leading(grown.trees(), count),
-            _leading(grown.treeWeights(), count),
+            grown.trees()[:count],
+            grown.treeWeights()[:count],
         )
     )
-    for name, column in CLASSIFIER_COLUMNS.items():
-        shortened.set(shortened.getParam(name), column)
-    return shortened
-
-
-def _leading(java_array, count: int):
-    return SparkSession.active()._jvm.java.util.Arrays.copyOf(java_array, count)
 
 
 def _prepare(
@@ -204,6 +195,8 @@ def _prepare(
 ) -> tuple[TreeInputs, GBTClassifier, DataFrame]:
     inputs = TreeInputs(family.categories, training.encoder(fit), training.kinds[fit].numerical)
     learner = GBTClassifier(
+        featuresCol=VECTOR,
+        labelCol="target",
         maxDepth=family.depth,
         minInstancesPerNode=family.min_leaf_rows,
         subsamplingRate=family.row_share,
@@ -211,6 +204,5 @@ def _prepare(
         stepSize=family.rate,
         maxBins=max([family.bins, *inputs.arities.values()]),
         seed=training.settings.seed,
-        **CLASSIFIER_COLUMNS,
     )
     return inputs, learner, training.matrix(fit, inputs.with_vector)

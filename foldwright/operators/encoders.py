@@ -6,7 +6,6 @@ A longer one stays a table and is joined. Codes are exact either way.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from foldwright.functions.sql import array, literal, named, pick, quoted
+from foldwright.functions.sql import array, constant, literal, named, pick, quoted
 from foldwright.functions.values import MISSING_MARKER, category_text, value_or_null
 from foldwright.operators.joins import lookup_join
 from foldwright.operators.kinds import FitKinds, in_every_fit, is_numerical_in_fit
@@ -81,10 +80,9 @@ class Encoder:
         unlisted = [] if listed_only else self._unlisted()
         listed = [name for name in self.categorical if name not in unlisted]
         text = {name: category_text(rows.schema[name]) for name in self.categorical}
-        lookup = json.dumps([self._codes_by_category(name) for name in listed])
-        coded = rows.withColumn(
-            "_codes", F.from_json(F.lit(lookup), "array<map<string, array<int>>>")
-        ).selectExpr(
+        lookups = [self._codes_by_category(name) for name in listed]
+        coded = rows.withColumn("_codes", constant(lookups, "array<map<string, array<int>>>"))
+        coded = coded.selectExpr(
             *map(quoted, rows.columns),
             *(
                 f"_codes[{no}][{text[name]}][{fit_no}] AS {self.code_column(name)}"

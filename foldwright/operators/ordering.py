@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,7 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwright.functions.sql import named, quoted
+from foldwright.functions.sql import constant, named, quoted
 from foldwright.runtime import materialize, parallelism
 
 VALUE_RANGE = "value_range"
@@ -43,7 +42,7 @@ def number_rows(table: DataFrame, order: Sequence[str | Column]) -> Numbered:
     for part, first, size in sorted(extents.collect()):
         shifts += [row_count - first] * (part + 1 - len(shifts))
         row_count += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
+    shift = constant(shifts, "array<bigint>")[F.col("_part")]
     rows = parts.withColumn("position", F.col("_serial") + shift).drop("_part", "_serial")
     return Numbered(rows, row_count)
 

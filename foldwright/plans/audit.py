@@ -6,8 +6,8 @@ Its outputs have one row per column or fewer, so each is a single file that a re
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any
 
+from foldwright.errors import Refusal
 from foldwright.functions.values import is_numeric
 from foldwright.operators import drift, duplicates, label, missing, profile
 from foldwright.operators.layout import feature_fields
@@ -83,10 +83,11 @@ def run_audit(workspace: Workspace, inputs: Inputs) -> Record:
     return summary
 
 
-def write_blocked_audit(workspace: Workspace, reason: str, **known: Any) -> None:
-    """Leave empty tables and the reason in place of findings, so that none are taken as current."""
-    status = {"status": BLOCKED_DATA, "generated_at": now_text(), "reason": reason, **known}
-    sections = {"Reason": reason, "What is known": markdown.facts(known)}
+def write_blocked_audit(workspace: Workspace, refusal: Refusal) -> None:
+    """Leave empty tables and the reason in place of findings, so that none pass as current."""
+    reason = str(refusal)
+    status = {"status": BLOCKED_DATA, "generated_at": now_text(), "reason": reason, **refusal.known}
+    sections = {"Reason": reason, "What is known": markdown.facts(refusal.known)}
     _write(workspace, {}, status, status, sections)
 
 

@@ -88,9 +88,8 @@ def block_incomplete_deliveries(
 
     def block(delivery: Row) -> None:
         folder = output / safe_name(delivery.delivery)
-        reason = str(MissingInputs(delivery.missing_files))
         workspace = Workspace(spark, folder.uri, settings or Settings())
-        record_blocked_stage(workspace, reason, **delivery.asDict())
+        record_blocked_stage(workspace, MissingInputs(**delivery.asDict()))
 
     for batch in batched(deliveries.incomplete_deliveries(lines).toLocalIterator(), BATCH_SIZE):
         concurrently(spark, block, batch)

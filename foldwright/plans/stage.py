@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
 
-from foldwright.errors import InvalidData
+from foldwright.errors import InvalidData, Refusal
 from foldwright.operators.folds import require_enough_rows
 from foldwright.operators.ledger import COMPLETE
 from foldwright.plans.audit import BLOCKED_DATA, run_audit, write_blocked_audit
@@ -33,9 +32,7 @@ def run_stage(workspace: Workspace, inputs: Inputs) -> list[Record]:
         require_enough_rows(inputs.train, workspace.settings.fold_count)
         run_audit(workspace, inputs)
     except InvalidData as error:
-        record_blocked_stage(workspace, str(error))
-        refresh_reports(workspace)
-        return [_step(name, BLOCKED) for name in STEPS]
+        return block_stage(workspace, error)
     steps = [_step("audit", COMPLETE, len((workspace / "audit/column_summary.csv").read_csv()))]
 
     try:
@@ -54,10 +51,17 @@ def run_stage(workspace: Workspace, inputs: Inputs) -> list[Record]:
     return [*steps, _step("reports", report["status"], len(report["scores"]))]
 
 
-def record_blocked_stage(workspace: Workspace, reason: str, **known: Any) -> None:
-    """Say in every output that the stage could not start. No finding or score is made up."""
-    write_blocked_audit(workspace, reason, **known)
-    _record_untrained(workspace, reason)
+def block_stage(workspace: Workspace, refusal: Refusal) -> list[Record]:
+    """Record a stage that cannot start, refresh the reports, and return every step as blocked."""
+    record_blocked_stage(workspace, refusal)
+    refresh_reports(workspace)
+    return [_step(name, BLOCKED) for name in STEPS]
+
+
+def record_blocked_stage(workspace: Workspace, refusal: Refusal) -> None:
+    """Say in audit, fold report and ledger why there is no result. No finding is made up."""
+    write_blocked_audit(workspace, refusal)
+    _record_untrained(workspace, str(refusal))
 
 
 def _record_untrained(workspace: Workspace, reason: str) -> None:

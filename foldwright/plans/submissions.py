@@ -97,12 +97,19 @@ def submit_file(
     return published[0]
 
 
+def submit_run(
+    workspace: Workspace, files: DataFrame, experiment_id: str, form: Form, ledger: DataFrame
+) -> Record:
+    """Make a submission of one run's test predictions."""
+    return submit_file(workspace, files, experiment_id + TEST_FILE_ENDING, form, ledger)
+
+
 def submit_best(workspace: Workspace, files: DataFrame, form: Form, ledger: DataFrame) -> Record:
     """Submit the best completed run. If its file is absent or invalid, no other run stands in."""
     best = best_completed_run(ledger)
     if best is None:
         raise InvalidData("the ledger has no completed run")
-    return submit_file(workspace, files, best + TEST_FILE_ENDING, form, ledger)
+    return submit_run(workspace, files, best, form, ledger)
 
 
 def _submit(

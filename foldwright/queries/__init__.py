@@ -3,3 +3,23 @@
 Beside a module stands one ending in ``_sql`` that states the same results in plain DuckDB SQL,
 written for clarity rather than scale. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if list(inspect.signature(function).parameters) == ["spark", "folder"]:
+                found[name] = function
+    return found

@@ -46,7 +46,7 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
     try:
         summary = audit.run_audit(workspace, Tables(spark, folder).inputs())
     except InvalidData as error:
-        audit.write_blocked_audit(workspace, str(error))
+        audit.write_blocked_audit(workspace, error)
         return local_table(spark, [{"status": submissions.BLOCKED}], _AUDIT)
     twins = summary["duplicate_audit"]
     headline = {

@@ -25,24 +25,19 @@ class CsvDelivery:
             if found := next(filter(Location.exists, candidates), None):
                 self.files[table] = found
 
-    @property
-    def missing_files(self) -> list[str]:
-        return [name for table, name in FILES.items() if table not in self.files]
-
-    def sample_shape(self) -> tuple[list[str] | None, int | None]:
-        """The template's columns and row count, as far as it is there."""
-        if "sample" not in self.files:
-            return None, None
-        sample = read_text_columns(self.files["sample"])
-        return sample.columns, sample.count()
-
     def load(self, id_column: str | None = None, target_column: str | None = None) -> Inputs:
         """Read the files, giving a column the same type in all of them."""
-        if self.missing_files:
-            raise MissingInputs(self.missing_files)
+        if absent := [name for table, name in FILES.items() if table not in self.files]:
+            raise MissingInputs(absent, **self._sample_shape())
         tables = [read_text_columns(self.files[table]) for table in FILES]
         return Inputs.from_tables(*with_inferred_types(tables), id_column, target_column)
 
+    def _sample_shape(self) -> dict[str, list[str] | int]:
+        if "sample" not in self.files:
+            return {}
+        sample = read_text_columns(self.files["sample"])
+        return {"sample_columns": sample.columns, "sample_count": sample.count()}
+
 
 def read_text_columns(file: Location) -> DataFrame:
     """A CSV file with every column as text. Only its header is read until the table is used."""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.errors import MissingInputs
 from foldwright.operators.folds import with_folds
 from foldwright.runtime import local_table
 from foldwright.sources.inputs import Inputs, Roles, with_role_names
@@ -72,7 +73,10 @@ class Tables:
 
     def inputs(self) -> Inputs:
         """Train, test and template, with their headers checked against each other."""
-        tables = (self[name] for name in ("train_rows", "test_rows", "submission_template"))
+        names = ("train_rows", "test_rows", "submission_template")
+        if absent := [f"{name}.parquet" for name in names if not self._location(name).exists()]:
+            raise MissingInputs(absent)
+        tables = (self[name] for name in names)
         return Inputs.from_tables(*tables, self.id_column, self.target_column)
 
     def _location(self, name: str) -> Location:

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+import contextlib
 import importlib
-import inspect
+import io
 import math
-import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from foldwright import queries
+from foldwright.queries import catalogue
+from foldwright.runtime import local_table
 
 
 def queries_with_sql() -> dict[str, tuple[Callable, str]]:
     """Every ready-made query that has a statement in the ``_sql`` module beside it."""
     found = {}
-    for module in pkgutil.iter_modules(queries.__path__):
-        if module.name.endswith("_sql"):
-            continue
-        code = importlib.import_module(f"{queries.__name__}.{module.name}")
-        statements = importlib.import_module(f"{code.__name__}_sql")
-        for name, function in inspect.getmembers(code, inspect.isfunction):
-            if function.__module__ == code.__name__ and hasattr(statements, name.upper()):
-                found[name] = function, getattr(statements, name.upper())
+    for name, query in catalogue().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if statement := getattr(statements, name.upper(), None):
+            found[name] = query, statement
     return found
 
 
@@ -40,7 +38,7 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
             if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -52,9 +50,27 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
-def rows(table: DataFrame, *columns: str) -> list[tuple]:
+def table(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+    """A small table from tuples."""
+    struct = StructType.fromDDL(schema)
+    return local_table(spark, [dict(zip(struct.names, row, strict=True)) for row in values], struct)
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def file_contents(folder: str | Path) -> dict[Path, bytes]:
+    """Everything below a folder, to show later that nothing was changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a table as sorted tuples."""
-    selected = table.select(*columns) if columns else table
+    selected = result.select(*columns) if columns else result
     return sorted(map(tuple, selected.collect()), key=_row_key)
 
 
