@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         if run is not _reports:
             source = command.add_mutually_exclusive_group(required=True)
-            source.add_argument("--csv", nargs="+", help="folders to search for the three CSV files")
+            source.add_argument("--csv", nargs="+", help="folders that hold the three CSV files")
             source.add_argument("--parquet", help="a folder with the three Parquet tables")
 
     added[_train].add_argument("--model", choices=MODELS, default="gbt_native")

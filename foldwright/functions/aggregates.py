@@ -1,12 +1,11 @@
 """Aggregates whose edge cases Spark's own functions do not cover."""
 
 
-def correlation(left: str, right: str) -> str:
-    """Pearson correlation over the rows that have both values; null if either is constant.
+def correlation(x: str, y: str) -> str:
+    """The Pearson correlation of two columns without nulls; null if either is constant.
 
     Spark's ``corr`` divides by zero there, or returns rounding noise.
     """
-    x, y = f"if({right} IS NULL, NULL, {left})", f"if({left} IS NULL, NULL, {right})"
     value = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     varying = f"min({x}) < max({x}) AND min({y}) < max({y}) AND {value} IS NOT NULL"
     return f"if({varying}, greatest(-1.0D, least(1.0D, {value})), NULL)"

@@ -20,8 +20,10 @@ from foldwright.runtime import Record, local_table
 from foldwright.sources.storage import Location
 
 INTERCEPT = "__intercept__"
+# Rows of one class give an infinite intercept. This one predicts the same and can be saved.
+CERTAIN_MARGIN = 1000.0
 # Spark stops once 20 iterations together gain less than this share of the objective. That
-# leaves it about a millionth above the minimum, and each further iteration is a pass over the rows.
+# leaves it about a millionth above the minimum; each further iteration is a pass over the rows.
 TOLERANCE = 1e-4
 
 
@@ -85,7 +87,8 @@ class LogisticModel(Model):
             tol=TOLERANCE,
         )
         fitted = learner.fit(training.matrix(fit, design.with_vector))
-        return cls(design, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        intercept = max(-CERTAIN_MARGIN, min(CERTAIN_MARGIN, fitted.intercept))
+        return cls(design, fitted.coefficients.toArray().tolist(), intercept)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         probability = F.expr("1 / (1 + exp(-_margin))")

@@ -54,16 +54,16 @@ class TreeInputs:
         attributes = {"attrs": {"nominal": nominal}} if nominal else {}
         metadata = {"ml_attr": {**attributes, "num_attrs": len(features)}}
         entries = array(f"double({self._entry(rows, name)})" for name in features)
+        low, high = literal(-LARGEST_NUMBER), literal(LARGEST_NUMBER)
+        finite = f"transform({entries}, entry -> greatest({low}, least({high}, entry)))"
         coded = self.encoder.with_codes(rows, listed_only=self.categories != "ordinal")
-        vector = array_to_vector(F.expr(entries)).alias(VECTOR, metadata=metadata)
+        vector = array_to_vector(F.expr(finite)).alias(VECTOR, metadata=metadata)
         return coded.select("*", vector).selectExpr(*map(quoted, rows.columns), VECTOR)
 
     def _entry(self, rows: DataFrame, name: str) -> str:
         field = rows.schema[name]
         if name in self.means:
-            low, high = literal(-LARGEST_NUMBER), literal(LARGEST_NUMBER)
-            clamped = f"greatest({low}, least({high}, {quoted(name)}))"
-            return f"if({is_missing(field)}, {literal(self.means[name])}, {clamped})"
+            return f"if({is_missing(field)}, {literal(self.means[name])}, {quoted(name)})"
         code = self.encoder.code_column(name)
         if self.categories == "ordinal":
             return f"coalesce({code}, {UNSEEN_CODE})"
@@ -141,7 +141,7 @@ class TreeModel(Model):
 
 
 def held_out_curve(classifier: GBTClassificationModel, held_out: DataFrame) -> list[float]:
-    """The exact AUC of the first 1, 2, ... trees on labelled vectors; empty without both classes."""
+    """The exact AUC of the first 1, 2, ... trees on labelled vectors; empty for one class."""
     curve = []
     rows = held_out.withColumn("margin", F.lit(0.0))
     weighted_trees = zip(classifier.trees, classifier.treeWeights, strict=True)

@@ -38,7 +38,8 @@ def fit_model(name: str, training: TrainingSet, fit: int, rounds: int | None = N
     family = training.settings.trees[name]
     if fit in training.folds:
         return TreeModel.fit_with_early_stopping(training, fit, family)
-    return TreeModel.fit(training, fit, family, min(rounds or family.round_limit, family.round_limit))
+    limit = family.round_limit
+    return TreeModel.fit(training, fit, family, min(rounds or limit, limit))
 
 
 def fit_fold_models(name: str, training: TrainingSet) -> list[Model]:
@@ -69,7 +70,7 @@ def held_out_predictions(fold_models: Sequence[Model], training: TrainingSet) ->
     """Every train row's prediction by the one model that was not fitted on it."""
     parts = (
         model.score(training.held_out_rows(fold)).select(
-            "id", "fold", "target", *named(prediction=_checked("prediction", f"fold {fold}"))
+            "id", "fold", "target", *named(prediction=_checked("prediction", "fold"))
         )
         for fold, model in enumerate(fold_models)
     )
@@ -78,16 +79,17 @@ def held_out_predictions(fold_models: Sequence[Model], training: TrainingSet) ->
 
 def ensemble_predictions(fold_models: Sequence[Model], test: DataFrame) -> DataFrame:
     """Every test row's prediction by each fold model, and their mean, in one scan."""
-    for fold, model in enumerate(fold_models):
-        test = model.score(test, f"_fold_{fold}")
-    folds = range(len(fold_models))
-    mean = f"(({' + '.join(f'_fold_{fold}' for fold in folds)}) / {len(folds)})"
-    return test.select(
-        "id",
-        *named(
-            fold_predictions=array(_checked(f"_fold_{fold}", f"fold {fold}") for fold in folds),
-            prediction=_checked(mean, "the mean of the folds"),
-        ),
+    outputs = [f"_fold_{fold}" for fold in range(len(fold_models))]
+    for model, output in zip(fold_models, outputs, strict=True):
+        test = model.score(test, output)
+    # Under a higher-order function Spark does not fuse all the models into one generated
+    # method, which would be too large for the JVM to compile.
+    checked = f"transform({array(outputs)}, (value, fold) -> {_checked('value', 'fold')})"
+    mean = f"aggregate(fold_predictions, 0.0D, (so_far, value) -> so_far + value) / {len(outputs)}"
+    return (
+        test.select("id", *named(fold_predictions=checked))
+        .select("*", *named(mean=mean))
+        .select("id", "fold_predictions", *named(prediction=_checked("mean", "'average'")))
     )
 
 
@@ -141,7 +143,7 @@ def missing_indicator_ablation(name: str, folded: DataFrame, settings: Settings)
     )
 
 
-def _checked(prediction: str, source: str) -> str:
+def _checked(prediction: str, fold: str) -> str:
     """The prediction, failing the job if it is no probability. The check costs no extra pass."""
-    message = f"concat('{source} gave no probability for id ', id)"
+    message = f"concat('fold ', {fold}, ' gave no probability for id ', id)"
     return f"if({is_probability(prediction)}, {prediction}, raise_error({message}))"

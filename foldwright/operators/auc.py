@@ -21,19 +21,24 @@ PAIRS = "(double(positive_count) * negative_count)"
 _AUC = f"try_divide({PAIRS} + lead, 2 * {PAIRS})"
 
 
-def pair_counts(scored: DataFrame, groups: Sequence[str], **extra_sums: str) -> DataFrame:
-    """Per group, the class counts and ``lead``: rightly minus wrongly ordered pairs.
+def score_levels(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and distinct prediction, the class counts and the prediction's value range.
 
     ``scored`` has ``target`` (0 or 1) and ``prediction``. It may bring its value ranges along,
-    which pays when it is the result of a join. Each of ``extra_sums`` is evaluated per distinct
-    prediction, on its class counts, and summed.
+    which pays when it is the result of a join.
     """
     if VALUE_RANGE not in scored.columns:
         scored = with_value_range(scored, "prediction")
-    levels = _class_counts(scored, [*groups, VALUE_RANGE, "prediction"]).select(
-        "*", *named(lead="0.0D", **extra_sums)
-    )
-    ranges = _merge_in_order(levels, [*groups, VALUE_RANGE], "prediction", extra_sums)
+    return class_counts(scored, [*groups, VALUE_RANGE, "prediction"])
+
+
+def pair_counts(levels: DataFrame, groups: Sequence[str], **extra_sums: str) -> DataFrame:
+    """Per group, the class counts and ``lead``: rightly minus wrongly ordered pairs.
+
+    Each of ``extra_sums`` is evaluated on every level and summed.
+    """
+    cells = levels.select("*", *named(lead="0.0D", **extra_sums))
+    ranges = _merge_in_order(cells, [VALUE_RANGE, *groups], "prediction", extra_sums)
     return _merge_in_order(ranges, groups, VALUE_RANGE, extra_sums)
 
 
@@ -42,7 +47,12 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     The result also has the row and class counts and the mean prediction.
     """
-    counts = pair_counts(scored, groups, mass="prediction * (positive_count + negative_count)")
+    return auc_of_levels(score_levels(scored, groups), groups)
+
+
+def auc_of_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """:func:`roc_auc` from score levels, of which a group may have several per prediction."""
+    counts = pair_counts(levels, groups, mass="prediction * (positive_count + negative_count)")
     return counts.select(
         *groups,
         *named(row_count="positive_count + negative_count"),
@@ -61,7 +71,7 @@ def approximate_auc(
     cell holding several distinct values can be misjudged, each by a half, so the counts bound
     the error. Groups that crowd into too few cells to meet the bound are scored exactly.
     """
-    cells = _class_counts(
+    cells = class_counts(
         scored.select("*", *named(level=f"int(prediction * {levels})")),
         [*groups, "level"],
         mixed="min(prediction) < max(prediction)",
@@ -76,7 +86,7 @@ def approximate_auc(
     crowded = estimates.where("NOT settled").select(*groups)
     if crowded.isEmpty():
         return settled
-    exact = roc_auc(lookup_join(scored, crowded, groups, spread_by="prediction"), groups)
+    exact = roc_auc(lookup_join(scored, crowded, groups), groups)
     return settled.unionByName(exact.selectExpr(*columns))
 
 
@@ -95,7 +105,8 @@ def auc_bounds(level_counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _class_counts(scored: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+def class_counts(scored: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """Per key, the number of rows of each class, and any further aggregates."""
     return scored.groupBy(*keys).agg(
         *named(positive_count="count_if(target = 1)", negative_count="count_if(target = 0)", **more)
     )
@@ -106,10 +117,10 @@ def _merge_in_order(
 ) -> DataFrame:
     """Merge the cells of each key, adding the lead of the pairs that span two cells.
 
-    Both running sums include the cell itself, so that its own pairs cancel.
+    Both running sums include the cell and all that tie with it, so that tied pairs cancel.
     """
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    so_far = f"OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER ({partition} ORDER BY {order})"
     across = f"""double(positive_count) * sum(negative_count) {so_far}
         - double(negative_count) * sum(positive_count) {so_far}"""
     totals = {name: f"sum({name})" for name in ("positive_count", "negative_count", *carried)}

@@ -7,7 +7,7 @@ other run stands in for it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from foldwright.functions.sql import array, named, pick
 from foldwright.functions.values import is_probability
 from foldwright.operators.auc import roc_auc
 from foldwright.operators.predictions import TEST_FILE_ENDING
-from foldwright.runtime import materialize
+from foldwright.runtime import Record, materialize, records
+
+CORRELATION_SCHEMA = "model_a string, model_b string, pair_count bigint, correlation double"
 
 
 def side_by_side(oof: DataFrame, runs: Mapping[str, str], models: Sequence[str]) -> DataFrame:
@@ -25,17 +27,23 @@ def side_by_side(oof: DataFrame, runs: Mapping[str, str], models: Sequence[str])
     return _lined_up(oof, "experiment_id", runs, models)
 
 
-def prediction_correlation(lined_up: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The Pearson matrix, in long form, of the models that have values. It takes one pass."""
-
-    def cell(a: str, b: str) -> str:
-        x, y = sorted((a, b))
-        return f"""struct('{a}' AS model_a, '{b}' AS model_b, count({x} + {y}) AS pair_count,
-            {correlation(x, y)} AS correlation, count({x}) > 0 AND count({y}) > 0 AS present)"""
-
-    cells = array(cell(a, b) for a, b in product(models, models))
-    matrix = lined_up.agg(*named(cells=cells)).selectExpr("inline(cells)")
-    return matrix.where("present").drop("present")
+def prediction_correlation(lined_up: DataFrame, models: Sequence[str]) -> list[Record]:
+    """The cells of the Pearson matrix of the models that have values, from one pass."""
+    pairs = list(combinations_with_replacement(models, 2))
+    measured = (
+        lined_up.selectExpr(f"posexplode({array(f'array({a}, {b})' for a, b in pairs)})")
+        .selectExpr("pos AS pair_no", "col[0] AS x", "col[1] AS y")
+        .dropna()
+        .groupBy("pair_no")
+        .agg(*named(pair_count="count(*)", correlation=correlation("x", "y")))
+    )
+    found = {frozenset(pairs[row.pop("pair_no")]): row for row in records(measured)}
+    present = [model for model in models if frozenset([model]) in found]
+    disjoint = {"pair_count": 0, "correlation": None}
+    return [
+        {"model_a": a, "model_b": b, **found.get(frozenset([a, b]), disjoint)}
+        for a, b in product(present, present)
+    ]
 
 
 def blend_auc(lined_up: DataFrame, train: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def data_rows(lines: DataFrame) -> DataFrame:
 
 def rows_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The data rows of the given files, each with what ``files`` says about its file."""
-    return lookup_join(data_rows(lines), files, FILE_KEYS, spread_by="line_no")
+    return lookup_join(data_rows(lines), files, FILE_KEYS)
 
 
 def delivery_headers(lines: DataFrame) -> DataFrame:
@@ -89,13 +89,17 @@ def with_column_roles(headers: DataFrame) -> DataFrame:
 
 
 def column_evidence(lines: DataFrame) -> DataFrame:
-    """Per file and header column: its counts, and ``seen``, the types that its fields have."""
+    """Per file and header column: its counts, and ``seen``, the types that its fields have.
+
+    Rows are first counted by their sequence of field types, of which a file has few.
+    """
     evidence = (
         data_rows(lines)
-        .selectExpr(*FILE_KEYS, "posexplode(fields) AS (place, field)")
-        .select("*", *named(bit=field_type_bit("field")))
+        .groupBy(*FILE_KEYS, *named(bits=f"transform(fields, field -> {field_type_bit('field')})"))
+        .agg(*named(size="count(*)"))
+        .selectExpr("*", "posexplode_outer(bits) AS (place, bit)")
         .groupBy(*FILE_KEYS, "place")
-        .agg(*named(seen="bit_or(bit)", value_count="sum(least(bit, 1))"))
+        .agg(*named(seen="bit_or(bit)", value_count="sum(if(bit = 0, 0, size))"))
     )
     sizes = data_rows(lines).groupBy(*FILE_KEYS).agg(*named(row_count="count(*)"))
     return (
@@ -117,9 +121,14 @@ def column_evidence(lines: DataFrame) -> DataFrame:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Each column's type, inferred from every field of its file that is not missing."""
-    evidence = column_evidence(lines)
-    data_type = f"{column_type('seen')} AS data_type"
-    return evidence.selectExpr(*(data_type if name == "seen" else name for name in evidence.columns))
+    return column_evidence(lines).select(
+        *FILE_KEYS,
+        "column_no",
+        "column_name",
+        *named(data_type=column_type("seen")),
+        "missing_count",
+        "value_count",
+    )
 
 
 def typed_rows(lines: DataFrame, file_name: str, schema: StructType) -> DataFrame:
@@ -132,10 +141,11 @@ def typed_rows(lines: DataFrame, file_name: str, schema: StructType) -> DataFram
         values[column.name] = typed_value(field, column.dataType.simpleString())
         lost = f"{quoted(column.name)} IS NULL AND NOT {is_missing_token(field)}"
         misfits.append(f"if({lost}, {literal(column.name)}, NULL)")
+    bad_fields = f"array_compact({array(misfits)})"
     return (
         rows_of(lines, files.drop("names"))
         .select("delivery", "line_no", "fields", *named(**values))
-        .select("*", *named(field_count="size(fields)", bad_fields=f"array_compact({array(misfits)})"))
+        .select("*", *named(field_count="size(fields)", bad_fields=bad_fields))
         .drop("fields")
     )
 

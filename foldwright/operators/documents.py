@@ -13,10 +13,10 @@ SUBMISSION_PREFIX = "submissions/submission_"
 METADATA_ENDING = "_metadata.json"
 
 # Every member is read as text, so that one of the wrong type spoils only itself.
-_MEMBERS = """experiment_id string, model string, feature_version string, oof_auc string,
+_DOCUMENT = """experiment_id string, model string, feature_version string, oof_auc string,
     random_state string, fold_version string, created_at string, prediction_summary string,
     source_prediction string, submission_file string"""
-_SUMMARY_MEMBERS = "min string, max string, mean string, rows string"
+_SUMMARY = "min string, max string, mean string, rows string"
 
 
 def submission_documents(documents: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def submission_documents(documents: DataFrame) -> DataFrame:
     return (
         _submissions(documents)
         .select("*", *named(readable=is_json_object("json_text")))
-        .select("*", *named(document=f"from_json(if(readable, json_text, NULL), '{_MEMBERS}')"))
-        .select("*", *named(summary=f"from_json(document.prediction_summary, '{_SUMMARY_MEMBERS}')"))
+        .select("*", *named(document=f"from_json(if(readable, json_text, NULL), '{_DOCUMENT}')"))
+        .select("*", *named(summary=f"from_json(document.prediction_summary, '{_SUMMARY}')"))
         .selectExpr(
             "file_path",
             "readable",

@@ -69,7 +69,7 @@ def duplicate_groups(train: DataFrame) -> DataFrame:
             conflicting="min(target) != max(target)",
         )
     )
-    members = lookup_join(rows, groups.where("group_size > 1"), ["features"], spread_by="id")
+    members = lookup_join(rows, groups.where("group_size > 1"), ["features"])
     return members.drop("features", "target")
 
 
@@ -82,27 +82,19 @@ def row_signatures(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def overlap_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test rows that have twins in train, with the labels seen there."""
-    groups = (
-        _tuples(both_sides(train, test), "side", "id", "target")
-        .groupBy("features")
-        .agg(
-            *named(
-                train_count="count_if(side = 'train')",
-                positive_count="count_if(target = 1)",
-                first_train_id="min(if(side = 'train', id, NULL))",
-                in_test="bool_or(side = 'test')",
-            )
-        )
-        .where("in_test AND train_count > 0")
-    )
-    matched = lookup_join(_tuples(test, "id"), groups, ["features"], spread_by="id")
-    own = _tuples(train, "id").withColumnRenamed("features", "train_features")
-    return matched.join(own, "id", "left").select(
-        "id",
-        "train_count",
-        "positive_count",
-        "first_train_id",
-        *named(same_id="features <=> train_features"),
+    rows = _tuples(both_sides(train, test), "side", "id", "target")
+    found = {
+        "train_count": "count_if(side = 'train')",
+        "positive_count": "count_if(target = 1)",
+        "first_train_id": "min(if(side = 'train', id, NULL))",
+    }
+    groups = rows.groupBy("features").agg(*named(**found, in_test="bool_or(side = 'test')"))
+    return (
+        lookup_join(rows, groups.where("in_test AND train_count > 0"), ["features"])
+        .groupBy("id", *found)
+        .agg(*named(same_id="bool_or(side = 'train')", is_test="bool_or(side = 'test')"))
+        .where("is_test")
+        .drop("is_test")
     )
 
 
@@ -142,7 +134,7 @@ def leaked_rows(folded: DataFrame) -> DataFrame:
     """For each id, whether its row has a twin in another fold."""
     rows = _tuples(folded, "id", "fold")
     spanning = rows.groupBy("features").agg(*named(leaked="min(fold) != max(fold)")).where("leaked")
-    flagged = lookup_join(rows, spanning, ["features"], spread_by="id", how="left")
+    flagged = lookup_join(rows, spanning, ["features"], how="left")
     return flagged.select("id", *named(leaked="leaked IS NOT NULL"))
 
 

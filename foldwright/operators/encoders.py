@@ -95,7 +95,7 @@ class Encoder:
             )
             keyed = coded.select("*", *named(_fit=fit_no, _category=text[name]))
             keys = ["_fit", "_category"]
-            coded = lookup_join(keyed, codes, keys, spread_by="id", how="left").drop(*keys)
+            coded = lookup_join(keyed, codes, keys, how="left").drop(*keys)
         return coded
 
     def codes(self, spark: SparkSession) -> DataFrame:

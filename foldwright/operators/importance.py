@@ -20,7 +20,7 @@ def importance_by_model(importances: DataFrame, ledger: DataFrame) -> DataFrame:
     runs = completed_runs(ledger).select("experiment_id", "model", "feature_version")
     folds = used.groupBy(*fold_keys).agg(*named(total="sum(importance)")).where("total > 0")
     return (
-        lookup_join(used, folds.join(runs, "experiment_id"), fold_keys, spread_by="feature")
+        lookup_join(used, folds.join(runs, "experiment_id"), fold_keys)
         .groupBy("model", "feature_version", "feature")
         .agg(
             *named(

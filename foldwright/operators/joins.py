@@ -12,8 +12,9 @@ from foldwright.runtime import materialize, parallelism
 
 BROADCAST_SETTING = "spark.foldwright.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
-# A key is hot if it may hold at least this share of the rows.
-HOT_SHARE = 0.001
+# So many of the most frequent keys are spread out. They are looked for in this share of the rows.
+HOT_KEYS = 1000
+SEARCH_SHARE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,23 +25,31 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, whose keys may be badly skewed, to a table with one row per key.
 
-    The lookup is broadcast if it measures small. Otherwise the rows of hot keys are dealt over
-    many tasks by their ``spread_by`` column, and only those keys' lookup rows are repeated.
+    The lookup is broadcast if it measures small. Otherwise a hot key is salted with the partition
+    that each of its rows comes from, which spreads even identical copies and is the same when a
+    task runs again. Only the hot keys' lookup rows are repeated. Which keys count as hot affects
+    the balance of tasks, never the result.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*map(quoted, keys))
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    ways = F.when(key_hash.isin(hot_hashes), parallelism(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(quoted(spread_by)), ways))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    seen = rows.select(key_hash.alias("key")).sample(SEARCH_SHARE, seed=0).groupBy("key").count()
+    hot = [row.key for row in seen.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)]
+    ways = F.when(key_hash.isin(hot), parallelism(rows.sparkSession)).otherwise(1)
+    # The salted hash leads the join keys, so that sorting rarely has to compare wide ones.
+    dealt = rows.withColumn("_salted", key_hash.bitwiseXOR(F.spark_partition_id() % ways))
+    repeated = (
+        lookup.withColumn("_salted", F.explode(F.sequence(F.lit(0), ways - 1)))
+        .withColumn("_salted", key_hash.bitwiseXOR(F.col("_salted")))
+        .hint("merge")
+    )
+    return dealt.join(repeated, ["_salted", *keys], how).drop("_salted")
 
 
 def count_difference(left: DataFrame, right: DataFrame) -> DataFrame:

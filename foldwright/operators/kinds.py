@@ -23,6 +23,7 @@ from foldwright.operators.layout import (
     feature_fields,
     value_counts,
 )
+from foldwright.runtime import one_part_per_task
 from foldwright.settings import CATEGORICAL_LIMIT, FOLD_COUNT
 
 
@@ -80,8 +81,9 @@ def classify_features(
         per_fold[f"count_{no}"] = f"count({finite_or_null(name)})"
         distinct.append(f"theta_sketch_estimate(theta_union_agg(sketch_{no}, {size}))")
         means.append(f"coalesce(try_divide(sum(sum_{no}), sum(count_{no})), 0)")
+    own_fold = one_part_per_task(folded).groupBy("fold").agg(*named(**per_fold))
     per_fit = (
-        in_every_fit(folded.groupBy("fold").agg(*named(**per_fold)), fit_count)
+        in_every_fit(own_fold, fit_count)
         .groupBy("fold")
         .agg(*named(row_count="sum(row_count)", distinct=array(distinct), means=array(means)))
     )

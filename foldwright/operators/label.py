@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from foldwright.functions.sql import array, named
-from foldwright.operators.auc import PAIRS, pair_counts
+from foldwright.operators.auc import PAIRS, pair_counts, score_levels
 from foldwright.operators.ordering import number_rows
 
 # The rolling span is a hundredth of the rows, held within these bounds.
@@ -36,9 +36,8 @@ def id_target_spearman(train: DataFrame) -> DataFrame:
     rightly over wrongly ordered pairs, and their summed squares follow from the sizes of ties.
     """
     size = "double(positive_count + negative_count)"
-    counts = pair_counts(
-        train.selectExpr("id AS prediction", "target"), [], tie_cubes=f"pow({size}, 3)"
-    )
+    levels = score_levels(train.selectExpr("id AS prediction", "target"), [])
+    counts = pair_counts(levels, [], tie_cubes=f"pow({size}, 3)")
     rank_squares = f"(pow({size}, 3) - tie_cubes) / 12"
     return counts.select(
         *named(

@@ -49,14 +49,17 @@ def column_is_numeric(fields: Sequence[StructField]) -> str:
     return pick(map(is_numeric, fields), "column_no")
 
 
+def number_array(fields: Sequence[StructField]) -> str:
+    """A row's values in some numeric columns as doubles, null where missing."""
+    cells = array(f"double({value_or_null(field)})" for field in fields)
+    return f"CAST({cells} AS ARRAY<DOUBLE>)"
+
+
 def long_numbers(
     table: DataFrame, fields: Sequence[StructField], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cell of numeric columns: ``column_no`` and ``number``, null if missing."""
-    cells = array(f"double({value_or_null(field)})" for field in fields)
-    return table.selectExpr(
-        *keep, f"posexplode(CAST({cells} AS ARRAY<DOUBLE>)) AS (column_no, number)"
-    )
+    return table.selectExpr(*keep, f"posexplode({number_array(fields)}) AS (column_no, number)")
 
 
 def long_texts(

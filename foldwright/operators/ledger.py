@@ -28,7 +28,7 @@ ERROR_LENGTH = 2000
 # Sorts the best run first, so that the best of any group is a plain minimum.
 RANK = """struct(full_oof_auc IS NULL, -full_oof_auc, std_fold_auc IS NULL, std_fold_auc,
     entry_no IS NULL, entry_no, experiment_id)"""
-_STEADINESS = "struct(std_fold_auc IS NULL, std_fold_auc, entry_no IS NULL, entry_no, experiment_id)"
+_STEADY = "struct(std_fold_auc IS NULL, std_fold_auc, entry_no IS NULL, entry_no, experiment_id)"
 _PREDICTIVE = "model != 'dummy'"
 
 
@@ -68,7 +68,7 @@ def best_current_runs(ledger: DataFrame, models: Sequence[str]) -> dict[str, str
 def of_current_runs(oof: DataFrame, ledger: DataFrame) -> DataFrame:
     """The predictions that belong to current runs."""
     current = current_runs(ledger).select("experiment_id")
-    return lookup_join(oof, current, ["experiment_id"], spread_by="id")
+    return lookup_join(oof, current, ["experiment_id"])
 
 
 def latest_scores(ledger: DataFrame) -> DataFrame:
@@ -120,9 +120,7 @@ def last_failures(ledger: DataFrame, count: int = 20) -> DataFrame:
         current_runs(ledger).selectExpr("planned_experiment_id", "true AS fulfilled").distinct()
     )
     failed = ledger.where(f"NOT status <=> '{COMPLETE}'")
-    failures = lookup_join(
-        failed, fulfilled, ["planned_experiment_id"], spread_by="experiment_id", how="left"
-    ).selectExpr(
+    failures = lookup_join(failed, fulfilled, ["planned_experiment_id"], how="left").selectExpr(
         "experiment_id",
         "if(fulfilled, 'historical', 'unresolved') AS kind",
         "entry_no",
@@ -163,7 +161,7 @@ def baseline_answers(ledger: DataFrame, planned_count: int) -> DataFrame:
             current_count="count(*)",
             best_experiment_id=f"min_by(experiment_id, {RANK})",
             best_auc="max(full_oof_auc)",
-            steadiest_experiment_id=f"""min_by(experiment_id, {_STEADINESS})
+            steadiest_experiment_id=f"""min_by(experiment_id, {_STEADY})
                 FILTER (WHERE {_PREDICTIVE})""",
             tree_gain=f"{trees} - {logistic}",
             ablation_gain=f"{native_auc('missing_v1')} - {native_auc('raw_v1')}",

@@ -95,9 +95,10 @@ def top_co_missing_pairs(train: DataFrame, count: int = 30) -> DataFrame:
     pairs = (
         train.groupBy(*named(flags=flags))
         .agg(*named(size="count(*)"))
-        .select("size", *named(lacking=f"filter(sequence(0, {len(fields) - 1}), no -> flags[no])"))
-        .select("*", *named(left_no="explode(lacking)"))
-        .select("*", *named(right_no="explode(filter(lacking, no -> no > left_no))"))
+        .selectExpr("*", "posexplode_outer(flags) AS (left_no, left_missing)")
+        .where("left_missing")
+        .selectExpr("*", "posexplode_outer(flags) AS (right_no, right_missing)")
+        .where("right_missing AND right_no > left_no")
         .groupBy("left_no", "right_no")
         .agg(*named(row_count="sum(size)"))
     )

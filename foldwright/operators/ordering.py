@@ -14,8 +14,9 @@ from foldwright.functions.sql import constant, named, quoted
 from foldwright.runtime import materialize, parallelism
 
 VALUE_RANGE = "value_range"
-RANGES_PER_TASK = 16
-MOST_RANGES = 32_768
+MOST_RANGES = 16_384
+# So many rows per range are looked at to place the cuts, and no range is meant to have fewer.
+ROWS_PER_CUT = 200
 
 
 class Numbered(NamedTuple):
@@ -47,25 +48,39 @@ def number_rows(table: DataFrame, order: Sequence[str | Column]) -> Numbered:
     return Numbered(rows, row_count)
 
 
-def with_value_range(table: DataFrame, column: str) -> DataFrame:
-    """Add ``value_range``, the number of the slice of the number line that holds the value.
+def range_cuts(table: DataFrame, values: str, ranges_per_task: int = 4) -> list[float]:
+    """Points that cut the number line into ranges with about equally many values.
 
-    Slices are cut at approximate quantiles, so they hold about equally many rows however the
-    values crowd together. Ordered work can then be done per slice and combined over the few
-    slice totals. Where the cuts fall affects only the balance of tasks, never a result.
+    ``values`` is an expression, which may give several values per row. The cuts are quantiles of
+    a bounded number of rows. They balance tasks however the values crowd together, and no result
+    depends on where exactly they fall.
+    """
+    row_count = table.count()
+    wanted = ranges_per_task * parallelism(table.sparkSession)
+    count = min(wanted, MOST_RANGES, row_count // ROWS_PER_CUT)
+    if count < 2:
+        return []
+    drawn = table.sample(count * ROWS_PER_CUT / row_count, seed=0).select(*named(value=values))
+    return drawn.approxQuantile("value", [k / count for k in range(1, count)], 0.1 / count)
+
+
+def with_value_range(table: DataFrame, column: str, cuts: list[float] | None = None) -> DataFrame:
+    """Add ``value_range``, the number of the range between two cuts that holds the row's value.
+
+    Ordered work can then be done per range and combined over the few range totals.
     """
-    count = min(RANGES_PER_TASK * parallelism(table.sparkSession), MOST_RANGES)
     # Adding zero turns -0.0 into 0.0, which the binary search would otherwise tell apart.
-    valued = table.withColumn("_value", F.expr(f"double({quoted(column)}) + 0.0D"))
-    cuts = valued.approxQuantile("_value", [k / count for k in range(1, count)], 0.5 / count)
+    value = f"double({quoted(column)}) + 0.0D"
+    if cuts is None:
+        cuts = range_cuts(table, value)
     bucketizer = Bucketizer(
         splits=sorted({-math.inf, 0.0, *cuts, math.inf}),
         inputCol="_value",
         outputCol="_bucket",
         handleInvalid="keep",
     )
-    ranged = bucketizer.transform(valued).withColumn(VALUE_RANGE, F.expr("int(_bucket)"))
-    return ranged.drop("_value", "_bucket")
+    ranged = bucketizer.transform(table.withColumn("_value", F.expr(value)))
+    return ranged.withColumn(VALUE_RANGE, F.expr("int(_bucket)")).drop("_value", "_bucket")
 
 
 def top_places(table: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:

@@ -7,12 +7,13 @@ Test predictions have ``file_name``, ``id`` and ``prediction``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwright.functions.sql import array, named
 from foldwright.functions.values import is_finite, is_probability
-from foldwright.operators.auc import roc_auc
+from foldwright.operators.auc import auc_of_levels, roc_auc, score_levels
 from foldwright.operators.checks import count_faults, require_columns, tally_ids
-from foldwright.operators.ordering import with_value_range
+from foldwright.operators.ordering import VALUE_RANGE
 from foldwright.settings import FOLD_COUNT
 
 # A run's test predictions are filed under its experiment id plus this ending.
@@ -40,13 +41,13 @@ def auc_by_fold(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
 
 
 def auc_by_scope(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
-    """The exact AUC of every run in every fold and, under a null fold, over all its rows."""
-    scoped = (
-        with_value_range(usable(oof, fold_count), "prediction")
-        .withColumnRenamed("fold", "own_fold")
-        .select("*", *named(fold="explode(array(own_fold, NULL))"))
-    )
-    return roc_auc(scoped, ["experiment_id", "fold"])
+    """The exact AUC of every run in every fold and, under a null fold, over all its rows.
+
+    Rows are doubled for the two scopes only after they have been shuffled.
+    """
+    keys = ["experiment_id", "fold"]
+    levels = score_levels(usable(oof, fold_count), keys).repartition("experiment_id", VALUE_RANGE)
+    return auc_of_levels(levels.withColumn("fold", F.expr("explode(array(fold, NULL))")), keys)
 
 
 def auc_summary(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:

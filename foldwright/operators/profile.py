@@ -19,8 +19,8 @@ from foldwright.operators.layout import (
     long_numbers,
     value_counts,
 )
-from foldwright.operators.ordering import with_value_range
-from foldwright.operators.quantiles import exact_quantiles
+from foldwright.operators.quantiles import exact_quantiles, finite_in_ranges
+from foldwright.runtime import one_part_per_task
 
 # The reported quantiles, the width of the outlier fences in interquartile ranges, and the
 # thresholds at which a column looks like an id or like a category.
@@ -83,7 +83,7 @@ def numeric_profile(table: DataFrame) -> DataFrame:
     count = "double(count(finite))"
     return (
         numbers.unionByName(every_column.selectExpr("int(id) AS column_no"), True)
-        .join(F.broadcast(_with_fences(numbers, QUANTILES)), "column_no", "left")
+        .join(F.broadcast(_fences(table, fields, QUANTILES)), "column_no", "left")
         .select("*", *named(finite=finite_or_null("number")))
         .groupBy("column_no")
         .agg(
@@ -110,11 +110,16 @@ def numeric_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(table: DataFrame) -> DataFrame:
+    """Both profiles side by side, one row per column."""
+    return count_profile(table).join(numeric_profile(table), "column_name")
+
+
 def outlier_values(train: DataFrame) -> DataFrame:
     """Every finite feature value beyond a fence, with its row's id and the fence it passes."""
     fields = _numeric_features(train)
     numbers = long_numbers(train, fields, keep=["id"])
-    fences = _with_fences(numbers, {"q25": 0.25, "q75": 0.75})
+    fences = _fences(train, fields, {"q25": 0.25, "q75": 0.75})
     return (
         numbers.join(F.broadcast(fences), "column_no")
         .where(f"{is_finite('number')} AND (number < low_fence OR number > high_fence)")
@@ -142,7 +147,8 @@ def approximate_distinct_profile(table: DataFrame) -> DataFrame:
             f"""struct({literal(field.name)} AS column_name, {values} AS non_null_count,
                 least({estimate}, {values}) AS unique_estimate)"""
         )
-    return table.agg(*named(columns=array(columns))).selectExpr("inline(columns)")
+    sketched = one_part_per_task(table).agg(*named(columns=array(columns)))
+    return sketched.selectExpr("inline(columns)")
 
 
 def approximate_quantile_profile(table: DataFrame, rank_error: float = 0.0002) -> DataFrame:
@@ -151,7 +157,7 @@ def approximate_quantile_profile(table: DataFrame, rank_error: float = 0.0002) -
     probabilities = array(map(literal, QUANTILES.values()))
     estimates = f"percentile_approx(number, {probabilities}, {round(1 / rank_error)})"
     return (
-        long_numbers(table, fields)
+        long_numbers(one_part_per_task(table), fields)
         .where(is_finite("number"))
         .groupBy("column_no")
         .agg(*named(finite_count="count(*)", estimates=estimates))
@@ -168,10 +174,11 @@ def _numeric_features(table: DataFrame) -> Sequence[StructField]:
     return [field for field in feature_fields(table) if is_numeric(field)]
 
 
-def _with_fences(numbers: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def _fences(
+    table: DataFrame, fields: Sequence[StructField], quantiles: Mapping[str, float]
+) -> DataFrame:
     """One row per column: the quantiles, which include both quartiles, and the outlier fences."""
-    ranged = with_value_range(numbers.where(is_finite("number")), "number")
-    return exact_quantiles(ranged, ["column_no"], quantiles).select(
+    return exact_quantiles(finite_in_ranges(table, fields), ["column_no"], quantiles).select(
         "*",
         *named(
             low_fence=f"q25 - {FENCE_WIDTH} * (q75 - q25)",

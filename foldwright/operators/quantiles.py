@@ -6,9 +6,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from foldwright.functions.sql import literal, named
-from foldwright.operators.ordering import VALUE_RANGE
+from foldwright.functions.values import is_finite
+from foldwright.operators.layout import long_numbers, number_array
+from foldwright.operators.ordering import VALUE_RANGE, range_cuts, with_value_range
+
+# The finer the ranges, the fewer values share one with a wanted position.
+RANGES_PER_TASK = 32
+
+
+def finite_in_ranges(
+    table: DataFrame, fields: Sequence[StructField], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The finite numbers of some columns in long form, prepared for :func:`exact_quantiles`."""
+    cuts = range_cuts(table, f"explode({number_array(fields)})", RANGES_PER_TASK)
+    finite = long_numbers(table, fields, keep).where(is_finite("number"))
+    return with_value_range(finite, "number", cuts)
 
 
 def exact_quantiles(
@@ -45,9 +60,8 @@ def exact_quantiles(
         .agg(*named(size="count(*)"))
         .select("*", *named(last=f"start + sum(size) OVER ({in_range}) - 1"))
     )
-    return candidates.groupBy(*groups, "total").agg(
-        *named(**{name: _interpolated(at) for name, at in positions.items()})
-    ).drop("total")
+    quantiles = {name: _interpolated(at) for name, at in positions.items()}
+    return candidates.groupBy(*groups, "total").agg(*named(**quantiles)).drop("total")
 
 
 def _interpolated(position: str) -> str:

@@ -12,8 +12,7 @@ from foldwright.functions.sql import named
 from foldwright.functions.values import finite_or_null
 from foldwright.operators.kinds import FitKinds, in_every_fit, is_numerical_in_fit
 from foldwright.operators.layout import column_name, feature_fields, long_numbers
-from foldwright.operators.ordering import with_value_range
-from foldwright.operators.quantiles import exact_quantiles
+from foldwright.operators.quantiles import exact_quantiles, finite_in_ranges
 
 _KEYS = ["fold", "column_no"]
 
@@ -64,8 +63,8 @@ def _statistics(
     folded: DataFrame, kinds: Sequence[FitKinds], fields: Sequence[StructField]
 ) -> DataFrame:
     numbers = _finite_numbers(folded, fields)
-    ranged = with_value_range(numbers.where("number IS NOT NULL"), "number")
-    medians = exact_quantiles(in_every_fit(ranged, len(kinds)), _KEYS, {"median_value": 0.5})
+    fitting = in_every_fit(finite_in_ranges(folded, fields, keep=["fold"]), len(kinds))
+    medians = exact_quantiles(fitting, _KEYS, {"median_value": 0.5})
     filled = "coalesce(number, median_value)"
     return (
         in_every_fit(numbers, len(kinds))

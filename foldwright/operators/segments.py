@@ -10,6 +10,7 @@ from foldwright.functions.values import missing_pattern
 from foldwright.operators.auc import roc_auc
 from foldwright.operators.duplicates import leaked_rows
 from foldwright.operators.encoders import text_categories
+from foldwright.operators.joins import lookup_join
 from foldwright.operators.layout import feature_fields
 from foldwright.operators.ordering import VALUE_RANGE, number_rows, with_value_range
 from foldwright.operators.predictions import usable
@@ -48,7 +49,7 @@ def auc_by_category(oof: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def _joined(oof: DataFrame, attributes: DataFrame) -> DataFrame:
-    return with_value_range(usable(oof), "prediction").join(attributes, "id")
+    return lookup_join(with_value_range(usable(oof), "prediction"), attributes, ["id"])
 
 
 def _scores(scored: DataFrame, groups: list[str]) -> DataFrame:

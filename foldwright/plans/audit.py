@@ -40,12 +40,12 @@ def run_audit(workspace: Workspace, inputs: Inputs) -> Record:
     counts = inputs.validate()
     found = _measure(workspace, inputs)
     original = {"id": inputs.roles.id_column, "target": inputs.roles.target_column}
-    profiles = _by("column_name", found["counts"]), _by("column_name", found["numbers"])
+    profiles = _by("column_name", found["profiles"])
     features = [field.name for field in feature_fields(inputs.train)]
     gaps, compared = _by("feature", found["missing"]), _by("feature", found["compared"])
     tables = {
         "column_summary": [
-            profiles[0][name] | profiles[1][name] | {"column_name": original.get(name, name)}
+            profiles[name] | {"column_name": original.get(name, name)}
             for name in inputs.train.columns
         ],
         "missing_summary": [gaps[name] for name in features],
@@ -94,8 +94,7 @@ def write_blocked_audit(workspace: Workspace, refusal: Refusal) -> None:
 def _measure(workspace: Workspace, inputs: Inputs) -> dict[str, list[Record]]:
     train, test, limit = inputs.train, inputs.test, workspace.settings.categorical_limit
     measures = {
-        "numbers": lambda: profile.numeric_profile(train),
-        "counts": lambda: profile.count_profile(train),
+        "profiles": lambda: profile.column_summary(train),
         "compared": lambda: drift.train_test_summary(train, test, limit),
         "duplicates": lambda: duplicates.duplicate_summary(train, test),
         "rolling": lambda: label.rolling_extremes(train),

@@ -55,7 +55,7 @@ def load_deliveries(lines: DataFrame, output: Location) -> DataFrame:
     verdicts = (output / "verdicts").store(judge_deliveries(lines))
     accepted = verdicts.where(f"status = '{COMPLETE}'").select("delivery", "target_column")
     own_files = lines.where(F.col("file_name").isin(*FILES.values()))
-    sound = lookup_join(own_files, accepted.select("delivery"), ["delivery"], spread_by="line_no")
+    sound = lookup_join(own_files, accepted.select("delivery"), ["delivery"])
     files = (output / "files").store(_layouts(sound, accepted))
 
     with Scratch(output, "staging") as staging:

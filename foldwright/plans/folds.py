@@ -35,7 +35,7 @@ def make_folds(workspace: Workspace, train: DataFrame) -> DataFrame:
         raise InvalidData(f"the folds stored in {location.uri} are not those of this train table")
 
     stored = read(location.uri)
-    method = {"fold_count": settings.fold_count, "shuffled": settings.shuffle, "seed": settings.seed}
+    method = {"folds": settings.fold_count, "shuffled": settings.shuffle, "seed": settings.seed}
     balance = sorted(records(folds.fold_balance(stored)), key=lambda row: row["fold"])
     write_fold_report(
         workspace,

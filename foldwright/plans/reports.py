@@ -18,16 +18,14 @@ from foldwright.sources.workspace import Workspace
 
 # A report lists at most this many current runs, best first.
 LISTED_RUNS = 100
-CORRELATION_SCHEMA = "model_a string, model_b string, pair_count bigint, correlation double"
 
 
 def write_correlation(workspace: Workspace, ledger: DataFrame, oof: DataFrame) -> list[Record]:
-    """Correlate the best current runs of the model families, and write the matrix if it has cells."""
+    """Correlate the model families' best current runs, and write the matrix unless it is empty."""
     chosen = runs.best_current_runs(ledger, PREDICTIVE_MODELS)
-    matrix = prediction_correlation(side_by_side(oof, chosen, PREDICTIVE_MODELS), PREDICTIVE_MODELS)
-    cells = records(matrix)
+    cells = prediction_correlation(side_by_side(oof, chosen, PREDICTIVE_MODELS), PREDICTIVE_MODELS)
     if cells:
-        (workspace / "experiments/oof_prediction_correlation.csv").write_csv(matrix.columns, cells)
+        (workspace / "experiments/oof_prediction_correlation.csv").write_csv(list(cells[0]), cells)
     return cells
 
 

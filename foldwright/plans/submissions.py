@@ -66,7 +66,9 @@ class Form:
         return spark.read.csv(submission.uri, self.schema, **_CSV)
 
 
-def submit_files(workspace: Workspace, files: DataFrame, form: Form, ledger: DataFrame) -> DataFrame:
+def submit_files(
+    workspace: Workspace, files: DataFrame, form: Form, ledger: DataFrame
+) -> DataFrame:
     """Make a submission of every valid prediction file, all in the same few Spark jobs.
 
     Returns one row per file: its status and, if it was written, its metadata as read back.
@@ -90,9 +92,10 @@ def submit_file(
     workspace: Workspace, files: DataFrame, file_name: str, form: Form, ledger: DataFrame
 ) -> Record:
     """Make a submission of one named file and return its metadata, or raise with the reason."""
-    checks, published = _submit(workspace, files.where(F.col("file_name") == file_name), form, ledger)
+    file = files.where(F.col("file_name") == file_name)
+    checks, published = _submit(workspace, file, form, ledger)
     if not published:
-        require_passed(checks.drop("experiment_id"), file_name)
+        require_passed(checks.drop("experiment_id", "_slot"), file_name)
         raise InvalidData("the template's ids are not those of test")
     return published[0]
 
@@ -116,21 +119,19 @@ def _submit(
     workspace: Workspace, files: DataFrame, form: Form, ledger: DataFrame
 ) -> tuple[DataFrame, list[Record]]:
     """Check the files and publish the valid ones. Returns the checks and the new documents."""
-    checks = materialize(
-        prediction_file_checks(files, form.test).select("*", *named(experiment_id=EXPERIMENT_OF_FILE))
-    )
-    valid = checks.where("passed").selectExpr("file_name", "experiment_id", "md5(file_name) AS _slot")
+    # A file's slot is its folder while it is staged. It is fixed by materializing the checks.
+    labels = named(experiment_id=EXPERIMENT_OF_FILE, _slot="monotonically_increasing_id()")
+    checks = materialize(prediction_file_checks(files, form.test).select("*", *labels))
+    valid = checks.where("passed").select("file_name", "experiment_id", "_slot")
     if valid.isEmpty() or not same_rows(form.test.select("id"), form.template.select("id")):
         return checks, []
 
     sources = {form.roles.id_column: "id", form.roles.target_column: "prediction"}
-    rows = lookup_join(files, valid.drop("experiment_id"), ["file_name"], spread_by="id").select(
+    rows = lookup_join(files, valid.drop("experiment_id"), ["file_name"]).select(
         *named(**{name: sources[name] for name in form.roles.template_columns}), "_slot"
     )
-    described = ledger.selectExpr(
-        "experiment_id",
-        "struct(model, feature_version, full_oof_auc AS oof_auc, random_state, fold_version) AS run",
-    )
+    run = "struct(model, feature_version, full_oof_auc AS oof_auc, random_state, fold_version)"
+    described = ledger.select("experiment_id", *named(run=run))
     with workspace.staging() as staging:
         summaries = _write_and_compare(rows, staging, form)
         entries = valid.join(summaries, "_slot").join(described, "experiment_id", "left")
@@ -145,7 +146,7 @@ def _write_and_compare(rows: DataFrame, staging: Location, form: Form) -> DataFr
     """Write each slot as CSV, require that it reads back unchanged, and summarise what was read."""
     in_order = rows.sortWithinPartitions("_slot", quoted(form.roles.id_column))
     in_order.write.partitionBy("_slot").csv(staging.uri, **_CSV)
-    written = staging.spark.read.csv(staging.uri, form.schema.add("_slot", "string"), **_CSV)
+    written = staging.spark.read.csv(staging.uri, form.schema.add("_slot", "long"), **_CSV)
     value = quoted(form.roles.target_column)
     summaries = materialize(
         count_difference(written, rows)

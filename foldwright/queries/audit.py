@@ -9,6 +9,11 @@ from foldwright.operators.layout import both_sides
 from foldwright.sources.tables import Tables
 
 
+def input_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The sizes of the three inputs and the faults that would keep a stage from starting."""
+    return Tables(spark, folder).inputs().checks()
+
+
 def feature_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each feature is numerical or categorical, with its number of distinct values."""
     return kinds.feature_kinds(Tables(spark, folder).train)
@@ -24,6 +29,11 @@ def column_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return profile.numeric_profile(Tables(spark, folder)["train_rows"])
 
 
+def column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole profile of every train column, as the audit files it."""
+    return profile.column_summary(Tables(spark, folder)["train_rows"])
+
+
 def outlier_values(spark: SparkSession, folder: str) -> DataFrame:
     """The train values further than three interquartile ranges from the quartiles."""
     return profile.outlier_values(Tables(spark, folder).train)

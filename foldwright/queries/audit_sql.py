@@ -2,6 +2,17 @@
 
 from foldwright.queries.common_sql import SHEETS
 
+INPUT_CHECKS = """
+SELECT count(*) AS train_count, (SELECT count(*) FROM test_rows) AS test_count,
+    (SELECT count(*) FROM submission_template) AS template_count,
+    count(*) FILTER (addicted_label = 0) AS negative_count,
+    count(*) FILTER (addicted_label = 1) AS positive_count,
+    (SELECT count(*) FROM test_rows a FULL JOIN submission_template b ON a.id = b.id
+        WHERE a.id IS NULL OR b.id IS NULL) AS unmatched_template_ids,
+    train_count - negative_count - positive_count AS bad_targets,
+    (negative_count = 0)::INT + (positive_count = 0)::INT AS absent_classes
+FROM train_rows"""
+
 FEATURE_KINDS = f"""
 WITH {SHEETS}
 SELECT feature, distinct_count, if(numerical, 'numerical', 'categorical') AS kind FROM kinds"""
@@ -52,6 +63,9 @@ SELECT feature AS column_name, min(v) AS min_value, q[1] AS q01, q[2] AS q05, q[
     count(*) FILTER (v < low OR v > high) AS iqr_outlier_count
 FROM centred GROUP BY feature, q"""
 
+COLUMN_SUMMARY = f"""
+SELECT * FROM ({COLUMN_PROFILE_COUNTS}) JOIN ({COLUMN_PROFILE_NUMERIC}) USING (column_name)"""
+
 OUTLIER_VALUES = f"""
 WITH {_FENCED}
 SELECT id, feature, if(v < low, 'low', 'high') AS side, v AS feature_value,

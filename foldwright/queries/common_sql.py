@@ -83,7 +83,7 @@ usable AS (
 
 _SCORES = ["full_oof_auc", "mean_fold_auc", "std_fold_auc", "training_seconds"]
 _SCORES += [f"fold_{fold}_auc" for fold in range(5)]
-_WITHOUT_NAN = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in _SCORES)
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _SCORES)
 
 BEST_FIRST = "full_oof_auc DESC NULLS LAST, std_fold_auc NULLS LAST, entry_no"
 RUNS = f"""

@@ -13,7 +13,8 @@ _SPELLING = {
 
 
 def _typed(field: str, dtype: str) -> str:
-    return f"if(regexp_full_match({field}, '{_SPELLING[dtype]}'), try_cast({field} AS {dtype}), NULL)"
+    fits = f"regexp_full_match({field}, '{_SPELLING[dtype]}')"
+    return f"if({fits}, try_cast({field} AS {dtype}), NULL)"
 
 
 # body: the data rows of present files, with their raw fields and one value or null per column.

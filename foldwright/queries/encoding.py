@@ -42,9 +42,8 @@ def impute_and_scale(spark: SparkSession, folder: str) -> DataFrame:
 def encode_text_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The categorical features of train and test as text, with a marker for missing values."""
     tables = Tables(spark, folder)
-    train = tables.train
-    rows = both_sides(train, tables.test)
-    return encoders.text_categories(rows, kinds.categorical_fields(train), ["side", "id"])
+    rows = both_sides(tables.train, tables.test)
+    return encoders.text_categories(rows, kinds.categorical_fields(tables.train), ["side", "id"])
 
 
 def encode_known_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +66,7 @@ def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def _classified(tables: Tables) -> tuple[DataFrame, list[kinds.FitKinds]]:
     """Train rows with folds, joined once for the passes that follow, and each fold's kinds."""
-    folded = materialize(tables.folded.repartition("id"))
+    folded = materialize(tables.folded)
     return folded, kinds.classify_features(folded)
 
 

@@ -22,7 +22,8 @@ statistics AS (
 _LACKING = " + ".join(f"({name} IS NULL)::INT" for name in FEATURES)
 _INDICATORS = ", ".join(f"({name} IS NULL)::INT AS __missing__{name}" for name in FEATURES)
 _TYPED = ", ".join(
-    f"(max(kept) FILTER (feature = '{name}'))::{dtype} AS {name}" for name, dtype in FEATURES.items()
+    f"(max(kept) FILTER (feature = '{name}'))::{dtype} AS {name}"
+    for name, dtype in FEATURES.items()
 )
 _DOUBLES = ", ".join(f"max(encoded) FILTER (feature = '{name}') AS {name}" for name in FEATURES)
 

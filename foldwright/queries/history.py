@@ -51,4 +51,5 @@ def importance_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def read_submission_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All submission metadata documents as one typed table, with the last one marked."""
     parsed = documents.submission_documents(Tables(spark, folder)["artifact_documents"])
-    return documents.with_last_marked(parsed.drop("fold_version", "random_state", "submission_file"))
+    marked = documents.with_last_marked(parsed)
+    return marked.drop("fold_version", "random_state", "submission_file")

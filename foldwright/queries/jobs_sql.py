@@ -35,8 +35,8 @@ SUBMIT_BEST = f"""
 WITH {RUNS}
 SELECT id, prediction AS addicted_label
 FROM test_predictions JOIN ({PREDICTION_FILE_CHECKS}) USING (file_name)
-WHERE passed AND {_TEMPLATE_FITS}
-    AND file_name = (SELECT experiment_id || '_test.csv' FROM completed ORDER BY {BEST_FIRST} LIMIT 1)"""
+WHERE passed AND {_TEMPLATE_FITS} AND file_name = (
+    SELECT experiment_id || '_test.csv' FROM completed ORDER BY {BEST_FIRST} LIMIT 1)"""
 
 SUBMIT_NAMED_FILES = f"""
 WITH files AS (

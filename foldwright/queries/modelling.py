@@ -90,9 +90,8 @@ def full_refit_scores(spark: SparkSession, folder: str) -> DataFrame:
     runs = tables["experiment_ledger"].where("model = 'gbt_ordinal' AND feature_version = 'raw_v1'")
     run = ledger.with_refit_rounds(ledger.current_runs(runs)).select("refit_rounds").first()
     planned = (run and run.refit_rounds) or Settings().trees["gbt_ordinal"].round_limit
-    train = tables.train
-    model = validation.load_model(save_full_model("gbt_ordinal", train, planned))
-    return model.score(both_sides(train, tables.test)).selectExpr(
+    model = validation.load_model(save_full_model("gbt_ordinal", tables.train, planned))
+    return model.score(both_sides(tables.train, tables.test)).selectExpr(
         "side", "id", f"{planned} AS planned_rounds", f"{model.rounds} AS rounds", "prediction"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.operators import blending, ledger, predictions, segments
 from foldwright.operators.auc import approximate_auc
-from foldwright.plans.reports import CORRELATION_SCHEMA, write_correlation
+from foldwright.plans.reports import write_correlation
 from foldwright.runtime import local_table
 from foldwright.settings import PREDICTIVE_MODELS, TREE_MODELS
 from foldwright.sources.tables import Tables
@@ -57,7 +57,7 @@ def oof_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the families' best current runs predict. The matrix is written too."""
     tables, workspace = Tables(spark, folder), Workspace.fresh(spark, "correlation")
     cells = write_correlation(workspace, tables["experiment_ledger"], tables["oof_predictions"])
-    return local_table(spark, cells, CORRELATION_SCHEMA)
+    return local_table(spark, cells, blending.CORRELATION_SCHEMA)
 
 
 def tree_blend_auc(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ EXPERIMENT_OF_FILE = r"regexp_replace(regexp_replace(file_name, '\.csv$', ''), '
 _VALID = "(prediction BETWEEN 0 AND 1 AND NOT isnan(prediction))"
 _VALUE_FAULTS = """
     count(*) FILTER (prediction IS NULL OR NOT isfinite(prediction)) AS non_finite_rows,
-    count(*) FILTER (isfinite(prediction) AND prediction NOT BETWEEN 0 AND 1) AS out_of_range_rows"""
+    count(*) FILTER (isfinite(prediction) AND prediction NOT BETWEEN 0 AND 1)
+        AS out_of_range_rows"""
 _VALUES = f"""{RUNS},
 model_values AS (
     SELECT model, id, max(prediction) AS prediction

@@ -9,7 +9,8 @@ from foldwright.runtime import fresh_folder
 from foldwright.sources.inputs import with_role_names
 from foldwright.sources.storage import Location
 from foldwright.sources.tables import Tables
-from foldwright.streaming.monitors import AucMonitor, DriftMonitor, IntakeMonitor, LedgerMonitor
+from foldwright.streaming.drift import DriftMonitor
+from foldwright.streaming.monitors import AucMonitor, IntakeMonitor, LedgerMonitor
 from foldwright.streaming.scoring import Scorer
 
 

@@ -34,7 +34,8 @@ SELECT file_name, count(*) AS row_count, count(*) - count(valid_id) AS invalid_c
     covered_ids = (SELECT count(*) FROM submission_template)
         AND invalid_count + repeated_rows = 0 AS ready
 FROM (
-    SELECT file_name, if(prediction BETWEEN 0 AND 1 AND NOT isnan(prediction), t.id, NULL) AS valid_id
+    SELECT file_name,
+        if(prediction BETWEEN 0 AND 1 AND NOT isnan(prediction), t.id, NULL) AS valid_id
     FROM test_predictions p LEFT JOIN submission_template t ON p.id = t.id)
 GROUP BY file_name"""
 

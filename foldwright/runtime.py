@@ -70,6 +70,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def one_part_per_task(table: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, down to the session's parallelism.
+
+    Each partition sends a whole sketch to the task that merges them. This keeps their number
+    tied to the size of the cluster instead of the size of the data.
+    """
+    return table.coalesce(parallelism(table.sparkSession))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

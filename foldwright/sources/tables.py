@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,24 +50,24 @@ class Tables:
         path = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
-    @property
+    @cached_property
     def train(self) -> DataFrame:
         return with_role_names(self["train_rows"], self.id_column, self.target_column)
 
-    @property
+    @cached_property
     def test(self) -> DataFrame:
         return with_role_names(self["test_rows"], self.id_column)
 
-    @property
+    @cached_property
     def template(self) -> DataFrame:
         return with_role_names(self["submission_template"].select(self.id_column), self.id_column)
 
-    @property
+    @cached_property
     def folded(self) -> DataFrame:
         """The train rows that have a stored fold, with that fold."""
         return with_folds(self.train, self["fold_assignments"])
 
-    @property
+    @cached_property
     def roles(self) -> Roles:
         columns = tuple(self["submission_template"].columns)
         return Roles(self.id_column, self.target_column, columns)

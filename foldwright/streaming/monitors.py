@@ -1,4 +1,4 @@
-"""Live tables of the ledger, of test drift, of prediction intake and of out-of-fold AUC.
+"""Live tables of the ledger, of prediction intake and of out-of-fold AUC.
 
 None of them has a watermark: a late row always counts, and a copy is known however late it is.
 """
@@ -6,19 +6,12 @@ None of them has a watermark: a late row always counts, and a copy is known howe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
-
-from foldwright.functions.sql import array, literal, named
-from foldwright.functions.values import is_missing, is_probability, nan_to_null, value_or_null, value_text
-from foldwright.operators.auc import auc_bounds
-from foldwright.operators.drift import value_bounds
-from foldwright.operators.joins import fits_broadcast
-from foldwright.operators.kinds import categorical_fields
-from foldwright.operators.layout import column_name, feature_fields, long_texts
+
+from foldwright.functions.sql import named
+from foldwright.functions.values import is_probability, nan_to_null
+from foldwright.operators.auc import auc_bounds, class_counts
 from foldwright.operators.ledger import COMPLETE
 from foldwright.operators.predictions import usable
-from foldwright.runtime import local_table, materialize
 from foldwright.sources.storage import Location
 from foldwright.streaming.base import Monitor
 from foldwright.streaming.keyed_table import KeyedTable
@@ -52,62 +45,6 @@ class LedgerMonitor(Monitor):
         )
 
 
-class DriftMonitor(Monitor):
-    """Per feature, the arriving test rows that lack it or leave what train has shown."""
-
-    keys = ("feature",)
-    schema = """feature string, row_count bigint, missing_count bigint, below_count bigint,
-        above_count bigint, unseen_count bigint"""
-
-    def __init__(self, folder: Location, train: DataFrame):
-        super().__init__(folder)
-        self.categorical = categorical_fields(train)
-        self.numerical = [field for field in feature_fields(train) if field not in self.categorical]
-        self.bounds = sorted(value_bounds(train, self.numerical).collect()) if self.numerical else []
-        known = materialize(
-            long_texts(train, self.categorical)
-            .distinct()
-            .select("text", *named(feature=column_name(self.categorical), known="true"))
-        )
-        self.known = F.broadcast(known) if fits_broadcast(known) else known
-
-    def totals(self, stream: DataFrame) -> DataFrame:
-        def cell(field: StructField, text: str, below: str, above: str) -> str:
-            return f"""struct({literal(field.name)} AS feature, {is_missing(field)} AS missing,
-                string({text}) AS text, int({below}) AS below, int({above}) AS above)"""
-
-        cells = [cell(field, value_text(field), "NULL", "NULL") for field in self.categorical]
-        for field, (_, low, high) in zip(self.numerical, self.bounds, strict=True):
-            value = value_or_null(field)
-            below, above = f"{value} < {literal(low)}", f"{value} > {literal(high)}"
-            cells.append(cell(field, "NULL", f"({below}) IS TRUE", f"({above}) IS TRUE"))
-        return (
-            stream.selectExpr(f"inline({array(cells)})")
-            .join(self.known, ["feature", "text"], "left")
-            .groupBy("feature")
-            .agg(
-                *named(
-                    row_count="count(*)",
-                    missing_count="count_if(missing)",
-                    below_count="sum(below)",
-                    above_count="sum(above)",
-                    unseen_count="sum(if(below IS NULL, int(NOT missing AND known IS NULL), NULL))",
-                )
-            )
-        )
-
-    def read(self) -> DataFrame:
-        """The totals, which are 0 for every feature until the first row arrives."""
-        totals = super().read()
-        if not totals.isEmpty():
-            return totals
-        start = {"row_count": 0, "missing_count": 0}
-        zeros = [{"feature": f.name, **start, "unseen_count": 0} for f in self.categorical] + [
-            {"feature": f.name, **start, "below_count": 0, "above_count": 0} for f in self.numerical
-        ]
-        return local_table(self.folder.spark, zeros, self.schema)
-
-
 class IntakeMonitor(Monitor):
     """Per prediction file, what has arrived, and whether it fills the template exactly."""
 
@@ -121,7 +58,7 @@ class IntakeMonitor(Monitor):
         self.expected_count = template.count()
 
     def totals(self, stream: DataFrame) -> DataFrame:
-        """Only rows that may be valid are joined; the state of seen ids is keyed by id, not file."""
+        """Seen ids are kept per file and id, so a large file's state spreads over all tasks."""
         valid = stream.where(is_probability("prediction")).join(self.template, "id")
         events = (
             stream.selectExpr("file_name", "'arrived' AS event")
@@ -163,11 +100,8 @@ class AucMonitor(Monitor):
         )
 
     def totals(self, stream: DataFrame) -> DataFrame:
-        return (
-            usable(stream)
-            .groupBy("experiment_id", *named(level=f"int(prediction * {AUC_LEVELS})"))
-            .agg(*named(positive_count="count_if(target = 1)", negative_count="count_if(target = 0)"))
-        )
+        levelled = usable(stream).select("*", *named(level=f"int(prediction * {AUC_LEVELS})"))
+        return class_counts(levelled, self.levels.keys)
 
     def publish(self, changed: DataFrame) -> None:
         self.levels.upsert(changed)

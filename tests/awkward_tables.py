@@ -29,7 +29,8 @@ _SCHEMAS = {
     "submission_template": {"id": "bigint", "addicted_label": "double"},
 }
 # Texts that differ only in case, space or Unicode form, or that sort differently as UTF-16.
-_TEXTS = ["", "a", "A", " a", "\u00e9", "e\u0301", "\uffee", "\U0001f4f1", "it's \\ \"so\"", "10", "2"]
+_TEXTS = ["", "a", "A", " a", "\u00e9", "e\u0301", "\uffee", "\U0001f4f1", "10", "2"]
+_TEXTS.append("it's \\ \"so\"")
 _BAD_PREDICTIONS = [None, nan, inf, -inf, -0.1, 1.5]
 _MODELS = ["dummy", "logistic", "gbt_native", "gbt_text", "gbt_ordinal", "Logistic"]
 _START = datetime(2026, 1, 1, tzinfo=UTC)
@@ -50,7 +51,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ids = [-5, 0, *rng.sample(range(1, 5000), 794), *range(2**53, 2**53 + 4)]
     rng.shuffle(ids)
     train = [{"id": i, **_sheet(rng), "addicted_label": int(rng.random() < 0.7)} for i in ids]
-    folds = [{"id": r["id"], "fold": rng.randrange(5), "target": r["addicted_label"]} for r in train]
+    folds = [
+        {"id": row["id"], "fold": rng.randrange(5), "target": row["addicted_label"]}
+        for row in train
+    ]
     # Values that lie in one fold only: one tips a feature's kind, one looks like the marker.
     train[20] |= {"social_app_count": 99, "occupation": "__MISSING__"}
     folds = [*folds[10:], {"id": 10**9, "fold": 1, "target": 0}]
@@ -200,7 +204,9 @@ def _arrivals(rng: random.Random) -> list[dict]:
     rows = [
         {
             "arrival_no": no,
-            "experiment_id": rng.choice([None, f"run{rng.randrange(1000)}", f"new{no % 40}", "NEW1"]),
+            "experiment_id": rng.choice(
+                [None, f"run{rng.randrange(1000)}", f"new{no % 40}", "NEW1"]
+            ),
             "logged_at": _START + timedelta(days=rng.randrange(3)),
             "status": rng.choice(["COMPLETE", "complete", None]),
             "model": rng.choice(_MODELS),

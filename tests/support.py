@@ -44,7 +44,7 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order, with doubles equal up to summation noise."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert [_type_name(c) for c in actual.schema] == [_type_name(c) for c in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}"
@@ -85,7 +85,8 @@ def pairwise_auc(targets, predictions) -> float | None:
     return float((beaten + beaten_or_tied).sum() / 2 / len(positives) / len(negatives))
 
 
-def _type_name(data_type: pa.DataType) -> str:
+def _type_name(column: pa.Field) -> str:
+    data_type = column.type
     if pa.types.is_list(data_type):
         return f"list of {data_type.value_type}"
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)

@@ -26,6 +26,11 @@ def runs():
     }
 
 
+@pytest.fixture(scope="module")
+def exact(runs):
+    return {name: pairwise_auc(*run) for name, run in runs.items()}
+
+
 @pytest.fixture(scope="module")
 def scored(spark, runs):
     values = [
@@ -34,21 +39,21 @@ def scored(spark, runs):
     return table(spark, "run string, target int, prediction double", values)
 
 
-def test_exact_auc_equals_counting_pairs(scored, runs):
+def test_exact_auc_equals_counting_pairs(scored, exact):
     found = dict(rows(roc_auc(scored, ["run"]), "run", "auc"))
-    assert found == pytest.approx({name: pairwise_auc(*run) for name, run in runs.items()}, abs=1e-15)
+    assert found == pytest.approx(exact, abs=1e-15)
     assert found["same order"] == found["plain"]
     assert found["constant"] == found["signed zeros"] == 0.5
 
 
-def test_auc_without_groups(scored, runs):
+def test_auc_without_groups(scored, exact):
     (result,) = roc_auc(scored.where("run = 'one third tied'")).collect()
-    assert result.auc == pytest.approx(pairwise_auc(*runs["one third tied"]))
+    assert result.auc == pytest.approx(exact["one third tied"])
 
 
-def test_approximate_auc_keeps_its_bound_for_every_run(scored, runs):
+def test_approximate_auc_keeps_its_bound_for_every_run(scored, exact):
     found = dict(rows(approximate_auc(scored, ["run"]), "run", "auc_estimate"))
-    assert found == pytest.approx({name: pairwise_auc(*run) for name, run in runs.items()}, abs=0.002)
+    assert found == pytest.approx(exact, abs=0.002)
 
 
 def test_approximate_auc_of_stored_runs(spark, awkward):

@@ -27,13 +27,16 @@ def two_folds(workspace):
 
 @pytest.fixture(scope="module")
 def folded(spark):
-    return spark.range(60).selectExpr("id", "int(id % 2) AS fold", "int(id % 3 = 0) AS target", "id AS x")
+    return spark.range(60).selectExpr(
+        "id", "int(id % 2) AS fold", "int(id % 3 = 0) AS target", "id AS x"
+    )
 
 
 def test_restart_drill(spark, awkward):
     found = rows(jobs.restart_experiment(spark, awkward))
     priors = run_sql(PRIOR_MODEL_SCORES, awkward).to_pandas().groupby("side").prediction
-    finished = ("COMPLETE", *priors.size()[["train", "test"]], pytest.approx(priors.mean()["train"]))
+    sizes, means = priors.size(), priors.mean()
+    finished = ("COMPLETE", sizes["train"], sizes["test"], pytest.approx(means["train"]))
     assert [row[2:] for row in found] == [("FAILED", 0, 0, None), finished, finished]
     assert [row[0] for row in found] == [1, 2, 3]
     assert len({row[1] for row in found if row[1].startswith("E000")}) == 3
@@ -99,7 +102,8 @@ def test_appending_arrivals_twice_changes_nothing(spark, workspace, awkward):
         "already_recorded",
         "claimed_by_earlier_arrival",
     }
-    assert ledger.read().columns == [*tables["experiment_ledger"].columns, "arrival_no", "worker_pool"]
+    old_columns = tables["experiment_ledger"].columns
+    assert ledger.read().columns == [*old_columns, "arrival_no", "worker_pool"]
     assert refused.count() + ledger.read().where("arrival_no IS NOT NULL").count() == 120
 
     once = file_contents(workspace.folder)

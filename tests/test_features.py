@@ -36,14 +36,16 @@ def test_added_names_must_be_free(folded, name):
 
 
 def test_test_features_take_trains_order_and_must_have_its_types(folded):
-    train, test = aligned_features(folded, folded.select("size", "id", "level", "word"), "missing_v1")
+    reordered = folded.select("size", "id", "level", "word")
+    train, test = aligned_features(folded, reordered, "missing_v1")
     assert train.drop("fold").columns == test.columns
     with pytest.raises(InvalidData, match="disagree.*level"):
         aligned_features(folded, folded.withColumn("level", F.lit("high")), "raw_v1")
 
 
 def test_indicators_of_a_wide_table_can_be_filtered_and_joined(spark):
-    wide = spark.range(5).selectExpr("id", *(f"nullif(id, {no % 5}) * 1D AS x{no}" for no in range(60)))
+    features = [f"nullif(id, {no % 5}) * 1D AS x{no}" for no in range(60)]
+    wide = spark.range(5).selectExpr("id", *features)
     built = with_feature_version(wide, "missing_v1")
     assert rows(built.where("id > 2").join(spark.range(4), "id"), "missing_count") == [(12,)]
 
@@ -66,7 +68,8 @@ def test_a_folds_own_rows_do_not_shape_its_preprocessing(folded):
 
     changes = {"word": "'leak'", "level": "int(id)", "size": "1e9"}
     changed = folded.withColumns({n: F.expr(f"if(fold = 0, {v}, {n})") for n, v in changes.items()})
-    (dictionaries, statistics), (other_dictionaries, other_statistics) = fitted(folded), fitted(changed)
+    dictionaries, statistics = fitted(folded)
+    other_dictionaries, other_statistics = fitted(changed)
     assert dictionaries == other_dictionaries
     assert statistics == pytest.approx(other_statistics)
 

@@ -73,7 +73,7 @@ def test_a_small_class_gives_no_folds(spark, workspace, train, tmp_path):
         (lambda folds: folds.where("id > 0"), "absent_ids=1"),
         (lambda folds: folds.union(folds.where("id = 0")), "repeated_rows=1"),
         (lambda folds: folds.withColumn("fold", F.expr("fold % 4")), "weak_folds=1"),
-        (lambda folds: folds.withColumn("target", F.expr("1 - target")), "target_mismatch_rows=503"),
+        (lambda folds: folds.withColumn("target", 1 - folds.target), "target_mismatch_rows=503"),
     ],
 )
 def test_unfit_fold_tables_are_refused(train, spoil, complaint):

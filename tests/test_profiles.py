@@ -35,7 +35,8 @@ def test_distinct_estimates_are_within_five_percent(spark, awkward, sides):
 
 def test_distinct_estimates_of_large_columns(spark):
     large = spark.range(300_000).selectExpr("id", "id % 50000 / 7 AS x", "'' AS empty")
-    found = dict(rows(profile.approximate_distinct_profile(large), "column_name", "unique_estimate"))
+    estimates = profile.approximate_distinct_profile(large)
+    found = dict(rows(estimates, "column_name", "unique_estimate"))
     assert found == pytest.approx({"id": 300_000, "x": 50_000, "empty": 1}, rel=0.05)
 
 
@@ -44,7 +45,8 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, awkward, sides
     with_values = {name for name, kind in FEATURES.items() if kind in ("int", "double")}
     assert {row.feature for row in found} == with_values - {"sleep_hours"}
     for side, name, point, count, value in found:
-        values = np.sort([r[name] for r in sides[side] if r[name] is not None and math.isfinite(r[name])])
+        column = np.array([row[name] for row in sides[side]], float)
+        values = np.sort(column[np.isfinite(column)])
         first, last = np.searchsorted(values, value) + 1, np.searchsorted(values, value, "right")
         slack = 0.001 * count + 1
         assert count == len(values) and first <= last
@@ -52,7 +54,7 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, awkward, sides
 
 
 def test_signatures_are_equal_exactly_for_twins(spark, awkward, sides):
-    found = {(side, no): value for side, no, value in audit.row_signatures(spark, awkward).collect()}
+    found = {row[:2]: row.signature for row in audit.row_signatures(spark, awkward).collect()}
     tuples = {
         (side, row["id"]): tuple(row[name] for name in FEATURES)
         for side, sheets in sides.items()
@@ -82,8 +84,8 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     assert rows(counts, "missing_rate", "top_frequency", "suspected_id") == [(None, 0, False)] * 4
     assert rows(profile.numeric_profile(train), "q50", "negative_count") == [(None, 0)] * 4
     assert rows(kinds.feature_kinds(train), "distinct_count", "kind") == [(0, "categorical")] * 2
-    gaps = missing.missing_by_column(train, test)
-    assert rows(gaps, "train_missing_count", "train_missing_rate", "gap_flag") == [(0, None, False)] * 2
+    gaps = missing.missing_by_column(train, test).drop("feature")
+    assert rows(gaps) == [(0, None, 0, None, None, None, None, False)] * 2
     assert rows(drift.train_test_summary(train, test), "test_only_category_count") == [(0,)] * 2
     assert rows(duplicates.duplicate_summary(train, test)) == [(0,) * 6]
     assert rows(missing.missing_row_summary(train)) == [(0, *[None] * 8)]
@@ -107,4 +109,5 @@ def test_doubles_read_as_python_prints_them(spark):
 
 
 def test_label_queries_read_only_their_columns(spark, awkward):
-    assert "ReadSchema: struct<addicted_label:int>" in plan_text(audit.label_balance(spark, awkward))
+    plan = plan_text(audit.label_balance(spark, awkward))
+    assert "ReadSchema: struct<addicted_label:int>" in plan

@@ -20,7 +20,8 @@ def results(request, spark, data_dir, awkward):
         result = query(spark, folders[tables])
         return result, result.toArrow(), run_sql(statement, folders[tables])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -9,7 +9,7 @@ from tests.support import assert_same_table, plan_text, queries_with_sql, run_sq
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(30_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    return spark.range(30_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 @pytest.fixture
@@ -18,18 +18,18 @@ def lookup(spark):
 
 
 def test_small_lookup_is_broadcast(skewed, lookup):
-    assert "BroadcastHashJoin" in plan_text(lookup_join(skewed, lookup, ["key"], spread_by="id"))
+    assert "BroadcastHashJoin" in plan_text(lookup_join(skewed, lookup, ["key"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_large_lookup_spreads_the_hot_key_and_loses_nothing(no_broadcast, skewed, lookup, how):
-    joined = lookup_join(skewed, lookup, ["key"], spread_by="id", how=how)
+    joined = lookup_join(skewed, lookup, ["key"], how=how)
     assert "Broadcast" not in plan_text(joined)
     assert same_rows(joined, skewed.join(lookup, "key", how))
 
 
 def test_hot_key_reaches_several_tasks(no_broadcast, many_partitions, skewed, lookup):
-    joined = lookup_join(skewed, lookup, ["key"], spread_by="id")
+    joined = lookup_join(skewed, lookup, ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0) AS hot"))
     assert max(row.hot for row in per_task.collect()) < 5000
 

@@ -31,7 +31,10 @@ def test_csv_files_get_one_type_per_column(spark, tmp_path):
     )
     inputs = CsvDelivery(spark, folder).load()
     assert (inputs.roles.id_column, inputs.roles.target_column) == ("key", "y")
-    assert rows(inputs.train) == [(0, 2, None, 2.0, None, None), (1, 1, math.inf, 1.0, True, 'say "hi"')]
+    assert rows(inputs.train) == [
+        (0, 2, None, 2.0, None, None),
+        (1, 1, math.inf, 1.0, True, 'say "hi"'),
+    ]
     assert rows(inputs.test) == [(3, -math.inf, 2.5, False, "7")]
     assert inputs.validate()["positive_count"] == 1
 
@@ -80,7 +83,8 @@ def test_unfit_headers_are_refused(spark, train, test, pinned, complaint):
 def test_long_quoted_lines_are_split_whole(spark):
     fields = ["", 'a"b,' * 50_000, "plain", ""]
     line = ",".join('"' + field.replace('"', '""') + '"' if field else "" for field in fields)
-    assert table(spark, "line string", [(line,)]).selectExpr(split_fields("line")).first()[0] == fields
+    lines = table(spark, "line string", [(line,)])
+    assert lines.selectExpr(split_fields("line")).first()[0] == fields
 
 
 def test_instants_do_not_depend_on_the_session_time_zone(spark):
@@ -89,7 +93,8 @@ def test_instants_do_not_depend_on_the_session_time_zone(spark):
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     parsed = table(elsewhere, "text string", [(text,) for text in texts])
     noon = datetime(2026, 3, 1, 12, tzinfo=UTC).timestamp()
-    assert rows(parsed.selectExpr(f"unix_seconds({instant('text')})")) == [(noon,)] * 3 + [(None,)] * 2
+    seconds = parsed.selectExpr(f"unix_seconds({instant('text')})")
+    assert rows(seconds) == [(noon,)] * 3 + [(None,)] * 2
 
 
 def test_documents_hold_standard_json(folder):

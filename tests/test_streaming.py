@@ -1,6 +1,7 @@
 """Streams must end in the same table however their rows are batched, stopped and replayed."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,20 +10,19 @@ from pyspark.errors import StreamingQueryException
 from foldwright.models.prior import PriorModel
 from foldwright.queries import streams_sql
 from foldwright.sources.tables import Tables
-from foldwright.streaming import monitors
+from foldwright.streaming.drift import DriftMonitor
 from foldwright.streaming.keyed_table import KeyedTable
+from foldwright.streaming.monitors import AucMonitor, IntakeMonitor, LedgerMonitor
 from foldwright.streaming.scoring import Scorer
 from tests.awkward_tables import awkward_tables, write_table
 from tests.support import assert_same_table, rows, run_sql, table
 
+# Per streamed table: its monitor, the fixed tables that the monitor needs, and the final result.
 MONITORS = {
-    "ledger_arrivals": (lambda folder, tables: monitors.LedgerMonitor(folder), "LEDGER_LATEST"),
-    "test_rows": (lambda folder, tables: monitors.DriftMonitor(folder, tables.train), "TEST_DRIFT"),
-    "test_predictions": (
-        lambda folder, tables: monitors.IntakeMonitor(folder, tables.template),
-        "PREDICTION_INTAKE",
-    ),
-    "oof_predictions": (lambda folder, tables: monitors.AucMonitor(folder), "OOF_AUC"),
+    "ledger_arrivals": (LedgerMonitor, [], streams_sql.STREAM_LEDGER_LATEST),
+    "test_rows": (DriftMonitor, ["train"], streams_sql.STREAM_TEST_DRIFT),
+    "test_predictions": (IntakeMonitor, ["template"], streams_sql.STREAM_PREDICTION_INTAKE),
+    "oof_predictions": (AucMonitor, [], streams_sql.STREAM_OOF_AUC),
 }
 
 
@@ -50,11 +50,11 @@ def stream_with_a_crash(spark, inbox, name, make_job, step):
 
 @pytest.mark.parametrize("name", MONITORS)
 def test_monitors_survive_a_restart(spark, awkward, folder, tmp_path, name):
-    make, statement = MONITORS[name]
-    final = stream_with_a_crash(
-        spark, tmp_path, name, lambda: make(folder / "job", Tables(spark, awkward)), "publish"
-    )
-    assert_same_table(final.toArrow(), run_sql(getattr(streams_sql, f"STREAM_{statement}"), awkward))
+    monitor, needed, statement = MONITORS[name]
+    fixed = [getattr(Tables(spark, awkward), role) for role in needed]
+    make_job = partial(monitor, folder / "job", *fixed)
+    final = stream_with_a_crash(spark, tmp_path, name, make_job, "publish")
+    assert_same_table(final.toArrow(), run_sql(statement, awkward))
 
 
 def test_each_row_is_scored_once_across_a_restart(spark, folder, tmp_path):
@@ -67,7 +67,7 @@ def test_each_row_is_scored_once_across_a_restart(spark, folder, tmp_path):
 
 def test_drift_is_zero_before_any_row(spark, folder):
     train = spark.range(30).selectExpr("id", "id AS size", "'a' AS word")
-    assert rows(monitors.DriftMonitor(folder, train).read()) == [
+    assert rows(DriftMonitor(folder, train).read()) == [
         ("size", 0, 0, 0, 0, None),
         ("word", 0, 0, None, None, 0),
     ]

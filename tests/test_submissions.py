@@ -36,12 +36,13 @@ def test_a_submission_has_the_templates_columns_and_exact_values(spark, workspac
     made = submit_best(workspace, files(spark, "b_test.csv"), form, ledger(spark, a=0.7, b=0.8))
     written = workspace / "submissions/submission_b.csv"
     assert {key: value for value, key in rows(form.read(written))} == PREDICTIONS
-    assert {p.read_text().splitlines()[0] for p in Path(written.uri).glob("*.csv")} == {"p.1,row key"}
+    parts = Path(written.uri).glob("*.csv")
+    assert {part.read_text().splitlines()[0] for part in parts} == {"p.1,row key"}
     assert (workspace / "submissions/submission_b_metadata.json").read_json() == made
     assert (made["oof_auc"], made["prediction_summary"]["rows"]) == (0.8, 3)
 
 
-def test_a_second_submission_takes_a_new_name_inside_the_workspace(spark, workspace, form, tmp_path):
+def test_a_second_submission_takes_a_new_name_in_the_same_folder(spark, workspace, form, tmp_path):
     name = "../../up.csv"
     first = submit_file(workspace, files(spark, name), name, form, ledger(spark))
     earlier = file_contents(tmp_path)
@@ -61,9 +62,10 @@ def test_a_second_submission_takes_a_new_name_inside_the_workspace(spark, worksp
         ({"b": 0.8}, PREDICTIONS | {"other": 0.5}, "unknown_rows=1"),
     ],
 )
-def test_a_blocked_submission_writes_nothing(spark, workspace, form, scores, predictions, complaint):
+def test_a_refusal_writes_nothing(spark, workspace, form, scores, predictions, complaint):
+    file = files(spark, "b_test.csv", predictions)
     with pytest.raises(InvalidData, match=complaint):
-        submit_best(workspace, files(spark, "b_test.csv", predictions), form, ledger(spark, **scores))
+        submit_best(workspace, file, form, ledger(spark, **scores))
     assert not file_contents(workspace.folder)
 
 

@@ -50,7 +50,7 @@ def test_patience_counts_from_the_earliest_best():
 
 @pytest.mark.parametrize(("categories", "separates"), [("native", 1), ("text", 1), ("ordinal", 0)])
 def test_one_split_separates_a_set_only_if_categories_are_unordered(sheets, categories, separates):
-    words = sheets.where("word IS NOT NULL").selectExpr("id", "fold", "word", "ascii(word) % 2 AS target")
+    words = sheets.selectExpr("id", "fold", "word", "ascii(word) % 2 AS target").dropna()
     training = TrainingSet(words, SETTINGS)
     stump = TreeModel.fit(training, 0, replace(SMALL, categories=categories, depth=1), rounds=1)
     assert (held_out_auc(stump, training) == 1) == separates
@@ -100,7 +100,8 @@ def test_a_reloaded_model_with_a_large_dictionary_scores_the_same(sheets, folder
     model.save(folder / "model")
     reloaded = load_model(folder / "model")
     assert reloaded.rounds == 2
-    assert rows(reloaded.score(sheets), "id", "prediction") == rows(model.score(sheets), "id", "prediction")
+    before = rows(model.score(sheets), "id", "prediction")
+    assert rows(reloaded.score(sheets), "id", "prediction") == before
 
 
 def test_importances_are_shares_and_skip_constants(training):
