@@ -7,126 +7,119 @@ import json
 import logging
 import subprocess
 from collections.abc import Sequence
-from dataclasses import replace
-
-from pyspark.sql import functions as F
+from dataclasses import dataclass, replace
 
 from foldwright.errors import Refusal
-from foldwright.functions.sql import quoted
-from foldwright.operators.checks import require_columns
 from foldwright.operators.features import FEATURE_VERSIONS
-from foldwright.operators.ledger import COMPLETE
 from foldwright.plans import audit, experiments, folds, reports, stage, submissions
-from foldwright.runtime import Record, build_session
+from foldwright.runtime import Record, build_session, shared_folder
 from foldwright.settings import MODELS, Settings
-from foldwright.sources.csv_files import CsvDelivery, read_text_columns, with_inferred_types
+from foldwright.sources.csv_files import CsvDelivery
 from foldwright.sources.inputs import Inputs
-from foldwright.sources.storage import Location
+from foldwright.sources.storage import Location, Scratch
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
-
-Arguments = argparse.Namespace
+from foldwright.status import BLOCKED, BLOCKED_DATA, COMPLETE
 
 NOT_COMPLETED = 2
 
 
+@dataclass(frozen=True)
+class Commands:
+    """One method per command. ``scratch`` is a shared folder that lasts as long as the command."""
+
+    workspace: Workspace
+    arguments: argparse.Namespace
+    scratch: Location
+
+    def stage(self) -> list[Record]:
+        """Run audit, folds, the six baselines, a submission from the best, and the reports."""
+        try:
+            inputs = self._inputs()
+        except Refusal as refusal:
+            return stage.block_stage(self.workspace, refusal)
+        return stage.run_stage(self.workspace, inputs)
+
+    def audit(self) -> list[Record]:
+        """Audit train and test."""
+        try:
+            return [audit.run_audit(self.workspace, self._inputs())]
+        except Refusal as refusal:
+            audit.write_blocked_audit(self.workspace, refusal)
+            raise
+
+    def folds(self) -> list[Record]:
+        """Make the shared folds, or check the stored ones."""
+        made = folds.make_folds(self.workspace, self._valid_inputs().train)
+        return [{"status": COMPLETE, "row_count": made.count()}]
+
+    def baselines(self) -> list[Record]:
+        """Train the six baselines and refresh the reports."""
+        attempts = self._attempt(experiments.BASELINES)
+        reports.refresh_reports(self.workspace)
+        return attempts
+
+    def train(self) -> list[Record]:
+        """Train one experiment."""
+        model, version = self.arguments.model, self.arguments.feature_version
+        chosen = experiments.Experiment(model, version, name=self.arguments.experiment_id)
+        return self._attempt([chosen])
+
+    def submit(self) -> list[Record]:
+        """Make a submission from the best run, a named run, or a CSV file of predictions."""
+        workspace, form = self.workspace, submissions.Form.of(self._inputs())
+        files, ledger = workspace.test_predictions(), workspace.ledger.read()
+        if path := self.arguments.predictions:
+            made = submissions.submit_csv(workspace, Location(workspace.spark, path), form, ledger)
+        elif run := self.arguments.experiment_id:
+            made = submissions.submit_run(workspace, files, run, form, ledger)
+        else:
+            made = submissions.submit_best(workspace, files, form, ledger)
+        return [{"status": COMPLETE, **made}]
+
+    def reports(self) -> list[Record]:
+        """Refresh the baseline report and the stage summary."""
+        return [reports.refresh_reports(self.workspace)]
+
+    def _attempt(self, planned: Sequence[experiments.Experiment]) -> list[Record]:
+        workspace = self.workspace
+        try:
+            inputs = self._valid_inputs()
+            shared = folds.stored_or_new_folds(workspace, inputs.train)
+        except Refusal as refusal:
+            return experiments.record_unstarted(workspace, planned, BLOCKED_DATA, str(refusal))
+        return experiments.run_experiments(workspace, inputs.train, inputs.test, shared, planned)
+
+    def _valid_inputs(self) -> Inputs:
+        inputs = self._inputs()
+        inputs.validate()
+        return inputs
+
+    def _inputs(self) -> Inputs:
+        spark, settings = self.workspace.spark, self.workspace.settings
+        roles = settings.id_column, settings.target_column
+        if self.arguments.parquet:
+            return Tables(spark, self.arguments.parquet, *roles).inputs()
+        return CsvDelivery(spark, *self.arguments.csv).load(*roles).stored_in(self.scratch)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its records as JSON, and return the exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foldwright").setLevel(logging.INFO)
-    workspace = Workspace(build_session(arguments.master), arguments.output, _settings(arguments))
-    try:
-        outcome = arguments.run(workspace, arguments)
-    except Refusal as refusal:
-        outcome = [{"status": submissions.BLOCKED, "reason": str(refusal)}]
-    print(json.dumps(outcome, indent=2, default=str))
+    settings, spark = _settings(arguments), build_session(arguments.master)
+    with Scratch(Location(spark, shared_folder(spark)), "foldwright-inputs") as scratch:
+        commands = Commands(Workspace(spark, arguments.output, settings), arguments, scratch)
+        try:
+            outcome = getattr(commands, arguments.command)()
+        except Refusal as refusal:
+            outcome = [{"status": BLOCKED, "reason": str(refusal)}]
+    print(json.dumps(outcome, indent=2))
     return 0 if all(record["status"] == COMPLETE for record in outcome) else NOT_COMPLETED
 
 
-def _stage(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Run audit, folds, the six baselines, a submission from the best, and the reports."""
-    try:
-        inputs = _inputs(workspace, arguments)
-    except Refusal as refusal:
-        return stage.block_stage(workspace, refusal)
-    return stage.run_stage(workspace, inputs)
-
-
-def _audit(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Audit train and test."""
-    try:
-        return [audit.run_audit(workspace, _inputs(workspace, arguments))]
-    except Refusal as refusal:
-        audit.write_blocked_audit(workspace, refusal)
-        raise
-
-
-def _folds(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Make the shared folds, or check the stored ones."""
-    made = folds.make_folds(workspace, _inputs(workspace, arguments).train)
-    return [{"status": COMPLETE, "row_count": made.count(), "table": workspace.fold_table.uri}]
-
-
-def _baselines(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Train the six baselines and refresh the reports."""
-    attempts = _attempt(workspace, arguments, experiments.BASELINES)
-    reports.refresh_reports(workspace)
-    return attempts
-
-
-def _train(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Train one experiment."""
-    chosen = experiments.Experiment(
-        arguments.model, arguments.feature_version, name=arguments.experiment_id
-    )
-    return _attempt(workspace, arguments, [chosen])
-
-
-def _submit(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Make a submission from the best run, a named run, or a CSV file of predictions."""
-    form = submissions.Form.of(_inputs(workspace, arguments))
-    files, ledger = workspace.test_predictions(), workspace.ledger.read()
-    if arguments.predictions:
-        name = arguments.predictions.rstrip("/").rpartition("/")[2]
-        text = read_text_columns(Location(workspace.spark, arguments.predictions))
-        require_columns(text, [form.roles.id_column, "prediction"], name)
-        (typed,) = with_inferred_types([text])
-        file = typed.selectExpr(f"{quoted(form.roles.id_column)} AS id", "double(prediction)")
-        file = file.withColumn("file_name", F.lit(name))
-        made = submissions.submit_file(workspace, file, name, form, ledger)
-    elif arguments.experiment_id:
-        made = submissions.submit_run(workspace, files, arguments.experiment_id, form, ledger)
-    else:
-        made = submissions.submit_best(workspace, files, form, ledger)
-    return [{"status": COMPLETE, **made}]
-
-
-def _reports(workspace: Workspace, arguments: Arguments) -> list[Record]:
-    """Refresh the baseline report and the stage summary."""
-    return [reports.refresh_reports(workspace)]
-
-
-def _attempt(
-    workspace: Workspace, arguments: Arguments, planned: Sequence[experiments.Experiment]
-) -> list[Record]:
-    try:
-        inputs = _inputs(workspace, arguments)
-        inputs.validate()
-        shared = folds.stored_or_new_folds(workspace, inputs.train)
-    except Refusal as refusal:
-        return experiments.record_unstarted(workspace, planned, audit.BLOCKED_DATA, str(refusal))
-    return experiments.run_experiments(workspace, inputs.train, inputs.test, shared, planned)
-
-
-def _inputs(workspace: Workspace, arguments: Arguments) -> Inputs:
-    roles = workspace.settings.id_column, workspace.settings.target_column
-    if arguments.parquet:
-        return Tables(workspace.spark, arguments.parquet, *roles).inputs()
-    return CsvDelivery(workspace.spark, *arguments.csv).load(*roles)
-
-
-def _settings(arguments: Arguments) -> Settings:
+def _settings(arguments: argparse.Namespace) -> Settings:
     settings = Settings.from_file(arguments.settings) if arguments.settings else Settings()
     if arguments.round_limit:
         settings = settings.with_round_limit(arguments.round_limit)
@@ -146,24 +139,23 @@ def _git(*command: str) -> str | None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    added = {}
-    for run in (_stage, _audit, _folds, _baselines, _train, _submit, _reports):
-        command = added[run] = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        command.set_defaults(run=run)
+    choices = parser.add_subparsers(dest="command", required=True)
+    commands = {}
+    for name in ("stage", "audit", "folds", "baselines", "train", "submit", "reports"):
+        command = commands[name] = choices.add_parser(name, help=getattr(Commands, name).__doc__)
         command.add_argument("--output", required=True, help="the workspace folder")
         command.add_argument("--settings", help="a TOML file of changes to the default settings")
         command.add_argument("--round-limit", type=int, help="grow at most this many trees")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        if run is not _reports:
+        if name != "reports":
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--csv", nargs="+", help="folders that hold the three CSV files")
             source.add_argument("--parquet", help="a folder with the three Parquet tables")
 
-    added[_train].add_argument("--model", choices=MODELS, default="gbt_native")
-    added[_train].add_argument("--feature-version", choices=FEATURE_VERSIONS, default="raw_v1")
-    added[_train].add_argument("--experiment-id")
-    chosen = added[_submit].add_mutually_exclusive_group()
+    commands["train"].add_argument("--model", choices=MODELS, default="gbt_native")
+    commands["train"].add_argument("--feature-version", choices=FEATURE_VERSIONS, default="raw_v1")
+    commands["train"].add_argument("--experiment-id")
+    chosen = commands["submit"].add_mutually_exclusive_group()
     chosen.add_argument("--experiment-id", help="submit this run instead of the best")
     chosen.add_argument("--predictions", help="submit this CSV file of ids and predictions")
     return parser

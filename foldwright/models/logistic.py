@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import Any
 
@@ -16,7 +17,7 @@ from foldwright.functions.values import finite_or_null
 from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
 from foldwright.operators.encoders import Encoder
-from foldwright.runtime import Record, local_table
+from foldwright.runtime import Record, local_table, together
 from foldwright.sources.storage import Location
 
 INTERCEPT = "__intercept__"
@@ -76,7 +77,8 @@ class LogisticModel(Model):
 
     @classmethod
     def fit(cls, training: TrainingSet, fit: int) -> LogisticModel:
-        design = Design(training.encoder(fit), training.scaling(fit))
+        parts = partial(training.encoder, fit), partial(training.scaling, fit)
+        design = Design(*together(training.spark, *parts))
         # Spark minimises the mean loss, so the penalty is divided by the number of rows too.
         learner = LogisticRegression(
             featuresCol=VECTOR,

@@ -24,11 +24,12 @@ class TrainingSet:
     """Fit ``k`` learns from the rows outside fold ``k``. The last fit holds nothing out."""
 
     def __init__(self, folded: DataFrame, settings: Settings, fold_count: int | None = None):
-        self.settings = settings
+        self.spark, self.settings = folded.sparkSession, settings
         self.folds = range(settings.fold_count if fold_count is None else fold_count)
         self.full_fit = len(self.folds)
-        tasks = math.ceil(folded.count() / ROWS_PER_TASK)
-        self._partitions = max(1, min(tasks, parallelism(folded.sparkSession)))
+        self.row_count = folded.count()
+        tasks = math.ceil(self.row_count / ROWS_PER_TASK)
+        self._partitions = max(1, min(tasks, parallelism(self.spark)))
         self.rows = materialize(self._by_id(folded))
         self._fitted: dict[str, Any] = {}
         self._locks = {name: threading.Lock() for name in ("kinds", "encoder", "scaling")}

@@ -96,7 +96,7 @@ class TreeModel(Model):
         """Keep the trees up to the best held-out AUC. Held-out rows decide nothing else.
 
         Spark's learner can neither watch AUC nor resume. Being seeded, it regrows the same first
-        trees, so the count is doubled until patience runs out, which at most doubles the work.
+        trees, so the count is doubled until patience runs out, for at most four times the work.
         If the fold lacks a class there is no AUC, and all trees up to the limit are kept.
         """
         inputs, learner, matrix = _prepare(training, fold, family)

@@ -45,7 +45,7 @@ def fit_model(name: str, training: TrainingSet, fit: int, rounds: int | None = N
 def fit_fold_models(name: str, training: TrainingSet) -> list[Model]:
     """The named model of each fold, fitted side by side."""
     return concurrently(
-        training.rows.sparkSession,
+        training.spark,
         lambda fold: fit_model(name, training, fold),
         training.folds,
         training.settings.concurrency,
@@ -101,7 +101,7 @@ def importance_table(fold_models: Sequence[Model], training: TrainingSet) -> Dat
         for feature, share in model.importances().items()
     ]
     schema = "fold int, feature string, importance double"
-    return local_table(training.rows.sparkSession, rows, schema).coalesce(1)
+    return local_table(training.spark, rows, schema).coalesce(1)
 
 
 def stopping_curves(fold_models: Sequence[TreeModel], training: TrainingSet) -> DataFrame:
@@ -114,7 +114,7 @@ def stopping_curves(fold_models: Sequence[TreeModel], training: TrainingSet) ->
             for no, auc in enumerate(model.curve, start=1)
         ]
     schema = "fold int, round_no int, held_out_auc double, is_best boolean"
-    return local_table(training.rows.sparkSession, rows, schema)
+    return local_table(training.spark, rows, schema)
 
 
 def missing_indicator_ablation(name: str, folded: DataFrame, settings: Settings) -> DataFrame:

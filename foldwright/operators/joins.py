@@ -11,7 +11,7 @@ from foldwright.functions.sql import quoted
 from foldwright.runtime import materialize, parallelism
 
 BROADCAST_SETTING = "spark.foldwright.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 # So many of the most frequent keys are spread out. They are looked for in this share of the rows.
 HOT_KEYS = 1000
 SEARCH_SHARE = 0.01

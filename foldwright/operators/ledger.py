@@ -21,8 +21,8 @@ from foldwright.operators.joins import lookup_join
 from foldwright.operators.ordering import number_rows
 from foldwright.operators.predictions import usable
 from foldwright.settings import TREE_FAMILIES, TREE_MODELS
+from foldwright.status import BLOCKED, COMPLETE, PARTIAL
 
-COMPLETE = "COMPLETE"
 ERROR_LENGTH = 2000
 
 # Sorts the best run first, so that the best of any group is a plain minimum.
@@ -157,7 +157,7 @@ def baseline_answers(ledger: DataFrame, planned_count: int) -> DataFrame:
     return current_runs(ledger).agg(
         *named(
             status=f"""CASE WHEN count(*) >= {planned_count} THEN '{COMPLETE}'
-                WHEN count(*) > 0 THEN 'PARTIAL' ELSE 'BLOCKED' END""",
+                WHEN count(*) > 0 THEN '{PARTIAL}' ELSE '{BLOCKED}' END""",
             current_count="count(*)",
             best_experiment_id=f"min_by(experiment_id, {RANK})",
             best_auc="max(full_oof_auc)",

@@ -19,7 +19,7 @@ from foldwright.operators.layout import (
     long_numbers,
     value_counts,
 )
-from foldwright.operators.quantiles import exact_quantiles, finite_in_ranges
+from foldwright.operators.quantiles import exact_quantiles
 from foldwright.runtime import one_part_per_task
 
 # The reported quantiles, the width of the outlier fences in interquartile ranges, and the
@@ -178,7 +178,7 @@ def _fences(
     table: DataFrame, fields: Sequence[StructField], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per column: the quantiles, which include both quartiles, and the outlier fences."""
-    return exact_quantiles(finite_in_ranges(table, fields), ["column_no"], quantiles).select(
+    return exact_quantiles(table, fields, quantiles).select(
         "*",
         *named(
             low_fence=f"q25 - {FENCE_WIDTH} * (q75 - q25)",

@@ -1,4 +1,8 @@
-"""Exact quantiles by selection, for columns with too many distinct values for one task."""
+"""Exact quantiles by selection, for columns with too many distinct values for one task.
+
+Counting the values in each range of the number line shows which ranges hold the wanted
+positions. Only the values in those ranges are shuffled and sorted.
+"""
 
 from __future__ import annotations
 
@@ -10,58 +14,72 @@ from pyspark.sql.types import StructField
 
 from foldwright.functions.sql import literal, named
 from foldwright.functions.values import is_finite
+from foldwright.operators.kinds import as_single_fit, in_every_fit
 from foldwright.operators.layout import long_numbers, number_array
 from foldwright.operators.ordering import VALUE_RANGE, range_cuts, with_value_range
 
 # The finer the ranges, the fewer values share one with a wanted position.
 RANGES_PER_TASK = 32
 
+_RANGE_KEYS = ["column_no", VALUE_RANGE]
+
 
-def finite_in_ranges(
-    table: DataFrame, fields: Sequence[StructField], keep: Sequence[str] = ()
+def exact_quantiles(
+    table: DataFrame, fields: Sequence[StructField], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """The finite numbers of some columns in long form, prepared for :func:`exact_quantiles`."""
-    cuts = range_cuts(table, f"explode({number_array(fields)})", RANGES_PER_TASK)
-    finite = long_numbers(table, fields, keep).where(is_finite("number"))
-    return with_value_range(finite, "number", cuts)
+    """Per ``column_no``, the named quantiles of its finite values, interpolated at p(n-1)."""
+    numbers = as_single_fit(_finite_in_ranges(table, fields))
+    return _select(numbers, probabilities, fit_count=1).drop("fold")
 
 
-def exact_quantiles(
-    ranged: DataFrame, groups: Sequence[str], probabilities: Mapping[str, float]
+def quantiles_by_fit(
+    folded: DataFrame,
+    fields: Sequence[StructField],
+    probabilities: Mapping[str, float],
+    fit_count: int,
 ) -> DataFrame:
-    """Per group, the named quantiles of ``number``, interpolated at position p(n-1).
+    """:func:`exact_quantiles` of every ``fold``'s fitting rows, from the same two scans."""
+    return _select(_finite_in_ranges(folded, fields, "fold"), probabilities, fit_count)
+
+
+def _finite_in_ranges(table: DataFrame, fields: Sequence[StructField], *keep: str) -> DataFrame:
+    cuts = range_cuts(table, f"explode({number_array(fields)})", RANGES_PER_TASK)
+    finite = long_numbers(table, fields, keep).where(is_finite("number"))
+    return with_value_range(finite, "number", cuts)
 
-    ``ranged`` holds finite numbers with their value range. Counting the rows of each range
-    shows which ranges hold the wanted positions, and only those are shuffled and sorted.
 
-    Groups must be things of the schema, such as columns or folds: up to two ranges per group
-    and quantile are broadcast.
-    """
-    keys = ", ".join(groups)
+def _select(numbers: DataFrame, probabilities: Mapping[str, float], fit_count: int) -> DataFrame:
     positions = {name: f"{literal(p)} * (total - 1)" for name, p in probabilities.items()}
-    ranges = (
-        ranged.groupBy(*groups, VALUE_RANGE)
-        .agg(*named(size="count(*)"))
-        .select(
-            "*",
-            *named(
-                start=f"sum(size) OVER (PARTITION BY {keys} ORDER BY {VALUE_RANGE}) - size",
-                total=f"sum(size) OVER (PARTITION BY {keys})",
-            ),
-        )
-    )
-    wanted = ranges.where(
-        " OR ".join(f"({at} > start - 1 AND {at} < start + size)" for at in positions.values())
-    )
-    in_range = f"PARTITION BY {keys}, {VALUE_RANGE} ORDER BY number"
-    candidates = (
-        ranged.join(F.broadcast(wanted), [*groups, VALUE_RANGE])
-        .groupBy(*groups, VALUE_RANGE, "start", "total", "number")
+    holds_one = " OR ".join(f"({at} > start - 1 AND {at} < stop)" for at in positions.values())
+    # At most two ranges per fit, column and quantile.
+    wanted = F.broadcast(_range_extents(numbers, fit_count).where(holds_one))
+    in_range = f"PARTITION BY fit, column_no, {VALUE_RANGE} ORDER BY number"
+    return (
+        numbers.join(wanted, _RANGE_KEYS, "left_semi")
+        .groupBy("fold", *_RANGE_KEYS, "number")
         .agg(*named(size="count(*)"))
+        .join(wanted, _RANGE_KEYS)
+        .where("fold != fit")
         .select("*", *named(last=f"start + sum(size) OVER ({in_range}) - 1"))
+        .groupBy("fit", "column_no", "total")
+        .agg(*named(**{name: _interpolated(at) for name, at in positions.items()}))
+        .selectExpr("fit AS fold", "column_no", *positions)
+    )
+
+
+def _range_extents(numbers: DataFrame, fit_count: int) -> DataFrame:
+    """Per fit, column and range: its positions from ``start`` to ``stop``, out of ``total``."""
+    own_fold = numbers.groupBy("fold", *_RANGE_KEYS).agg(*named(size="count(*)"))
+    column = "PARTITION BY fold, column_no"
+    stop = f"sum(size) OVER ({column} ORDER BY {VALUE_RANGE})"
+    total = f"sum(size) OVER ({column})"
+    return (
+        in_every_fit(own_fold, fit_count)
+        .repartition("fold", "column_no")
+        .groupBy("fold", *_RANGE_KEYS)
+        .agg(*named(size="sum(size)"))
+        .select(*_RANGE_KEYS, *named(fit="fold", start=f"{stop} - size", stop=stop, total=total))
     )
-    quantiles = {name: _interpolated(at) for name, at in positions.items()}
-    return candidates.groupBy(*groups, "total").agg(*named(**quantiles)).drop("total")
 
 
 def _interpolated(position: str) -> str:

@@ -12,7 +12,7 @@ from foldwright.functions.sql import named
 from foldwright.functions.values import finite_or_null
 from foldwright.operators.kinds import FitKinds, in_every_fit, is_numerical_in_fit
 from foldwright.operators.layout import column_name, feature_fields, long_numbers
-from foldwright.operators.quantiles import exact_quantiles, finite_in_ranges
+from foldwright.operators.quantiles import quantiles_by_fit
 
 _KEYS = ["fold", "column_no"]
 
@@ -62,19 +62,27 @@ def _finite_numbers(folded: DataFrame, fields: Sequence[StructField], *keep: str
 def _statistics(
     folded: DataFrame, kinds: Sequence[FitKinds], fields: Sequence[StructField]
 ) -> DataFrame:
-    numbers = _finite_numbers(folded, fields)
-    fitting = in_every_fit(finite_in_ranges(folded, fields, keep=["fold"]), len(kinds))
-    medians = exact_quantiles(fitting, _KEYS, {"median_value": 0.5})
-    filled = "coalesce(number, median_value)"
+    """Moments are taken once per fold and combined for each fit.
+
+    They are combined as distances from the median, to which the filled values add nothing. The
+    median is within one deviation of the mean, so the subtraction loses no precision.
+    """
+    medians = quantiles_by_fit(folded, fields, {"median_value": 0.5}, len(kinds))
+    moments = named(
+        size="count(*)", finite="count(number)", mean="avg(number)", var="var_pop(number)"
+    )
+    own_fold = _finite_numbers(folded, fields).groupBy(*_KEYS).agg(*moments)
+    shift = "sum(finite * (mean - median_value)) / sum(size)"
+    square = "sum(finite * (var + pow(mean - median_value, 2))) / sum(size)"
     return (
-        in_every_fit(numbers, len(kinds))
+        in_every_fit(own_fold, len(kinds))
         .join(F.broadcast(medians), _KEYS)
         .groupBy(*_KEYS, "median_value")
         .agg(
             *named(
-                filled_count="count_if(number IS NULL)",
-                mean_value=f"avg({filled})",
-                scale_value=f"if(min({filled}) < max({filled}), stddev_pop({filled}), 1)",
+                filled_count="sum(size - finite)",
+                mean_value=f"median_value + {shift}",
+                scale_value=f"if({square} > 0, sqrt({square} - pow({shift}, 2)), 1)",
             )
         )
         .where(is_numerical_in_fit(kinds, fields))

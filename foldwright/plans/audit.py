@@ -11,13 +11,11 @@ from foldwright.errors import Refusal
 from foldwright.functions.values import is_numeric
 from foldwright.operators import drift, duplicates, label, missing, profile
 from foldwright.operators.layout import feature_fields
-from foldwright.operators.ledger import COMPLETE
 from foldwright.plans import markdown
 from foldwright.runtime import Record, concurrently, records
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.workspace import Workspace, now_text
-
-BLOCKED_DATA = "BLOCKED_DATA"
+from foldwright.status import BLOCKED_DATA, COMPLETE
 
 # The columns of the three summary tables. The first of each names the column described.
 SUMMARY_COLUMNS = {

@@ -14,13 +14,12 @@ from foldwright.functions.sql import named, quoted
 from foldwright.operators import deliveries
 from foldwright.operators.deliveries import FILE_KEYS, FILES
 from foldwright.operators.joins import lookup_join
-from foldwright.operators.ledger import COMPLETE
-from foldwright.plans.audit import BLOCKED_DATA
 from foldwright.plans.stage import record_blocked_stage
 from foldwright.runtime import concurrently, local_table, materialize
 from foldwright.settings import Settings
 from foldwright.sources.storage import Location, Scratch, safe_name
 from foldwright.sources.workspace import Workspace
+from foldwright.status import BLOCKED_DATA, COMPLETE
 
 # How many layouts or deliveries are taken from the cluster and worked on at a time.
 BATCH_SIZE = 64

@@ -33,14 +33,13 @@ from foldwright.models.validation import (
 from foldwright.operators.features import aligned_features
 from foldwright.operators.folds import require_valid_folds, with_folds
 from foldwright.operators.layout import feature_fields
-from foldwright.operators.ledger import COMPLETE, ERROR_LENGTH
+from foldwright.operators.ledger import ERROR_LENGTH
 from foldwright.operators.predictions import auc_by_scope
 from foldwright.runtime import Record, concurrently, together
 from foldwright.settings import Settings
 from foldwright.sources.storage import Location, safe_name
 from foldwright.sources.workspace import Workspace, name_choices
-
-FAILED = "FAILED"
+from foldwright.status import COMPLETE, FAILED
 
 logger = logging.getLogger(__name__)
 
@@ -179,7 +178,7 @@ def _attempt(
 
     started = time.monotonic()
     models = concurrently(spark, fit_fold, training.folds, settings.concurrency)
-    fold_seconds = time.monotonic() - started
+    fitted = time.monotonic()
     rounds = full_fit_rounds(models)
 
     def refit() -> Record:
@@ -192,9 +191,12 @@ def _attempt(
     with workspace.staging() as staging:
 
         def predict() -> Record:
-            figures = _write_held_out(models, training, staging / "oof")
-            figures |= _write_ensemble(models, test, staging / "test")
-            return figures | {"inference_seconds": time.monotonic() - started - fold_seconds}
+            scores, ranges = together(
+                spark,
+                lambda: _write_held_out(models, training, staging / "oof"),
+                lambda: _write_ensemble(models, test, staging / "test"),
+            )
+            return scores | ranges | {"inference_seconds": time.monotonic() - fitted}
 
         timing, figures = together(spark, refit, predict)
         best_iterations = [model.rounds for model in models if model.rounds]
@@ -223,7 +225,7 @@ def _write_held_out(models: Sequence[Model], training: TrainingSet, target: Loca
         "mean_fold_auc": statistics.fmean(scored) if scored else None,
         "std_fold_auc": statistics.pstdev(scored) if scored else None,
         **{f"fold_{fold}_auc": auc.get(fold) for fold in training.folds},
-        **_range_of(written, training.rows.count(), "prediction"),
+        **_range_of(written, training.row_count, "prediction"),
     }
 
 

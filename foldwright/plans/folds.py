@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from foldwright.errors import InvalidData
 from foldwright.operators import folds
 from foldwright.operators.joins import same_rows
-from foldwright.operators.ledger import COMPLETE
 from foldwright.plans import markdown
 from foldwright.runtime import records
 from foldwright.sources.workspace import Workspace
+from foldwright.status import COMPLETE
 
 
 def make_folds(workspace: Workspace, train: DataFrame) -> DataFrame:

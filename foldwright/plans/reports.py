@@ -15,6 +15,7 @@ from foldwright.plans.experiments import BASELINES
 from foldwright.runtime import Record, records, together
 from foldwright.settings import PREDICTIVE_MODELS
 from foldwright.sources.workspace import Workspace
+from foldwright.status import BLOCKED, COMPLETE, PARTIAL
 
 # A report lists at most this many current runs, best first.
 LISTED_RUNS = 100
@@ -95,7 +96,7 @@ def write_stage_summary(
         "Current runs, best first": markdown.table(scores),
         "Last submission": markdown.facts(submitted),
     }
-    status = runs.COMPLETE if len(scores) >= len(BASELINES) else "PARTIAL" if scores else "BLOCKED"
+    status = COMPLETE if len(scores) >= len(BASELINES) else PARTIAL if scores else BLOCKED
     (workspace / "reports/stage_summary.md").write_text(markdown.report("Stage", status, sections))
     summary = data_facts | {
         "best_experiment_id": best.get("experiment_id"),

@@ -6,15 +6,15 @@ import logging
 
 from foldwright.errors import InvalidData, Refusal
 from foldwright.operators.folds import require_enough_rows
-from foldwright.operators.ledger import COMPLETE
-from foldwright.plans.audit import BLOCKED_DATA, run_audit, write_blocked_audit
+from foldwright.plans.audit import run_audit, write_blocked_audit
 from foldwright.plans.experiments import BASELINES, record_unstarted, run_experiments
 from foldwright.plans.folds import make_folds, write_fold_report
 from foldwright.plans.reports import refresh_reports
-from foldwright.plans.submissions import BLOCKED, Form, submit_best
+from foldwright.plans.submissions import Form, submit_best
 from foldwright.runtime import Record
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.workspace import Workspace
+from foldwright.status import BLOCKED, BLOCKED_DATA, COMPLETE
 
 STEPS = ("audit", "folds", *(plan.planned_id for plan in BASELINES), "submission", "reports")
 STEP_SCHEMA = "step string, status string, row_count bigint, oof_auc double"

@@ -14,21 +14,21 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from foldwright.errors import InvalidData
 from foldwright.functions.sql import named, quoted
-from foldwright.operators.checks import require_passed
+from foldwright.operators.checks import require_columns, require_passed
 from foldwright.operators.documents import METADATA_ENDING, SUBMISSION_PREFIX, submission_documents
 from foldwright.operators.joins import count_difference, lookup_join, same_rows
-from foldwright.operators.ledger import COMPLETE, best_completed_run
+from foldwright.operators.ledger import best_completed_run
 from foldwright.operators.predictions import (
     EXPERIMENT_OF_FILE,
     TEST_FILE_ENDING,
     prediction_file_checks,
 )
 from foldwright.runtime import Record, local_table, materialize
+from foldwright.sources.csv_files import read_typed
 from foldwright.sources.inputs import Inputs, Roles
 from foldwright.sources.storage import Location, safe_name
 from foldwright.sources.workspace import Workspace, name_choices, now_text
-
-BLOCKED = "BLOCKED"
+from foldwright.status import BLOCKED, COMPLETE
 
 _CSV = {
     "header": True,
@@ -100,6 +100,19 @@ def submit_file(
     return published[0]
 
 
+def submit_csv(workspace: Workspace, source: Location, form: Form, ledger: DataFrame) -> Record:
+    """Make a submission of a CSV file that has the id column and ``prediction``."""
+    (table,) = read_typed([source])
+    require_columns(table, [form.roles.id_column, "prediction"], source.name)
+    id_type = form.template.schema["id"].dataType
+    file = table.select(
+        F.lit(source.name).alias("file_name"),
+        F.col(quoted(form.roles.id_column)).try_cast(id_type).alias("id"),
+        F.col("prediction").try_cast("double").alias("prediction"),
+    )
+    return submit_file(workspace, file, source.name, form, ledger)
+
+
 def submit_run(
     workspace: Workspace, files: DataFrame, experiment_id: str, form: Form, ledger: DataFrame
 ) -> Record:

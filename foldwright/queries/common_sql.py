@@ -1,4 +1,4 @@
-"""DuckDB fragments that several of the SQL statements share."""
+"""DuckDB fragments that several of the SQL statements share. They expect train to have rows."""
 
 # The features of the answer sheets, in table order, with their types.
 FEATURES = {

@@ -20,6 +20,7 @@ from foldwright.settings import TREE_MODELS
 from foldwright.sources.schemas import TABLE_SCHEMAS
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
+from foldwright.status import BLOCKED
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
         summary = audit.run_audit(workspace, Tables(spark, folder).inputs())
     except InvalidData as error:
         audit.write_blocked_audit(workspace, error)
-        return local_table(spark, [{"status": submissions.BLOCKED}], _AUDIT)
+        return local_table(spark, [{"status": BLOCKED}], _AUDIT)
     twins = summary["duplicate_audit"]
     headline = {
         **summary,

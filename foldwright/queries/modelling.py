@@ -17,8 +17,8 @@ from foldwright.sources.storage import Location
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
 
-# Spark grows a tree in one job per level, so the ready-made queries stop at a few trees and
-# answer in seconds. The jobs and the command line go to the full limits unless told otherwise.
+# Spark grows a tree in one job per level, so the ready-made queries stop at a few trees.
+# The command line goes to the full limits unless told otherwise.
 ROUND_LIMIT = 10
 QUICK = Settings().with_round_limit(ROUND_LIMIT)
 

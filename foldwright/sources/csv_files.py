@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from foldwright.errors import MissingInputs
+from foldwright.errors import InvalidData, MissingInputs
 from foldwright.functions.csv_text import column_type, field_type_bit, typed_value
-from foldwright.functions.sql import array, named, quoted
+from foldwright.functions.sql import array, literal, named, quoted
 from foldwright.operators.deliveries import FILES
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.storage import Location
 
+# Further spellings of a missing value that exports of spreadsheets and databases use.
+EXPORT_MISSING_TOKENS = ("#N/A", "<NA>", "n/a", "nan", "NULL")
+
+_OPTIONS = {"header": True, "escape": '"'}
+_SURPLUS = "_surplus_field"
+
 
 class CsvDelivery:
     """The three input files, each taken from the first of the folders that has it."""
@@ -26,41 +34,49 @@ class CsvDelivery:
                 self.files[table] = found
 
     def load(self, id_column: str | None = None, target_column: str | None = None) -> Inputs:
-        """Read the files, giving a column the same type in all of them."""
+        """Read the files and find the roles of their columns."""
         if absent := [name for table, name in FILES.items() if table not in self.files]:
             raise MissingInputs(absent, **self._sample_shape())
-        tables = [read_text_columns(self.files[table]) for table in FILES]
-        return Inputs.from_tables(*with_inferred_types(tables), id_column, target_column)
+        tables = read_typed([self.files[table] for table in FILES])
+        return Inputs.from_tables(*tables, id_column, target_column)
 
     def _sample_shape(self) -> dict[str, list[str] | int]:
         if "sample" not in self.files:
             return {}
-        sample = read_text_columns(self.files["sample"])
+        sample = self.spark.read.csv(self.files["sample"].uri, **_OPTIONS)
         return {"sample_columns": sample.columns, "sample_count": sample.count()}
 
 
-def read_text_columns(file: Location) -> DataFrame:
-    """A CSV file with every column as text. Only its header is read until the table is used."""
-    return file.spark.read.csv(file.uri, header=True, escape='"')
-
+def read_typed(files: Sequence[Location]) -> list[DataFrame]:
+    """Read CSV files, giving a column the narrowest type that fits its fields in all of them.
 
-def with_inferred_types(tables: Sequence[DataFrame]) -> list[DataFrame]:
-    """Give text columns the narrowest type that fits all their fields, in all the tables.
-
-    Spark's own inference keeps ``NA`` as text and, on meeting ``inf``, gives up on a number.
+    Spark's own inference keeps ``NA`` as text and, on meeting ``inf``, gives up on a number. A
+    row with more values than its header has names is refused, not cut short.
     """
-    names = list(dict.fromkeys(name for table in tables for name in table.columns))
-    everything = tables[0]
-    for table in tables[1:]:
-        everything = everything.unionByName(table, allowMissingColumns=True)
-    found = (
+    tables = [_read_text(file) for file in files]
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    names = everything.columns
+    evidence = (
         everything.selectExpr(f"posexplode({array(map(quoted, names))}) AS (place, field)")
+        .where("field IS NOT NULL")
         .groupBy("place")
         .agg(*named(seen=f"bit_or({field_type_bit('field')})"))
         .selectExpr("place", column_type("seen"))
     )
-    types = dict.fromkeys(names, "double") | {names[no]: kind for no, kind in found.collect()}
+    types = {names[place]: data_type for place, data_type in evidence.collect()}
+    if _SURPLUS in types:
+        raise InvalidData("a CSV row has more fields than its header")
+    values = {name: typed_value(quoted(name), types.get(name, "double")) for name in names}
     return [
-        table.select(*named(**{n: typed_value(quoted(n), types[n]) for n in table.columns}))
+        table.select(*named(**{name: values[name] for name in table.columns})).drop(_SURPLUS)
         for table in tables
     ]
+
+
+def _read_text(file: Location) -> DataFrame:
+    """Every column as text, and one more that only an overlong row fills."""
+    names = [*file.spark.read.csv(file.uri, **_OPTIONS).columns, _SURPLUS]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    tokens = ", ".join(map(literal, EXPORT_MISSING_TOKENS))
+    columns = {name: f"if({quoted(name)} IN ({tokens}), NULL, {quoted(name)})" for name in names}
+    return file.spark.read.csv(file.uri, schema, **_OPTIONS).select(*named(**columns))

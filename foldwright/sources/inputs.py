@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,15 @@ from foldwright.functions.sql import named, quoted
 from foldwright.operators.deliveries import with_column_roles
 from foldwright.operators.layout import ROLE_COLUMNS
 from foldwright.runtime import local_table
+from foldwright.sources.storage import Location
+
+_SIDES = ("train", "test", "template")
+_FAULTS = {
+    "unmatched_template_ids": "sum(abs(test_count - template_count))",
+    "bad_targets": "sum(train_count - negative_count - positive_count)",
+    "absent_classes": """int(count_if(negative_count > 0) = 0)
+        + int(count_if(positive_count > 0) = 0)""",
+}
 
 
 @dataclass(frozen=True)
@@ -53,6 +62,11 @@ class Inputs:
             roles,
         )
 
+    def stored_in(self, folder: Location) -> Inputs:
+        """A Parquet copy, for inputs that are costly to read as often as a stage does."""
+        tables = {"train": self.train, "test": self.test, "template": self.template}
+        return replace(self, **{name: (folder / name).store(rows) for name, rows in tables.items()})
+
     def checks(self) -> DataFrame:
         """One row: the tables' sizes and the number of rows behind each fault. One shuffle."""
         rows = (
@@ -80,15 +94,6 @@ class Inputs:
         return counts
 
 
-_SIDES = ("train", "test", "template")
-_FAULTS = {
-    "unmatched_template_ids": "sum(abs(test_count - template_count))",
-    "bad_targets": "sum(train_count - negative_count - positive_count)",
-    "absent_classes": """int(count_if(negative_count > 0) = 0)
-        + int(count_if(positive_count > 0) = 0)""",
-}
-
-
 def infer_roles(
     spark: SparkSession, train: Sequence[str], test: Sequence[str], template: Sequence[str]
 ) -> Roles:

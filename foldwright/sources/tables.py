@@ -20,12 +20,15 @@ BATCH_BYTES = 4 << 30
 
 @dataclass(frozen=True)
 class Tables:
-    """Table ``name`` is the file or folder ``name.parquet``."""
+    """Table ``name`` is the file or folder ``name.parquet``.
+
+    Id and target may be None only for :meth:`inputs`, which then finds them from the headers.
+    """
 
     spark: SparkSession
     folder: str
-    id_column: str = "id"
-    target_column: str = "addicted_label"
+    id_column: str | None = "id"
+    target_column: str | None = "addicted_label"
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its standard schema if it has one, which spares a job to look it up."""
@@ -44,8 +47,9 @@ class Tables:
         return local_table(self.spark, [], TABLE_SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its files, under the schema that it has as a table."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS.get(name) or self[name].schema)
+        """A standard table as a stream of its files, or test rows under the columns of train."""
+        schema = TABLE_SCHEMAS.get(name) or self["train_rows"].drop(self.target_column).schema
+        reader = self.spark.readStream.schema(schema)
         # As a glob, the path may name a single file as well as a folder.
         path = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from foldwright.functions.sql import named
 from foldwright.functions.values import is_probability, nan_to_null
 from foldwright.operators.auc import auc_bounds, class_counts
-from foldwright.operators.ledger import COMPLETE
 from foldwright.operators.predictions import usable
 from foldwright.sources.storage import Location
+from foldwright.status import COMPLETE
 from foldwright.streaming.base import Monitor
 from foldwright.streaming.keyed_table import KeyedTable
 

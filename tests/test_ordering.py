@@ -1,3 +1,5 @@
+from itertools import zip_longest
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,10 +34,10 @@ def test_value_ranges_are_balanced_and_ordered_when_values_crowd(spark):
 def test_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(1)
     groups = [rng.normal(size=4001), rng.integers(0, 4, 900), [7], [1, 2], [0] * 500 + [1] * 500]
-    values = [(no, float(x)) for no, group in enumerate(groups) for x in group]
-    ranged = with_value_range(table(spark, "part int, number double", values), "number")
+    columns = zip_longest(*(map(float, group) for group in groups))
+    numbers = table(spark, ", ".join(f"x{no} double" for no in range(len(groups))), columns)
     wanted = {"lowest": 0.0, "q01": 0.01, "median": 0.5, "q99": 0.99, "highest": 1.0}
-    found = rows(exact_quantiles(ranged, ["part"], wanted))
+    found = rows(exact_quantiles(numbers, numbers.schema.fields, wanted))
     assert len(found) == len(groups)
     for no, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[no], list(wanted.values())), abs=1e-12)

@@ -9,7 +9,7 @@ from foldwright.functions.csv_text import split_fields
 from foldwright.functions.json_text import instant
 from foldwright.runtime import CHECKPOINT_SETTING, concurrently, shared_folder
 from foldwright.settings import Settings
-from foldwright.sources.csv_files import CsvDelivery
+from foldwright.sources.csv_files import CsvDelivery, read_typed
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.storage import safe_name
 from tests.support import rows, table
@@ -25,7 +25,7 @@ def write(folder, **files):
 def test_csv_files_get_one_type_per_column(spark, tmp_path):
     folder = write(
         tmp_path,
-        train=['y,key,"a, b",n,on,note', '1.0,1,inf,1,TRUE,"say ""hi"""', "0,2,NA,2,null,N/A"],
+        train=['y,key,"a, b",n,on,note', '1.0,1,inf,1,TRUE,"say ""hi"""', "0,2,NA,2,NULL,N/A"],
         test=['key,"a, b",n,on,note', "3,-Infinity,2.5,false,7"],
         sample_submission=["key,y", "3,0.5"],
     )
@@ -39,6 +39,12 @@ def test_csv_files_get_one_type_per_column(spark, tmp_path):
     assert inputs.validate()["positive_count"] == 1
 
 
+def test_an_overlong_csv_row_is_refused(folder, tmp_path):
+    write(tmp_path, train=["key,y", "1,0", "2,1,surplus"])
+    with pytest.raises(InvalidData, match="more fields"):
+        read_typed([folder / "train.csv"])
+
+
 def test_files_are_taken_from_the_first_folder_and_all_absent_ones_named(spark, tmp_path):
     first = write(tmp_path / "first", sample_submission=["key,y", "3,0.5"])
     second = write(tmp_path / "second", sample_submission=["other,columns"])

@@ -30,6 +30,7 @@ def stream_with_a_crash(spark, inbox, name, make_job, step):
     """Feed a shuffled table in two parts, crashing once after the second has been written."""
     arriving = awkward_tables()[name]
     random.Random(0).shuffle(arriving)
+    write_table(inbox, "train_rows", [])
     write_table(inbox, name, arriving[::2], part="first")
     stream = Tables(spark, str(inbox)).stream(name)
     job = make_job()
