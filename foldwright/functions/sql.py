@@ -42,6 +42,16 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:half])} + {total(terms[half:])})"
 
 
+def unfused(expression: str) -> str:
+    """The same value, in a projection that Spark compiles on its own, into many short methods.
+
+    Fused with the rest of its stage, an expression over all features becomes one method. The JVM
+    never compiles a method over 8 kB, and it then runs some ten times slower. A higher-order
+    function, however trivial, keeps a projection from being fused in any session.
+    """
+    return f"if(exists(array(true), flag -> flag), {expression}, NULL)"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant, sent as one JSON text that Spark parses once while planning."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

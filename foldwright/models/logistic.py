@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.sql import constant, literal, named, quoted, total
+from foldwright.functions.sql import constant, literal, named, quoted, total, unfused
 from foldwright.functions.values import finite_or_null
 from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
@@ -143,7 +143,7 @@ class LogisticModel(Model):
         for name, start in self.design.starts.items():
             terms.append(f"coalesce(_coefficients[{start} + {encoder.code_column(name)}], 0)")
         coded = encoder.with_codes(rows).withColumn("_coefficients", self._coefficient_array)
-        return coded.selectExpr(*map(quoted, rows.columns), f"{total(terms)} AS _margin")
+        return coded.selectExpr(*map(quoted, rows.columns), f"{unfused(total(terms))} AS _margin")
 
 
 def _scaled(stats: Record) -> str:

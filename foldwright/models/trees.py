@@ -11,9 +11,10 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from foldwright.functions.sql import array, literal, named, quoted
-from foldwright.functions.values import MISSING_MARKER, category_text, is_missing
+from foldwright.functions.sql import array, literal, named, quoted, unfused
+from foldwright.functions.values import MISSING_MARKER, category_text, is_missing, value_or_null
 from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
 from foldwright.operators.auc import roc_auc
@@ -49,25 +50,27 @@ class TreeInputs:
         return {name: len(entry.listed) + 1 for name, entry in self.encoder.fits[0].items()}
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        features, arities = self.encoder.features, self.arities
-        nominal = [{"idx": features.index(name), "num_vals": n} for name, n in arities.items()]
-        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
-        metadata = {"ml_attr": {**attributes, "num_attrs": len(features)}}
-        entries = array(f"double({self._entry(rows, name)})" for name in features)
-        low, high = literal(-LARGEST_NUMBER), literal(LARGEST_NUMBER)
-        finite = f"transform({entries}, entry -> greatest({low}, least({high}, entry)))"
+        entries = array(f"double({self._entry(rows.schema[n])})" for n in self.encoder.features)
+        vector = array_to_vector(F.expr(unfused(entries)))
         coded = self.encoder.with_codes(rows, listed_only=self.categories != "ordinal")
-        vector = array_to_vector(F.expr(finite)).alias(VECTOR, metadata=metadata)
-        return coded.select("*", vector).selectExpr(*map(quoted, rows.columns), VECTOR)
-
-    def _entry(self, rows: DataFrame, name: str) -> str:
-        field = rows.schema[name]
-        if name in self.means:
-            return f"if({is_missing(field)}, {literal(self.means[name])}, {quoted(name)})"
-        code = self.encoder.code_column(name)
+        with_vector = coded.select("*", vector.alias(VECTOR, metadata=self._metadata()))
+        return with_vector.selectExpr(*map(quoted, rows.columns), VECTOR)
+
+    def _metadata(self) -> dict[str, Any]:
+        """What tells Spark's learner which entries of the vector are unordered."""
+        features = self.encoder.features
+        nominal = [{"idx": features.index(name), "num_vals": n} for name, n in self.arities.items()]
+        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+        return {"ml_attr": {**attributes, "num_attrs": len(features)}}
+
+    def _entry(self, field: StructField) -> str:
+        if field.name in self.means:
+            filled = f"coalesce({value_or_null(field)}, {literal(self.means[field.name])})"
+            return f"greatest(-{LARGEST_NUMBER}, least({LARGEST_NUMBER}, {filled}))"
+        code = self.encoder.code_column(field.name)
         if self.categories == "ordinal":
             return f"coalesce({code}, {UNSEEN_CODE})"
-        dictionary = self.encoder.fits[0][name]
+        dictionary = self.encoder.fits[0][field.name]
         if self.categories == "native":
             is_marker = f"{category_text(field)} = {literal(MISSING_MARKER)}"
             missing = is_missing(field) if dictionary.marker_is_value else is_marker

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwright.errors import InvalidData
 from foldwright.functions.sql import array, named
@@ -70,7 +71,7 @@ def held_out_predictions(fold_models: Sequence[Model], training: TrainingSet) ->
     """Every train row's prediction by the one model that was not fitted on it."""
     parts = (
         model.score(training.held_out_rows(fold)).select(
-            "id", "fold", "target", *named(prediction=_checked("prediction", "fold"))
+            "id", "fold", "target", *named(prediction=_checked("prediction", f"fold {fold}"))
         )
         for fold, model in enumerate(fold_models)
     )
@@ -80,16 +81,12 @@ def held_out_predictions(fold_models: Sequence[Model], training: TrainingSet) ->
 def ensemble_predictions(fold_models: Sequence[Model], test: DataFrame) -> DataFrame:
     """Every test row's prediction by each fold model, and their mean, in one scan."""
     outputs = [f"_fold_{fold}" for fold in range(len(fold_models))]
-    for model, output in zip(fold_models, outputs, strict=True):
-        test = model.score(test, output)
-    # Under a higher-order function Spark does not fuse all the models into one generated
-    # method, which would be too large for the JVM to compile.
-    checked = f"transform({array(outputs)}, (value, fold) -> {_checked('value', 'fold')})"
-    mean = f"aggregate(fold_predictions, 0.0D, (so_far, value) -> so_far + value) / {len(outputs)}"
-    return (
-        test.select("id", *named(fold_predictions=checked))
-        .select("*", *named(mean=mean))
-        .select("id", "fold_predictions", *named(prediction=_checked("mean", "'average'")))
+    for fold, (model, output) in enumerate(zip(fold_models, outputs, strict=True)):
+        checked = F.expr(_checked(output, f"fold {fold}"))
+        test = model.score(test, output).withColumn(output, checked)
+    mean = f"(({' + '.join(outputs)}) / {len(outputs)})"
+    return test.select(
+        "id", *named(fold_predictions=array(outputs), prediction=_checked(mean, "the mean"))
     )
 
 
@@ -123,27 +120,27 @@ def missing_indicator_ablation(name: str, folded: DataFrame, settings: Settings)
     def predictions(version: str) -> DataFrame:
         training = TrainingSet(with_feature_version(folded, version), settings)
         held_out = held_out_predictions(fit_fold_models(name, training), training)
-        return materialize(held_out.selectExpr("*", f"'{version}' AS experiment_id"))
+        return materialize(held_out.selectExpr("*", f"'{version}' AS version"))
 
     raw, missing = concurrently(folded.sparkSession, predictions, ["raw_v1", "missing_v1"])
     scopes = [{"fold": fold} for fold in (*range(settings.fold_count), None)]
     return (
-        auc_by_scope(raw.unionByName(missing), settings.fold_count)
+        auc_by_scope(raw.unionByName(missing), ["version"])
         .unionByName(local_table(folded.sparkSession, scopes, "fold int"), True)
         .groupBy(*named(scope="coalesce(concat('fold_', fold), 'overall')"))
         .agg(
             *named(
                 row_count="coalesce(max(row_count), 0)",
                 positive_count="coalesce(max(positive_count), 0)",
-                raw_auc="max(auc) FILTER (WHERE experiment_id = 'raw_v1')",
-                missing_auc="max(auc) FILTER (WHERE experiment_id = 'missing_v1')",
+                raw_auc="max(auc) FILTER (WHERE version = 'raw_v1')",
+                missing_auc="max(auc) FILTER (WHERE version = 'missing_v1')",
             )
         )
         .select("*", *named(gain="missing_auc - raw_auc"))
     )
 
 
-def _checked(prediction: str, fold: str) -> str:
+def _checked(prediction: str, source: str) -> str:
     """The prediction, failing the job if it is no probability. The check costs no extra pass."""
-    message = f"concat('fold ', {fold}, ' gave no probability for id ', id)"
+    message = f"concat('{source} gave no probability for id ', id)"
     return f"if({is_probability(prediction)}, {prediction}, raise_error({message}))"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from foldwright.functions.sql import array, constant, literal, named, pick, quoted
+from foldwright.functions.sql import array, constant, literal, named, pick, quoted, unfused
 from foldwright.functions.values import MISSING_MARKER, category_text, value_or_null
 from foldwright.operators.joins import lookup_join
 from foldwright.operators.kinds import FitKinds, in_every_fit, is_numerical_in_fit
@@ -82,13 +82,11 @@ class Encoder:
         text = {name: category_text(rows.schema[name]) for name in self.categorical}
         lookups = [self._codes_by_category(name) for name in listed]
         coded = rows.withColumn("_codes", constant(lookups, "array<map<string, array<int>>>"))
-        coded = coded.selectExpr(
-            *map(quoted, rows.columns),
-            *(
-                f"_codes[{no}][{text[name]}][{fit_no}] AS {self.code_column(name)}"
-                for no, name in enumerate(listed)
-            ),
-        )
+        found = {
+            self.code_column(name): unfused(f"_codes[{no}][{text[name]}][{fit_no}]")
+            for no, name in enumerate(listed)
+        }
+        coded = coded.select("*", *named(**found)).drop("_codes")
         for name in unlisted:
             codes = self.table.where(F.col("feature") == name).selectExpr(
                 "fold AS _fit", "category AS _category", f"code AS {self.code_column(name)}"

@@ -6,6 +6,8 @@ Test predictions have ``file_name``, ``id`` and ``prediction``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,13 @@ def auc_by_fold(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
     return scores.select(*keys, "positive_count", "negative_count", "auc")
 
 
-def auc_by_scope(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
-    """The exact AUC of every run in every fold and, under a null fold, over all its rows.
+def auc_by_scope(scored: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Per value of the ``runs`` columns, the AUC of each fold and, under a null fold, of all rows.
 
     Rows are doubled for the two scopes only after they have been shuffled.
     """
-    keys = ["experiment_id", "fold"]
-    levels = score_levels(usable(oof, fold_count), keys).repartition("experiment_id", VALUE_RANGE)
+    keys = [*runs, "fold"]
+    levels = score_levels(scored, keys).repartition(*runs, VALUE_RANGE)
     return auc_of_levels(levels.withColumn("fold", F.expr("explode(array(fold, NULL))")), keys)
 
 
@@ -54,7 +56,7 @@ def auc_summary(oof: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
     """Per run: the AUC over all rows, and the mean and population deviation over its folds."""
     overall, fold_auc = "FILTER (WHERE fold IS NULL)", "if(fold IS NULL, NULL, auc)"
     return (
-        auc_by_scope(oof, fold_count)
+        auc_by_scope(usable(oof, fold_count), ["experiment_id"])
         .groupBy("experiment_id")
         .agg(
             *named(

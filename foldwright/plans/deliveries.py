@@ -59,7 +59,7 @@ def load_deliveries(lines: DataFrame, output: Location) -> DataFrame:
 
     with Scratch(output, "staging") as staging:
         rows = deliveries.rows_of(sound, files.select(*FILE_KEYS, "layout"))
-        rows.select("layout", "delivery", "fields").write.partitionBy("layout").parquet(staging.uri)
+        staging.store(rows.select("delivery", "fields", "layout"), partition_by="layout")
         layouts = files.select("layout", "file_name", "columns").distinct().toLocalIterator()
         for batch in batched(layouts, BATCH_SIZE):
             concurrently(output.spark, lambda layout: _write_typed(layout, staging, output), batch)
@@ -101,16 +101,21 @@ def block_incomplete_deliveries(
         spark.read.schema(every.ledger.schema)
         .parquet(every.ledger.folder.uri)
         .where(f"status = '{BLOCKED_DATA}'")
-        .groupBy(*named(folder="element_at(split(_metadata.file_path, '/'), -4)"))
+        .groupBy(*named(folder=_folder_above(3)))
         .agg(*named(blocked_plans="sort_array(collect_set(planned_experiment_id))"))
     )
     return (
-        documents.select("*", *named(folder="element_at(split(_metadata.file_path, '/'), -3)"))
+        documents.select("*", *named(folder=_folder_above(2)))
         .join(plans, "folder")
         .drop("folder")
     )
 
 
+def _folder_above(levels: int) -> str:
+    """The name of the folder so many levels above the file that a row was read from."""
+    return f"element_at(split(_metadata.file_path, '/'), {-1 - levels})"
+
+
 def _layouts(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per file, its typed ``columns`` as JSON and a ``layout`` key that equal files share.
 
@@ -135,29 +140,36 @@ def _layouts(lines: DataFrame, accepted: DataFrame) -> DataFrame:
 def _write_typed(layout: Row, staging: Location, output: Location) -> None:
     """Write the rows of one layout with their types, then count what can be read back."""
     spark, table = output.spark, _TABLE_OF_FILE[layout.file_name]
-    values, taken, label = {}, {"", "delivery"}, "0"
-    for column in json.loads(layout.columns):
-        # Spark cannot tell names apart by case, so later ones of a kind get a suffix.
-        name = column["column_name"]
-        while name.lower() in taken:
-            name += f"_{column['column_no']}"
-        taken.add(name.lower())
-        field = f"get(fields, {column['column_no'] - 1})"
+    columns = json.loads(layout.columns)
+    names = _distinct_names([column["column_name"] for column in columns])
+    values, counts = {}, {f"{table}_count": "count(*)"}
+    for place, (name, column) in enumerate(zip(names, columns, strict=True)):
+        field = f"get(fields, {place})"
         if column["data_type"] == "label":
-            values[name], label = f"int({numeral_value(field)})", quoted(name)
+            values[name] = f"int({numeral_value(field)})"
+            counts["positive_count"] = f"count_if({quoted(name)} = 1)"
         else:
             values[name] = typed_value(field, column["data_type"])
 
     staged = spark.read.schema("delivery string, fields array<string>, layout string")
     rows = staged.parquet(staging.uri).where(F.col("layout") == layout.layout)
     typed = rows.select(*named(**values), "delivery")
-    folder = output / table / layout.layout
-    typed.write.partitionBy("delivery").parquet(folder.uri)
+    written = (output / table / layout.layout).store(typed, partition_by="delivery")
     if table != "template":
-        written = spark.read.schema(typed.schema).parquet(folder.uri)
-        written.groupBy(*named(delivery="coalesce(delivery, '')")).agg(
-            *named(**{f"{table}_count": "count(*)"}, positive_count=f"count_if({label} = 1)")
-        ).write.parquet((output / "row_counts" / layout.layout).uri)
+        # A delivery with an empty name reads back as null.
+        per_delivery = written.groupBy(*named(delivery="coalesce(delivery, '')"))
+        (output / "row_counts" / layout.layout).store(per_delivery.agg(*named(**counts)))
+
+
+def _distinct_names(header: list[str]) -> list[str]:
+    """Column names that Spark, which ignores case, can tell apart. Others get their number."""
+    names, taken = [], {"", "delivery"}
+    for column_no, name in enumerate(header, start=1):
+        while name.lower() in taken:
+            name += f"_{column_no}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def _written_counts(output: Location) -> DataFrame:

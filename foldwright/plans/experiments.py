@@ -7,11 +7,8 @@ and no attempt touches what an earlier one left.
 
 from __future__ import annotations
 
-import json
 import logging
-import statistics
 import threading
-import time
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,21 +18,12 @@ from pyspark.sql import DataFrame
 
 from foldwright.errors import InvalidData
 from foldwright.functions.sql import named
-from foldwright.models.base import Model
 from foldwright.models.training import TrainingSet
-from foldwright.models.validation import (
-    ensemble_predictions,
-    fit_model,
-    full_fit_rounds,
-    held_out_predictions,
-    importance_table,
-)
 from foldwright.operators.features import aligned_features
 from foldwright.operators.folds import require_valid_folds, with_folds
-from foldwright.operators.layout import feature_fields
 from foldwright.operators.ledger import ERROR_LENGTH
-from foldwright.operators.predictions import auc_by_scope
-from foldwright.runtime import Record, concurrently, together
+from foldwright.plans.attempt import Attempt
+from foldwright.runtime import Record, concurrently
 from foldwright.settings import Settings
 from foldwright.sources.storage import Location, safe_name
 from foldwright.sources.workspace import Workspace, name_choices
@@ -101,13 +89,14 @@ def run_experiment(
     on_fold_saved: Callable[[int], None] = lambda fold: None,
 ) -> Record:
     """Make one attempt and return its ledger row. A failure is recorded, not raised."""
-    experiment_id = _claim_id(workspace, experiment)
+    entry = _ledger_entry(workspace.settings, experiment, _claim_id(workspace, experiment))
     try:
-        outcome = _attempt(workspace, data, experiment, experiment_id, on_fold_saved)
+        training, test = data.features(experiment.feature_version)
+        entry |= Attempt(workspace, entry, training, test, on_fold_saved).run()
+        entry["status"] = COMPLETE
     except Exception as error:
-        logger.warning("%s failed: %s", experiment_id, error)
-        outcome = {"status": FAILED, "error_text": _describe(error)}
-    entry = _ledger_entry(workspace.settings, experiment, experiment_id) | outcome
+        logger.warning("%s failed: %s", entry["experiment_id"], error)
+        entry |= {"status": FAILED, "error_text": _describe(error)}
     workspace.ledger.record([entry])
     return entry
 
@@ -158,92 +147,6 @@ def attempts_with_outputs(workspace: Workspace) -> DataFrame:
     return workspace.ledger.read().join(counts, "experiment_id", "left")
 
 
-def _attempt(
-    workspace: Workspace,
-    data: ExperimentData,
-    experiment: Experiment,
-    experiment_id: str,
-    on_fold_saved: Callable[[int], None],
-) -> Record:
-    spark, settings = workspace.spark, workspace.settings
-    folder = workspace.models_of(experiment_id)
-    training, test = data.features(experiment.feature_version)
-
-    def fit_fold(fold: int) -> Model:
-        model = fit_model(experiment.model, training, fold)
-        model.save(folder / f"fold_{fold}")
-        logger.info("%s: saved the model of fold %d", experiment_id, fold)
-        on_fold_saved(fold)
-        return model
-
-    started = time.monotonic()
-    models = concurrently(spark, fit_fold, training.folds, settings.concurrency)
-    fitted = time.monotonic()
-    rounds = full_fit_rounds(models)
-
-    def refit() -> Record:
-        if rounds:
-            importance_table(models, training).write.parquet((folder / "feature_importance").uri)
-        if settings.full_refit:
-            fit_model(experiment.model, training, training.full_fit, rounds).save(folder / "full")
-        return {"training_seconds": time.monotonic() - started}
-
-    with workspace.staging() as staging:
-
-        def predict() -> Record:
-            scores, ranges = together(
-                spark,
-                lambda: _write_held_out(models, training, staging / "oof"),
-                lambda: _write_ensemble(models, test, staging / "test"),
-            )
-            return scores | ranges | {"inference_seconds": time.monotonic() - fitted}
-
-        timing, figures = together(spark, refit, predict)
-        best_iterations = [model.rounds for model in models if model.rounds]
-        (folder / "metadata.json").write_json(
-            _ledger_entry(settings, experiment, experiment_id)
-            | {
-                "feature_columns": [field.name for field in feature_fields(test)],
-                "fold_scores": [figures[f"fold_{fold}_auc"] for fold in training.folds],
-                "best_iterations": best_iterations,
-                "refit_rounds": rounds,
-            }
-        )
-        (staging / "oof").move_to(workspace.oof_of(experiment_id))
-        (staging / "test").move_to(workspace.test_predictions_of(experiment_id))
-    return {"status": COMPLETE, "best_iterations": json.dumps(best_iterations)} | timing | figures
-
-
-def _write_held_out(models: Sequence[Model], training: TrainingSet, target: Location) -> Record:
-    """Write the out-of-fold predictions and score what was written."""
-    written = target.store(held_out_predictions(models, training))
-    scopes = auc_by_scope(written.selectExpr("*", "'' AS experiment_id"), len(models))
-    auc = dict(scopes.select("fold", "auc").collect())
-    scored = [auc[fold] for fold in training.folds if auc.get(fold) is not None]
-    return {
-        "full_oof_auc": auc.get(None),
-        "mean_fold_auc": statistics.fmean(scored) if scored else None,
-        "std_fold_auc": statistics.pstdev(scored) if scored else None,
-        **{f"fold_{fold}_auc": auc.get(fold) for fold in training.folds},
-        **_range_of(written, training.row_count, "prediction"),
-    }
-
-
-def _write_ensemble(models: Sequence[Model], test: DataFrame, target: Location) -> Record:
-    written = target.store(ensemble_predictions(models, test))
-    return _range_of(written, test.count(), "test_prediction")
-
-
-def _range_of(predictions: DataFrame, expected_rows: int, prefix: str) -> Record:
-    figures = predictions.selectExpr(
-        "count(prediction) AS size",
-        *(f"{figure}(prediction) AS {prefix}_{figure}" for figure in ("min", "max", "mean")),
-    ).first()
-    if figures.size != expected_rows:
-        raise InvalidData(f"{figures.size} predictions were written for {expected_rows} rows")
-    return {name: value for name, value in figures.asDict().items() if name != "size"}
-
-
 def _claim_id(workspace: Workspace, experiment: Experiment) -> str:
     def claim(name: str) -> bool:
         published = workspace.oof_of(name), workspace.test_predictions_of(name)

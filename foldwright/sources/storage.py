@@ -51,9 +51,9 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
 
-    def store(self, table: DataFrame) -> DataFrame:
+    def store(self, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table here, where nothing may be yet, and return it as read back."""
-        table.write.parquet(self.uri, mode="errorifexists")
+        table.write.parquet(self.uri, mode="errorifexists", partitionBy=partition_by)
         return self.spark.read.schema(table.schema).parquet(self.uri)
 
     def read_text(self) -> str:
