@@ -8,9 +8,11 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from foldwright.functions.sql import literal, quoted, total
 
-# The category of a missing value, and the pattern of a row that lacks nothing.
+# The category of a missing value, the pattern of a row that lacks nothing, and what separates
+# the names in any other pattern.
 MISSING_MARKER = "__MISSING__"
 COMPLETE_PATTERN = "<none>"
+PATTERN_SEPARATOR = "|"
 
 
 def is_numeric(field: StructField) -> bool:
@@ -85,9 +87,10 @@ def missing_count(fields: Sequence[StructField]) -> str:
 
 
 def missing_pattern(fields: Sequence[StructField]) -> str:
-    """The names of the columns that a row lacks, in table order and separated by ``|``."""
+    """The names of the columns that a row lacks, in table order."""
     names = ", ".join(f"if({is_missing(f)}, {literal(f.name)}, NULL)" for f in fields)
-    return f"if({missing_count(fields)} = 0, {literal(COMPLETE_PATTERN)}, concat_ws('|', {names}))"
+    joined = f"concat_ws('{PATTERN_SEPARATOR}', {names})"
+    return f"if({missing_count(fields)} = 0, '{COMPLETE_PATTERN}', {joined})"
 
 
 def feature_tuple(fields: Sequence[StructField]) -> str:

@@ -13,29 +13,28 @@ from foldwright.functions.values import is_numeric, nan_to_null, value_or_null
 from foldwright.operators.kinds import categorical_fields
 from foldwright.operators.layout import (
     HAS_VALUE,
+    ROLE_COLUMNS,
+    ValueCounts,
     both_sides,
     column_dtype,
     column_is_numeric,
     column_name,
-    feature_fields,
     long_texts,
-    value_counts,
 )
 from foldwright.settings import CATEGORICAL_LIMIT
 
 _SIDES = ("train", "test")
 
 
-def train_test_summary(
-    train: DataFrame, test: DataFrame, limit: int = CATEGORICAL_LIMIT
-) -> DataFrame:
+def train_test_summary(counts: ValueCounts, limit: int = CATEGORICAL_LIMIT) -> DataFrame:
     """Per feature: ranges and means if it is numerical, else the categories one side lacks.
 
     Infinities are values here: a test table that brings them has left the training range.
     """
-    fields = feature_fields(train)
-    counters = {f"{side}_count": f"side = '{side}'" for side in _SIDES}
-    counts = value_counts(both_sides(train, test), fields, counters)
+    fields, values = counts.fields, counts.materialized().table
+    in_train = "if(train_count > 0, number, NULL)"
+    extremes = named(low=f"min({in_train})", high=f"max({in_train})")
+    bounds = values.groupBy("column_no").agg(*extremes)
 
     def distinct(condition: str) -> str:
         return f"count_if({HAS_VALUE} AND {condition})"
@@ -63,7 +62,7 @@ def train_test_summary(
         "test_only_category_count": distinct("train_count = 0"),
     }
     return (
-        counts.join(F.broadcast(value_bounds(train, fields)), "column_no")
+        values.join(F.broadcast(bounds), "column_no")
         .groupBy("column_no")
         .agg(
             *named(
@@ -75,6 +74,7 @@ def train_test_summary(
                 **{name: f"if({numerical}, NULL, {sql})" for name, sql in for_categories.items()},
             )
         )
+        .where(~F.col("feature").isin(*ROLE_COLUMNS))
         .drop("column_no")
     )
 

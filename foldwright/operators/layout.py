@@ -10,12 +10,14 @@ serves any number of columns, and a frequent value is folded into one count befo
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, LongType, StructField
 
 from foldwright.functions.sql import array, named, pick, quoted
 from foldwright.functions.values import is_numeric, value_or_null, value_text
+from foldwright.runtime import materialize
 
 ROLE_COLUMNS = ("id", "target", "fold", "side")
 # Whether a row of a long form holds a value.
@@ -107,6 +109,32 @@ def value_counts(
     return counted.unionByName(zeros, allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class ValueCounts:
+    """Every distinct value of every train column, with its ``train_count`` and ``test_count``.
+
+    All column profiles are read off this table, so the rows are scanned and shuffled once.
+    """
+
+    fields: list[StructField]
+    table: DataFrame
+    is_materialized: bool = False
+
+    @classmethod
+    def of(cls, train: DataFrame, test: DataFrame | None = None) -> ValueCounts:
+        rows, in_train = train, "true"
+        if test is not None:
+            rows, in_train = both_sides(train, test), "side = 'train'"
+        counters = {"train_count": in_train, "test_count": f"NOT {in_train}"}
+        return cls(train.schema.fields, value_counts(rows, train.schema.fields, counters))
+
+    def materialized(self) -> ValueCounts:
+        """The same counts computed once, for work that passes over them several times."""
+        if self.is_materialized:
+            return self
+        return ValueCounts(self.fields, materialize(self.table), is_materialized=True)
+
+
 def _number(field: StructField) -> str:
     return f"double({value_or_null(field) if is_numeric(field) else 'NULL'})"
 

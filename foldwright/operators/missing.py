@@ -1,109 +1,129 @@
-"""Missing values by column, by row, and in combination."""
+"""Missing values by column, by row and in combination, all read off one table of patterns."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.aggregates import correlation
 from foldwright.functions.sql import array, literal, named, pick
-from foldwright.functions.values import is_missing, missing_count, missing_pattern
+from foldwright.functions.values import COMPLETE_PATTERN, PATTERN_SEPARATOR, is_missing
 from foldwright.operators.layout import both_sides, feature_fields
 from foldwright.operators.ordering import top_places
+from foldwright.runtime import materialize
 
 # Train and test missing rates further apart than this are flagged.
 MISSING_RATE_GAP = 0.05
 
 
-def missing_by_column(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Each feature's missing rate in train, in test and in each class."""
-    fields = feature_fields(train)
-    counts = {f"missing_{no}": f"count_if({is_missing(field)})" for no, field in enumerate(fields)}
-    parts = both_sides(train, test).groupBy("side", "target").agg(*named(size="count(*)", **counts))
-    # A part without rows keeps every feature in the result when both tables are empty.
-    no_rows = train.sparkSession.range(1, numPartitions=1).selectExpr("0L AS size")
+@dataclass(frozen=True)
+class MissingPatterns:
+    """Rows counted by ``side``, ``target`` and ``flags``, which tell the features they lack."""
+
+    features: list[str]
+    counts: DataFrame
+    train_size: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame, test: DataFrame | None = None) -> MissingPatterns:
+        fields = feature_fields(train)
+        rows = both_sides(train, train.limit(0) if test is None else test)
+        patterns = rows.groupBy("side", "target", *named(flags=array(map(is_missing, fields))))
+        names = [field.name for field in fields]
+        return cls(names, patterns.agg(*named(size="count(*)")), train.agg(F.count("*")))
+
+    def materialized(self) -> MissingPatterns:
+        """The same counts computed once, for when several summaries are wanted."""
+        return replace(self, counts=materialize(self.counts))
+
+    def by_column(self) -> DataFrame:
+        """Each feature's missing rate in train, in test and in each class."""
+
+        def count(part: str) -> str:
+            return f"sum(if({part} AND missing, size, 0))"
+
+        def rate(part: str) -> str:
+            return f"try_divide({count(part)}, sum(if({part}, size, 0)))"
+
+        in_train, in_test = "side = 'train'", "side = 'test'"
+        difference = f"{rate(in_test)} - {rate(in_train)}"
+        flag_rows = "posexplode_outer(flags) AS (no, missing)"
+        every_feature = self.counts.sparkSession.range(len(self.features), numPartitions=1)
+        return (
+            self.counts.selectExpr("side", "target", "size", flag_rows)
+            .unionByName(every_feature.selectExpr("int(id) AS no"), allowMissingColumns=True)
+            .groupBy(*named(feature=pick(self.features, "no")))
+            .agg(
+                *named(
+                    train_missing_count=count(in_train),
+                    train_missing_rate=rate(in_train),
+                    test_missing_count=count(in_test),
+                    test_missing_rate=rate(in_test),
+                    missing_rate_difference=difference,
+                    target_0_missing_rate=rate("target = 0"),
+                    target_1_missing_rate=rate("target = 1"),
+                    gap_flag=f"coalesce(abs({difference}) > {literal(MISSING_RATE_GAP)}, false)",
+                )
+            )
+        )
 
-    def total(column: str, part: str) -> str:
-        return f"sum(if({part}, {column}, 0))"
+    def row_summary(self) -> DataFrame:
+        """How many features a train row lacks, and the correlation of that with the label.
 
-    def rate(part: str) -> str:
-        return f"try_divide({total('missing', part)}, {total('size', part)})"
+        That number has at most one value more than there are features, so Spark's exact
+        percentile, which keeps a count per distinct value, is safe here. Sums of products are
+        whole numbers, so a constant has a variance of exactly 0.
+        """
+
+        def spread(a: str, b: str) -> str:
+            """n squared times the covariance."""
+            n, ab, sum_a, sum_b = (
+                f"CAST(sum(size * {term}) AS DECIMAL(18))" for term in ("1", f"{a} * {b}", a, b)
+            )
+            return f"double({n} * {ab} - {sum_a} * {sum_b})"
 
-    in_train, in_test = "side = 'train'", "side = 'test'"
-    difference = f"{rate(in_test)} - {rate(in_train)}"
-    return (
-        parts.unionByName(no_rows, allowMissingColumns=True)
-        .selectExpr("side", "target", "size", f"posexplode({array(counts)}) AS (no, missing)")
-        .groupBy(*named(feature=pick((field.name for field in fields), "no")))
-        .agg(
+        quartiles = "percentile(x, array(0.25, 0.5, 0.75), size)"
+        variances = f"{spread('x', 'x')} * {spread('target', 'target')}"
+        return self._train.select("*", *named(x="size(array_remove(flags, false))")).agg(
             *named(
-                train_missing_count=total("missing", in_train),
-                train_missing_rate=rate(in_train),
-                test_missing_count=total("missing", in_test),
-                test_missing_rate=rate(in_test),
-                missing_rate_difference=difference,
-                target_0_missing_rate=rate("target = 0"),
-                target_1_missing_rate=rate("target = 1"),
-                gap_flag=f"coalesce(abs({difference}) > {literal(MISSING_RATE_GAP)}, false)",
+                row_count="coalesce(sum(size), 0)",
+                mean_missing="sum(size * x) / sum(size)",
+                std_missing=f"sqrt(try_divide({spread('x', 'x')} / sum(size), sum(size) - 1))",
+                min_missing="min(x)",
+                q25=f"{quartiles}[0]",
+                q50=f"{quartiles}[1]",
+                q75=f"{quartiles}[2]",
+                max_missing="max(x)",
+                target_correlation=f"try_divide({spread('x', 'target')}, sqrt({variances}))",
             )
         )
-    )
-
-
-def missing_row_summary(train: DataFrame) -> DataFrame:
-    """The distribution of the number of features that a row lacks, and its tie to the label.
-
-    That number has at most one value more than there are features, so Spark's exact percentile,
-    which keeps a count per distinct value, is safe here.
-    """
-    rows = train.select("target", *named(lacking=missing_count(feature_fields(train))))
-    quartiles = "percentile(lacking, array(0.25, 0.5, 0.75))"
-    return rows.agg(
-        *named(
-            row_count="count(*)",
-            mean_missing="avg(lacking)",
-            std_missing="stddev_samp(lacking)",
-            min_missing="min(lacking)",
-            q25=f"{quartiles}[0]",
-            q50=f"{quartiles}[1]",
-            q75=f"{quartiles}[2]",
-            max_missing="max(lacking)",
-            target_correlation=correlation("lacking", "target"),
+
+    def top_patterns(self, count: int = 20) -> DataFrame:
+        """The most frequent combinations of missing features in train, ties by pattern."""
+        lacking = f"filter({array(map(literal, self.features))}, (name, no) -> flags[no])"
+        joined = f"array_join({lacking}, '{PATTERN_SEPARATOR}')"
+        pattern = f"if(array_contains(flags, true), {joined}, '{COMPLETE_PATTERN}')"
+        patterns = self._train.groupBy(*named(pattern=pattern)).agg(*named(row_count="sum(size)"))
+        rate = F.col("row_count") / self.train_size.scalar()
+        return top_places(patterns, [F.desc("row_count"), "pattern"], count).select(
+            "pattern", "place", "row_count", rate.alias("row_rate")
+        )
+
+    def top_pairs(self, count: int = 30) -> DataFrame:
+        """The pairs of features most often missing together in train, ties by table order."""
+        pairs = (
+            self._train.selectExpr("*", "posexplode_outer(flags) AS (left_no, left_missing)")
+            .where("left_missing")
+            .selectExpr("*", "posexplode_outer(flags) AS (right_no, right_missing)")
+            .where("right_missing AND right_no > left_no")
+            .groupBy("left_no", "right_no")
+            .agg(*named(row_count="sum(size)"))
         )
-    )
-
-
-def top_missing_patterns(train: DataFrame, count: int = 20) -> DataFrame:
-    """The most frequent combinations of missing features, ties by pattern."""
-    patterns = train.groupBy(*named(pattern=missing_pattern(feature_fields(train)))).agg(
-        *named(row_count="count(*)")
-    )
-    row_total = train.agg(F.count("*")).scalar()
-    return top_places(patterns, [F.desc("row_count"), "pattern"], count).select(
-        "pattern", "place", "row_count", (F.col("row_count") / row_total).alias("row_rate")
-    )
-
-
-def top_co_missing_pairs(train: DataFrame, count: int = 30) -> DataFrame:
-    """The pairs of features that are most often missing together, ties by table order.
-
-    Feature pairs are formed per distinct pattern, not per row.
-    """
-    fields = feature_fields(train)
-    names = [field.name for field in fields]
-    flags = array(map(is_missing, fields))
-    pairs = (
-        train.groupBy(*named(flags=flags))
-        .agg(*named(size="count(*)"))
-        .selectExpr("*", "posexplode_outer(flags) AS (left_no, left_missing)")
-        .where("left_missing")
-        .selectExpr("*", "posexplode_outer(flags) AS (right_no, right_missing)")
-        .where("right_missing AND right_no > left_no")
-        .groupBy("left_no", "right_no")
-        .agg(*named(row_count="sum(size)"))
-    )
-    return top_places(pairs, [F.desc("row_count"), "left_no", "right_no"], count).select(
-        *named(left_feature=pick(names, "left_no"), right_feature=pick(names, "right_no")),
-        "place",
-        "row_count",
-    )
+        names = {f"{end}_feature": pick(self.features, f"{end}_no") for end in ("left", "right")}
+        ranked = top_places(pairs, [F.desc("row_count"), "left_no", "right_no"], count)
+        return ranked.select(*named(**names), "place", "row_count")
+
+    @property
+    def _train(self) -> DataFrame:
+        return self.counts.where("side = 'train'")

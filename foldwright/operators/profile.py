@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ from foldwright.functions.sql import array, literal, named, pick, quoted
 from foldwright.functions.values import finite_or_null, is_finite, is_missing, is_numeric
 from foldwright.operators.layout import (
     HAS_VALUE,
+    ValueCounts,
     column_dtype,
     column_is_numeric,
     column_name,
     feature_fields,
     long_numbers,
-    value_counts,
 )
-from foldwright.operators.quantiles import exact_quantiles
+from foldwright.operators.quantiles import exact_quantiles, quantiles_of_counts
 from foldwright.runtime import one_part_per_task
 
 # The reported quantiles, the width of the outlier fences in interquartile ranges, and the
@@ -34,23 +34,19 @@ QUANTILES = {f"q{point:02d}": point / 100 for point in PERCENT_POINTS}
 SKETCH_BITS = 14
 
 
-def count_profile(table: DataFrame) -> DataFrame:
-    """Per column: missing and distinct values, the most frequent one, and warning flags.
+def count_profile(counts: ValueCounts) -> DataFrame:
+    """Per train column: missing and distinct values, the most frequent one, and warning flags.
 
     Of equally frequent values the smallest is reported.
     """
-    fields = table.schema.fields
+    fields, present = counts.fields, f"{HAS_VALUE} AND train_count > 0"
     numeric = column_is_numeric(fields)
-    totals = (
-        value_counts(table, fields, {"row_count": "true"})
-        .groupBy("column_no")
-        .agg(
-            *named(
-                non_null_count=f"sum(if({HAS_VALUE}, row_count, 0))",
-                missing_count=f"sum(if({HAS_VALUE}, 0, row_count))",
-                unique_count=f"count_if({HAS_VALUE})",
-                top=f"min(struct(-row_count AS rarity, number, text)) FILTER (WHERE {HAS_VALUE})",
-            )
+    totals = counts.table.groupBy("column_no").agg(
+        *named(
+            non_null_count=f"sum(if({HAS_VALUE}, train_count, 0))",
+            missing_count=f"sum(if({HAS_VALUE}, 0, train_count))",
+            unique_count=f"count_if({present})",
+            top=f"min(struct(-train_count AS rarity, number, text)) FILTER (WHERE {present})",
         )
     )
     return totals.selectExpr(
@@ -70,56 +66,66 @@ def count_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def numeric_profile(table: DataFrame) -> DataFrame:
-    """Per column: exact quantiles and moments of its finite values, and counts of odd ones.
+def numeric_profile(counts: ValueCounts) -> DataFrame:
+    """Per train column: exact quantiles and moments of its finite values, and counts of odd ones.
 
-    The deviation is the sample's and the skew is adjusted for sample size. Columns that are not
-    numeric have null statistics and counts of 0.
+    The deviation is the sample's and the skew is adjusted for sample size. Moments are summed
+    around the median, which is within one deviation of the mean, so that no precision is lost.
+    Columns that are not numeric have null statistics and counts of 0.
     """
-    fields = [field for field in table.schema.fields if is_numeric(field)]
-    others = [field for field in table.schema.fields if not is_numeric(field)]
-    numbers = long_numbers(table, fields)
-    every_column = table.sparkSession.range(len(table.columns), numPartitions=1)
-    count = "double(count(finite))"
-    return (
-        numbers.unionByName(every_column.selectExpr("int(id) AS column_no"), True)
-        .join(F.broadcast(_fences(table, fields, QUANTILES)), "column_no", "left")
+    values = counts.materialized().table.selectExpr(
+        "column_no", "if(train_count > 0, number, NULL) AS number", "train_count AS size"
+    )
+    quantiles = _with_fences(quantiles_of_counts(values.where(is_finite("number")), QUANTILES))
+
+    def count(condition: str) -> str:
+        return f"sum(if({condition}, size, 0))"
+
+    n = f"double({count('finite IS NOT NULL')})"
+    moments = {f"d{k}": f"try_divide(sum(size * pow(finite - q50, {k})), {n})" for k in (1, 2, 3)}
+    sums = (
+        values.join(F.broadcast(quantiles), "column_no", "left")
         .select("*", *named(finite=finite_or_null("number")))
-        .groupBy("column_no")
+        .groupBy("column_no", *QUANTILES)
         .agg(
             *named(
-                column_name=column_name([*fields, *others]),
+                n=n,
                 min_value="min(finite)",
-                **{name: f"max({name})" for name in QUANTILES},
                 max_value="max(finite)",
-                mean_value="avg(finite)",
-                std_value=f"""CASE
-                    WHEN {count} < 2 THEN NULL
-                    WHEN min(finite) = max(finite) THEN 0
-                    ELSE stddev_samp(finite) END""",
-                skew_value=f"""CASE
-                    WHEN {count} < 3 THEN NULL
-                    WHEN min(finite) = max(finite) THEN 0
-                    ELSE skewness(finite) * sqrt({count} * ({count} - 1)) / ({count} - 2) END""",
-                infinite_count="count(number) - count(finite)",
-                negative_count="count_if(finite < 0)",
-                iqr_outlier_count="count_if(finite < low_fence OR finite > high_fence)",
+                **moments,
+                infinite_count=count("number IS NOT NULL AND finite IS NULL"),
+                negative_count=count("finite < 0"),
+                iqr_outlier_count=count("finite < low_fence OR finite > high_fence"),
             )
         )
-        .drop("column_no")
+    )
+    m2, m3 = "(d2 - d1 * d1)", "(d3 - 3 * d1 * d2 + 2 * pow(d1, 3))"
+    skew = f"try_divide({m3}, pow({m2}, 1.5)) * sqrt(n * (n - 1)) / (n - 2)"
+    return sums.selectExpr(
+        f"{column_name(counts.fields)} AS column_name",
+        "min_value",
+        *QUANTILES,
+        "max_value",
+        "q50 + d1 AS mean_value",
+        f"if(n < 2, NULL, sqrt({m2} * n / (n - 1))) AS std_value",
+        f"if(n < 3, NULL, if(min_value = max_value, 0, {skew})) AS skew_value",
+        "infinite_count",
+        "negative_count",
+        "iqr_outlier_count",
     )
 
 
-def column_summary(table: DataFrame) -> DataFrame:
-    """Both profiles side by side, one row per column."""
-    return count_profile(table).join(numeric_profile(table), "column_name")
+def column_summary(counts: ValueCounts) -> DataFrame:
+    """Both profiles side by side, one row per train column."""
+    counts = counts.materialized()
+    return count_profile(counts).join(numeric_profile(counts), "column_name")
 
 
 def outlier_values(train: DataFrame) -> DataFrame:
     """Every finite feature value beyond a fence, with its row's id and the fence it passes."""
     fields = _numeric_features(train)
     numbers = long_numbers(train, fields, keep=["id"])
-    fences = _fences(train, fields, {"q25": 0.25, "q75": 0.75})
+    fences = _with_fences(exact_quantiles(train, fields, {"q25": 0.25, "q75": 0.75}))
     return (
         numbers.join(F.broadcast(fences), "column_no")
         .where(f"{is_finite('number')} AND (number < low_fence OR number > high_fence)")
@@ -174,11 +180,8 @@ def _numeric_features(table: DataFrame) -> Sequence[StructField]:
     return [field for field in feature_fields(table) if is_numeric(field)]
 
 
-def _fences(
-    table: DataFrame, fields: Sequence[StructField], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """One row per column: the quantiles, which include both quartiles, and the outlier fences."""
-    return exact_quantiles(table, fields, quantiles).select(
+def _with_fences(quartiles: DataFrame) -> DataFrame:
+    return quartiles.select(
         "*",
         *named(
             low_fence=f"q25 - {FENCE_WIDTH} * (q75 - q25)",

@@ -32,6 +32,12 @@ def exact_quantiles(
     return _select(numbers, probabilities, fit_count=1).drop("fold")
 
 
+def quantiles_of_counts(counts: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` from finite ``number`` values that occur ``size`` times each."""
+    ranged = with_value_range(counts, "number", range_cuts(counts, "number", RANGES_PER_TASK))
+    return _select(as_single_fit(ranged), probabilities, fit_count=1).drop("fold")
+
+
 def quantiles_by_fit(
     folded: DataFrame,
     fields: Sequence[StructField],
@@ -44,7 +50,7 @@ def quantiles_by_fit(
 
 def _finite_in_ranges(table: DataFrame, fields: Sequence[StructField], *keep: str) -> DataFrame:
     cuts = range_cuts(table, f"explode({number_array(fields)})", RANGES_PER_TASK)
-    finite = long_numbers(table, fields, keep).where(is_finite("number"))
+    finite = long_numbers(table, fields, [*keep, "1 AS size"]).where(is_finite("number"))
     return with_value_range(finite, "number", cuts)
 
 
@@ -57,7 +63,7 @@ def _select(numbers: DataFrame, probabilities: Mapping[str, float], fit_count: i
     return (
         numbers.join(wanted, _RANGE_KEYS, "left_semi")
         .groupBy("fold", *_RANGE_KEYS, "number")
-        .agg(*named(size="count(*)"))
+        .agg(*named(size="sum(size)"))
         .join(wanted, _RANGE_KEYS)
         .where("fold != fit")
         .select("*", *named(last=f"start + sum(size) OVER ({in_range}) - 1"))
@@ -69,7 +75,7 @@ def _select(numbers: DataFrame, probabilities: Mapping[str, float], fit_count: i
 
 def _range_extents(numbers: DataFrame, fit_count: int) -> DataFrame:
     """Per fit, column and range: its positions from ``start`` to ``stop``, out of ``total``."""
-    own_fold = numbers.groupBy("fold", *_RANGE_KEYS).agg(*named(size="count(*)"))
+    own_fold = numbers.groupBy("fold", *_RANGE_KEYS).agg(*named(size="sum(size)"))
     column = "PARTITION BY fold, column_no"
     stop = f"sum(size) OVER ({column} ORDER BY {VALUE_RANGE})"
     total = f"sum(size) OVER ({column})"

@@ -9,10 +9,11 @@ from collections.abc import Mapping
 
 from foldwright.errors import Refusal
 from foldwright.functions.values import is_numeric
-from foldwright.operators import drift, duplicates, label, missing, profile
-from foldwright.operators.layout import feature_fields
+from foldwright.operators import drift, duplicates, label, profile
+from foldwright.operators.layout import ValueCounts, feature_fields
+from foldwright.operators.missing import MissingPatterns
 from foldwright.plans import markdown
-from foldwright.runtime import Record, concurrently, records
+from foldwright.runtime import Record, concurrently, records, together
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.workspace import Workspace, now_text
 from foldwright.status import BLOCKED_DATA, COMPLETE
@@ -90,16 +91,22 @@ def write_blocked_audit(workspace: Workspace, refusal: Refusal) -> None:
 
 
 def _measure(workspace: Workspace, inputs: Inputs) -> dict[str, list[Record]]:
+    """The features are read three times: for values, for missing patterns and for twins."""
     train, test, limit = inputs.train, inputs.test, workspace.settings.categorical_limit
+    values, patterns = together(
+        workspace.spark,
+        lambda: ValueCounts.of(train, test.drop("id")).materialized(),
+        lambda: MissingPatterns.of(train, test).materialized(),
+    )
     measures = {
-        "profiles": lambda: profile.column_summary(train),
-        "compared": lambda: drift.train_test_summary(train, test, limit),
+        "profiles": lambda: profile.column_summary(values),
+        "compared": lambda: drift.train_test_summary(values, limit),
         "duplicates": lambda: duplicates.duplicate_summary(train, test),
         "rolling": lambda: label.rolling_extremes(train),
-        "missing": lambda: missing.missing_by_column(train, test),
-        "per_row": lambda: missing.missing_row_summary(train),
-        "patterns": lambda: missing.top_missing_patterns(train),
-        "pairs": lambda: missing.top_co_missing_pairs(train),
+        "missing": patterns.by_column,
+        "per_row": patterns.row_summary,
+        "patterns": patterns.top_patterns,
+        "pairs": patterns.top_pairs,
     }
     if is_numeric(train.schema["id"]):
         measures["spearman"] = lambda: label.id_target_spearman(train)

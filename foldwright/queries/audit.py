@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.operators import drift, duplicates, kinds, label, missing, profile
-from foldwright.operators.layout import both_sides
+from foldwright.operators import drift, duplicates, kinds, label, profile
+from foldwright.operators.layout import ValueCounts, both_sides
+from foldwright.operators.missing import MissingPatterns
 from foldwright.sources.tables import Tables
 
 
@@ -21,17 +22,17 @@ def feature_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness, cardinality, most frequent value and warning flags of every train column."""
-    return profile.count_profile(Tables(spark, folder)["train_rows"])
+    return profile.count_profile(ValueCounts.of(Tables(spark, folder)["train_rows"]))
 
 
 def column_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quantiles, moments and counts of odd values of every train column."""
-    return profile.numeric_profile(Tables(spark, folder)["train_rows"])
+    return profile.numeric_profile(ValueCounts.of(Tables(spark, folder)["train_rows"]))
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The whole profile of every train column, as the audit files it."""
-    return profile.column_summary(Tables(spark, folder)["train_rows"])
+    return profile.column_summary(ValueCounts.of(Tables(spark, folder)["train_rows"]))
 
 
 def outlier_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def rolling_positive_rate(spark: SparkSession, folder: str) -> DataFrame:
 def train_test_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's cardinality, missing rate, and range or categories in train and test."""
     tables = Tables(spark, folder)
-    return drift.train_test_summary(tables.train, tables.test)
+    counts = ValueCounts.of(tables.train.drop("id", "target"), tables.test)
+    return drift.train_test_summary(counts)
 
 
 def category_support_difference(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,22 +84,22 @@ def category_support_difference(spark: SparkSession, folder: str) -> DataFrame:
 def missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's missing rate in train, in test and in both classes."""
     tables = Tables(spark, folder)
-    return missing.missing_by_column(tables.train, tables.test)
+    return MissingPatterns.of(tables.train, tables.test).by_column()
 
 
 def missing_row_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many features train rows lack, and how that goes with the label."""
-    return missing.missing_row_summary(Tables(spark, folder).train)
+    return MissingPatterns.of(Tables(spark, folder).train).row_summary()
 
 
 def missing_patterns_top(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most common combinations of missing features."""
-    return missing.top_missing_patterns(Tables(spark, folder).train)
+    return MissingPatterns.of(Tables(spark, folder).train).top_patterns()
 
 
 def co_missing_pairs_top(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 pairs of features that are most often missing together."""
-    return missing.top_co_missing_pairs(Tables(spark, folder).train)
+    return MissingPatterns.of(Tables(spark, folder).train).top_pairs()
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:

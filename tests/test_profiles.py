@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from foldwright.functions.values import value_text
-from foldwright.operators import drift, duplicates, kinds, missing, profile
+from foldwright.operators import drift, duplicates, kinds, profile
+from foldwright.operators.layout import ValueCounts
+from foldwright.operators.missing import MissingPatterns
 from foldwright.queries import audit
 from foldwright.queries.common_sql import COLUMNS, FEATURES
 from tests.awkward_tables import awkward_tables
@@ -80,20 +82,22 @@ def test_exact_duplicates_need_equal_id_and_label(spark):
 def test_an_empty_table_still_has_a_row_per_column(spark):
     train = table(spark, "id bigint, target int, x double, word string", [])
     test = train.drop("target")
-    counts = profile.count_profile(train)
+    values, patterns = ValueCounts.of(train, test), MissingPatterns.of(train, test)
+    counts = profile.count_profile(values)
     assert rows(counts, "missing_rate", "top_frequency", "suspected_id") == [(None, 0, False)] * 4
-    assert rows(profile.numeric_profile(train), "q50", "negative_count") == [(None, 0)] * 4
+    assert rows(profile.numeric_profile(values), "q50", "negative_count") == [(None, 0)] * 4
     assert rows(kinds.feature_kinds(train), "distinct_count", "kind") == [(0, "categorical")] * 2
-    gaps = missing.missing_by_column(train, test).drop("feature")
+    gaps = patterns.by_column().drop("feature")
     assert rows(gaps) == [(0, None, 0, None, None, None, None, False)] * 2
-    assert rows(drift.train_test_summary(train, test), "test_only_category_count") == [(0,)] * 2
+    assert rows(drift.train_test_summary(values), "test_only_category_count") == [(0,)] * 2
     assert rows(duplicates.duplicate_summary(train, test)) == [(0,) * 6]
-    assert rows(missing.missing_row_summary(train)) == [(0, *[None] * 8)]
+    assert rows(patterns.row_summary()) == [(0, *[None] * 8)]
 
 
 def test_moments_of_one_two_and_three_values(spark):
     few = table(spark, "a int, b int, c int", [(4, 1, 5), (None, 3, 5), (None, None, 5)])
-    found = rows(profile.numeric_profile(few), "column_name", "q25", "std_value", "skew_value")
+    moments = profile.numeric_profile(ValueCounts.of(few))
+    found = rows(moments, "column_name", "q25", "std_value", "skew_value")
     assert found == [("a", 4, None, None), ("b", 1.5, math.sqrt(2), None), ("c", 5, 0, 0)]
 
 
