@@ -114,7 +114,9 @@ def restart_experiment(spark: SparkSession, folder: str) -> DataFrame:
     tables, planned = Tables(spark, folder), experiments.BASELINES[0]
     workspace = Workspace.fresh(spark, "restart", QUICK)
     fold_by_fold = replace(workspace, settings=replace(QUICK, concurrency=1))
-    data = experiments.ExperimentData(tables.folded, tables.test, QUICK)
+    # This baseline looks at no feature, so none is read.
+    labels = tables.folded.select("id", "fold", "target")
+    data = experiments.ExperimentData(labels, tables.test.select("id"), QUICK)
     experiments.run_experiment(fold_by_fold, data, planned, stop_after_two)
     experiments.run_experiment(workspace, data, planned)
     experiments.run_experiment(workspace, data, planned)

@@ -35,6 +35,10 @@ class TreeSettings:
     patience: int = 200
     bins: int = 64
 
+    def __post_init__(self):
+        if min(self.round_limit, self.patience) < 1:
+            raise ValueError("round_limit and patience must be at least 1")
+
 
 # Spark's trees are limited by depth and by rows per leaf. Depth 6 stands for 63 leaves. A row
 # adds at most 1/4 to the curvature of log loss, so 40 rows stand for a leaf weight of 10 and

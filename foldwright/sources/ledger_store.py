@@ -16,8 +16,8 @@ from foldwright.settings import FOLD_COUNT
 from foldwright.sources.schemas import ledger_schema
 from foldwright.sources.storage import Location
 
-# Threads of one application take turns. Separate applications must not append at the same time.
-_APPENDING = threading.Lock()
+# Threads take turns on a ledger. Separate applications must not append to one at the same time.
+_LOCKS: dict[str, threading.Lock] = {}
 
 
 class LedgerStore:
@@ -26,6 +26,7 @@ class LedgerStore:
     def __init__(self, folder: Location, fold_count: int = FOLD_COUNT):
         self.folder = folder
         self.schema = ledger_schema(fold_count)
+        self._appending = _LOCKS.setdefault(folder.uri, threading.Lock())
 
     def read(self) -> DataFrame:
         """All attempts. An absent ledger is an empty one."""
@@ -44,7 +45,7 @@ class LedgerStore:
 
     def record(self, attempts: Sequence[Record]) -> None:
         """Append own attempts, numbered and timed now. A known experiment id is an error."""
-        with _APPENDING:
+        with self._appending:
             ledger = self.read()
             is_new = ~F.col("experiment_id").isin([entry["experiment_id"] for entry in attempts])
             last_no, all_new = ledger.agg(F.max("entry_no"), F.bool_and(is_new)).first()
@@ -59,7 +60,7 @@ class LedgerStore:
 
     def append_arrivals(self, arrivals: DataFrame) -> DataFrame:
         """Append the attempts that workers report, and return the refused with their reason."""
-        with _APPENDING:
+        with self._appending:
             ledger = self.read()
             judged = materialize(judge_arrivals(arrivals, ledger))
             accepted = judged.where("refusal IS NULL").drop("refusal")

@@ -3,66 +3,69 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from foldwright.functions.sql import array, literal, named
 from foldwright.functions.values import is_missing, value_or_null, value_text
-from foldwright.operators.drift import value_bounds
-from foldwright.operators.joins import fits_broadcast
 from foldwright.operators.kinds import categorical_fields
-from foldwright.operators.layout import column_name, feature_fields, long_texts
+from foldwright.operators.layout import column_name, feature_fields, long_numbers, long_texts
 from foldwright.runtime import local_table, materialize
 from foldwright.sources.storage import Location
 from foldwright.streaming.base import Monitor
+from foldwright.streaming.keyed_table import KeyedTable
+
+_COUNTS = "row_count bigint, missing_count bigint, below_count bigint, above_count bigint"
 
 
 class DriftMonitor(Monitor):
-    """Per feature, the rows that lack it, leave its train range, or bring an unseen category."""
+    """Per feature, the rows that lack it, leave its train range, or bring an unseen category.
+
+    The stream only counts rows per category. Those counts, not the rows, are then set against
+    train's categories, so a frequent category is no hot key.
+    """
 
     keys = ("feature",)
-    schema = """feature string, row_count bigint, missing_count bigint, below_count bigint,
-        above_count bigint, unseen_count bigint"""
+    schema = f"feature string, {_COUNTS}, unseen_count bigint"
 
     def __init__(self, folder: Location, train: DataFrame):
         super().__init__(folder)
+        self.categories = KeyedTable(
+            folder / "categories", ["feature", "text"], f"feature string, text string, {_COUNTS}"
+        )
         self.fields = feature_fields(train)
         categorical = categorical_fields(train)
-        self.ranges = {
-            self.fields[no].name: (low, high)
-            for no, low, high in value_bounds(train, self.fields).collect()
-            if self.fields[no] not in categorical
-        }
+        numerical = [field for field in self.fields if field not in categorical]
+
+        extremes = named(low="min(number)", high="max(number)")
+        ranges = long_numbers(train, numerical).groupBy("column_no").agg(*extremes)
+        self.ranges = {numerical[no].name: (low, high) for no, low, high in ranges.collect()}
         seen = long_texts(train, categorical).distinct()
-        known = materialize(seen.select("text", *named(feature=column_name(categorical))))
-        self.known = F.broadcast(known) if fits_broadcast(known) else known
+        self.known = materialize(
+            seen.select("text", *named(feature=column_name(categorical), known="true"))
+        )
 
     def totals(self, stream: DataFrame) -> DataFrame:
-        cells = []
-        for field in self.fields:
-            text, below, above = value_text(field), "NULL", "NULL"
-            if field.name in self.ranges:
-                low, high = map(literal, self.ranges[field.name])
-                text, number = "NULL", value_or_null(field)
-                below, above = f"({number} < {low}) IS TRUE", f"({number} > {high}) IS TRUE"
-            cells.append(
-                f"""struct({literal(field.name)} AS feature, {is_missing(field)} AS missing,
-                string({text}) AS text, int({below}) AS below, int({above}) AS above)"""
-            )
         return (
-            stream.selectExpr(f"inline({array(cells)})")
-            .join(self.known.selectExpr("*", "true AS known"), ["feature", "text"], "left")
-            .groupBy("feature")
+            stream.selectExpr(f"inline({array(map(self._cell, self.fields))})")
+            .groupBy(*self.categories.keys)
             .agg(
                 *named(
                     row_count="count(*)",
                     missing_count="count_if(missing)",
                     below_count="sum(below)",
                     above_count="sum(above)",
-                    unseen_count="sum(if(below IS NULL, int(NOT missing AND known IS NULL), NULL))",
                 )
             )
         )
 
+    def publish(self, changed: DataFrame) -> None:
+        self.categories.upsert(changed)
+        keys = self.categories.keys
+        sums = {name: f"sum({name})" for name in changed.columns if name not in keys}
+        unseen = "sum(if(known, 0, row_count - missing_count)) FILTER (WHERE below_count IS NULL)"
+        counts = self.categories.read().join(self.known, keys, "left")
+        self.table.upsert(counts.groupBy("feature").agg(*named(**sums, unseen_count=unseen)))
+
     def read(self) -> DataFrame:
         """The totals, which are 0 for every feature until the first row arrives."""
         totals = super().read()
@@ -73,3 +76,13 @@ class DriftMonitor(Monitor):
             own = ["below_count", "above_count"] if name in self.ranges else ["unseen_count"]
             zeros.append({"feature": name} | dict.fromkeys(["row_count", "missing_count", *own], 0))
         return local_table(self.folder.spark, zeros, self.schema)
+
+    def _cell(self, field: StructField) -> str:
+        """One value of a row: a category has its text, and a number its place against the range."""
+        text, below, above = value_text(field), "NULL", "NULL"
+        if field.name in self.ranges:
+            low, high = map(literal, self.ranges[field.name])
+            text, number = "NULL", value_or_null(field)
+            below, above = f"({number} < {low}) IS TRUE", f"({number} > {high}) IS TRUE"
+        return f"""struct({literal(field.name)} AS feature, {is_missing(field)} AS missing,
+            string({text}) AS text, int({below}) AS below, int({above}) AS above)"""

@@ -36,19 +36,18 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace the rows whose key is among the changes, and add the new ones."""
-        last, merged = self._last_snapshot(), changes
-        if last is not None:
-            values = ", ".join(name for name in changes.columns if name not in self.keys)
-            merged = (
-                changes.selectExpr("*", "1 AS _age")
-                .unionByName(self.read().selectExpr("*", "2 AS _age"))
-                .groupBy(*self.keys)
-                .agg(*named(_row=f"min_by(struct({values}), _age)"))
-                .select(*self.keys, "_row.*")
-            )
+        values = ", ".join(name for name in changes.columns if name not in self.keys)
+        merged = (
+            changes.selectExpr("*", "1 AS _age")
+            .unionByName(self.read().selectExpr("*", "2 AS _age"))
+            .groupBy(*self.keys)
+            .agg(*named(_row=f"min_by(struct({values}), _age)"))
+            .select(*self.keys, "_row.*")
+        )
+        last = self._last_snapshot()
         version = int(last.partition("-")[0]) + 1 if last else 0
         snapshot = Scratch(self.folder, f"{version:012d}")
-        merged.write.parquet(snapshot.location.uri)
+        merged.hint("rebalance").write.parquet(snapshot.location.uri)
         (snapshot.location / _MARKER).claim()
         self._own_snapshots.append(snapshot)
         if len(self._own_snapshots) > KEPT_SNAPSHOTS:

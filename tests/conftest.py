@@ -1,9 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, Row
 
 from foldwright.operators.joins import BROADCAST_SETTING
+from foldwright.queries import catalogue
 from foldwright.runtime import build_session
 from foldwright.settings import Settings
 from foldwright.sources.storage import Location
@@ -13,6 +18,23 @@ from tests.awkward_tables import write_awkward_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+class Run(NamedTuple):
+    """A ready-made query's input folder, its result, and that result's rows."""
+
+    folder: str
+    result: DataFrame
+    table: pa.Table
+
+    @property
+    def rows(self) -> list[Row]:
+        return [Row(**row) for row in self.table.to_pylist()]
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a background run come last."""
+    items.sort(key=lambda item: item.get_closest_marker("runs") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -45,6 +67,28 @@ def awkward(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def background_runs(request, spark, data_dir, awkward):
+    """Start the queries that selected tests are marked with, since one alone leaves cores idle."""
+    session, queries = spark.newSession(), catalogue()
+
+    def execute(name: str, tables: str) -> Run:
+        folder = awkward if tables == "awkward" else str(data_dir / tables)
+        result = queries[name](session, folder)
+        return Run(folder, result, result.toArrow())
+
+    marks = [mark for item in request.session.items for mark in item.iter_markers("runs")]
+    pool = ThreadPoolExecutor(3)
+    yield {mark.args: pool.submit(execute, *mark.args) for mark in marks}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, background_runs) -> Run:
+    """The run that the test's ``runs`` mark names. Its error, if any, is raised here."""
+    return background_runs[request.node.get_closest_marker("runs").args].result()
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as it would be at scale."""

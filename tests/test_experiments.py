@@ -32,9 +32,10 @@ def folded(spark):
     )
 
 
-def test_restart_drill(spark, awkward):
-    found = rows(jobs.restart_experiment(spark, awkward))
-    priors = run_sql(PRIOR_MODEL_SCORES, awkward).to_pandas().groupby("side").prediction
+@pytest.mark.runs("restart_experiment", "awkward")
+def test_restart_drill(run):
+    found = sorted(run.rows)
+    priors = run_sql(PRIOR_MODEL_SCORES, run.folder).to_pandas().groupby("side").prediction
     sizes, means = priors.size(), priors.mean()
     finished = ("COMPLETE", sizes["train"], sizes["test"], pytest.approx(means["train"]))
     assert [row[2:] for row in found] == [("FAILED", 0, 0, None), finished, finished]
@@ -71,13 +72,14 @@ def test_stale_folds_fail_every_baseline(spark, awkward):
     assert jobs.train_experiment(spark, awkward).isEmpty()
 
 
-def test_one_experiment_reports_its_folds(spark, data_dir):
-    (run,) = jobs.train_experiment(spark, str(data_dir / "sf0.001")).collect()
-    assert run[:4] == ("manual_gbt_native_raw_v1_s42", "COMPLETE", 500, 200)
-    assert run.mean_fold_auc == pytest.approx(statistics.mean(run.fold_auc))
-    assert run.std_fold_auc == pytest.approx(statistics.pstdev(run.fold_auc))
-    assert len(run.best_iterations) == 5
-    assert run.refit_rounds == statistics.median(run.best_iterations)
+@pytest.mark.runs("train_experiment", "sf0.001")
+def test_one_experiment_reports_its_folds(run):
+    (row,) = run.rows
+    assert row[:4] == ("manual_gbt_native_raw_v1_s42", "COMPLETE", 500, 200)
+    assert row.mean_fold_auc == pytest.approx(statistics.mean(row.fold_auc))
+    assert row.std_fold_auc == pytest.approx(statistics.pstdev(row.fold_auc))
+    assert len(row.best_iterations) == 5
+    assert row.refit_rounds == statistics.median(row.best_iterations)
 
 
 @pytest.mark.parametrize("value", [None, 1.5, float("nan")])

@@ -5,9 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from foldwright.queries import modelling, streams
 from foldwright.queries.common_sql import FEATURES
-from foldwright.runtime import concurrently
 from tests.awkward_tables import awkward_tables
 
 TABLES = awkward_tables()
@@ -65,18 +63,6 @@ def scaler(name, fitting):
     return lambda row: ((row[name] if finite(row) else median) - mean) / scale
 
 
-@pytest.fixture(scope="module")
-def results(spark, awkward):
-    queries = (
-        modelling.logistic_oof,
-        modelling.logistic_test_ensemble,
-        modelling.logistic_full_weights,
-        streams.stream_score_test_rows,
-    )
-    found = concurrently(spark, lambda query: query(spark, awkward).collect(), queries)
-    return {query.__name__: result for query, result in zip(queries, found, strict=True)}
-
-
 @pytest.fixture(scope="module")
 def fold_models():
     return [ExactModel([r for r in TRAIN if FOLD_OF.get(r["id"], k) != k]) for k in range(5)]
@@ -87,8 +73,9 @@ def full_model():
     return ExactModel(TRAIN)
 
 
-def test_held_out_predictions_are_those_of_the_minimisers(results, fold_models):
-    found = {row.id: row for row in results["logistic_oof"]}
+@pytest.mark.runs("logistic_oof", "awkward")
+def test_held_out_predictions_are_those_of_the_minimisers(run, fold_models):
+    found = {row.id: row for row in run.rows}
     assert found.keys() == FOLD_OF.keys() & {row["id"] for row in TRAIN}
     for fold, exact in enumerate(fold_models):
         held_out = [row for row in TRAIN if FOLD_OF.get(row["id"]) == fold]
@@ -97,16 +84,18 @@ def test_held_out_predictions_are_those_of_the_minimisers(results, fold_models):
         assert np.abs([row.prediction for row in scored] - exact.predict(held_out)).mean() < 0.001
 
 
-def test_ensemble_is_the_mean_of_the_fold_models(results, fold_models):
-    found = {row.id: row for row in results["logistic_test_ensemble"]}
+@pytest.mark.runs("logistic_test_ensemble", "awkward")
+def test_ensemble_is_the_mean_of_the_fold_models(run, fold_models):
+    found = {row.id: row for row in run.rows}
     by_fold = np.array([found[row["id"]].fold_predictions for row in TEST])
     exact = np.array([model.predict(TEST) for model in fold_models]).T
     assert np.abs(by_fold - exact).mean() < 0.001
     assert [found[row["id"]].prediction for row in TEST] == pytest.approx(by_fold.mean(axis=1))
 
 
-def test_published_weights_reach_the_minimum(results, full_model):
-    found = results["logistic_full_weights"]
+@pytest.mark.runs("logistic_full_weights", "awkward")
+def test_published_weights_reach_the_minimum(run, full_model):
+    found = run.rows
     weights = {(row.feature, row.category): row.weight for row in found}
     assert len(found) == len(weights) and weights.keys() == full_model.terms.keys()
     reached = full_model.objective(np.array([weights[term] for term in full_model.terms]))
@@ -114,8 +103,9 @@ def test_published_weights_reach_the_minimum(results, full_model):
     assert reached <= full_model.objective(full_model.weights) * (1 + 1e-4)
 
 
-def test_streamed_rows_are_scored_by_the_saved_model(results, full_model):
-    found = results["stream_score_test_rows"]
+@pytest.mark.runs("stream_score_test_rows", "awkward")
+def test_streamed_rows_are_scored_by_the_saved_model(run, full_model):
+    found = run.rows
     assert len(found) == len(TEST)
     predictions = [dict(found)[row["id"]] for row in TEST]
     assert np.abs(predictions - full_model.predict(TEST)).mean() < 0.001

@@ -1,70 +1,63 @@
 """Held-out accuracy of the ready-made tree queries on the sample of 5,000 train rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from foldwright.queries import modelling
-from tests.support import pairwise_auc
-
-QUERIES = (
-    modelling.missing_feature_ablation,
-    modelling.gbt_native_oof,
-    modelling.gbt_text_oof,
-    modelling.gbt_ordinal_oof,
-    modelling.early_stopping_curve,
-    modelling.gbt_feature_importance,
-    modelling.full_refit_scores,
-)
-
+from foldwright.queries.modelling import ROUND_LIMIT
+from tests.support import pairwise_auc, run_sql
 
-@pytest.fixture(scope="module")
-def results(spark, data_dir):
-    def run(query):
-        return query.__name__, query(spark, str(data_dir / "sf0.01")).toArrow().to_pandas()
 
-    with ThreadPoolExecutor(3) as pool:
-        return dict(pool.map(run, QUERIES))
+def on_sample(name):
+    return pytest.mark.runs(name, "sf0.01")
 
 
 @pytest.mark.parametrize(
-    ("name", "floor"), [("gbt_native_oof", 0.78), ("gbt_text_oof", 0.7), ("gbt_ordinal_oof", 0.83)]
+    "floor",
+    [
+        pytest.param(0.78, marks=on_sample("gbt_native_oof")),
+        pytest.param(0.70, marks=on_sample("gbt_text_oof")),
+        pytest.param(0.83, marks=on_sample("gbt_ordinal_oof")),
+    ],
 )
-def test_out_of_fold_auc(results, name, floor):
-    oof = results[name]
+def test_out_of_fold_auc(run, floor):
+    oof = run.table.to_pandas()
     assert len(oof) == oof.id.nunique() == 5000
-    assert oof.prediction.between(0, 1).all() and oof.rounds.between(1, modelling.ROUND_LIMIT).all()
+    assert oof.prediction.between(0, 1).all() and oof.rounds.between(1, ROUND_LIMIT).all()
     assert pairwise_auc(oof.target, oof.prediction) >= floor
 
 
-def test_ablation_compares_like_with_like(results):
-    scopes = results["missing_feature_ablation"].set_index("scope")
+@on_sample("missing_feature_ablation")
+def test_ablation_compares_like_with_like(run):
+    scopes = run.table.to_pandas().set_index("scope")
     assert sorted(scopes.index) == [*(f"fold_{fold}" for fold in range(5)), "overall"]
     assert scopes.row_count.sum() == 2 * scopes.row_count["overall"] == 10_000
     assert min(scopes.raw_auc["overall"], scopes.missing_auc["overall"]) >= 0.78
     assert abs(scopes.gain["overall"]) < 0.03
 
 
-def test_curves_rise_to_one_best_point(results):
-    curves = results["early_stopping_curve"].sort_values("round_no").groupby("fold")
+@on_sample("early_stopping_curve")
+def test_curves_rise_to_one_best_point(run):
+    curves = run.table.to_pandas().sort_values("round_no").groupby("fold")
     assert len(curves) == 5
     for _, curve in curves:
-        assert list(curve.round_no) == list(range(1, modelling.ROUND_LIMIT + 1))
+        assert list(curve.round_no) == list(range(1, ROUND_LIMIT + 1))
         assert list(curve.index[curve.is_best]) == [curve.held_out_auc.idxmax()]
         assert curve.held_out_auc.max() > max(0.8, curve.held_out_auc.iloc[0])
 
 
-def test_trees_rely_on_the_hours(results):
-    shares = results["gbt_feature_importance"].pivot(index="fold", columns="feature").importance
+@on_sample("gbt_feature_importance")
+def test_trees_rely_on_the_hours(run):
+    shares = run.table.to_pandas().pivot(index="fold", columns="feature").importance
     hours = shares[["screen_hours", "social_hours", "sleep_hours"]]
     assert shares.shape == (5, 18) and list(shares.sum(axis=1)) == pytest.approx([1] * 5)
     assert (hours.min(axis=1) > shares.gender).all() and (hours.sum(axis=1) >= 0.2).all()
     assert (shares.form_version == 0).all()
 
 
-def test_full_refit_fits_the_train_rows(results):
-    scores = results["full_refit_scores"]
+@on_sample("full_refit_scores")
+def test_full_refit_fits_the_train_rows(run):
+    scores = run.table.to_pandas()
     assert scores.side.value_counts().to_dict() == {"train": 5000, "test": 2000}
-    assert (scores.rounds == scores.planned_rounds.clip(upper=modelling.ROUND_LIMIT)).all()
-    train = scores[scores.side == "train"].merge(results["gbt_text_oof"][["id", "target"]])
-    assert pairwise_auc(train.target, train.prediction) >= 0.85
+    assert (scores.rounds == scores.planned_rounds.clip(upper=ROUND_LIMIT)).all()
+    labels = run_sql("SELECT id, addicted_label FROM train_rows", run.folder).to_pandas()
+    train = scores[scores.side == "train"].merge(labels)
+    assert pairwise_auc(train.addicted_label, train.prediction) >= 0.85

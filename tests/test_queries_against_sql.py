@@ -1,35 +1,19 @@
 """Each query that SQL can state must agree with that SQL, and must have a plan that scales."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_same_table, plan_text, queries_with_sql, run_sql
 
-QUERIES = queries_with_sql()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir, awkward):
-    """Run the selected cases a few at a time, since each alone leaves most cores idle."""
-    folders = {"sample": str(data_dir / "sf0.001"), "awkward": awkward}
-
-    def run(name, tables):
-        query, statement = QUERIES[name]
-        result = query(spark, folders[tables])
-        return result, result.toArrow(), run_sql(statement, folders[tables])
-
-    tests = request.session.items
-    selected = [test.callspec.params for test in tests if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_its_sql(results, name, tables):
-    result, actual, expected = results[name, tables].result()
-    assert_same_table(actual, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_text(result)]
+CASES = [
+    pytest.param(statement, id=f"{name}-{tables}", marks=pytest.mark.runs(name, tables))
+    for name, (_, statement) in queries_with_sql().items()
+    for tables in ("sf0.001", "awkward")
+]
+
+
+@pytest.mark.parametrize("statement", CASES)
+def test_query_agrees_with_its_sql(run, statement):
+    assert_same_table(run.table, run_sql(statement, run.folder))
+    plan = plan_text(run.result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
