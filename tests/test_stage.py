@@ -109,6 +109,14 @@ def test_further_commands_overwrite_no_model_prediction_or_submission(project):
     assert len(list((project.output / "submissions").glob("submission_*_metadata.json"))) == 3
 
 
+def test_a_second_audit_replaces_the_first(project):
+    summary = project.output / "audit/missing_summary.csv"
+    first = summary.read_text(encoding="utf-8")
+    summary.write_text("stale")
+    assert project.run("audit") == 0
+    assert summary.read_text(encoding="utf-8") == first
+
+
 def test_absent_files_block_the_stage_honestly(spark, tmp_path, capsys):
     blocked = Project(tmp_path)
     blocked.write("sample_submission.csv", ["key", "y"], [[1, 0.5]])
