@@ -33,6 +33,11 @@ class Location:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def qualified_uri(self) -> str:
+        """The path with its file system named, even if that is the default one."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -64,9 +69,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
