@@ -1,0 +1,49 @@
+"""Distributed union-find, in DataFrame operations only.
+
+The rounds are the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014). They never add edges, and the number of rounds grows only with the
+logarithm of a component's size, even for a long chain.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from foldwright.functions.sql import named
+from foldwright.llm.groups import with_group_totals
+from foldwright.llm.staging import Staging
+
+
+def union_find(links: DataFrame, staging: Staging) -> DataFrame:
+    """Each linked ``node`` with its ``root``, the smallest node of its component.
+
+    ``links`` has two integer columns. A root itself gets no row.
+    """
+    edges = links.toDF("a", "b").where("a != b")
+    edges = staging.store(edges.select(*named(node="greatest(a, b)", root="least(a, b)")).distinct())
+    while not _are_stars(edges):
+        earlier, edges = edges, staging.store(_unite_parents(_shorten_paths(edges)))
+        staging.release(earlier)
+    return edges
+
+
+def _shorten_paths(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours over to the smallest node that it knows."""
+    known = with_group_totals(_both_ways(edges), ["a"], "b", smallest=("min", "least(a, b)"))
+    return known.where("b > a").select(*named(node="b", root="smallest"))
+
+
+def _unite_parents(edges: DataFrame) -> DataFrame:
+    """Every node attaches itself and its smaller neighbours to the smallest of those."""
+    known = with_group_totals(edges, ["node"], "root", smallest=("min", "root"))
+    return known.select(*named(node="if(root = smallest, node, root)", root="smallest")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other neighbour."""
+    degrees = _both_ways(edges).groupBy("a").agg(*named(degree="count(*)", least="min(b)"))
+    return degrees.where("least < a AND degree > 1").count() == 0
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, root, root, node) AS (a, b)")

@@ -1,0 +1,62 @@
+"""Work on groups of rows when a single group may hold a large share of the table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwright.operators.joins import HOT_KEYS, SEARCH_SHARE
+from foldwright.runtime import parallelism
+
+
+def with_group_totals(
+    rows: DataFrame, keys: list[str], spread_by: str, **totals: tuple[str, str]
+) -> DataFrame:
+    """Add to each row totals of its group, each given as (min, max or sum; an expression).
+
+    Every group is salted by a hash of ``spread_by``. Only one subtotal per salt meets the others
+    of its group, so no task sees a whole group. Keys must not be null.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    subtotals = salted.groupBy(*keys, "_salt").agg(
+        *(F.expr(f"{function}({value})").alias(name) for name, (function, value) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    combined = subtotals.withColumns(
+        {name: F.expr(f"{function}({name})").over(group) for name, (function, _) in totals.items()}
+    )
+    return salted.join(combined, [*keys, "_salt"]).drop("_salt")
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """An inner join in which rows are salted by ``spread_by``.
+
+    A lookup row is repeated only for the salts that ask for it, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    answers = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+
+
+def with_repeated_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose integer key occurs more than once, found in a single shuffle.
+
+    The keys that a sample shows to be frequent are known to repeat, so they can be salted.
+    """
+    hot = is_frequent(rows.select(key).sample(SEARCH_SHARE, seed=0), key, 2)
+    salted = rows.withColumn("_salt", F.when(hot, salt(rows, spread_by)))
+    size = F.count("*").over(Window.partitionBy(key, "_salt"))
+    counted = salted.withColumn("_size", size)
+    return counted.where("_size > 1 OR _salt IS NOT NULL").drop("_salt", "_size")
+
+
+def is_frequent(rows: DataFrame, key: str, least_rows: int) -> Column:
+    """A test for the most frequent integer keys, a bounded number, that have so many rows."""
+    counts = rows.groupBy(key).count().where(F.col("count") >= least_rows)
+    found = [f"{row[key]}L" for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+    return F.expr(f"{key} IN ({', '.join(found)})" if found else "false")
+
+
+def salt(rows: DataFrame, spread_by: str) -> Column:
+    """A number that deals rows to as many parts as the session has, the same on every try."""
+    return F.expr(f"int(pmod(xxhash64({spread_by}), {parallelism(rows.sparkSession)}))")

@@ -1,0 +1,76 @@
+"""Word n-grams of a batch of texts: their MinHash bands, and their exact overlaps."""
+
+from __future__ import annotations
+
+import itertools
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+
+from foldwright.llm.banding import Banding
+from foldwright.llm.batches import ranges, starts_of
+
+WordLists = Sequence[list[bytes]]
+
+# Overlaps are summed over so many n-grams at a time, which bounds the matrix that holds them.
+_GRAMS_PER_PRODUCT = 8192
+
+
+def band_hashes(texts: WordLists, gram_words: int, banding: Banding, seed: int) -> np.ndarray:
+    """A matrix with a row per text and a 64-bit hash of each band of its MinHash signature."""
+    random = np.random.RandomState(seed)
+    words, firsts, counts = _gram_places(texts, gram_words)
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    grams = np.zeros(len(firsts), np.uint64)
+    for shift, factor in enumerate(_odd_numbers(random, gram_words, np.uint64)):
+        grams = (grams + hashes[firsts + shift]) * factor
+        grams ^= grams >> np.uint64(32)
+    grams, text_starts = grams.astype(np.uint32), starts_of(counts)
+    # Multiplying by an odd number permutes the 32-bit integers.
+    orders = _odd_numbers(random, banding.hashes, np.uint32)
+    signatures = np.array([np.minimum.reduceat(grams * order, text_starts) for order in orders])
+    weighted = signatures.T * _odd_numbers(random, banding.hashes, np.uint64)
+    return weighted.reshape(-1, *banding).sum(axis=2).view(np.int64)
+
+
+def overlaps(texts: WordLists, gram_words: int) -> np.ndarray:
+    """How many distinct n-grams each two texts share. The diagonal has their own numbers.
+
+    N-grams are numbered by their very words, so no hash collision can add to an overlap.
+    """
+    words, firsts, counts = _gram_places(texts, gram_words)
+    numbers, vocabulary = pd.factorize(np.array(words, object))
+    grams = numbers[firsts]
+    for shift in range(1, gram_words):
+        grams, _ = pd.factorize(grams * len(vocabulary) + numbers[firsts + shift])
+    owners = np.repeat(np.arange(len(texts)), counts)
+    grams, owners = np.divmod(np.sort(pd.unique(grams * len(texts) + owners)), len(texts))
+    sizes = np.bincount(owners)
+
+    shared = np.bincount(grams)[grams] > 1
+    (grams, distinct), owners = pd.factorize(grams[shared]), owners[shared]
+    result = np.zeros((len(texts), len(texts)), np.int64)
+    for low in range(0, len(distinct), _GRAMS_PER_PRODUCT):
+        part = slice(*np.searchsorted(grams, [low, low + _GRAMS_PER_PRODUCT]))
+        holds = np.zeros((len(texts), min(_GRAMS_PER_PRODUCT, len(distinct) - low)), np.float32)
+        holds[owners[part], grams[part] - low] = 1
+        result += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(result, sizes)
+    return result
+
+
+def _gram_places(texts: WordLists, gram_words: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words, where each n-gram starts among them, and the number of n-grams of each text.
+
+    A shorter text is filled up with empty words, so that it has exactly one n-gram.
+    """
+    filled = [words + [b""] * (gram_words - len(words)) for words in texts]
+    lengths = np.array([len(words) for words in filled])
+    counts = lengths - gram_words + 1
+    return list(itertools.chain.from_iterable(filled)), ranges(starts_of(lengths), counts), counts
+
+
+def _odd_numbers(random: np.random.RandomState, count: int, kind: type) -> np.ndarray:
+    return random.randint(0, np.iinfo(kind).max, count, kind) | kind(1)
