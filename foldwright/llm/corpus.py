@@ -10,8 +10,7 @@ from foldwright.functions.sql import literal, named, quoted
 # Only ASCII white space separates words.
 SPACE = r"\x20\x09-\x0D"
 WORD = literal(f"[^{SPACE}]+")
-# A lone blank needs no replacing, and skipping it saves most matches.
-_LOOSE_SPACE = literal(rf"[{SPACE}]{{2,}}|[\x09-\x0D]")
+_SPACES = literal(f"[{SPACE}]+")
 
 # What identifies a row. The variant, a hash of the text, tells apart rows that share an id.
 ROW_KEY = ["doc_id", "variant"]
@@ -28,8 +27,15 @@ def word_count(text: str) -> str:
 
 
 def single_spaced(text: str) -> str:
-    """SQL for a text with each run of white space replaced by one blank."""
-    return f"regexp_replace({text}, {_LOOSE_SPACE}, ' ')"
+    """SQL for a text with each run of white space replaced by one blank.
+
+    Most texts have only single blanks and line feeds, and are spared the regular expression.
+    """
+    unusual = " OR ".join(
+        f"contains(flat, {space})" for space in ("'  '", "chr(9)", "chr(11)", "chr(12)", "chr(13)")
+    )
+    spaced = f"if({unusual}, regexp_replace(flat, {_SPACES}, ' '), flat)"
+    return let("flat", f"replace({text}, chr(10), ' ')", spaced)
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -13,10 +13,13 @@ from foldwright.functions.sql import array, named, total
 from foldwright.llm.banding import Banding
 from foldwright.llm.corpus import let
 
-# A line is handled as UTF-32, in which a shingle can be cut out without counting up to it.
-_CODE_BYTES = 4
+# A line is handled as UTF-16, in which a shingle can be cut out without counting up to it.
+# Characters beyond U+FFFF count as two.
+_CODE_BYTES = 2
 # So many shingles share a row, and so one update of the signature.
 _LANES = 8
+# Each order of the shingles reads their hashes from one of these bits on, under a mask of its own.
+_SHIFTS = (0, 12, 24)
 _BITMAP_WORDS = 16
 
 
@@ -42,17 +45,18 @@ class LineSimilarity:
             f"lane_{no}": self._hash("codes", f"least(start + {no * _CODE_BYTES}, {last})")
             for no in range(_LANES)
         }
+        shifted = {f"{lane}_{bits}": f"{lane} << {bits}" for lane in lanes for bits in _SHIFTS}
         shingles = (
             lines.select(*keys, *named(codes=_codes("text")))
             .withColumn("start", F.expr(f"explode(sequence(1, {last}, {_LANES * _CODE_BYTES}))"))
             .select(*keys, *named(**lanes))
+            .select(*keys, *named(**shifted))
         )
-        # Each order of the shingles reads their hashes from another bit on, under its own mask.
         masks = random.Random(self.seed)
         minima = []
         for no in range(banding.hashes):
-            shift, mask = 5 * no % 24, masks.getrandbits(64) - (1 << 63)
-            ranks = ", ".join(f"shiftleft({lane}, {shift}) ^ {mask}L" for lane in lanes)
+            bits, mask = _SHIFTS[no % len(_SHIFTS)], masks.getrandbits(64) - (1 << 63)
+            ranks = ", ".join(f"{lane}_{bits} ^ {mask}L" for lane in lanes)
             minima.append(f"min(least({ranks}))")
         bands = (
             f"xxhash64({band}, {', '.join(minima[band * banding.rows :][: banding.rows])})"
@@ -105,4 +109,4 @@ class LineSimilarity:
 
 
 def _codes(text: str) -> str:
-    return f"encode({text}, 'UTF-32')"
+    return f"encode({text}, 'UTF-16BE')"
