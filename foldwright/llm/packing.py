@@ -47,7 +47,7 @@ def pack_documents(
     tokenizer_file: str | Path,
     end_id: int,
     capacity: int = 2048,
-    max_piece: int = 1024,
+    max_piece: int = 512,
 ) -> DataFrame:
     """Place every id of every document, and ``end_id`` after them, in exactly one sequence.
 
@@ -60,8 +60,8 @@ def pack_documents(
     (little-endian unsigned 32-bit). Null and empty texts are just ``end_id``. Repeated rows are
     each packed, as a mix that repeats documents needs.
     """
-    if not 0 < max_piece <= capacity:
-        raise ValueError("max_piece must lie between 1 and the capacity")
+    if min(capacity, max_piece) < 1:
+        raise ValueError("capacity and max_piece must be at least 1")
     spark = documents.sparkSession
     rows = texts(documents).select("doc_id", "variant", *named(text="binary(text)"))
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
