@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from foldwright.functions.sql import named
 from foldwright.llm.batches import Columns, map_groups, map_partitions
 from foldwright.llm.corpus import keep_documents, single_spaced, texts
-from foldwright.llm.groups import spread_join, with_group_totals
 from foldwright.llm.quotient_filter import FINGERPRINT_BITS, QuotientFilter
-from foldwright.llm.staging import Staging
+from foldwright.operators.groups import spread_join, with_group_totals
 from foldwright.runtime import parallelism
+from foldwright.sources.staging import Staging
 
 # A merged filter holds about so many documents at most, and a task counts so many at a time.
 FILTER_DOCUMENTS = 1 << 21

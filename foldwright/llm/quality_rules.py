@@ -21,8 +21,8 @@ from foldwright.llm.corpus import (
     texts,
     words,
 )
-from foldwright.llm.groups import spread_join
-from foldwright.llm.staging import Staging
+from foldwright.operators.groups import spread_join
+from foldwright.sources.staging import Staging
 
 _SYMBOL = literal("[#*$%&|<>]")
 

@@ -37,11 +37,11 @@ from foldwright.llm.batches import (
     text_chunks,
 )
 from foldwright.llm.corpus import ROW_KEY, texts
-from foldwright.llm.groups import is_frequent, salt
 from foldwright.llm.prefix_doubling import repeated_windows
-from foldwright.llm.staging import Staging
+from foldwright.operators.groups import is_frequent, salt
 from foldwright.operators.joins import SEARCH_SHARE
 from foldwright.runtime import parallelism
+from foldwright.sources.staging import Staging
 
 # Texts ask after their anchors in blocks of about this size.
 BLOCK_BYTES = 2 << 20

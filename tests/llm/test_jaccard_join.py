@@ -11,10 +11,9 @@ from tests.llm.support import (
     odd_documents,
     prose,
     reworded,
-    smallest_connected,
     words_of,
 )
-from tests.support import rows
+from tests.support import rows, smallest_connected
 
 BASE = prose(1, 200)
 CHAIN = prose(2, 300).split()
@@ -65,3 +64,10 @@ def test_the_filter_keeps_the_first_of_each_class(spark):
     other = (9, prose(5, 50), "s")
     documents = corpus(spark, [(5, BASE), (3, reworded(BASE, 1, 0)), other, other, (8, None)])
     assert rows(drop_near_copies(documents)) == rows(documents.where("doc_id != 5").distinct())
+
+
+def test_banding_is_the_most_selective_that_reaches_the_recall():
+    banding = Banding.for_recall(0.8, 0.999, 128)
+    assert banding == (18, 5) and banding.recall(0.8) >= 0.999 > Banding(17, 5).recall(0.8)
+    with pytest.raises(ValueError, match="cannot reach"):
+        Banding.for_recall(0.1, 0.999, 8)
