@@ -78,7 +78,9 @@ def _distinct_lines(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _with_text(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(line, line_no, copies))"))
+    wanted = lines.groupBy(*ROW_KEY).agg(
+        *named(wanted="collect_list(struct(line, line_no, copies))")
+    )
     fetched = f"""transform(wanted, one -> struct(
         one.line, one.line_no, one.copies, {_plain("lines[one.line_no]")} AS text))"""
     return (
@@ -145,7 +147,8 @@ def _across_components(unsettled: DataFrame, similarity: LineSimilarity) -> Data
         "part", F.expr("explode(sequence(0, parts - 1))")
     )
     hosts = unsettled.select(
-        "bucket", *named(part="pmod(xxhash64(line), parts)", host="struct(line, root, outside, bitmap)")
+        "bucket",
+        *named(part="pmod(xxhash64(line), parts)", host="struct(line, root, outside, bitmap)"),
     )
     return (
         visitors.join(hosts, ["bucket", "part"])
@@ -160,9 +163,9 @@ def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> Da
     rooted = candidates.join(roots.withColumnRenamed("node", "line"), "line", "left").select(
         "line", *named(root="coalesce(root, line)", place=f"struct({', '.join(_PLACE)})")
     )
-    later = with_group_totals(rooted, ["root"], "line", first=("min", "place")).where("place > first")
+    placed = with_group_totals(rooted, ["root"], "line", first=("min", "place"))
     return (
-        lines.join(later, "line", "left_anti")
+        lines.join(placed.where("place > first"), "line", "left_anti")
         .groupBy(*ROW_KEY)
         .agg(*named(kept="collect_list(line_no)"))
     )

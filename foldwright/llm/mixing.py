@@ -159,7 +159,8 @@ def _select_blocks(dealt: DataFrame, quotas: DataFrame, max_repeats: int, seed:
     overlaps = f"""transform({begins}, at -> named_struct(
         'first', int(least(greatest(-at, 0), size)),
         'words', int(greatest(least(at + size, wanted) - greatest(at, 0), 0))))"""
-    return stretch.withColumn("spans", F.expr(f"filter({overlaps}, span -> span.words > 0)")).select(
+    spans = F.expr(f"filter({overlaps}, span -> span.words > 0)")
+    return stretch.withColumn("spans", spans).select(
         "doc_id",
         "size",
         "source_size",

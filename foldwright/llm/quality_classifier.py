@@ -100,7 +100,8 @@ def score_quality(documents: DataFrame, model: Forest) -> DataFrame:
 
     Null and empty texts are scored too, as texts whose statistics are all 0.
     """
-    return map_text_chunks(_as_bytes(documents), partial(_score, model), "doc_id long, score double")
+    schema = "doc_id long, score double"
+    return map_text_chunks(_as_bytes(documents), partial(_score, model), schema)
 
 
 def _as_bytes(documents: DataFrame) -> DataFrame:

@@ -107,10 +107,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
         "host",
         "content",
         "line_no",
-        *named(
-            line="xxhash64(line)",
-            line_words="if(line = '', 0, octet_length(line) - octet_length(replace(line, ' ')) + 1)",
-        ),
+        *named(line="xxhash64(line)", line_words="if(line = '', 0, regexp_count(line, ' ') + 1)"),
     )
 
 
@@ -156,7 +153,7 @@ def _statistics(window: int) -> str:
 
 
 def _repeated_words(window: int) -> str:
-    """How many ``words`` lie in a window that occurs twice. Sorting brings such windows together."""
+    """How many ``words`` lie in a window that occurs twice. Sorting brings those together."""
     windows = f"""transform(sequence(1, size(words) - {window - 1}),
         start -> concat_ws(' ', slice(words, start, {window})))"""
     ordered = """sort_array(transform(windows,

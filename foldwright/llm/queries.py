@@ -75,8 +75,15 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens."""
     pieces = pack_documents(_documents(spark, folder), tokenizer_file(), END_ID)
-    checksum = named(ids_crc32="crc32(ids)")
-    return pieces.select("doc_id", "start", "length", *checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:

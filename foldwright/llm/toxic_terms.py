@@ -83,7 +83,8 @@ def _document_frequencies(sample: DataFrame) -> DataFrame:
     a much-copied toxic text would look toxic.
     """
     found = f"regexp_extract_all(lower(text), {literal(WORD_PATTERN)}, 0)"
-    triples = "transform(words, (word, no) -> xxhash64(word, get(words, no + 1), get(words, no + 2)))"
+    triples = """transform(words,
+        (word, no) -> xxhash64(word, get(words, no + 1), get(words, no + 2)))"""
     summary = f"array(struct(array_min({triples}) AS family, array_distinct(words) AS words))"
     summaries = sample.select("doc_id", "label", F.inline(F.expr(let("words", found, summary))))
     place = F.row_number().over(Window.partitionBy("family", "label").orderBy("doc_id"))

@@ -48,7 +48,7 @@ def test_groups_are_those_of_equal_texts_even_if_fingerprints_collide(spark, fin
 
 
 def test_the_filter_hands_on_one_unchanged_row_per_group(spark):
-    documents = corpus(spark, [(4, "a  b", "s"), (9, "a b"), (1, None), (2, ""), (7, "c"), (7, "c")])
+    documents = corpus(spark, [(4, "a  b", "s"), (9, "a b"), (1, None), (2, ""), *[(7, "c")] * 2])
     kept = drop_exact_copies(documents)
     assert kept.dtypes == documents.dtypes
     assert rows(kept) == rows(documents.where("doc_id IN (1, 4, 7)").distinct())

@@ -23,8 +23,8 @@ def test_every_place_of_a_name_is_found_and_nothing_like_it(spark):
         "general public, license general public",
         "permit license, mit licenses, MİT license, mit license, public license, mit x license",
     ]
-    found = [[(place, label) for place, _, label, *_ in text] for text in matches(spark, texts, NAMES)]
-    assert found == [
+    found = matches(spark, texts, NAMES)
+    assert [[(place, label) for place, _, label, *_ in text] for text in found] == [
         [(0, "mit")],
         [(1, "mit"), (3, "mit"), (5, "apache")],
         [(1, "gpl")],
