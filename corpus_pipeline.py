@@ -68,7 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = staging.store(stage(spark, docs, sf_dir))
             staging.release(*earlier)
             earlier = [docs]
-        return Location(spark, fresh_folder(spark, last_name)).store(last_stage(spark, docs, sf_dir))
+        output = Location(spark, fresh_folder(spark, last_name))
+        return output.store(last_stage(spark, docs, sf_dir))
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
