@@ -15,8 +15,8 @@ from foldwright.runtime import materialize, parallelism
 
 VALUE_RANGE = "value_range"
 MOST_RANGES = 16_384
-# So many rows per range are looked at to place the cuts, and no range is meant to have fewer.
-ROWS_PER_CUT = 200
+# This share of the rows is looked at to place the cuts.
+CUT_SAMPLE_SHARE = 0.02
 
 
 class Numbered(NamedTuple):
@@ -48,19 +48,34 @@ def number_rows(table: DataFrame, order: Sequence[str | Column]) -> Numbered:
     return Numbered(rows, row_count)
 
 
+def with_running_totals(
+    table: DataFrame, groups: Sequence[str], part: str, order: str, **amounts: str
+) -> DataFrame:
+    """Add each amount's sum over the rows of the group up to this one, ties included.
+
+    Rows are ordered by ``part`` and then ``order``. Each part is summed on its own, and the totals
+    of the parts before it are added, so no task sees a whole group.
+    """
+    keys, grouping = [*groups, part], f"PARTITION BY {', '.join(groups)}" if groups else ""
+    before = {
+        f"_before_{name}": f"sum(sum({amount})) OVER ({grouping} ORDER BY {part}) - sum({amount})"
+        for name, amount in amounts.items()
+    }
+    in_part = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    totals = {name: f"_before_{name} + sum({amount}) {in_part}" for name, amount in amounts.items()}
+    offsets = table.groupBy(*keys).agg(*named(**before))
+    return table.join(offsets, keys).select("*", *named(**totals)).drop(*before)
+
+
 def range_cuts(table: DataFrame, values: str, ranges_per_task: int = 4) -> list[float]:
     """Points that cut the number line into ranges with about equally many values.
 
     ``values`` is an expression, which may give several values per row. The cuts are quantiles of
-    a bounded number of rows. They balance tasks however the values crowd together, and no result
-    depends on where exactly they fall.
+    a sample, found in one pass. They balance tasks however the values crowd together, and no
+    result depends on where exactly they fall.
     """
-    row_count = table.count()
-    wanted = ranges_per_task * parallelism(table.sparkSession)
-    count = min(wanted, MOST_RANGES, row_count // ROWS_PER_CUT)
-    if count < 2:
-        return []
-    drawn = table.sample(count * ROWS_PER_CUT / row_count, seed=0).select(*named(value=values))
+    count = min(ranges_per_task * parallelism(table.sparkSession), MOST_RANGES)
+    drawn = table.sample(CUT_SAMPLE_SHARE, seed=0).select(*named(value=values))
     return drawn.approxQuantile("value", [k / count for k in range(1, count)], 0.1 / count)
 
 

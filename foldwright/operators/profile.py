@@ -66,17 +66,28 @@ def count_profile(counts: ValueCounts) -> DataFrame:
     )
 
 
-def numeric_profile(counts: ValueCounts) -> DataFrame:
-    """Per train column: exact quantiles and moments of its finite values, and counts of odd ones.
+def numeric_profile(table: DataFrame) -> DataFrame:
+    """Per column: exact quantiles and moments of its finite values, and counts of odd ones.
 
-    The deviation is the sample's and the skew is adjusted for sample size. Moments are summed
-    around the median, which is within one deviation of the mean, so that no precision is lost.
-    Columns that are not numeric have null statistics and counts of 0.
+    The deviation is the sample's and the skew is adjusted for sample size. Columns that are not
+    numeric are not read; they have null statistics and counts of 0.
     """
-    values = counts.materialized().table.selectExpr(
-        "column_no", "if(train_count > 0, number, NULL) AS number", "train_count AS size"
+    numeric = [field for field in table.schema if is_numeric(field)]
+    fields = [*numeric, *(field for field in table.schema if not is_numeric(field))]
+    every_column = table.sparkSession.range(len(fields), numPartitions=1)
+    values = long_numbers(table, numeric, ["1L AS size"]).unionByName(
+        every_column.selectExpr("int(id) AS column_no", "0L AS size"), allowMissingColumns=True
     )
-    quantiles = _with_fences(quantiles_of_counts(values.where(is_finite("number")), QUANTILES))
+    return _distributions(fields, values, exact_quantiles(table, numeric, QUANTILES))
+
+
+def _distributions(
+    fields: Sequence[StructField], values: DataFrame, quantiles: DataFrame
+) -> DataFrame:
+    """Moments are summed around the median, which is within one deviation of the mean.
+
+    So no precision is lost, however far the values lie from 0.
+    """
 
     def count(condition: str) -> str:
         return f"sum(if({condition}, size, 0))"
@@ -84,7 +95,7 @@ def numeric_profile(counts: ValueCounts) -> DataFrame:
     n = f"double({count('finite IS NOT NULL')})"
     moments = {f"d{k}": f"try_divide(sum(size * pow(finite - q50, {k})), {n})" for k in (1, 2, 3)}
     sums = (
-        values.join(F.broadcast(quantiles), "column_no", "left")
+        values.join(F.broadcast(_with_fences(quantiles)), "column_no", "left")
         .select("*", *named(finite=finite_or_null("number")))
         .groupBy("column_no", *QUANTILES)
         .agg(
@@ -102,7 +113,7 @@ def numeric_profile(counts: ValueCounts) -> DataFrame:
     m2, m3 = "(d2 - d1 * d1)", "(d3 - 3 * d1 * d2 + 2 * pow(d1, 3))"
     skew = f"try_divide({m3}, pow({m2}, 1.5)) * sqrt(n * (n - 1)) / (n - 2)"
     return sums.selectExpr(
-        f"{column_name(counts.fields)} AS column_name",
+        f"{column_name(fields)} AS column_name",
         "min_value",
         *QUANTILES,
         "max_value",
@@ -118,7 +129,12 @@ def numeric_profile(counts: ValueCounts) -> DataFrame:
 def column_summary(counts: ValueCounts) -> DataFrame:
     """Both profiles side by side, one row per train column."""
     counts = counts.materialized()
-    return count_profile(counts).join(numeric_profile(counts), "column_name")
+    values = counts.table.selectExpr(
+        "column_no", "if(train_count > 0, number, NULL) AS number", "train_count AS size"
+    )
+    quantiles = quantiles_of_counts(values.where(is_finite("number")), QUANTILES)
+    distributions = _distributions(counts.fields, values, quantiles)
+    return count_profile(counts).join(distributions, "column_name")
 
 
 def outlier_values(train: DataFrame) -> DataFrame:

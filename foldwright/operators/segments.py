@@ -16,6 +16,11 @@ from foldwright.operators.ordering import VALUE_RANGE, number_rows, with_value_r
 from foldwright.operators.predictions import usable
 
 
+def in_ranges(oof: DataFrame) -> DataFrame:
+    """The usable predictions with their value ranges, which are best placed before any join."""
+    return with_value_range(usable(oof), "prediction")
+
+
 def auc_by_segment(oof: DataFrame, segments: DataFrame) -> DataFrame:
     """Score every run per segment. ``segments`` has one row per id; its other columns group."""
     groups = [name for name in segments.columns if name != "id"]
@@ -49,7 +54,7 @@ def auc_by_category(oof: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def _joined(oof: DataFrame, attributes: DataFrame) -> DataFrame:
-    return lookup_join(with_value_range(usable(oof), "prediction"), attributes, ["id"])
+    return lookup_join(oof if VALUE_RANGE in oof.columns else in_ranges(oof), attributes, ["id"])
 
 
 def _scores(scored: DataFrame, groups: list[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from foldwright.operators.layout import ValueCounts
 from foldwright.operators.missing import MissingPatterns
 from foldwright.queries import audit
 from foldwright.queries.common_sql import COLUMNS, FEATURES
+from foldwright.sources.tables import Tables
 from tests.awkward_tables import awkward_tables
-from tests.support import plan_text, rows, table
+from tests.support import plan_text, plan_text, rows, table
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +86,7 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     values, patterns = ValueCounts.of(train, test), MissingPatterns.of(train, test)
     counts = profile.count_profile(values)
     assert rows(counts, "missing_rate", "top_frequency", "suspected_id") == [(None, 0, False)] * 4
-    assert rows(profile.numeric_profile(values), "q50", "negative_count") == [(None, 0)] * 4
+    assert rows(profile.numeric_profile(train), "q50", "negative_count") == [(None, 0)] * 4
     assert rows(kinds.feature_kinds(train), "distinct_count", "kind") == [(0, "categorical")] * 2
     gaps = patterns.by_column().drop("feature")
     assert rows(gaps) == [(0, None, 0, None, None, None, None, False)] * 2
@@ -96,7 +97,7 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
 
 def test_moments_of_one_two_and_three_values(spark):
     few = table(spark, "a int, b int, c int", [(4, 1, 5), (None, 3, 5), (None, None, 5)])
-    moments = profile.numeric_profile(ValueCounts.of(few))
+    moments = profile.numeric_profile(few)
     found = rows(moments, "column_name", "q25", "std_value", "skew_value")
     assert found == [("a", 4, None, None), ("b", 1.5, math.sqrt(2), None), ("c", 5, 0, 0)]
 
@@ -115,3 +116,9 @@ def test_doubles_read_as_python_prints_them(spark):
 def test_label_queries_read_only_their_columns(spark, awkward):
     plan = plan_text(audit.label_balance(spark, awkward))
     assert "ReadSchema: struct<addicted_label:int>" in plan
+
+
+def test_the_numeric_profile_reads_no_text_column(spark, awkward):
+    plan = plan_text(profile.numeric_profile(Tables(spark, awkward)["train_rows"]))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("string" in scan for scan in scans)
