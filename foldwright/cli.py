@@ -14,8 +14,8 @@ from foldwright.operators.features import FEATURE_VERSIONS
 from foldwright.plans import audit, experiments, folds, reports, stage, submissions
 from foldwright.runtime import Record, build_session, shared_folder
 from foldwright.settings import MODELS, Settings
-from foldwright.sources.csv_files import CsvDelivery
-from foldwright.sources.inputs import Inputs
+from foldwright.sources.csv_files import CsvDelivery, Dialect
+from foldwright.sources.inputs import TRAINING_FAULTS, Inputs
 from foldwright.sources.storage import Location, Scratch
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
@@ -92,7 +92,7 @@ class Commands:
 
     def _valid_inputs(self) -> Inputs:
         inputs = self._inputs()
-        inputs.validate()
+        inputs.validate(TRAINING_FAULTS, self.workspace.settings.fold_count)
         return inputs
 
     def _inputs(self) -> Inputs:
@@ -100,7 +100,9 @@ class Commands:
         roles = settings.id_column, settings.target_column
         if self.arguments.parquet:
             return Tables(spark, self.arguments.parquet, *roles).inputs()
-        return CsvDelivery(spark, *self.arguments.csv).load(*roles).stored_in(self.scratch)
+        dialect = Dialect(multi_line=self.arguments.multi_line)
+        delivery = CsvDelivery(spark, *self.arguments.csv, dialect=dialect)
+        return delivery.load(*roles).stored_in(self.scratch)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -151,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--csv", nargs="+", help="folders that hold the three CSV files")
             source.add_argument("--parquet", help="a folder with the three Parquet tables")
+            command.add_argument(
+                "--multi-line", action="store_true", help="allow line breaks in quoted CSV fields"
+            )
 
     commands["train"].add_argument("--model", choices=MODELS, default="gbt_native")
     commands["train"].add_argument("--feature-version", choices=FEATURE_VERSIONS, default="raw_v1")

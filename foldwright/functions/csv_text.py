@@ -17,8 +17,9 @@ _SPELLINGS = {
     "double": rf"[+-]?(?:{_NUMERAL}|inf|Infinity)",
     "boolean": "(?i:true|false)",
 }
+_QUOTED = '"(?:[^"]++|"")*+"'
 # A field with the comma that ends it. Possessive quantifiers keep matching linear in the line.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD = f"({_QUOTED}|[^,]*+),"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -37,6 +38,20 @@ def split_fields(line: str) -> str:
         split({line}, ',', -1))"""
 
 
+def is_well_quoted(record: str, stray_quotes: bool = True) -> str:
+    """Whether every field that opens a quote ends with closing it.
+
+    With ``stray_quotes``, a field that does not begin with a quote may have some inside.
+    """
+    plain = '(?!")[^,]*+' if stray_quotes else '[^,"]*+'
+    return matches(f"concat({record}, ',')", f"(?:(?:{_QUOTED}|{plain}),)*+")
+
+
+def unpadded_number(field: str) -> str:
+    """The field without surrounding blanks if that leaves a number, else as it is."""
+    return f"if({matches(f'trim({field})', _SPELLINGS['double'])}, trim({field}), {field})"
+
+
 def is_missing_token(field: str) -> str:
     """Whether a field is absent or one of the missing tokens. White space is not trimmed."""
     return f"({field} IS NULL OR {field} IN ({', '.join(map(literal, MISSING_TOKENS))}))"

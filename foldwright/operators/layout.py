@@ -9,8 +9,10 @@ serves any number of columns, and a frequent value is folded into one count befo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, LongType, StructField
@@ -23,6 +25,32 @@ ROLE_COLUMNS = ("id", "target", "fold", "side")
 # Whether a row of a long form holds a value.
 HAS_VALUE = "(number IS NOT NULL OR text IS NOT NULL)"
 
+# Names that the layout, the feature versions and the operators' own columns use or could use.
+_TAKEN_NAME = re.compile("|".join([*ROLE_COLUMNS, "missing_count", "has_any_missing", "_.*", ""]))
+_STAND_IN = re.compile(r"__feature_((?:[0-9a-f]{2})*)__")
+
+
+def working_names(features: Sequence[str]) -> list[str]:
+    """The names of features within the layout.
+
+    A name that is taken, if only in another case, gets a stand-in that spells it in hexadecimal.
+    """
+    names, seen = [], set()
+    for name in features:
+        is_taken = _TAKEN_NAME.fullmatch(name.lower()) or name.lower() in seen
+        names.append(f"__feature_{name.encode().hex()}__" if is_taken else name)
+        seen.add(name.lower())
+    return names
+
+
+def given_names(findings: Any) -> Any:
+    """A text, or nested records, with every stand-in turned back into its feature's own name."""
+    if isinstance(findings, str):
+        return _STAND_IN.sub(lambda m: bytes.fromhex(m[1]).decode(errors="replace"), findings)
+    if isinstance(findings, Mapping):
+        return {key: given_names(member) for key, member in findings.items()}
+    return list(map(given_names, findings)) if isinstance(findings, list) else findings
+
 
 def feature_fields(table: DataFrame) -> list[StructField]:
     """The features of a table, in table order."""

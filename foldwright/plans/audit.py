@@ -10,10 +10,11 @@ from collections.abc import Mapping
 from foldwright.errors import Refusal
 from foldwright.functions.values import is_numeric
 from foldwright.operators import drift, duplicates, label, profile
-from foldwright.operators.layout import ValueCounts, feature_fields
+from foldwright.operators.layout import ValueCounts, feature_fields, given_names
 from foldwright.operators.missing import MissingPatterns
 from foldwright.plans import markdown
 from foldwright.runtime import Record, concurrently, records, together
+from foldwright.sources.csv_files import delivered_type
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.workspace import Workspace, now_text
 from foldwright.status import BLOCKED_DATA, COMPLETE
@@ -27,7 +28,7 @@ SUMMARY_COLUMNS = {
     "missing_summary": """feature train_missing_count train_missing_rate test_missing_count
         test_missing_rate missing_rate_difference target_0_missing_rate target_1_missing_rate
         gap_flag""".split(),
-    "train_test_summary": """feature dtype train_unique test_unique train_missing_rate
+    "train_test_summary": """feature dtype test_dtype train_unique test_unique train_missing_rate
         test_missing_rate train_min test_min train_max test_max train_mean test_mean
         test_below_train_min test_above_train_max train_only_category_count
         test_only_category_count""".split(),
@@ -48,7 +49,7 @@ def run_audit(workspace: Workspace, inputs: Inputs) -> Record:
             for name in inputs.train.columns
         ],
         "missing_summary": [gaps[name] for name in features],
-        "train_test_summary": [compared[name] for name in features],
+        "train_test_summary": [compared[name] | _types(inputs, name) for name in features],
     }
     numerical = [name for name in features if compared[name]["test_below_train_min"] is not None]
     summary = {
@@ -78,6 +79,7 @@ def run_audit(workspace: Workspace, inputs: Inputs) -> Record:
             "top_pairs": sorted(found["pairs"], key=lambda row: row["place"]),
         },
     }
+    tables, summary = given_names(tables), given_names(summary)
     _write(workspace, tables, summary, summary["duplicate_audit"], _sections(summary))
     return summary
 
@@ -114,6 +116,11 @@ def _measure(workspace: Workspace, inputs: Inputs) -> dict[str, list[Record]]:
     return dict(zip(measures, results, strict=True))
 
 
+def _types(inputs: Inputs, feature: str) -> Record:
+    sides = {"dtype": inputs.train, "test_dtype": inputs.test}
+    return {name: delivered_type(table.schema[feature]) for name, table in sides.items()}
+
+
 def _by(key: str, rows: list[Record]) -> dict[str, Record]:
     return {row[key]: row for row in rows}
 

@@ -14,16 +14,23 @@ from foldwright.functions.sql import named, quoted
 from foldwright.operators import deliveries
 from foldwright.operators.deliveries import FILE_KEYS, FILES
 from foldwright.operators.joins import lookup_join
-from foldwright.plans.stage import record_blocked_stage
-from foldwright.runtime import concurrently, local_table, materialize
+from foldwright.plans.audit import run_audit
+from foldwright.plans.experiments import BASELINES
+from foldwright.plans.stage import record_blocked_stage, run_stage
+from foldwright.runtime import Record, concurrently, local_table, materialize
 from foldwright.settings import Settings
+from foldwright.sources.csv_files import CsvDelivery
 from foldwright.sources.storage import Location, Scratch, safe_name
 from foldwright.sources.workspace import Workspace
-from foldwright.status import BLOCKED_DATA, COMPLETE
+from foldwright.status import BLOCKED_DATA, COMPLETE, PARTIAL
 
 # How many layouts or deliveries are taken from the cluster and worked on at a time.
 BATCH_SIZE = 64
 
+STAGE_OUTCOME = """status string, id_column string, target_column string,
+    type_conflicts array<string>, completed_count int, oof_count bigint, oof_auc double,
+    submission_count bigint"""
+
 _TABLE_OF_FILE = {FILES["train"]: "train", FILES["test"]: "test", FILES["sample"]: "template"}
 _BLOCKED_DOCUMENT = """delivery string, status string, missing_files array<string>,
     sample_columns array<string>, sample_count bigint"""
@@ -76,6 +83,28 @@ def load_deliveries(lines: DataFrame, output: Location) -> DataFrame:
     )
 
 
+def run_delivery_stage(workspace: Workspace, delivery: CsvDelivery) -> Record:
+    """Take a delivery from its CSV files to a submission, or audit it and say what blocks it.
+
+    ``type_conflicts`` names the features whose type in train is not that in test.
+    """
+    with workspace.staging() as scratch:
+        inputs = delivery.load().stored_in(scratch)
+        counts = inputs.validate(fold_count=workspace.settings.fold_count)
+        bad_ids = counts["null_ids"] or counts["repeated_ids"]
+        if bad_ids or counts["small_classes"]:
+            run_audit(workspace, inputs)
+            outcome = {"status": "BAD_IDS" if bad_ids else "SMALL_CLASS"}
+        else:
+            outcome = _stage_outcome({step["step"]: step for step in run_stage(workspace, inputs)})
+    features = (workspace / "audit/train_test_summary.csv").read_csv()
+    return outcome | {
+        "id_column": inputs.roles.id_column,
+        "target_column": inputs.roles.target_column,
+        "type_conflicts": [row["feature"] for row in features if row["dtype"] != row["test_dtype"]],
+    }
+
+
 def block_incomplete_deliveries(
     lines: DataFrame, output: Location, settings: Settings | None = None
 ) -> DataFrame:
@@ -111,6 +140,20 @@ def block_incomplete_deliveries(
     )
 
 
+def _stage_outcome(steps: dict[str, Record]) -> Record:
+    attempts = [steps[plan.planned_id] for plan in BASELINES]
+    completed = [attempt for attempt in attempts if attempt["status"] == COMPLETE]
+    best = max(completed, key=lambda attempt: attempt["oof_auc"], default={})
+    finished = all(step["status"] == COMPLETE for step in steps.values())
+    return {
+        "status": COMPLETE if finished else PARTIAL,
+        "completed_count": len(completed),
+        "oof_count": best.get("row_count"),
+        "oof_auc": best.get("oof_auc"),
+        "submission_count": steps["submission"]["row_count"],
+    }
+
+
 def _folder_above(levels: int) -> str:
     """The name of the folder so many levels above the file that a row was read from."""
     return f"element_at(split(_metadata.file_path, '/'), {-1 - levels})"

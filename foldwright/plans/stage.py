@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 
 from foldwright.errors import InvalidData, Refusal
-from foldwright.operators.folds import require_enough_rows
 from foldwright.plans.audit import run_audit, write_blocked_audit
 from foldwright.plans.experiments import BASELINES, record_unstarted, run_experiments
 from foldwright.plans.folds import make_folds, write_fold_report
 from foldwright.plans.reports import refresh_reports
 from foldwright.plans.submissions import Form, submit_best
 from foldwright.runtime import Record
-from foldwright.sources.inputs import Inputs
+from foldwright.sources.inputs import TRAINING_FAULTS, Inputs
 from foldwright.sources.workspace import Workspace
 from foldwright.status import BLOCKED, BLOCKED_DATA, COMPLETE
 
@@ -29,7 +28,7 @@ def run_stage(workspace: Workspace, inputs: Inputs) -> list[Record]:
     new submission beside the old ones.
     """
     try:
-        require_enough_rows(inputs.train, workspace.settings.fold_count)
+        inputs.validate(TRAINING_FAULTS, workspace.settings.fold_count)
         run_audit(workspace, inputs)
     except InvalidData as error:
         return block_stage(workspace, error)

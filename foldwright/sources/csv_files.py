@@ -1,32 +1,53 @@
-"""One delivery of CSV files on a file system, typed from all its rows."""
+"""CSV files on a file system, typed from all their rows. A file is read whole or refused.
+
+Files are read as text and split by the same rules as stored CSV lines (``functions.csv_text``).
+Spark's own reader would drop surplus fields, rename repeated columns and mend broken quotes
+without a word.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from foldwright.errors import InvalidData, MissingInputs
-from foldwright.functions.csv_text import column_type, field_type_bit, typed_value
-from foldwright.functions.sql import array, literal, named, quoted
+from foldwright.functions import csv_text
+from foldwright.functions.sql import literal, named, pick
 from foldwright.operators.deliveries import FILES
+from foldwright.operators.ordering import with_running_totals
+from foldwright.runtime import concurrently, materialize
 from foldwright.sources.inputs import Inputs
 from foldwright.sources.storage import Location
 
 # Further spellings of a missing value that exports of spreadsheets and databases use.
 EXPORT_MISSING_TOKENS = ("#N/A", "<NA>", "n/a", "nan", "NULL")
 
-_OPTIONS = {"header": True, "escape": '"'}
-_SURPLUS = "_surplus_field"
+_DELIVERED_TYPE = "delivered_type"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """What a file may hold besides plain CSV.
+
+    ``multi_line`` allows line breaks in quoted fields, at the cost of a shuffle.
+    ``padded_numbers`` allows blanks around numbers; text is never trimmed.
+    """
+
+    multi_line: bool = False
+    padded_numbers: bool = True
+    more_missing_tokens: tuple[str, ...] = EXPORT_MISSING_TOKENS
 
 
 class CsvDelivery:
     """The three input files, each taken from the first of the folders that has it."""
 
-    def __init__(self, spark: SparkSession, *folders: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, *folders: str, dialect: Dialect = Dialect()):
+        self.dialect = dialect
         self.files: dict[str, Location] = {}
         for table, name in FILES.items():
             candidates = (Location(spark, folder) / name for folder in folders)
@@ -37,46 +58,142 @@ class CsvDelivery:
         """Read the files and find the roles of their columns."""
         if absent := [name for table, name in FILES.items() if table not in self.files]:
             raise MissingInputs(absent, **self._sample_shape())
-        tables = read_typed([self.files[table] for table in FILES])
+        tables = read_typed([self.files[table] for table in FILES], self.dialect)
         return Inputs.from_tables(*tables, id_column, target_column)
 
     def _sample_shape(self) -> dict[str, list[str] | int]:
         if "sample" not in self.files:
             return {}
-        sample = self.spark.read.csv(self.files["sample"].uri, **_OPTIONS)
-        return {"sample_columns": sample.columns, "sample_count": sample.count()}
+        try:
+            sample = SplitFile.read(self.files["sample"], self.dialect)
+        except InvalidData:
+            return {}
+        return {"sample_columns": sample.names, "sample_count": sample.rows.count()}
 
 
-def read_typed(files: Sequence[Location]) -> list[DataFrame]:
-    """Read CSV files, giving a column the narrowest type that fits its fields in all of them.
+@dataclass(frozen=True)
+class SplitFile:
+    """A file's column ``names``, and its data ``rows`` as arrays of unquoted ``fields``."""
 
-    Spark's own inference keeps ``NA`` as text and, on meeting ``inf``, gives up on a number. A
-    row with more values than its header has names is refused, not cut short.
+    names: list[str]
+    rows: DataFrame
+
+    @classmethod
+    def read(cls, file: Location, dialect: Dialect) -> SplitFile:
+        """Read a file, or a folder of parts that each begin with the same header."""
+        records = _records(file, dialect)
+        header, names = _checked_header(records, file.name, dialect)
+        fields = named(fields=csv_text.split_fields("text"))
+        return cls(names, records.where(F.col("text") != header).select(*fields))
+
+
+def read_typed(files: Sequence[Location], dialect: Dialect = Dialect()) -> list[DataFrame]:
+    """Read CSV files into typed tables. See :func:`typed_tables`."""
+    split = concurrently(files[0].spark, lambda file: SplitFile.read(file, dialect), files)
+    return typed_tables(split, dialect)
+
+
+def typed_tables(files: Sequence[SplitFile], dialect: Dialect) -> list[DataFrame]:
+    """Give each column the narrowest type that fits its fields in all of the files.
+
+    Spark's own inference keeps ``NA`` as text and, on meeting ``inf``, gives up on a number.
     """
-    tables = [_read_text(file) for file in files]
-    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    names = everything.columns
-    evidence = (
-        everything.selectExpr(f"posexplode({array(map(quoted, names))}) AS (place, field)")
-        .where("field IS NOT NULL")
-        .groupBy("place")
-        .agg(*named(seen=f"bit_or({field_type_bit('field')})"))
-        .selectExpr("place", column_type("seen"))
-    )
-    types = {names[place]: data_type for place, data_type in evidence.collect()}
-    if _SURPLUS in types:
-        raise InvalidData("a CSV row has more fields than its header")
-    values = {name: typed_value(quoted(name), types.get(name, "double")) for name in names}
+    evidence = reduce(DataFrame.union, (_types_seen(*file, dialect) for file in enumerate(files)))
+    evidence = evidence.select("*", *named(shared="bit_or(seen) OVER (PARTITION BY name)"))
+    found = evidence.selectExpr("file_no", "name", *map(csv_text.column_type, ("seen", "shared")))
+    own, shared = {}, {}
+    for file_no, name, own_type, shared_type in found.collect():
+        own[file_no, name], shared[name] = own_type, shared_type
+
+    def column(file_no: int, place: int, name: str) -> Column:
+        data_type = shared.get(name, "double")
+        field = _field(f"get(fields, {place})", dialect, is_number=data_type != "string")
+        delivered = {_DELIVERED_TYPE: own.get((file_no, name), "double")}
+        return F.expr(csv_text.typed_value(field, data_type)).alias(name, metadata=delivered)
+
     return [
-        table.select(*named(**{name: values[name] for name in table.columns})).drop(_SURPLUS)
-        for table in tables
+        file.rows.select(*(column(file_no, *entry) for entry in enumerate(file.names)))
+        for file_no, file in enumerate(files)
     ]
 
 
-def _read_text(file: Location) -> DataFrame:
-    """Every column as text, and one more that only an overlong row fills."""
-    names = [*file.spark.read.csv(file.uri, **_OPTIONS).columns, _SURPLUS]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    tokens = ", ".join(map(literal, EXPORT_MISSING_TOKENS))
-    columns = {name: f"if({quoted(name)} IN ({tokens}), NULL, {quoted(name)})" for name in names}
-    return file.spark.read.csv(file.uri, schema, **_OPTIONS).select(*named(**columns))
+def delivered_type(field: StructField) -> str:
+    """The type that a column had in its own file, before it was widened to fit the others."""
+    return field.metadata.get(_DELIVERED_TYPE, field.dataType.simpleString())
+
+
+def _records(file: Location, dialect: Dialect) -> DataFrame:
+    """The records that are not empty, as ``text``, with their ``file`` and ``place`` in it."""
+    lines = file.spark.read.text(file.uri, lineSep="\n" if dialect.multi_line else None).select(
+        *named(
+            file="_metadata.file_path",
+            block="_metadata.file_block_start",
+            serial="monotonically_increasing_id()",
+            text="value",
+        )
+    )
+    if dialect.multi_line:
+        return _joined_within_quotes(materialize(lines), file.name).where("text != ''")
+    return lines.where("text != ''").select("file", "text", *named(place="struct(block, serial)"))
+
+
+def _joined_within_quotes(lines: DataFrame, name: str) -> DataFrame:
+    """A line begins a record if an even number of quotes lie before it.
+
+    That needs only running totals, so even a single large file is read in parallel.
+    """
+    own_quotes = """length(text) - length(replace(text, '"'))"""
+    per_file = lines.groupBy("file").agg(*named(quotes=f"sum({own_quotes})"))
+    if not per_file.where("quotes % 2 = 1").isEmpty():
+        raise InvalidData(f"{name} has an unclosed quote")
+    in_order = ["file"], "block", "serial"
+    counted = with_running_totals(lines, *in_order, quotes=own_quotes)
+    numbered = with_running_totals(counted, *in_order, place=f"1 - (quotes - ({own_quotes})) % 2")
+    joined = "array_join(sort_array(collect_list(struct(block, serial, text))).text, chr(10))"
+    text = rf"regexp_replace({joined}, r'\r\z', '')"
+    return materialize(numbered.groupBy("file", "place").agg(*named(text=text)))
+
+
+def _checked_header(records: DataFrame, name: str, dialect: Dialect) -> tuple[str, list[str]]:
+    """The header's text and names, provided that all records can be read under it."""
+    sound = csv_text.is_well_quoted("text", stray_quotes=not dialect.multi_line)
+    width = f"size({csv_text.split_fields('text')})"
+    headers = (
+        records.groupBy("file")
+        .agg(*named(header="min_by(text, place)", sound=f"min({sound})", width=f"max({width})"))
+        .groupBy("header")
+        .agg(*named(parts="count(*)", sound="min(sound)", width="max(width)"))
+        .select("*", *named(names=csv_text.split_fields("header")))
+        .take(2)
+    )
+    if len(headers) != 1:
+        fault = "parts with different headers" if headers else "no header"
+        raise InvalidData(f"{name} has {fault}")
+    (found,) = headers
+    if not found.sound:
+        advice = "" if dialect.multi_line else "; if fields span lines, read it as multi-line"
+        raise InvalidData(f"{name} has an unclosed or stray quote{advice}")
+    if len(set(found.names)) < len(found.names):
+        raise InvalidData(f"{name} repeats a name in its header")
+    if found.width > len(found.names):
+        raise InvalidData(f"a row of {name} has more fields than its header")
+    if records.where(F.col("text") == found.header).count() > found.parts:
+        raise InvalidData(f"{name} repeats its header among its rows")
+    return found.header, found.names
+
+
+def _types_seen(file_no: int, file: SplitFile, dialect: Dialect) -> DataFrame:
+    return (
+        file.rows.selectExpr("posexplode(fields) AS (place, field)")
+        .select("place", *named(field=_field("field", dialect, is_number=True)))
+        .groupBy("place")
+        .agg(*named(seen=f"bit_or({csv_text.field_type_bit('field')})"))
+        .select("seen", *named(file_no=str(file_no), name=pick(file.names, "place")))
+    )
+
+
+def _field(field: str, dialect: Dialect, is_number: bool) -> str:
+    """A field as plain CSV would have it."""
+    plain = csv_text.unpadded_number(field) if is_number and dialect.padded_numbers else field
+    tokens = ", ".join(map(literal, ("", *dialect.more_missing_tokens)))
+    return f"if({field} IN ({tokens}), NULL, {plain})"

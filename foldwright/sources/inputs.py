@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwright.errors import InvalidData
 from foldwright.functions.sql import named, quoted
 from foldwright.operators.deliveries import with_column_roles
-from foldwright.operators.layout import ROLE_COLUMNS
+from foldwright.operators.layout import working_names
 from foldwright.runtime import local_table
+from foldwright.settings import FOLD_COUNT
 from foldwright.sources.storage import Location
 
 _SIDES = ("train", "test", "template")
@@ -21,6 +23,14 @@ _FAULTS = {
     "absent_classes": """int(count_if(negative_count > 0) = 0)
         + int(count_if(positive_count > 0) = 0)""",
 }
+# Inputs with these faults can be audited, but rows cannot be matched by id for training.
+_ID_FAULTS = {
+    "null_ids": "sum(if(id IS NULL, train_count + test_count, 0))",
+    "repeated_ids": """sum(if(id IS NULL, 0,
+        greatest(train_count - 1, 0) + greatest(test_count - 1, 0)))""",
+}
+AUDIT_FAULTS = tuple(_FAULTS)
+TRAINING_FAULTS = (*_FAULTS, *_ID_FAULTS, "small_classes")
 
 
 @dataclass(frozen=True)
@@ -67,7 +77,7 @@ class Inputs:
         tables = {"train": self.train, "test": self.test, "template": self.template}
         return replace(self, **{name: (folder / name).store(rows) for name, rows in tables.items()})
 
-    def checks(self) -> DataFrame:
+    def checks(self, fold_count: int = FOLD_COUNT) -> DataFrame:
         """One row: the tables' sizes and the number of rows behind each fault. One shuffle."""
         rows = (
             self.train.selectExpr("id", "target", "'train' AS side")
@@ -79,18 +89,26 @@ class Inputs:
             "negative_count": "count_if(target = 0)",
             "positive_count": "count_if(target = 1)",
         }
+        small_classes = " + ".join(
+            f"int(sum({label}_count) BETWEEN 1 AND {fold_count - 1})"
+            for label in ("negative", "positive")
+        )
+        faults = named(**_FAULTS, **_ID_FAULTS, small_classes=small_classes)
         return (
             rows.groupBy("id")
             .agg(*named(**tallies))
-            .agg(*named(**{name: f"sum({name})" for name in tallies}, **_FAULTS))
+            .agg(*named(**{name: f"sum({name})" for name in tallies}), *faults)
             .fillna(0)
         )
 
-    def validate(self) -> dict[str, int]:
-        """Return the counts of :meth:`checks`, or raise with every fault that occurs."""
-        counts = self.checks().first().asDict()
-        if faults := [f"{name}={counts[name]}" for name in _FAULTS if counts[name]]:
-            raise InvalidData(f"faults in the inputs: {', '.join(faults)}")
+    def validate(
+        self, faults: Sequence[str] = AUDIT_FAULTS, fold_count: int = FOLD_COUNT
+    ) -> dict[str, int]:
+        """Return the counts of :meth:`checks`, or raise with each of the faults that occurs."""
+        counts = self.checks(fold_count).first().asDict()
+        if found := {name: counts[name] for name in faults if counts[name]}:
+            listed = ", ".join(f"{name}={count}" for name, count in found.items())
+            raise InvalidData(f"faults in the inputs: {listed}", **found)
         return counts
 
 
@@ -113,15 +131,10 @@ def with_role_names(
     table: DataFrame, id_column: str, target_column: str | None = None
 ) -> DataFrame:
     """Bring a table into the shared layout. A target that is not 0 or 1 becomes null."""
-    columns = []
-    for name in table.columns:
-        if name == id_column:
-            columns.append(f"{quoted(name)} AS id")
-        elif name == target_column:
-            number = f"try_cast({quoted(name)} AS DOUBLE)"
-            columns.append(f"CASE {number} WHEN 0 THEN 0 WHEN 1 THEN 1 END AS target")
-        elif name.lower() in ROLE_COLUMNS:
-            raise InvalidData(f"the name {name!r} is reserved; rename that feature")
-        else:
-            columns.append(quoted(name))
-    return table.selectExpr(*columns)
+    roles = {id_column: "id", target_column: "target"}
+    features = iter(working_names([name for name in table.columns if name not in roles]))
+    renamed = table.toDF(*(roles.get(name) or next(features) for name in table.columns))
+    if "target" not in renamed.columns:
+        return renamed
+    label = "CASE try_cast(target AS DOUBLE) WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+    return renamed.withColumn("target", F.expr(label))

@@ -1,17 +1,21 @@
+import csv
 import math
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldwright.errors import InvalidData, MissingInputs
 from foldwright.functions.csv_text import split_fields
 from foldwright.functions.json_text import instant
+from foldwright.operators.features import with_feature_version
+from foldwright.operators.layout import feature_fields, given_names
 from foldwright.runtime import CHECKPOINT_SETTING, concurrently, shared_folder
 from foldwright.settings import Settings
-from foldwright.sources.csv_files import CsvDelivery, read_typed
-from foldwright.sources.inputs import Inputs
-from foldwright.sources.storage import safe_name
+from foldwright.sources.csv_files import CsvDelivery, Dialect, read_typed
+from foldwright.sources.inputs import Inputs, with_role_names
+from foldwright.sources.storage import Location, safe_name
 from tests.support import rows, table
 
 
@@ -39,10 +43,45 @@ def test_csv_files_get_one_type_per_column(spark, tmp_path):
     assert inputs.validate()["positive_count"] == 1
 
 
-def test_an_overlong_csv_row_is_refused(folder, tmp_path):
-    write(tmp_path, train=["key,y", "1,0", "2,1,surplus"])
-    with pytest.raises(InvalidData, match="more fields"):
-        read_typed([folder / "train.csv"])
+@pytest.mark.parametrize(
+    ("lines", "multi_line", "complaint"),
+    [
+        # These files are broken on purpose.
+        (["key,y", "1,0", "2,1,surplus"], False, "more fields"),
+        (["key,y", "2,1,,LOST"], False, "more fields"),
+        (["key,y", "2,1,NULL,LOST"], True, "more fields"),
+        (["key,x,y", '1,"a', 'b",0'], False, "read it as multi-line"),
+        (["key,x,y", '1,"a,0', "2,b,1"], True, "unclosed quote"),
+        (["key,x,y", '1,5" disk,0', '2,3" disk,1'], True, "stray quote"),
+        (["key,x,x,y", "1,2,3,0"], False, "repeats a name"),
+        (["key,y", "1,0", "key,y"], False, "repeats its header"),
+        ([], False, "no header"),
+    ],
+)
+def test_a_csv_file_that_would_lose_data_is_refused(folder, tmp_path, lines, multi_line, complaint):
+    write(tmp_path, train=lines)
+    with pytest.raises(InvalidData, match=complaint):
+        read_typed([folder / "train.csv"], Dialect(multi_line))
+
+
+def test_line_breaks_in_quotes_survive_however_the_file_is_split(spark, tmp_path):
+    notes = ['a\nb', '"\n\n"', "\r\n,\\", " é ", "key,size,note\n" * 40]
+    values = [(no, no / 2, notes[no % 5]) for no in range(50)]
+    with (tmp_path / "train.csv").open("w", newline="", encoding="utf-8") as file:
+        padded = [(key, f" {size} ", note) for key, size, note in values]
+        csv.writer(file).writerows([("key", "size", "note"), *padded])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    (loaded,) = read_typed([Location(session, f"{tmp_path}/train.csv")], Dialect(multi_line=True))
+    assert rows(loaded) == values
+
+
+def test_features_may_have_any_name(spark):
+    names = ["Fold", "side", "target", "id", "x", "X", "missing_count", "_vector", ""]
+    train = spark.range(1).select(*map(F.lit, range(11))).toDF("k", "y", *names)
+    layout = with_role_names(train, "k", "y")
+    assert given_names([field.name for field in feature_fields(layout)]) == names
+    assert rows(with_feature_version(layout, "missing_v1")) == [(*range(11), *[0] * 11)]
 
 
 def test_files_are_taken_from_the_first_folder_and_all_absent_ones_named(spark, tmp_path):
@@ -77,7 +116,6 @@ def test_faulty_inputs_are_refused(spark, labels, template_ids, complaint):
     [
         ("k int, x int, y int", "x int, k int", None, "order_differs"),
         ("k int, x int, y int", "k int, x int", "x", "role meant for 'x'"),
-        ("k int, Fold int, y int", "k int, Fold int", None, "reserved"),
     ],
 )
 def test_unfit_headers_are_refused(spark, train, test, pinned, complaint):
