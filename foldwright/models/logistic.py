@@ -35,6 +35,12 @@ class Design:
     encoder: Encoder
     scaling: list[Record]
 
+    @classmethod
+    def unscaled(cls, features: list[str]) -> Design:
+        """The design that takes numbers as they are."""
+        neutral = {"median_value": 0.0, "mean_value": 0.0, "scale_value": 1.0}
+        return cls(Encoder(features, [{}]), [{"feature": name, **neutral} for name in features])
+
     @property
     def sizes(self) -> dict[str, int]:
         """The number of indicators of each categorical feature."""
@@ -76,9 +82,10 @@ class LogisticModel(Model):
     intercept: float
 
     @classmethod
-    def fit(cls, training: TrainingSet, fit: int) -> LogisticModel:
+    def fit(cls, training: TrainingSet, fit: int, design: Design | None = None) -> LogisticModel:
+        """Fit the weights, and the preprocessing too unless a ``design`` is given."""
         parts = partial(training.encoder, fit), partial(training.scaling, fit)
-        design = Design(*together(training.spark, *parts))
+        design = design or Design(*together(training.spark, *parts))
         # Spark minimises the mean loss, so the penalty is divided by the number of rows too.
         learner = LogisticRegression(
             featuresCol=VECTOR,

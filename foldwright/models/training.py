@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from foldwright.models.base import VECTOR
 from foldwright.operators.encoders import Encoder, fit_encoder
 from foldwright.operators.kinds import FitKinds, as_single_fit, classify_features
 from foldwright.operators.scaling import numeric_statistics
-from foldwright.runtime import Record, materialize, parallelism, records
+from foldwright.runtime import Record, materialize, records
 from foldwright.settings import Settings
 
 # Learners run one job per step, so a task should have enough rows to outweigh its start.
@@ -21,15 +22,24 @@ ROWS_PER_TASK = 50_000
 
 
 class TrainingSet:
-    """Fit ``k`` learns from the rows outside fold ``k``. The last fit holds nothing out."""
-
-    def __init__(self, folded: DataFrame, settings: Settings, fold_count: int | None = None):
+    """Fit ``k`` learns from the rows outside fold ``k``. The last fit holds nothing out.
+
+    Spark's learners sample within partitions, so the rows are laid out by their ids and their
+    number alone, never by the size of the cluster. A caller who knows that number, from the fold
+    table say, passes it as ``expected_rows`` and saves a pass.
+    """
+
+    def __init__(
+        self,
+        folded: DataFrame,
+        settings: Settings,
+        fold_count: int | None = None,
+        expected_rows: int | None = None,
+    ):
         self.spark, self.settings = folded.sparkSession, settings
         self.folds = range(settings.fold_count if fold_count is None else fold_count)
         self.full_fit = len(self.folds)
-        self.row_count = folded.count()
-        tasks = math.ceil(self.row_count / ROWS_PER_TASK)
-        self._partitions = max(1, min(tasks, parallelism(self.spark)))
+        self._partitions = max(1, math.ceil((expected_rows or folded.count()) / ROWS_PER_TASK))
         self.rows = materialize(self._by_id(folded))
         self._fitted: dict[str, Any] = {}
         self._locks = {name: threading.Lock() for name in ("kinds", "encoder", "scaling")}
@@ -39,6 +49,10 @@ class TrainingSet:
         """A set whose only fit is the full one."""
         return cls(as_single_fit(train), settings, fold_count=0)
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.rows.count()
+
     def fitting_rows(self, fit: int) -> DataFrame:
         return self.rows.where(f"fold != {fit}")
 
@@ -59,15 +73,14 @@ class TrainingSet:
         return sorted((row for row in fitted if row["fold"] == fit), key=lambda row: row["feature"])
 
     def matrix(self, fit: int, with_vector: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The fit's labelled vectors, materialized for a learner's many passes."""
+        """The fit's labelled vectors, which a learner converts and caches for itself."""
         vectors = with_vector(self.fitting_rows(fit))
         if self.encoder(fit).table is not None:
             # Joining a large dictionary may have shuffled the rows.
             vectors = self._by_id(vectors)
-        return materialize(vectors.select("target", VECTOR))
+        return vectors.select("target", VECTOR)
 
     def _by_id(self, rows: DataFrame) -> DataFrame:
-        """A layout that depends on the ids alone, which makes seeded row sampling repeatable."""
         return rows.repartition(self._partitions, "id").sortWithinPartitions("id")
 
     def _once(self, name: str, compute: Callable[[], Any]) -> Any:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from foldwright.errors import InvalidData
 from foldwright.functions.sql import array, literal, named, quoted, unfused
-from foldwright.functions.values import MISSING_MARKER, category_text, is_missing, value_or_null
+from foldwright.functions.values import MISSING_MARKER, category_text, is_missing
 from foldwright.models.base import MODEL_DOCUMENT, VECTOR, Model, load_encoder, save_encoder
 from foldwright.models.training import TrainingSet
 from foldwright.operators.auc import roc_auc
@@ -23,50 +26,58 @@ from foldwright.runtime import materialize
 from foldwright.settings import TreeSettings
 from foldwright.sources.storage import Location
 
-# Infinities become numbers beyond all others that still leave room for a midpoint.
+# Infinities become numbers beyond all others that still leave room for a midpoint. A missing
+# number lies below even those, so that a split can set it apart.
 LARGEST_NUMBER = 1e300
+MISSING_NUMBER = -4 * LARGEST_NUMBER
+# The learner keeps a bin per unordered category at every node, and cannot cope with many more.
+MOST_CATEGORIES = 100_000
 # How many trees one pass over the held-out rows evaluates.
 TREES_PER_PASS = 25
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """How a row becomes a vector with one entry per feature.
-
-    Spark's trees have no branch for missing numbers, so those take the fitting rows' mean.
-    Unordered splits need a bin per category; where a dictionary is too long to list, its rare
-    categories share the bin of the unseen ones. Ordinal codes are never pooled.
-    """
+    """How a row becomes a vector with one entry per feature. No two categories share a code."""
 
     categories: str
     encoder: Encoder
-    means: dict[str, float]
 
-    @property
-    def arities(self) -> dict[str, int]:
-        """The number of values of each feature that is split as an unordered set."""
+    def arities(self, row_count: int) -> dict[str, int]:
+        """The number of values of each feature that is split as an unordered set.
+
+        Spark allows no more values than rows. A feature with a category for every single row is
+        therefore split by its codes.
+        """
         if self.categories == "ordinal":
             return {}
-        return {name: len(entry.listed) + 1 for name, entry in self.encoder.fits[0].items()}
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
+        sizes = {name: entry.size for name, entry in self.encoder.fits[0].items()}
+        arities = {name: size + 1 for name, size in sizes.items() if size < row_count}
+        if too_many := [name for name, arity in arities.items() if arity > MOST_CATEGORIES]:
+            raise InvalidData(
+                f"too many categories for unordered splits in {', '.join(too_many)}; "
+                "group them, leave them out or use ordinal codes"
+            )
+        return arities
+
+    def with_vector(self, rows: DataFrame, arities: Mapping[str, int] | None = None) -> DataFrame:
         entries = array(f"double({self._entry(rows.schema[n])})" for n in self.encoder.features)
         vector = array_to_vector(F.expr(unfused(entries)))
-        coded = self.encoder.with_codes(rows, listed_only=self.categories != "ordinal")
-        with_vector = coded.select("*", vector.alias(VECTOR, metadata=self._metadata()))
+        vector = vector.alias(VECTOR, metadata=self._metadata(arities or {}))
+        with_vector = self.encoder.with_codes(rows).select("*", vector)
         return with_vector.selectExpr(*map(quoted, rows.columns), VECTOR)
 
-    def _metadata(self) -> dict[str, Any]:
+    def _metadata(self, arities: Mapping[str, int]) -> dict[str, Any]:
         """What tells Spark's learner which entries of the vector are unordered."""
         features = self.encoder.features
-        nominal = [{"idx": features.index(name), "num_vals": n} for name, n in self.arities.items()]
+        nominal = [{"idx": features.index(name), "num_vals": n} for name, n in arities.items()]
         attributes = {"attrs": {"nominal": nominal}} if nominal else {}
         return {"ml_attr": {**attributes, "num_attrs": len(features)}}
 
     def _entry(self, field: StructField) -> str:
-        if field.name in self.means:
-            filled = f"coalesce({value_or_null(field)}, {literal(self.means[field.name])})"
-            return f"greatest(-{LARGEST_NUMBER}, least({LARGEST_NUMBER}, {filled}))"
+        if field.name not in self.encoder.fits[0]:
+            bounded = f"greatest(-{LARGEST_NUMBER}, least({LARGEST_NUMBER}, {quoted(field.name)}))"
+            return f"if({is_missing(field)}, {MISSING_NUMBER}, {bounded})"
         code = self.encoder.code_column(field.name)
         if self.categories == "ordinal":
             return f"coalesce({code}, {UNSEEN_CODE})"
@@ -75,7 +86,7 @@ class TreeInputs:
             is_marker = f"{category_text(field)} = {literal(MISSING_MARKER)}"
             missing = is_missing(field) if dictionary.marker_is_value else is_marker
             code = f"if({missing}, NULL, {code})"
-        return f"coalesce({code}, {len(dictionary.listed)})"
+        return f"coalesce({code}, {dictionary.size})"
 
 
 @dataclass(frozen=True)
@@ -99,16 +110,16 @@ class TreeModel(Model):
         """Keep the trees up to the best held-out AUC. Held-out rows decide nothing else.
 
         Spark's learner can neither watch AUC nor resume. Being seeded, it regrows the same first
-        trees, so the count is doubled until patience runs out, for at most four times the work.
+        trees, so the count is doubled until patience runs out, and only the new trees are scored.
         If the fold lacks a class there is no AUC, and all trees up to the limit are kept.
         """
         inputs, learner, matrix = _prepare(training, fold, family)
-        held_out = inputs.with_vector(training.held_out_rows(fold)).select("target", VECTOR)
+        watch = HeldOutWatch(inputs.with_vector(training.held_out_rows(fold)), family.patience)
         rounds = family.patience
         while True:
-            rounds = min(2 * rounds, family.round_limit)
+            rounds = 2 * rounds if 4 * rounds <= family.round_limit else family.round_limit
             classifier = learner.setMaxIter(rounds).fit(matrix)
-            curve = until_patience_ends(held_out_curve(classifier, held_out), family.patience)
+            curve = watch.follow(classifier)
             best = best_round(curve) if curve else rounds
             if rounds == family.round_limit or rounds - best >= family.patience:
                 return cls(inputs, first_trees(classifier, best), curve)
@@ -132,34 +143,46 @@ class TreeModel(Model):
 
     def save(self, folder: Location) -> None:
         self.classifier.save((folder / "classifier").uri)
-        inputs = {"categories": self.inputs.categories, "means": self.inputs.means}
         encoder = save_encoder(self.inputs.encoder, folder)
-        (folder / MODEL_DOCUMENT).write_json({"kind": "trees", **encoder, **inputs})
+        document = {"kind": "trees", "categories": self.inputs.categories, **encoder}
+        (folder / MODEL_DOCUMENT).write_json(document)
 
     @classmethod
     def load(cls, document: dict[str, Any], folder: Location) -> TreeModel:
         encoder = load_encoder(document, folder)
-        inputs = TreeInputs(document["categories"], encoder, document["means"])
+        inputs = TreeInputs(document["categories"], encoder)
         return cls(inputs, GBTClassificationModel.load((folder / "classifier").uri))
 
 
-def held_out_curve(classifier: GBTClassificationModel, held_out: DataFrame) -> list[float]:
-    """The exact AUC of the first 1, 2, ... trees on labelled vectors; empty for one class."""
-    curve = []
-    rows = held_out.withColumn("margin", F.lit(0.0))
-    weighted_trees = zip(classifier.trees, classifier.treeWeights, strict=True)
-    for block in batched(weighted_trees, TREES_PER_PASS):
-        margins = ["margin"]
+class HeldOutWatch:
+    """Follows the exact AUC of labelled vectors tree by tree. No tree is scored twice."""
+
+    def __init__(self, held_out: DataFrame, patience: int):
+        self._vectors, self._patience = held_out.select("id", "target", VECTOR), patience
+        self._rows = self._vectors.withColumn("margin", F.lit(0.0))
+        self._curve: list[float] = []
+
+    def follow(self, classifier: GBTClassificationModel) -> Sequence[float]:
+        """Extend the curve by the trees not yet seen, while patience lasts. Empty for one class."""
+        weighted_trees = list(zip(classifier.trees, classifier.treeWeights, strict=True))
+        for block in batched(weighted_trees[len(self._curve) :], TREES_PER_PASS):
+            self._curve += self._scores(block)
+            if not self._curve or len(self._curve) - best_round(self._curve) >= self._patience:
+                break
+        return until_patience_ends(self._curve, self._patience)
+
+    def _scores(self, block: Sequence[tuple[DecisionTreeRegressionModel, float]]) -> list[float]:
+        rows, margins = self._rows, ["margin"]
         for no, (tree, weight) in enumerate(block):
             rows = tree.setFeaturesCol(VECTOR).setPredictionCol(f"tree_{no}").transform(rows)
             margins.append(f"{margins[-1]} + {literal(weight)} * tree_{no}")
-        staged = materialize(rows.select("target", VECTOR, *named(margins=array(margins[1:]))))
+        staged = materialize(rows.select("id", "target", *named(margins=array(margins[1:]))))
+        reached = staged.select("id", *named(margin="element_at(margins, -1)"))
+        self._rows = self._vectors.join(reached, "id")
         scores = roc_auc(
             staged.selectExpr("target", "posexplode(margins) AS (tree_no, prediction)"), ["tree_no"]
         )
-        curve += [auc for _, auc in sorted(scores.select("tree_no", "auc").dropna().collect())]
-        rows = staged.selectExpr("target", VECTOR, "element_at(margins, -1) AS margin")
-    return curve
+        return [auc for _, auc in sorted(scores.select("tree_no", "auc").dropna().collect())]
 
 
 def best_round(curve: Sequence[float]) -> int:
@@ -196,7 +219,8 @@ def first_trees(classifier: GBTClassificationModel, count: int) -> GBTClassifica
 def _prepare(
     training: TrainingSet, fit: int, family: TreeSettings
 ) -> tuple[TreeInputs, GBTClassifier, DataFrame]:
-    inputs = TreeInputs(family.categories, training.encoder(fit), training.kinds[fit].numerical)
+    inputs = TreeInputs(family.categories, training.encoder(fit))
+    arities = inputs.arities(training.kinds[fit].row_count)
     learner = GBTClassifier(
         featuresCol=VECTOR,
         labelCol="target",
@@ -205,7 +229,7 @@ def _prepare(
         subsamplingRate=family.row_share,
         featureSubsetStrategy=str(float(family.feature_share)),
         stepSize=family.rate,
-        maxBins=max([family.bins, *inputs.arities.values()]),
+        maxBins=max([family.bins, *arities.values()]),
         seed=training.settings.seed,
     )
-    return inputs, learner, training.matrix(fit, inputs.with_vector)
+    return inputs, learner, training.matrix(fit, partial(inputs.with_vector, arities=arities))

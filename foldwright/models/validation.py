@@ -18,6 +18,7 @@ from foldwright.models.prior import PriorModel
 from foldwright.models.training import TrainingSet
 from foldwright.models.trees import TreeModel, best_round
 from foldwright.operators.features import with_feature_version
+from foldwright.operators.layout import given_names
 from foldwright.operators.predictions import auc_by_scope
 from foldwright.runtime import concurrently, local_table, materialize
 from foldwright.settings import MODELS, Settings
@@ -69,15 +70,16 @@ def full_fit_rounds(fold_models: Sequence[Model]) -> int | None:
 
 def held_out_predictions(fold_models: Sequence[Model], training: TrainingSet) -> DataFrame:
     """Every train row's prediction by the one model that was not fitted on it."""
-    parts = (
-        model.score(training.held_out_rows(fold)).select(
-            "id", "fold", "target", *named(prediction=_checked("prediction", f"fold {fold}"))
-        )
-        for fold, model in enumerate(fold_models)
-    )
+    parts = (fold_predictions(model, training.rows, fold) for fold, model in enumerate(fold_models))
     return reduce(DataFrame.unionByName, parts)
 
 
+def fold_predictions(model: Model, folded: DataFrame, fold: int) -> DataFrame:
+    """One fold's rows with their predictions, which are checked to be probabilities."""
+    checked = named(prediction=_checked("prediction", f"fold {fold}"))
+    return model.score(folded.where(f"fold = {fold}")).select("id", "fold", "target", *checked)
+
+
 def ensemble_predictions(fold_models: Sequence[Model], test: DataFrame) -> DataFrame:
     """Every test row's prediction by each fold model, and their mean, in one scan."""
     outputs = [f"_fold_{fold}" for fold in range(len(fold_models))]
@@ -93,7 +95,7 @@ def ensemble_predictions(fold_models: Sequence[Model], test: DataFrame) -> DataF
 def importance_table(fold_models: Sequence[Model], training: TrainingSet) -> DataFrame:
     """Each feature's importance in each fold's model."""
     rows = [
-        {"fold": fold, "feature": feature, "importance": share}
+        {"fold": fold, "feature": given_names(feature), "importance": share}
         for fold, model in enumerate(fold_models)
         for feature, share in model.importances().items()
     ]
@@ -142,5 +144,5 @@ def missing_indicator_ablation(name: str, folded: DataFrame, settings: Settings)
 
 def _checked(prediction: str, source: str) -> str:
     """The prediction, failing the job if it is no probability. The check costs no extra pass."""
-    message = f"concat('{source} gave no probability for id ', id)"
+    message = f"concat('{source} gave no probability for id ', string(id))"
     return f"if({is_probability(prediction)}, {prediction}, raise_error({message}))"

@@ -71,13 +71,9 @@ class Encoder:
         """The name under which :meth:`with_codes` adds a feature's code."""
         return f"_code_{self.features.index(feature)}"
 
-    def with_codes(self, rows: DataFrame, listed_only: bool = False) -> DataFrame:
-        """Add each categorical feature's code, null where the fit has not seen the category.
-
-        With ``listed_only``, codes number the listed categories and any others count as unseen.
-        """
-        fit_no = self._fit_no
-        unlisted = [] if listed_only else self._unlisted()
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each categorical feature's code, null where the fit has not seen the category."""
+        fit_no, unlisted = self._fit_no, self._unlisted()
         listed = [name for name in self.categorical if name not in unlisted]
         text = {name: category_text(rows.schema[name]) for name in self.categorical}
         lookups = [self._codes_by_category(name) for name in listed]

@@ -61,8 +61,10 @@ BASELINES = (
 class ExperimentData:
     """Train rows with their folds, and test rows. Each feature version is prepared only once."""
 
-    def __init__(self, folded: DataFrame, test: DataFrame, settings: Settings):
-        self.folded, self.test, self.settings = folded, test, settings
+    def __init__(
+        self, folded: DataFrame, test: DataFrame, settings: Settings, row_count: int | None = None
+    ):
+        self.folded, self.test, self.settings, self.row_count = folded, test, settings, row_count
         self._versions: dict[str, tuple[TrainingSet, DataFrame]] = {}
         self._preparing = threading.Lock()
 
@@ -72,13 +74,14 @@ class ExperimentData:
     ) -> ExperimentData:
         """Use a stored fold table, provided that it matches train."""
         require_valid_folds(folds, train, settings.fold_count)
-        return cls(with_folds(train, folds), test, settings)
+        return cls(with_folds(train, folds), test, settings, folds.count())
 
     def features(self, version: str) -> tuple[TrainingSet, DataFrame]:
         with self._preparing:
             if version not in self._versions:
                 folded, test = aligned_features(self.folded, self.test, version)
-                self._versions[version] = TrainingSet(folded, self.settings), test
+                training = TrainingSet(folded, self.settings, expected_rows=self.row_count)
+                self._versions[version] = training, test
             return self._versions[version]
 
 
@@ -107,6 +110,7 @@ def run_experiments(
     test: DataFrame,
     folds: DataFrame,
     experiments: Sequence[Experiment] = BASELINES,
+    on_fold_saved: Callable[[int], None] = lambda fold: None,
 ) -> list[Record]:
     """Attempt each experiment on the same folds. One that fails does not stop the others."""
     try:
@@ -115,7 +119,7 @@ def run_experiments(
         return record_unstarted(workspace, experiments, FAILED, _describe(error))
     return concurrently(
         workspace.spark,
-        lambda experiment: run_experiment(workspace, data, experiment),
+        lambda experiment: run_experiment(workspace, data, experiment, on_fold_saved),
         experiments,
         workspace.settings.concurrency,
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from foldwright.functions.sql import array
 from foldwright.functions.values import nan_to_null
 from foldwright.operators import blending, ledger
 from foldwright.plans import audit, experiments, folds, reports, stage, submissions
-from foldwright.queries.modelling import QUICK
+from foldwright.queries.modelling import query_settings
 from foldwright.runtime import local_table, materialize
-from foldwright.settings import TREE_MODELS
+from foldwright.settings import FOLD_COUNT, TREE_MODELS, Settings
 from foldwright.sources.schemas import TABLE_SCHEMAS
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
@@ -37,7 +37,8 @@ _SUMMARY = """train_count bigint, test_count bigint, positive_rate double, dupli
 
 def stage_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run audit, folds, the six baselines, submission and reports. One row per step."""
-    steps = stage.run_stage(Workspace.fresh(spark, "stage", QUICK), Tables(spark, folder).inputs())
+    workspace = Workspace.fresh(spark, "stage", query_settings(spark))
+    steps = stage.run_stage(workspace, Tables(spark, folder).inputs())
     return local_table(spark, steps, stage.STEP_SCHEMA)
 
 
@@ -79,7 +80,7 @@ def train_experiment(spark: SparkSession, folder: str) -> DataFrame:
         "status",
         "oof_count",
         "test_count",
-        f"{array(f'fold_{fold}_auc' for fold in range(QUICK.fold_count))} AS fold_auc",
+        f"{array(f'fold_{fold}_auc' for fold in range(FOLD_COUNT))} AS fold_auc",
         "mean_fold_auc",
         "std_fold_auc",
         "full_oof_auc",
@@ -111,15 +112,17 @@ def restart_experiment(spark: SparkSession, folder: str) -> DataFrame:
         if fold == 1:
             raise InterruptedError("stopped on purpose after two fold models")
 
-    tables, planned = Tables(spark, folder), experiments.BASELINES[0]
-    workspace = Workspace.fresh(spark, "restart", QUICK)
-    fold_by_fold = replace(workspace, settings=replace(QUICK, concurrency=1))
-    # This baseline looks at no feature, so none is read.
-    labels = tables.folded.select("id", "fold", "target")
-    data = experiments.ExperimentData(labels, tables.test.select("id"), QUICK)
-    experiments.run_experiment(fold_by_fold, data, planned, stop_after_two)
-    experiments.run_experiment(workspace, data, planned)
-    experiments.run_experiment(workspace, data, planned)
+    def attempt(workspace: Workspace, *on_fold_saved: Callable[[int], None]) -> None:
+        tables, planned = Tables(spark, folder), experiments.BASELINES[:1]
+        # This baseline looks at no feature, so none is read.
+        train, test = tables.train.select("id", "target"), tables.test.select("id")
+        stored = tables["fold_assignments"]
+        experiments.run_experiments(workspace, train, test, stored, planned, *on_fold_saved)
+
+    workspace = Workspace.fresh(spark, "restart")
+    attempt(replace(workspace, settings=Settings(concurrency=1)), stop_after_two)
+    attempt(workspace)
+    attempt(workspace)
     return experiments.attempts_with_outputs(workspace).selectExpr(
         "int(entry_no) AS attempt",
         "experiment_id",
@@ -219,7 +222,7 @@ def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trained(tables: Tables, planned: Sequence[experiments.Experiment]) -> Workspace:
-    workspace = Workspace.fresh(tables.spark, "experiments", QUICK)
+    workspace = Workspace.fresh(tables.spark, "experiments", query_settings(tables.spark))
     stored = tables["fold_assignments"]
     experiments.run_experiments(workspace, tables.train, tables.test, stored, planned)
     return workspace

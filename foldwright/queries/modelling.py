@@ -17,10 +17,16 @@ from foldwright.sources.storage import Location
 from foldwright.sources.tables import Tables
 from foldwright.sources.workspace import Workspace
 
-# Spark grows a tree in one job per level, so the ready-made queries stop at a few trees.
-# The command line goes to the full limits unless told otherwise.
-ROUND_LIMIT = 10
-QUICK = Settings().with_round_limit(ROUND_LIMIT)
+# Spark grows a tree in one job per level, so the ready-made queries stop after as many trees as
+# this session setting says. The command line goes to the full limits unless told otherwise.
+ROUND_LIMIT_SETTING = "spark.foldwright.roundLimit"
+DEFAULT_ROUND_LIMIT = 25
+
+
+def query_settings(spark: SparkSession) -> Settings:
+    """The default settings under the session's limit on trees."""
+    limit = spark.conf.get(ROUND_LIMIT_SETTING, str(DEFAULT_ROUND_LIMIT))
+    return Settings().with_round_limit(int(limit))
 
 
 def prior_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +49,7 @@ def logistic_test_ensemble(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_full_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of the logistic model of all train rows, which is saved too."""
-    training = TrainingSet.without_folds(Tables(spark, folder).train, QUICK)
+    training = TrainingSet.without_folds(Tables(spark, folder).train, Settings())
     model = validation.fit_model("logistic", training, training.full_fit)
     model.save(Workspace.fresh(spark, "logistic") / "model")
     return model.weights(spark).withColumn("objective", F.lit(model.objective(training.rows)))
@@ -66,13 +72,15 @@ def gbt_ordinal_oof(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """What missing indicators add to the AUC of the same trees on the same folds."""
-    return validation.missing_indicator_ablation("gbt_native", Tables(spark, folder).folded, QUICK)
+    folded = Tables(spark, folder).folded
+    return validation.missing_indicator_ablation("gbt_native", folded, query_settings(spark))
 
 
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each fold's held-out AUC after every tree, and where it is best."""
     curves = validation.stopping_curves(*_cross_validated("gbt_ordinal", Tables(spark, folder)))
-    return curves.withColumn("round_limit", F.lit(ROUND_LIMIT))
+    limit = query_settings(spark).trees["gbt_ordinal"].round_limit
+    return curves.withColumn("round_limit", F.lit(limit))
 
 
 def gbt_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +92,16 @@ def gbt_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def full_refit_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test rows scored by reloaded trees that were refitted on all train rows.
 
-    The number of trees comes from the cross-validation of the current run in the ledger.
+    The number of trees comes from the cross-validation of the current run in the ledger. Only
+    if there is none does the session's limit on trees apply.
     """
     tables = Tables(spark, folder)
     runs = tables["experiment_ledger"].where("model = 'gbt_ordinal' AND feature_version = 'raw_v1'")
     run = ledger.with_refit_rounds(ledger.current_runs(runs)).select("refit_rounds").first()
-    planned = (run and run.refit_rounds) or Settings().trees["gbt_ordinal"].round_limit
-    model = validation.load_model(save_full_model("gbt_ordinal", tables.train, planned))
+    validated = run and run.refit_rounds
+    planned = validated or Settings().trees["gbt_ordinal"].round_limit
+    rounds = validated or query_settings(spark).trees["gbt_ordinal"].round_limit
+    model = validation.load_model(save_full_model("gbt_ordinal", tables.train, rounds))
     return model.score(both_sides(tables.train, tables.test)).selectExpr(
         "side", "id", f"{planned} AS planned_rounds", f"{model.rounds} AS rounds", "prediction"
     )
@@ -98,14 +109,15 @@ def full_refit_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_full_model(name: str, train: DataFrame, rounds: int | None = None) -> Location:
     """Fit the named model on all train rows and return the new folder that it is saved in."""
-    training = TrainingSet.without_folds(train, QUICK)
+    training = TrainingSet.without_folds(train, Settings())
     saved = Workspace.fresh(train.sparkSession, name) / "model"
     validation.fit_model(name, training, training.full_fit, rounds).save(saved)
     return saved
 
 
 def _cross_validated(name: str, tables: Tables) -> tuple[list[Model], TrainingSet]:
-    training = TrainingSet(tables.folded, QUICK)
+    row_count = tables["fold_assignments"].count()
+    training = TrainingSet(tables.folded, query_settings(tables.spark), expected_rows=row_count)
     return validation.fit_fold_models(name, training), training
 
 

@@ -41,8 +41,9 @@ class TreeSettings:
 
 
 # Spark's trees are limited by depth and by rows per leaf. Depth 6 stands for 63 leaves. A row
-# adds at most 1/4 to the curvature of log loss, so 40 rows stand for a leaf weight of 10 and
-# 20 rows for an L2 penalty of 5.
+# adds at most 1/4 to the curvature of log loss, so 40 rows stand for a leaf weight of 10. Spark has
+# no L2 penalty on leaves. The 20 rows of ``gbt_text`` are no equivalent of one; they only keep its
+# deep trees from fitting single rows.
 TREE_FAMILIES = {
     "gbt_native": TreeSettings("native", 6, min_leaf_rows=100, row_share=0.9, feature_share=0.9),
     "gbt_text": TreeSettings("text", 8, min_leaf_rows=20, round_limit=1500),

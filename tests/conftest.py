@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 
 from foldwright.operators.joins import BROADCAST_SETTING
 from foldwright.queries import catalogue
+from foldwright.queries.modelling import ROUND_LIMIT_SETTING
 from foldwright.runtime import build_session
 from foldwright.settings import Settings
 from foldwright.sources.storage import Location
@@ -17,6 +18,9 @@ from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# The ready-made queries must reach their accuracy with even fewer trees than they usually grow.
+ROUND_LIMIT = 10
+
 
 class Run(NamedTuple):
     """A ready-made query's input folder, its result, and that result's rows."""
@@ -43,6 +47,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",
+            ROUND_LIMIT_SETTING: str(ROUND_LIMIT),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },

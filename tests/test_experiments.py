@@ -32,7 +32,7 @@ def folded(spark):
     )
 
 
-@pytest.mark.runs("restart_experiment", "awkward")
+@pytest.mark.runs("restart_experiment", "sf0.001")
 def test_restart_drill(run):
     found = sorted(run.rows)
     priors = run_sql(PRIOR_MODEL_SCORES, run.folder).to_pandas().groupby("side").prediction
@@ -43,6 +43,12 @@ def test_restart_drill(run):
     assert len({row[1] for row in found if row[1].startswith("E000")}) == 3
 
 
+@pytest.mark.runs("restart_experiment", "awkward")
+def test_every_attempt_of_the_drill_checks_the_stored_folds(run):
+    assert [row[2:] for row in run.rows] == [("FAILED", 0, 0, None)] * 3
+    assert len({row[1] for row in run.rows if row[1].startswith("E000")}) == 3
+
+
 def test_a_later_attempt_changes_nothing_of_an_earlier_one(two_folds, folded):
     def stop(fold):
         raise OSError("x" * 5000)

@@ -2,9 +2,12 @@
 
 import pytest
 
-from foldwright.queries.modelling import ROUND_LIMIT
+from foldwright.plans.stage import STEPS
+from tests.conftest import ROUND_LIMIT
 from tests.support import pairwise_auc, run_sql
 
+AUC_FLOORS = {"E000": 0.45, "E001": 0.87, "E002": 0.78, "E003": 0.78, "E004": 0.7, "E005": 0.78}
+
 
 def on_sample(name):
     return pytest.mark.runs(name, "sf0.01")
@@ -57,7 +60,25 @@ def test_trees_rely_on_the_hours(run):
 def test_full_refit_fits_the_train_rows(run):
     scores = run.table.to_pandas()
     assert scores.side.value_counts().to_dict() == {"train": 5000, "test": 2000}
-    assert (scores.rounds == scores.planned_rounds.clip(upper=ROUND_LIMIT)).all()
+    assert (scores.rounds == scores.planned_rounds).all() and scores.rounds[0] > ROUND_LIMIT
     labels = run_sql("SELECT id, addicted_label FROM train_rows", run.folder).to_pandas()
     train = scores[scores.side == "train"].merge(labels)
     assert pairwise_auc(train.addicted_label, train.prediction) >= 0.85
+
+
+@on_sample("stage_run")
+def test_a_whole_stage_completes_with_every_row(run):
+    steps = {row.step: row for row in run.rows}
+    assert {row.status for row in run.rows} == {"COMPLETE"}
+    assert [steps[step].row_count for step in STEPS] == [20, *[5000] * 7, 2000, 6]
+    assert all(steps[plan].oof_auc >= floor for plan, floor in AUC_FLOORS.items())
+    assert steps["E000"].oof_auc <= 0.55
+    assert steps["submission"].oof_auc == max(steps[plan].oof_auc for plan in AUC_FLOORS)
+
+
+@on_sample("train_baselines")
+def test_all_baselines_complete_on_the_stored_folds(run):
+    plans = {row.planned_experiment_id: row for row in run.rows}
+    assert [row[3:6] for row in run.rows] == [("COMPLETE", 5000, 2000)] * 6
+    assert all(plans[plan].full_oof_auc >= floor for plan, floor in AUC_FLOORS.items())
+    assert plans["E000"].full_oof_auc <= 0.55 and plans["E000"].std_fold_auc == 0

@@ -3,9 +3,16 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.errors import InvalidData
 from foldwright.models.training import TrainingSet
-from foldwright.models.trees import TreeModel, best_round, first_trees, until_patience_ends
-from foldwright.models.validation import load_model
+from foldwright.models.trees import (
+    HeldOutWatch,
+    TreeModel,
+    best_round,
+    first_trees,
+    until_patience_ends,
+)
+from foldwright.models.validation import load_model, stopping_curves
 from foldwright.settings import Settings, TreeSettings
 from tests.support import pairwise_auc, rows, table
 
@@ -120,3 +127,60 @@ def test_a_fold_of_one_class_keeps_all_trees(sheets):
     training = TrainingSet(sheets.drop("note").where("fold = 1 OR target = 1"), SETTINGS)
     model = TreeModel.fit_with_early_stopping(training, 0, SMALL)
     assert (model.rounds, list(model.curve)) == (SMALL.round_limit, [])
+
+
+@pytest.mark.parametrize("categories", ["native", "text"])
+def test_a_thousand_categories_are_all_told_apart(spark, categories):
+    sheets = spark.range(8000).selectExpr(
+        "id", "int(id % 2) AS fold", "string(id div 8) AS word", "pmod(hash(word), 2) AS target"
+    )
+    training = TrainingSet(sheets, SETTINGS)
+    family = replace(SMALL, categories=categories, row_share=1.0)
+    assert held_out_auc(TreeModel.fit(training, 0, family, rounds=1), training) == 1
+
+
+def test_more_categories_than_the_learner_holds_are_refused_by_name(training, monkeypatch):
+    monkeypatch.setattr("foldwright.models.trees.MOST_CATEGORIES", 10)
+    with pytest.raises(InvalidData, match="splits in word;"):
+        TreeModel.fit(training, 0, replace(SMALL, categories="text"), rounds=1)
+
+
+def test_trees_learn_a_label_that_only_missingness_decides(spark):
+    sheets = spark.range(1000).selectExpr(
+        "id",
+        "int(id % 2) AS fold",
+        "int(id % 7 < 2) AS target",
+        """CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN double('-inf')
+            WHEN 3 THEN 0.0 ELSE randn(1) END AS x""",
+    )
+    training = TrainingSet(sheets, SETTINGS)
+    assert held_out_auc(TreeModel.fit(training, 0, replace(SMALL, depth=1), 1), training) == 1
+
+
+def test_trees_do_not_depend_on_the_size_of_the_cluster(spark, sheets, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr("foldwright.models.training.ROWS_PER_TASK", 1200 // tasks)
+    values, found = sheets.drop("note").toArrow(), []
+    for partitions in (2, 2 * tasks):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        training = TrainingSet(session.createDataFrame(values), SETTINGS)
+        scored = TreeModel.fit(training, 0, SMALL, 3).score(training.rows)
+        found.append(rows(scored, "id", "prediction"))
+    assert training.rows.rdd.getNumPartitions() >= tasks and found[0] == found[1]
+
+
+def test_regrown_trees_are_not_scored_again_and_the_curve_ends_by_patience(training, monkeypatch):
+    scored, score_block = [], HeldOutWatch._scores
+
+    def counting(watch, block):
+        scored.extend(block)
+        return score_block(watch, block)
+
+    monkeypatch.setattr(HeldOutWatch, "_scores", counting)
+    monkeypatch.setattr("foldwright.models.trees.TREES_PER_PASS", 1)
+    family = replace(SMALL, categories="text", rate=0.8, round_limit=400, patience=1)
+    model = TreeModel.fit_with_early_stopping(training, 0, family)
+    curve = rows(stopping_curves([model], training), "round_no", "is_best")
+    assert len(scored) == len(curve) > 2 * family.patience
+    assert curve[-2:] == [(model.rounds, True), (model.rounds + 1, False)]
