@@ -18,7 +18,6 @@ from foldwright.functions.sql import array, literal, named, quoted
 from foldwright.functions.values import finite_or_null, value_or_null
 from foldwright.operators.auc import roc_auc
 from foldwright.operators.joins import lookup_join
-from foldwright.operators.ordering import number_rows
 from foldwright.operators.predictions import usable
 from foldwright.settings import TREE_FAMILIES, TREE_MODELS
 from foldwright.status import BLOCKED, COMPLETE, PARTIAL
@@ -32,6 +31,11 @@ _STEADY = "struct(std_fold_auc IS NULL, std_fold_auc, entry_no IS NULL, entry_no
 _PREDICTIVE = "model != 'dummy'"
 
 
+def optional(ledger: DataFrame, column: str) -> str:
+    """A column that only some ledgers have, or null."""
+    return column if column in ledger.columns else "NULL"
+
+
 def completed_runs(ledger: DataFrame) -> DataFrame:
     """The completed rows, with NaN figures as null."""
     return ledger.where(f"status = '{COMPLETE}'").selectExpr(
@@ -72,9 +76,8 @@ def of_current_runs(oof: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def latest_scores(ledger: DataFrame) -> DataFrame:
-    """The current runs with their scores and their place, from 1."""
-    ranked, _ = number_rows(current_runs(ledger), [F.expr(RANK)])
-    return ranked.selectExpr(
+    """The current runs, one per model and feature version, with scores and a place from 1."""
+    return current_runs(ledger).selectExpr(
         "model",
         "feature_version",
         "experiment_id",
@@ -83,7 +86,7 @@ def latest_scores(ledger: DataFrame) -> DataFrame:
         "mean_fold_auc",
         "std_fold_auc",
         "training_seconds",
-        "int(position + 1) AS place",
+        f"row_number() OVER (ORDER BY {RANK}) AS place",
     )
 
 
@@ -115,7 +118,11 @@ def best_per_model(ledger: DataFrame) -> DataFrame:
 
 
 def last_failures(ledger: DataFrame, count: int = 20) -> DataFrame:
-    """The last failures of each kind: ``historical`` if a current run fulfils the same plan."""
+    """The last failures of each kind: ``historical`` if a current run fulfils the same plan.
+
+    ``age`` counts back from 1 in the order of appending.
+    """
+    arrival = ", ".join(optional(ledger, name) for name in ("arrival_no", "after_arrival_no"))
     fulfilled = (
         current_runs(ledger).selectExpr("planned_experiment_id", "true AS fulfilled").distinct()
     )
@@ -126,11 +133,13 @@ def last_failures(ledger: DataFrame, count: int = 20) -> DataFrame:
         "entry_no",
         "planned_experiment_id",
         "status",
+        f"struct(bigint(coalesce({arrival})), entry_no, experiment_id) AS _appended",
     )
     kind_counts = failures.groupBy("kind").agg(*named(kind_count="count(*)"))
-    age = "row_number() OVER (PARTITION BY kind ORDER BY entry_no DESC, experiment_id DESC)"
-    latest = failures.select("*", *named(_age=age)).where(f"_age <= {count}")
-    return latest.join(F.broadcast(kind_counts), "kind").select(*failures.columns, "kind_count")
+    age = "row_number() OVER (PARTITION BY kind ORDER BY _appended DESC)"
+    latest = failures.select("*", *named(age=age)).where(f"age <= {count}")
+    counted = latest.join(F.broadcast(kind_counts), "kind")
+    return counted.select(*failures.columns, "kind_count", "age").drop("_appended")
 
 
 def fold_difficulty(ledger: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from foldwright.errors import InvalidData
 from foldwright.models import validation
 from foldwright.models.base import Model
 from foldwright.models.training import TrainingSet
-from foldwright.operators.layout import feature_fields
+from foldwright.operators.layout import feature_fields, given_names
 from foldwright.operators.predictions import auc_by_scope
 from foldwright.runtime import Record, concurrently, together
 from foldwright.sources.storage import Location
@@ -54,6 +54,7 @@ class Attempt:
             (staging / "test").move_to(self.workspace.test_predictions_of(self._id))
         return {
             **figures,
+            **self._limit_facts(best_iterations),
             "best_iterations": json.dumps(best_iterations),
             "training_seconds": fitted - started + refit_seconds,
             "inference_seconds": inference_seconds,
@@ -74,6 +75,14 @@ class Attempt:
         self.on_fold_saved(fold)
         return model
 
+    def _limit_facts(self, best_iterations: Sequence[int]) -> Record:
+        """The limit on trees, and whether it ended a fold's search before patience did."""
+        family = self.workspace.settings.trees.get(self.entry["model"])
+        if family is None:
+            return {}
+        reached = max(best_iterations) + family.patience > family.round_limit
+        return {"round_limit": family.round_limit, "reached_limit": reached}
+
     def _refit(self, models: Sequence[Model]) -> None:
         if self.workspace.settings.full_refit:
             name, rounds = self.entry["model"], validation.full_fit_rounds(models)
@@ -113,7 +122,7 @@ class Attempt:
         (self._folder / "metadata.json").write_json(
             {
                 **self.entry,
-                "feature_columns": [field.name for field in feature_fields(self.test)],
+                "feature_columns": [given_names(field.name) for field in feature_fields(self.test)],
                 "fold_scores": [figures[f"fold_{fold}_auc"] for fold in self.training.folds],
                 "best_iterations": [model.rounds for model in models if model.rounds],
                 "refit_rounds": rounds,

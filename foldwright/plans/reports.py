@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.sql import named
 from foldwright.operators import ledger as runs
 from foldwright.operators.blending import prediction_correlation, side_by_side
 from foldwright.operators.documents import last_submission
@@ -15,10 +16,6 @@ from foldwright.plans.experiments import BASELINES
 from foldwright.runtime import Record, records, together
 from foldwright.settings import PREDICTIVE_MODELS
 from foldwright.sources.workspace import Workspace
-from foldwright.status import BLOCKED, COMPLETE, PARTIAL
-
-# A report lists at most this many current runs, best first.
-LISTED_RUNS = 100
 
 
 def write_correlation(workspace: Workspace, ledger: DataFrame, oof: DataFrame) -> list[Record]:
@@ -39,7 +36,7 @@ def write_baseline_report(workspace: Workspace, ledger: DataFrame, oof: DataFram
         lambda: records(runs.last_failures(ledger)),
         lambda: write_correlation(workspace, ledger, oof),
     )
-    failures.sort(key=lambda row: row["entry_no"] or 0)
+    failures.sort(key=lambda row: -row["age"])
     sections = {
         "Answers": markdown.facts(answers),
         "Current runs, best first": markdown.table(scores),
@@ -86,18 +83,31 @@ def write_stage_summary(
 ) -> Record:
     """Write the summary of data, leakage risks, best baseline and last submission; return it."""
     submission = last_submission(documents).drop("readable", "created_at")
-    scores, submissions = together(
-        workspace.spark, lambda: _score_table(ledger), lambda: records(submission)
+    scores, submissions, (answers,), failures = together(
+        workspace.spark,
+        lambda: _score_table(ledger),
+        lambda: records(submission),
+        lambda: records(runs.baseline_answers(ledger, len(BASELINES))),
+        lambda: records(runs.last_failures(ledger).orderBy(F.desc("age"))),
     )
+    correlation = (workspace / "reports/baseline_report.json").read_json().get("correlation", [])
     best, submitted = next(iter(scores), {}), next(iter(submissions), {})
     sections = {
         "Data and leakage risks": markdown.facts(data_facts),
+        "Validation": markdown.facts(
+            _members(best, "fold_version", "mean_fold_auc", "std_fold_auc")
+            | _members(answers, "hardest_fold", "steadiest_experiment_id")
+        ),
         "Best baseline": markdown.facts(best),
         "Current runs, best first": markdown.table(scores),
+        "Ablation": markdown.facts(_members(answers, "ablation_gain", "tree_gain")),
+        "Correlation of out-of-fold predictions": markdown.table(_square(correlation)),
         "Last submission": markdown.facts(submitted),
+        "Unresolved failures": _failure_table(failures, "unresolved"),
+        "Limits": _limits(data_facts, scores),
     }
-    status = COMPLETE if len(scores) >= len(BASELINES) else PARTIAL if scores else BLOCKED
-    (workspace / "reports/stage_summary.md").write_text(markdown.report("Stage", status, sections))
+    text = markdown.report("Stage", answers["status"], sections)
+    (workspace / "reports/stage_summary.md").write_text(text)
     summary = data_facts | {
         "best_experiment_id": best.get("experiment_id"),
         "submission_path": submitted.get("file_path"),
@@ -117,21 +127,37 @@ def refresh_reports(workspace: Workspace) -> Record:
 
 
 def _score_table(ledger: DataFrame) -> list[Record]:
-    best_first = runs.current_runs(ledger).orderBy(F.expr(runs.RANK)).limit(LISTED_RUNS)
+    best_first = runs.current_runs(ledger).orderBy(F.expr(runs.RANK))
+    limited = f"coalesce({runs.optional(ledger, 'reached_limit')}, iteration_limited)"
     return records(
         runs.with_refit_rounds(best_first).select(
             "experiment_id",
             "model",
             "feature_version",
+            "fold_version",
             "full_oof_auc",
             "mean_fold_auc",
             "std_fold_auc",
             "training_seconds",
-            "iteration_limited",
+            *named(iteration_limited=limited),
         )
     )
 
 
+def _members(record: Record, *names: str) -> Record:
+    return {name: record.get(name) for name in names}
+
+
+def _limits(data_facts: Record, scores: list[Record]) -> str:
+    held_back = [score["experiment_id"] for score in scores if score["iteration_limited"]]
+    return markdown.facts(
+        {
+            "runs_stopped_by_the_limit_on_trees": held_back or "none",
+            "scores_may_be_flattered_by_duplicates": data_facts.get("duplicate_risk"),
+        }
+    )
+
+
 def _square(cells: list[Record]) -> list[Record]:
     rows: dict[str, Record] = {}
     for cell in cells:

@@ -20,7 +20,7 @@ def ledger_best_per_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The last 20 failures that are unresolved, and the last 20 that a run has made good."""
-    return ledger.last_failures(Tables(spark, folder)["experiment_ledger"])
+    return ledger.last_failures(Tables(spark, folder)["experiment_ledger"]).drop("age")
 
 
 def fold_difficulty(spark: SparkSession, folder: str) -> DataFrame:

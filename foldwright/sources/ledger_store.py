@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.errors import InvalidData
-from foldwright.operators.ledger import judge_arrivals
+from foldwright.operators.ledger import judge_arrivals, optional
 from foldwright.runtime import Record, local_table, materialize
 from foldwright.settings import FOLD_COUNT
 from foldwright.sources.schemas import ledger_schema
 from foldwright.sources.storage import Location
 
+# What own attempts record besides. The last places them among appended arrivals, which have no
+# entry number.
+_OWN_COLUMNS = "round_limit int, reached_limit boolean, after_arrival_no bigint"
+
 # Threads take turns on a ledger. Separate applications must not append to one at the same time.
 _LOCKS: dict[str, threading.Lock] = {}
 
@@ -25,7 +29,7 @@ class LedgerStore:
 
     def __init__(self, folder: Location, fold_count: int = FOLD_COUNT):
         self.folder = folder
-        self.schema = ledger_schema(fold_count)
+        self.schema = f"{ledger_schema(fold_count)}, {_OWN_COLUMNS}"
         self._appending = _LOCKS.setdefault(folder.uri, threading.Lock())
 
     def read(self) -> DataFrame:
@@ -48,12 +52,14 @@ class LedgerStore:
         with self._appending:
             ledger = self.read()
             is_new = ~F.col("experiment_id").isin([entry["experiment_id"] for entry in attempts])
-            last_no, all_new = ledger.agg(F.max("entry_no"), F.bool_and(is_new)).first()
+            last_no, last_arrival, all_new = ledger.agg(
+                F.max("entry_no"), F.max(F.expr(optional(ledger, "arrival_no"))), F.bool_and(is_new)
+            ).first()
             if all_new is False:
                 raise InvalidData("the ledger already has an attempt under that experiment id")
-            now = datetime.now(UTC)
+            stamp = {"logged_at": datetime.now(UTC), "after_arrival_no": last_arrival}
             entries = [
-                {**attempt, "entry_no": entry_no, "logged_at": now}
+                {**attempt, "entry_no": entry_no, **stamp}
                 for entry_no, attempt in enumerate(attempts, start=(last_no or 0) + 1)
             ]
             self._append(local_table(self.folder.spark, entries, self.schema).coalesce(1), ledger)

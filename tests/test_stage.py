@@ -9,6 +9,7 @@ import pytest
 
 from foldwright.cli import main
 from foldwright.models.validation import load_model
+from foldwright.plans.deliveries import run_delivery_stage
 from foldwright.plans.stage import STEPS
 from foldwright.queries import jobs
 from foldwright.sources.csv_files import CsvDelivery
@@ -50,8 +51,9 @@ def project(spark, tmp_path_factory):
         hours = rng.uniform(0, 10)
         shown = rng.choice(["NA", "inf"]) if no % 20 == 0 else hours
         label = int(hours + rng.gauss(0, 1) > 5)
-        sheets.append([f"row {no}", shown, rng.choice(["a,b", 'c"d', ""]), no % 3 == 0, label])
-    header = ["key", "hours, daily", "gerät.name", "prediction", "heavy use"]
+        device = rng.choice(["a,b", 'c"d', ""])
+        sheets.append([f"row {no}", shown, device, no % 3 == 0, no % 2, label])
+    header = ["key", "hours, daily", "gerät.name", "prediction", "side", "heavy use"]
     made.write("train.csv", header, sheets[:240])
     made.write("test.csv", header[:-1], [sheet[:-1] for sheet in sheets[240:]])
     made.write("sample_submission.csv", ["key", "heavy use"], [[s[0], 0.5] for s in sheets[240:]])
@@ -92,7 +94,17 @@ def test_the_best_run_is_submitted_and_reported(project):
     assert (summary["train_count"], summary["test_count"]) == (240, 60)
     with (project.output / "audit/column_summary.csv").open(encoding="utf-8") as file:
         profiled = [row["column_name"] for row in csv.DictReader(file)]
-    assert profiled == ["key", "hours, daily", "gerät.name", "prediction", "heavy use"]
+    assert profiled == ["key", "hours, daily", "gerät.name", "prediction", "side", "heavy use"]
+
+
+def test_reports_flag_the_runs_that_their_limit_held_back(spark, project):
+    report = json.loads((project.output / "reports/baseline_report.json").read_text())
+    assert all(run["iteration_limited"] == ("gbt" in run["model"]) for run in report["scores"])
+    trees = Workspace(spark, str(project.output)).ledger.read().where("model LIKE 'gbt%'")
+    assert rows(trees, "round_limit") == [(2,)] * 4
+    summary = (project.output / "reports/stage_summary.md").read_text()
+    assert "E004_gbt_text" in summary.partition("## Limits")[2]
+    assert "| gbt_text |" in summary.partition("## Correlation")[2]
 
 
 def test_further_commands_overwrite_no_model_prediction_or_submission(project):
@@ -146,3 +158,28 @@ def test_a_template_with_other_ids_blocks_audit_and_stage(spark, tmp_path):
     assert rows(jobs.stage_run(spark, str(tmp_path))) == [
         (step, "BLOCKED", None, None) for step in sorted(STEPS)
     ]
+
+
+@pytest.mark.parametrize(
+    ("train_ids", "test_ids", "fault", "status"),
+    [
+        ([*range(11), 0], [1, 2], "repeated_ids=1", "BAD_IDS"),
+        (range(12), [1, 1, "NA"], "null_ids=1, repeated_ids=1", "BAD_IDS"),
+        (range(9), [1, 2], "small_classes=1", "SMALL_CLASS"),
+    ],
+)
+def test_bad_ids_and_small_classes_block_before_any_fit(
+    spark, workspace, tmp_path, train_ids, test_ids, fault, status
+):
+    files = Project(tmp_path)
+    files.write("train.csv", ["key", "fold", "y"], [[no, 1, no % 2] for no in train_ids])
+    files.write("test.csv", ["key", "fold"], [[no, "one"] for no in test_ids])
+    files.write("sample_submission.csv", ["key", "y"], [[no, 0.5] for no in test_ids])
+    assert files.run("baselines", "--settings", "") == 2
+    ledger = Workspace(spark, str(files.output)).ledger.read()
+    assert set(rows(ledger, "status", "error_text")) == {
+        ("BLOCKED_DATA", f"faults in the inputs: {fault}")
+    }
+    outcome = run_delivery_stage(workspace, CsvDelivery(spark, str(tmp_path)))
+    assert (outcome["status"], outcome["type_conflicts"]) == (status, ["fold"])
+    assert not (files.output / "models").exists() and not (workspace / "models").exists()
