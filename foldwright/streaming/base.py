@@ -9,9 +9,18 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foldwright.runtime import materialize, session_settings
 from foldwright.sources.storage import Location
 from foldwright.streaming.keyed_table import KeyedTable
 
+# State grows with the keys seen, so it is kept in RocksDB rather than on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Started again on the same folder, a job goes on exactly where it stopped."""
@@ -22,7 +31,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run until stopped, or as the arguments for Spark's ``trigger`` say."""
         writer = self._writer(stream).option("checkpointLocation", (self.folder / "progress").uri)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(stream.sparkSession, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived so far, then stop and return the output."""
@@ -54,10 +64,11 @@ class Monitor(StreamJob):
     def totals(self, stream: DataFrame) -> DataFrame:
         """The streaming aggregation."""
 
-    def publish(self, changed: DataFrame) -> None:
+    def publish(self, changed: DataFrame, batch_no: int) -> None:
         """Bring the table up to date with one batch's changed totals."""
-        self.table.upsert(changed)
+        self.table.upsert(changed, batch_no)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Materializing updates the state exactly once, however often the changes are read.
         updates = self.totals(stream).writeStream.outputMode("update")
-        return updates.foreachBatch(lambda changed, batch_no: self.publish(changed))
+        return updates.foreachBatch(lambda changed, no: self.publish(materialize(changed), no))

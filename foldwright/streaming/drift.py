@@ -58,13 +58,14 @@ class DriftMonitor(Monitor):
             )
         )
 
-    def publish(self, changed: DataFrame) -> None:
-        self.categories.upsert(changed)
+    def publish(self, changed: DataFrame, batch_no: int) -> None:
+        self.categories.upsert(changed, batch_no)
         keys = self.categories.keys
         sums = {name: f"sum({name})" for name in changed.columns if name not in keys}
         unseen = "sum(if(known, 0, row_count - missing_count)) FILTER (WHERE below_count IS NULL)"
         counts = self.categories.read().join(self.known, keys, "left")
-        self.table.upsert(counts.groupBy("feature").agg(*named(**sums, unseen_count=unseen)))
+        totals = counts.groupBy("feature").agg(*named(**sums, unseen_count=unseen))
+        self.table.upsert(totals, batch_no)
 
     def read(self) -> DataFrame:
         """The totals, which are 0 for every feature until the first row arrives."""

@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwright.functions.sql import named
+from foldwright.operators.joins import lookup_join
 from foldwright.runtime import local_table
 from foldwright.sources.storage import Location, Scratch
 
+# After so many layers of changes, the table is written whole again.
+MOST_LAYERS = 16
+
 _MARKER = "_COMPLETE"
-# Readers may still be at work on a snapshot that has just been replaced.
-KEPT_SNAPSHOTS = 10
+
+
+class _Layer(NamedTuple):
+    batch_no: int
+    is_whole: bool
+    uri: str
 
 
 class KeyedTable:
-    """Each upsert writes a new snapshot, and readers take the last complete one.
+    """Each batch writes only its changes, as a layer over the earlier ones.
 
-    A stop halfway leaves the table as it was. Changes carry totals rather than increments, so
-    applying a batch again after a restart does no harm.
+    A layer counts once it is complete, so a stop halfway leaves the table as it was. A batch that
+    comes again after a restart is recognised by its number and skipped.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], schema: str):
         self.folder, self.keys, self.schema = folder, list(keys), schema
-        self._own_snapshots: deque[Scratch] = deque()
+        self._own_layers: dict[int, Scratch] = {}
 
-    def read(self) -> DataFrame:
-        """The present rows; none before the first upsert."""
-        name = self._last_snapshot()
-        if name is None:
-            return local_table(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet((self.folder / name).uri)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those that match ``only``: distinct values of some of the keys."""
+        spark, layers = self.folder.spark, self._live_layers()
+        if not layers:
+            return local_table(spark, [], self.schema)
+        reader = spark.read.schema(f"{self.schema}, _batch_no bigint")
+        rows = reader.parquet(*(layer.uri for layer in layers))
+        if only is not None:
+            rows = lookup_join(rows, only, only.columns)
+        if len(layers) == 1:
+            return rows.drop("_batch_no")
+        values = ", ".join(name for name in rows.columns if name not in (*self.keys, "_batch_no"))
+        latest = rows.groupBy(*self.keys).agg(*named(_row=f"max_by(struct({values}), _batch_no)"))
+        return latest.select(*self.keys, "_row.*")
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Replace the rows whose key is among the changes, and add the new ones."""
-        values = ", ".join(name for name in changes.columns if name not in self.keys)
-        merged = (
-            changes.selectExpr("*", "1 AS _age")
-            .unionByName(self.read().selectExpr("*", "2 AS _age"))
-            .groupBy(*self.keys)
-            .agg(*named(_row=f"min_by(struct({values}), _age)"))
-            .select(*self.keys, "_row.*")
-        )
-        last = self._last_snapshot()
-        version = int(last.partition("-")[0]) + 1 if last else 0
-        snapshot = Scratch(self.folder, f"{version:012d}")
-        merged.hint("rebalance").write.parquet(snapshot.location.uri)
-        (snapshot.location / _MARKER).claim()
-        self._own_snapshots.append(snapshot)
-        if len(self._own_snapshots) > KEPT_SNAPSHOTS:
-            self._own_snapshots.popleft().remove()
-
-    def _last_snapshot(self) -> str | None:
-        markers = self.folder.matching(f"*/{_MARKER}")
-        return markers[-1].uri.split("/")[-2] if markers else None
+        layers = self._live_layers()
+        if layers and batch_no <= layers[-1].batch_no:
+            return
+        rows, is_whole = changes.to(StructType.fromDDL(self.schema)), len(layers) >= MOST_LAYERS
+        if is_whole:
+            same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
+            rows = rows.union(self.read().alias("old").join(rows.alias("new"), same_key, "anti"))
+        layer = Scratch(self.folder, f"{batch_no:012d}-{'whole' if is_whole else 'changes'}")
+        stamped = rows.select("*", *named(_batch_no=f"{batch_no}L"))
+        stamped.hint("rebalance").write.parquet(layer.location.uri)
+        (layer.location / _MARKER).claim()
+        self._own_layers[batch_no] = layer
+        if is_whole:
+            # Readers may still be at work on the layers just replaced, but not on older ones.
+            for number in [number for number in self._own_layers if number < layers[0].batch_no]:
+                self._own_layers.pop(number).remove()
+
+    def _live_layers(self) -> list[_Layer]:
+        """The complete layers from the last whole one on."""
+        layers: list[_Layer] = []
+        for marker in self.folder.matching(f"*/{_MARKER}"):
+            uri = marker.uri.rpartition("/")[0]
+            number, kind, _ = uri.rpartition("/")[2].split("-")
+            layer = _Layer(int(number), kind == "whole", uri)
+            layers = [layer] if layer.is_whole else [*layers, layer]
+        return layers

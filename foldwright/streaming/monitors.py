@@ -5,12 +5,15 @@ None of them has a watermark: a late row always counts, and a copy is known howe
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from foldwright.functions.sql import named
 from foldwright.functions.values import is_probability, nan_to_null
 from foldwright.operators.auc import auc_bounds, class_counts
 from foldwright.operators.predictions import usable
+from foldwright.runtime import materialize
 from foldwright.sources.storage import Location
 from foldwright.status import COMPLETE
 from foldwright.streaming.base import Monitor
@@ -54,34 +57,51 @@ class IntakeMonitor(Monitor):
 
     def __init__(self, folder: Location, template: DataFrame):
         super().__init__(folder)
-        self.template = template.selectExpr("id", "true AS expected")
-        self.expected_count = template.count()
+        self.template, self.expected_count = template.select("id"), template.count()
+        id_type = template.schema["id"].dataType.simpleString()
+        self.repeats = KeyedTable(
+            folder / "repeats", ["file_name", "id"], f"file_name string, id {id_type}, size bigint"
+        )
 
     def totals(self, stream: DataFrame) -> DataFrame:
-        """Seen ids are kept per file and id, so a large file's state spreads over all tasks."""
-        valid = stream.where(is_probability("prediction")).join(self.template, "id")
-        events = (
-            stream.selectExpr("file_name", "'arrived' AS event")
-            .unionByName(valid.selectExpr("file_name", "'valid' AS event"))
-            .unionByName(
-                valid.select("file_name", "id")
-                .dropDuplicates()
-                .selectExpr("file_name", "'first' AS event")
-            )
-        )
-        counts = {name: f"count_if(event = '{name}')" for name in ("arrived", "valid", "first")}
+        """Per file, all its rows under a null id, and its probabilities under their own ids.
+
+        Copies are counted up before the shuffle. An id is new if one batch brought all its rows.
+        """
+        own_id = f"id IS NOT NULL AND {is_probability('prediction')}"
+        ids = f"explode(if({own_id}, array(NULL, id), array(NULL)))"
         return (
-            events.groupBy("file_name")
-            .agg(*named(**counts))
+            stream.select("file_name", *named(id=ids, batch_time="current_timestamp()"))
+            .groupBy("file_name", "id")
+            .agg(*named(size="count(*)", is_new="min(batch_time) = max(batch_time)"))
+        )
+
+    def publish(self, changed: DataFrame, batch_no: int) -> None:
+        files = changed.where("id IS NULL").select("file_name", *named(arrived="size"))
+        valid = materialize(changed.join(self.template, "id", "left_semi"))
+        self.repeats.upsert(valid.where("size > 1"), batch_no)
+        touched = files.select("file_name")
+        parts = (
+            files,
+            self.table.read(touched).select("file_name", *named(covered="covered_ids")),
+            valid.where("is_new").select("file_name", *named(covered="1L")),
+            self.repeats.read(touched).select("file_name", *named(repeated="size - 1")),
+        )
+        sums = {name: f"coalesce(sum({name}), 0)" for name in ("arrived", "covered", "repeated")}
+        totals = (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            .groupBy("file_name")
+            .agg(*named(**sums))
             .selectExpr(
                 "file_name",
                 "arrived AS row_count",
-                "arrived - valid AS invalid_count",
-                "first AS covered_ids",
-                "valid - first AS repeated_rows",
-                f"first = {self.expected_count} AND arrived = first AS ready",
+                "arrived - covered - repeated AS invalid_count",
+                "covered AS covered_ids",
+                "repeated AS repeated_rows",
+                f"covered = {self.expected_count} AND arrived = covered AS ready",
             )
         )
+        self.table.upsert(totals, batch_no)
 
 
 class AucMonitor(Monitor):
@@ -103,6 +123,8 @@ class AucMonitor(Monitor):
         levelled = usable(stream).select("*", *named(level=f"int(prediction * {AUC_LEVELS})"))
         return class_counts(levelled, self.levels.keys)
 
-    def publish(self, changed: DataFrame) -> None:
-        self.levels.upsert(changed)
-        self.table.upsert(auc_bounds(self.levels.read(), self.keys))
+    def publish(self, changed: DataFrame, batch_no: int) -> None:
+        """Only the experiments that the batch touches are scored again."""
+        self.levels.upsert(changed, batch_no)
+        touched = self.levels.read(changed.select(*self.keys).distinct())
+        self.table.upsert(auc_bounds(touched, self.keys), batch_no)

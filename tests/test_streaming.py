@@ -74,12 +74,26 @@ def test_drift_is_zero_before_any_row(spark, folder):
     ]
 
 
-def test_a_table_removes_only_snapshots_of_its_own_run(spark, folder, monkeypatch):
-    monkeypatch.setattr("foldwright.streaming.keyed_table.KEPT_SNAPSHOTS", 1)
+def test_a_batch_rewrites_only_the_experiments_that_it_touches(spark, folder, tmp_path):
+    monitor = AucMonitor(folder / "job")
+    for part, (runs, target) in enumerate([("abc", 0), ("b", 1)]):
+        scored = {"id": 1, "fold": 0, "target": target, "prediction": float(target)}
+        arriving = [{"experiment_id": run, **scored} for run in runs]
+        write_table(tmp_path, "oof_predictions", arriving, part=f"part_{part}")
+        final = monitor.catch_up(Tables(spark, str(tmp_path)).stream("oof_predictions"))
+    assert rows(final, "experiment_id", "auc") == [("a", None), ("b", 1.0), ("c", None)]
+    for name in ("levels", "table"):
+        (second,) = (tmp_path / "job" / name).glob("*01-changes-*")
+        assert rows(spark.read.parquet(str(second)), "experiment_id") == [("b",)]
+    assert list((tmp_path / "job/progress/state").rglob("*.changelog"))
+
+
+def test_a_table_compacts_and_removes_only_layers_of_its_own_run(spark, folder, monkeypatch):
+    monkeypatch.setattr("foldwright.streaming.keyed_table.MOST_LAYERS", 2)
     schema = "name string, total int"
-    KeyedTable(folder, ["name"], schema).upsert(table(spark, schema, [("a", 1), ("b", 1)]))
+    KeyedTable(folder, ["name"], schema).upsert(table(spark, schema, [("a", 1), (None, 1)]), 0)
     resumed = KeyedTable(folder, ["name"], schema)
-    resumed.upsert(table(spark, schema, [("b", 2)]))
-    resumed.upsert(table(spark, schema, [("b", None), ("c", 3)]))
-    assert rows(resumed.read()) == [("a", 1), ("b", None), ("c", 3)]
-    assert sorted(int(path.name[:12]) for path in Path(folder.uri).iterdir()) == [0, 2]
+    for batch_no, change in enumerate([("a", 9), ("b", 2), (None, 2), ("b", None), ("c", 3)]):
+        resumed.upsert(table(spark, schema, [change]), batch_no)
+    assert rows(resumed.read()) == [("a", 1), ("b", None), ("c", 3), (None, 2)]
+    assert sorted(int(path.name[:12]) for path in Path(folder.uri).iterdir()) == [0, 2, 3, 4]
