@@ -27,6 +27,14 @@ def side_by_side(oof: DataFrame, runs: Mapping[str, str], models: Sequence[str])
     return _lined_up(oof, "experiment_id", runs, models)
 
 
+def files_side_by_side(
+    files: DataFrame, runs: Mapping[str, str], models: Sequence[str]
+) -> DataFrame:
+    """:func:`side_by_side` for the runs' files of test predictions."""
+    names = {model: run + TEST_FILE_ENDING for model, run in runs.items()}
+    return _lined_up(files, "file_name", names, models)
+
+
 def prediction_correlation(lined_up: DataFrame, models: Sequence[str]) -> list[Record]:
     """The cells of the Pearson matrix of the models that have values, from one pass."""
     pairs = list(combinations_with_replacement(models, 2))
@@ -66,11 +74,10 @@ def blend_predictions(
     files: DataFrame, template: DataFrame, runs: Mapping[str, str], models: Sequence[str]
 ) -> DataFrame:
     """Per template id, how many models predict it, and their mean if all of them do."""
-    names = {model: run + TEST_FILE_ENDING for model, run in runs.items()}
     members = " + ".join(f"int({model} IS NOT NULL)" for model in models)
     return (
         template.select("id")
-        .join(_lined_up(files, "file_name", names, models), "id", "left")
+        .join(files_side_by_side(files, runs, models), "id", "left")
         .select("id", *named(member_count=members, prediction=_mean(models)))
     )
 

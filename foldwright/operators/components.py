@@ -19,8 +19,8 @@ def union_find(links: DataFrame, staging: Staging) -> DataFrame:
 
     ``links`` has two integer columns. A root itself gets no row.
     """
-    edges = links.toDF("a", "b").where("a != b")
-    edges = staging.store(edges.select(*named(node="greatest(a, b)", root="least(a, b)")).distinct())
+    edges = links.toDF("a", "b").select(*named(node="greatest(a, b)", root="least(a, b)"))
+    edges = staging.store(edges.where("node != root").distinct())
     while not _are_stars(edges):
         earlier, edges = edges, staging.store(_unite_parents(_shorten_paths(edges)))
         staging.release(earlier)

@@ -18,6 +18,12 @@ from foldwright.operators.layout import (
     column_name,
     long_texts,
 )
+from foldwright.operators.ordering import (
+    MOST_RANGES,
+    VALUE_RANGE,
+    with_running_totals,
+    with_value_range,
+)
 from foldwright.settings import CATEGORICAL_LIMIT
 
 _SIDES = ("train", "test")
@@ -96,3 +102,40 @@ def category_support_difference(
             "row_count",
         )
     )
+
+
+def drift_distance(counts: ValueCounts, limit: int = CATEGORICAL_LIMIT) -> DataFrame:
+    """Per feature, how far apart its distributions in train and test lie, from 0 to 1.
+
+    Numerical features get the Kolmogorov-Smirnov distance, with missing below every number.
+    Categorical ones get the total variation distance, with missing as a category.
+    """
+    fields, values = counts.fields, counts.materialized().table
+    distinct = f"count_if({HAS_VALUE} AND train_count > 0)"
+    numerical = f"{column_is_numeric(fields)} AND {distinct} > {limit}"
+    columns = values.groupBy("column_no").agg(
+        *named(numerical=numerical, **{f"{side}_total": f"sum({side}_count)" for side in _SIDES})
+    )
+
+    def gap(measure: str) -> str:
+        return f"abs({' - '.join(f'try_divide({s}_{measure}, {s}_total)' for s in _SIDES)})"
+
+    # Text needs no order, so it is merely spread over the ranges.
+    spread = f"int(pmod(xxhash64(text), {MOST_RANGES})) - {MOST_RANGES}"
+    ranged = with_value_range(values, "number").withColumn(
+        VALUE_RANGE, F.expr(f"if(number IS NULL, {spread}, {VALUE_RANGE})")
+    )
+    so_far = {f"{side}_so_far": f"{side}_count" for side in _SIDES}
+    return (
+        with_running_totals(ranged, ["column_no"], VALUE_RANGE, "number", **so_far)
+        .join(F.broadcast(columns), "column_no")
+        .groupBy("column_no", "numerical")
+        .agg(
+            *named(
+                feature=column_name(fields),
+                kind="if(numerical, 'numerical', 'categorical')",
+                distance=f"if(numerical, max({gap('so_far')}), sum({gap('count')}) / 2)",
+            )
+        )
+        .select("feature", "kind", "distance")
+    )

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwright.functions.sql import array, named
 from foldwright.operators.auc import PAIRS, pair_counts, score_levels
-from foldwright.operators.ordering import number_rows
+from foldwright.operators.joins import lookup_join
+from foldwright.operators.ordering import (
+    VALUE_RANGE,
+    number_rows,
+    with_running_totals,
+    with_value_range,
+)
+from foldwright.runtime import local_table, materialize
 
 # The rolling span is a hundredth of the rows, held within these bounds.
 SHORTEST_SPAN = 50
@@ -54,7 +65,7 @@ def rolling_positive_rate(train: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
     span lies within one block and the blocks can be worked on apart.
     """
     rows, row_count = number_rows(train.select("id", "target"), ["id", "target"])
-    span = min(LONGEST_SPAN, max(SHORTEST_SPAN, row_count // 100))
+    span = _span(row_count)
     own_block = f"position DIV {block_rows}"
     last_block = f"(position + {span - 1}) DIV {block_rows}"
     in_block = "PARTITION BY block ORDER BY position"
@@ -79,3 +90,57 @@ def rolling_extremes(train: DataFrame) -> DataFrame:
             rolling_max="max(positive_rate)",
         )
     )
+
+
+def id_batches(train: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Cut id order into stretches where the positive rate shifts, by binary segmentation.
+
+    A stretch is cut where the chi-squared statistic of its two parts is highest, if that exceeds
+    twice the logarithm of the number of rows. One pass looks for the cuts of all open stretches.
+    """
+    numbered, row_count = number_rows(train.select("id", "target"), ["id"])
+    blocks = numbered.select("*", *named(block=f"position DIV {block_rows}"))
+    rows = materialize(with_running_totals(blocks, [], "block", "position", positives="target"))
+    # Each border is a number of rows, with the positives among them.
+    borders = {0: 0, row_count: rows.agg(F.max("positives")).first()[0] or 0}
+    newest = dict(borders)
+    while newest and row_count:
+        newest = _best_cuts(rows, borders, newest)
+        borders |= newest
+    stretches = with_value_range(rows, "position", list(borders))
+    return stretches.groupBy(*named(batch_no=VALUE_RANGE)).agg(
+        *named(
+            first_id="min(id)",
+            last_id="max(id)",
+            row_count="count(*)",
+            positive_count="count_if(target = 1)",
+            positive_rate="avg(target)",
+        )
+    )
+
+
+def _best_cuts(rows: DataFrame, borders: dict[int, int], newest: dict[int, int]) -> dict[int, int]:
+    """The borders to add to the stretches that the newest borders have made."""
+    names = (VALUE_RANGE, "start", "size", "before", "within")
+    stretches = [
+        dict(zip(names, (no, start, stop - start, borders[start], borders[stop] - borders[start])))
+        for no, (start, stop) in enumerate(pairwise(sorted(borders)), start=1)
+        if start in newest or stop in newest
+    ]
+    table = local_table(rows.sparkSession, stretches, ", ".join(f"{name} long" for name in names))
+    # The products pass 64 bits at a few billion rows, so they are taken as decimals.
+    lead = "double(1BD * (positives - before) * size - 1BD * within * head)"
+    score = f"pow({lead}, 2) / (double(head) * (size - head)) * size / within / (size - within)"
+    best = (
+        lookup_join(with_value_range(rows, "position", list(borders)), table, [VALUE_RANGE])
+        .select("*", *named(head="position + 1 - start"))
+        .where(f"least(head, size - head) >= {_span(max(borders))} AND within NOT IN (0, size)")
+        .groupBy(VALUE_RANGE)
+        .agg(*named(cut=f"min(struct(-({score}) AS lack, position + 1 AS border, positives))"))
+        .where(-F.col("cut.lack") > 2 * math.log(max(borders)))
+    )
+    return dict(best.select("cut.border", "cut.positives").collect())
+
+
+def _span(row_count: int) -> int:
+    return min(LONGEST_SPAN, max(SHORTEST_SPAN, row_count // 100))

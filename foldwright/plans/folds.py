@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from foldwright.errors import InvalidData
 from foldwright.operators import folds
+from foldwright.operators.grouped_folds import grouped_folds, near_duplicate_groups, with_leaks
 from foldwright.operators.joins import same_rows
 from foldwright.plans import markdown
-from foldwright.runtime import records
+from foldwright.runtime import materialize, records
+from foldwright.sources.storage import Location
 from foldwright.sources.workspace import Workspace
 from foldwright.status import COMPLETE
 
@@ -18,30 +20,33 @@ def make_folds(workspace: Workspace, train: DataFrame) -> DataFrame:
 
     Scores are comparable only on equal folds, so a stored table that differs is an error.
     """
-    settings, location = workspace.settings, workspace.fold_table
+    settings = workspace.settings
     folds.require_enough_rows(train, settings.fold_count)
     if settings.shuffle:
         made = folds.shuffled_folds(train, settings.fold_count, settings.seed)
     else:
         made = folds.ordered_folds(train, settings.fold_count)
     folds.require_valid_folds(made, train, settings.fold_count)
+    stored = _store_once(workspace, made, workspace.fold_table)
+    method = {"folds": settings.fold_count, "shuffled": settings.shuffle, "seed": settings.seed}
+    sections = {"Stratified split": markdown.facts(method), "Balance": _balance(stored)}
+    write_fold_report(workspace, COMPLETE, sections)
+    return stored
 
-    read = workspace.spark.read.schema(made.schema).parquet
-    if not location.exists():
-        with workspace.staging() as staging:
-            made.write.parquet((staging / "folds").uri)
-            (staging / "folds").move_to(location)
-    elif not same_rows(made, read(location.uri)):
-        raise InvalidData(f"the folds stored in {location.uri} are not those of this train table")
 
-    stored = read(location.uri)
-    method = {"folds": settings.fold_count, "shuffled": settings.shuffle, "seed": settings.seed}
-    balance = sorted(records(folds.fold_balance(stored)), key=lambda row: row["fold"])
-    write_fold_report(
-        workspace,
-        COMPLETE,
-        {"Stratified split": markdown.facts(method), "Balance": markdown.table(balance)},
-    )
+def make_grouped_folds(workspace: Workspace, train: DataFrame) -> DataFrame:
+    """:func:`make_folds` for folds that keep near copies together. They are stored apart."""
+    settings = workspace.settings
+    groups = near_duplicate_groups(train)
+    made = materialize(grouped_folds(groups, settings.fold_count, settings.seed))
+    folds.require_valid_folds(made, train, settings.fold_count)
+    if not with_leaks(made).where("leaked").isEmpty():
+        raise InvalidData("a group of near copies lies in several folds")
+    stored = _store_once(workspace, made, workspace / f"folds/grouped_s{settings.seed}")
+    method = {"folds": settings.fold_count, "seed": settings.seed}
+    sections = {"Grouped split": markdown.facts(method), "Balance": _balance(stored)}
+    text = markdown.report("Grouped folds", COMPLETE, sections)
+    (workspace / "reports/grouped_fold_report.md").write_text(text)
     return stored
 
 
@@ -55,3 +60,18 @@ def stored_or_new_folds(workspace: Workspace, train: DataFrame) -> DataFrame:
 def write_fold_report(workspace: Workspace, status: str, sections: dict[str, str]) -> None:
     """Write or refresh the fold report."""
     (workspace / "reports/fold_report.md").write_text(markdown.report("Folds", status, sections))
+
+
+def _store_once(workspace: Workspace, made: DataFrame, location: Location) -> DataFrame:
+    read = workspace.spark.read.schema(made.schema).parquet
+    if not location.exists():
+        with workspace.staging() as staging:
+            made.write.parquet((staging / "folds").uri)
+            (staging / "folds").move_to(location)
+    elif not same_rows(made, read(location.uri)):
+        raise InvalidData(f"the folds stored in {location.uri} are not those of this train table")
+    return read(location.uri)
+
+
+def _balance(stored: DataFrame) -> str:
+    return markdown.table(sorted(records(folds.fold_balance(stored)), key=lambda row: row["fold"]))

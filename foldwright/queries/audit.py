@@ -27,7 +27,7 @@ def column_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quantiles, moments and counts of odd values of every train column."""
-    return profile.numeric_profile(ValueCounts.of(Tables(spark, folder)["train_rows"]))
+    return profile.numeric_profile(Tables(spark, folder)["train_rows"])
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +123,14 @@ def train_test_overlap_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows whose features occur in train, with the labels seen there."""
     tables = Tables(spark, folder)
     return duplicates.overlap_rows(tables.train, tables.test)
+
+
+def id_batch_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of id order between which the positive rate shifts."""
+    return label.id_batches(Tables(spark, folder).train)
+
+
+def feature_drift_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's whole distribution in test lies from that in train."""
+    tables = Tables(spark, folder)
+    return drift.drift_distance(ValueCounts.of(tables.train.drop("id", "target"), tables.test))

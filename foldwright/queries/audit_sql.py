@@ -10,7 +10,11 @@ SELECT count(*) AS train_count, (SELECT count(*) FROM test_rows) AS test_count,
     (SELECT count(*) FROM test_rows a FULL JOIN submission_template b ON a.id = b.id
         WHERE a.id IS NULL OR b.id IS NULL) AS unmatched_template_ids,
     train_count - negative_count - positive_count AS bad_targets,
-    (negative_count = 0)::INT + (positive_count = 0)::INT AS absent_classes
+    (negative_count = 0)::INT + (positive_count = 0)::INT AS absent_classes,
+    count(*) - count(id) + (SELECT count(*) - count(id) FROM test_rows) AS null_ids,
+    count(id) - count(DISTINCT id)
+        + (SELECT count(id) - count(DISTINCT id) FROM test_rows) AS repeated_ids,
+    (negative_count BETWEEN 1 AND 4)::INT + (positive_count BETWEEN 1 AND 4)::INT AS small_classes
 FROM train_rows"""
 
 FEATURE_KINDS = f"""
@@ -185,3 +189,15 @@ WITH {SHEETS}
 SELECT b.id, count(*) AS train_count, sum(a.target)::BIGINT AS positive_count,
     min(a.id) AS first_train_id, bool_or(a.id = b.id) AS same_id
 FROM tuples a JOIN tuples b USING (twin) WHERE a.side = 'train' AND b.side = 'test' GROUP BY b.id"""
+
+FEATURE_DRIFT_DISTANCE = f"""
+WITH {SHEETS},
+gaps AS (
+    SELECT feature, x, txt, count(*) FILTER (side = 'train') / (SELECT count(*) FROM train_rows)
+        - count(*) FILTER (side = 'test') / nullif((SELECT count(*) FROM test_rows), 0) AS gap
+    FROM cells GROUP BY feature, x, txt),
+running AS (
+    SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY x NULLS FIRST) AS so_far FROM gaps)
+SELECT feature, if(numerical, 'numerical', 'categorical') AS kind,
+    if(numerical, max(abs(so_far)), sum(abs(gap)) / 2) AS distance
+FROM running JOIN kinds USING (feature) GROUP BY feature, numerical"""

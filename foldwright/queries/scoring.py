@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.operators import blending, ledger, predictions, segments
+from foldwright.operators import blending, ledger, predictions, segments, significance
 from foldwright.operators.auc import approximate_auc
 from foldwright.plans.reports import write_correlation
 from foldwright.runtime import local_table
@@ -81,7 +81,8 @@ def auc_by_id_block(spark: SparkSession, folder: str) -> DataFrame:
 def auc_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each current run's AUC within each category of every text feature."""
     tables = Tables(spark, folder)
-    current = ledger.of_current_runs(tables["oof_predictions"], tables["experiment_ledger"])
+    oof = segments.in_ranges(tables["oof_predictions"])
+    current = ledger.of_current_runs(oof, tables["experiment_ledger"])
     return segments.auc_by_category(current, tables.train)
 
 
@@ -91,6 +92,13 @@ def duplicate_optimism(spark: SparkSession, folder: str) -> DataFrame:
     return segments.auc_by_leakage(tables["oof_predictions"], tables.folded)
 
 
+def auc_gain_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each two current runs, whether their difference in AUC is more than sampling noise."""
+    tables = Tables(spark, folder)
+    current = ledger.of_current_runs(tables["oof_predictions"], tables["experiment_ledger"])
+    return significance.auc_gain_significance(current, tables.train)
+
+
 def _side_by_side(tables: Tables, models: tuple[str, ...]) -> DataFrame:
     runs = ledger.best_current_runs(tables["experiment_ledger"], models)
     return blending.side_by_side(tables["oof_predictions"], runs, models)

@@ -120,3 +120,34 @@ DUPLICATE_OPTIMISM = f"""
 WITH {LEAKS}, {USABLE},
 segmented AS (SELECT u.*, leaked FROM usable u JOIN leaks USING (id))
 SELECT * EXCLUDE (negative_count) FROM {auc_of("segmented", "experiment_id, leaked")}"""
+
+AUC_GAIN_SIGNIFICANCE = f"""
+WITH {RUNS},
+scores AS (
+    SELECT experiment_id, id, addicted_label AS label, max(prediction) AS score
+    FROM oof_predictions JOIN current_runs USING (experiment_id) JOIN train_rows USING (id)
+    WHERE prediction BETWEEN 0 AND 1 AND NOT isnan(prediction) GROUP BY ALL),
+shared AS (
+    SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, id, a.label,
+        unnest([-1, 1]) AS run, unnest([a.score, b.score]) AS score
+    FROM scores a JOIN scores b USING (id) WHERE a.experiment_id < b.experiment_id),
+placed AS (
+    SELECT *, if(label = 1,
+        (sum(1 - label) OVER up - sum(1 - label) OVER tie / 2) / nullif(sum(1 - label) OVER run, 0),
+        1 - (sum(label) OVER up - sum(label) OVER tie / 2) / nullif(sum(label) OVER run, 0)
+    ) AS share
+    FROM shared
+    WINDOW run AS (PARTITION BY experiment_a, experiment_b, run),
+        up AS (PARTITION BY experiment_a, experiment_b, run ORDER BY score),
+        tie AS (PARTITION BY experiment_a, experiment_b, run, score)),
+paired AS (
+    SELECT experiment_a, experiment_b, id, label,
+        max(share) FILTER (run = -1) AS a, max(share) FILTER (run = 1) AS b
+    FROM placed GROUP BY ALL)
+SELECT experiment_a, experiment_b, count(*) FILTER (label = 1) AS positive_count,
+    count(*) FILTER (label = 0) AS negative_count, avg(a) FILTER (label = 1) AS auc_a,
+    avg(b) FILTER (label = 1) AS auc_b, auc_b - auc_a AS gain,
+    sqrt(var_samp(b - a) FILTER (label = 1) / positive_count
+        + var_samp(b - a) FILTER (label = 0) / negative_count) AS std_error,
+    abs(gain) > 1.96 * std_error AS significant
+FROM paired GROUP BY experiment_a, experiment_b"""

@@ -5,8 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from foldwright.plans.stacking import MEMBERS
 from foldwright.queries.common_sql import FEATURES
+from foldwright.queries.scoring_sql import OOF_SIDE_BY_SIDE
 from tests.awkward_tables import awkward_tables
+from tests.support import pairwise_auc, run_sql
 
 TABLES = awkward_tables()
 TRAIN, TEST = TABLES["train_rows"], TABLES["test_rows"]
@@ -24,12 +27,7 @@ class ExactModel:
                 self.terms |= {(name, text): indicator(name, text) for text in texts}
         self.x, self.y = self.matrix(fitting), np.array([row["addicted_label"] for row in fitting])
         self.penalty = np.diag([0.0] + [1.0] * (len(self.terms) - 1))
-        self.weights = np.zeros(len(self.terms))
-        for _ in range(15):
-            p = 1 / (1 + np.exp(-self.x @ self.weights))
-            gradient = self.x.T @ (p - self.y) + self.penalty @ self.weights
-            curvature = self.x.T * (p * (1 - p)) @ self.x + self.penalty
-            self.weights -= np.linalg.solve(curvature, gradient)
+        self.weights = minimiser(self.x, self.y)
 
     def matrix(self, sheets):
         return np.array([[term(row) for term in self.terms.values()] for row in sheets], float)
@@ -43,6 +41,16 @@ class ExactModel:
         return loss + weights @ self.penalty @ weights / 2
 
 
+def minimiser(x, y):
+    """The weights for a matrix whose first column, the unpenalised one, is all ones."""
+    penalty, weights = np.diag([0.0] + [1.0] * (x.shape[1] - 1)), np.zeros(x.shape[1])
+    for _ in range(15):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (p - y) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
+    return weights
+
+
 def category(value):
     if value is None or value != value:
         return "__MISSING__"
@@ -109,3 +117,43 @@ def test_streamed_rows_are_scored_by_the_saved_model(run, full_model):
     assert len(found) == len(TEST)
     predictions = [dict(found)[row["id"]] for row in TEST]
     assert np.abs(predictions - full_model.predict(TEST)).mean() < 0.001
+
+
+@pytest.mark.runs("id_holdout_validation", "awkward")
+def test_each_block_of_ids_is_scored_by_the_exact_model_of_the_earlier_ones(run):
+    ordered = sorted(TRAIN, key=lambda row: row["id"])
+    assert sorted(row.block_no for row in run.rows) == [1, 2, 3, 4, 5]
+    for found in run.rows:
+        start, stop = (math.ceil(no * len(ordered) / 6) for no in (found[0], found[0] + 1))
+        block = ordered[start:stop]
+        labels = [row["addicted_label"] for row in block]
+        exact = ExactModel(ordered[:start]).predict(block)
+        assert found[1:6] == (block[0]["id"], block[-1]["id"], start, len(block), sum(labels))
+        assert found[6:] == pytest.approx((exact.mean(), pairwise_auc(labels, exact)), abs=0.005)
+
+
+@pytest.mark.runs("grouped_cv_comparison", "awkward")
+def test_only_stratified_folds_leak_copies(run):
+    auc = {}
+    for scheme, found in run.table.to_pandas().set_index("id").groupby("scheme"):
+        assert len(found) == len(TRAIN) and found.leaked.any() == (scheme == "stratified")
+        held_out = [row for row in TRAIN if found.fold[row["id"]] == 0]
+        exact = ExactModel([row for row in TRAIN if found.fold[row["id"]] != 0]).predict(held_out)
+        assert abs(found.prediction[[row["id"] for row in held_out]] - exact).mean() < 0.005
+        auc[scheme] = pairwise_auc(found.target, found.prediction)
+        assert found.oof_auc.unique() == pytest.approx([auc[scheme]])
+    assert run.rows[0].optimism == pytest.approx(auc["stratified"] - auc["grouped"])
+
+
+@pytest.mark.runs("stacked_submission", "sf0.01")
+def test_the_stack_is_the_exact_model_of_its_members_values(run):
+    joined = f"""SELECT id, fold, addicted_label AS label, 1.0 AS one, {", ".join(MEMBERS)}
+        FROM ({OOF_SIDE_BY_SIDE}) JOIN train_rows USING (id) JOIN fold_assignments USING (id)"""
+    used = run_sql(joined, run.folder).to_pandas().dropna().set_index("id")
+    sides = dict(list(run.table.to_pandas().set_index("id").groupby("side")))
+    assert sorted(sides["train"].index) == sorted(used.index) and len(sides["test"]) == 2000
+    x = used[["one", *MEMBERS]].astype(float)
+    for fold in range(5):
+        weights = minimiser(x[used.fold != fold].values, used.label[used.fold != fold].values)
+        exact = 1 / (1 + np.exp(-x[used.fold == fold] @ weights))
+        assert abs(sides["train"].prediction[exact.index] - exact).mean() < 0.002
