@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import contextlib
-import importlib
+import importlib.util
 import io
 import itertools
 import math
@@ -25,7 +25,8 @@ def queries_with_sql() -> dict[str, tuple[Callable, str]]:
     """Every ready-made query that has a statement in the ``_sql`` module beside it."""
     found = {}
     for name, query in catalogue().items():
-        statements = importlib.import_module(f"{query.__module__}_sql")
+        module = f"{query.__module__}_sql"
+        statements = importlib.util.find_spec(module) and importlib.import_module(module)
         if statement := getattr(statements, name.upper(), None):
             found[name] = query, statement
     return found
