@@ -62,7 +62,7 @@ def _plain(line: str) -> str:
 
 
 def _distinct_lines(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line, told by a 128-bit hash, with its first place, copies and buckets."""
+    """Each distinct line, told by a 128-bit hash, with its first place, buckets and a number."""
     occurrences = (
         rows.select(*ROW_KEY, F.expr(f"posexplode(transform({_LINES}, line -> {_plain('line')}))"))
         .toDF(*_PLACE, "text")
@@ -74,15 +74,15 @@ def _distinct_lines(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .select("high", "low", "copies", "first.*")
     )
     signed = similarity.buckets(distinct, ["high", "low", "copies", *_PLACE])
-    return signed.drop("high", "low").withColumn("line", F.monotonically_increasing_id())
+    # The more copies a line has, the smaller its number, so the smallest in a bucket is typical.
+    number = "monotonically_increasing_id() - (bigint(least(log2(copies), 31)) << 58)"
+    return signed.select(*_PLACE, "buckets", *named(line=number))
 
 
 def _with_text(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(*ROW_KEY).agg(
-        *named(wanted="collect_list(struct(line, line_no, copies))")
-    )
+    wanted = lines.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(line, line_no))"))
     fetched = f"""transform(wanted, one -> struct(
-        one.line, one.line_no, one.copies, {_plain("lines[one.line_no]")} AS text))"""
+        one.line, one.line_no, {_plain("lines[one.line_no]")} AS text))"""
     return (
         rows.join(wanted, ROW_KEY)
         .dropDuplicates(ROW_KEY)
@@ -94,28 +94,27 @@ def _components(
     members: DataFrame, candidates: DataFrame, similarity: LineSimilarity, staging: Staging
 ) -> DataFrame:
     """The ``root`` of every ``node``, a line, that is linked to others."""
-    counted = members.join(candidates.select("line", "copies"), "line")
-    commonest = ("min", "struct(-copies, line)")
     members = staging.store(
-        with_group_totals(counted, ["bucket"], "line", first=commonest, size=("sum", "1")).select(
-            "bucket", "line", "size", *named(pivot="first.line")
-        )
+        with_group_totals(members, ["bucket"], "line", pivot=("min", "line"), size=("sum", "1"))
     )
     spokes = members.where("line != pivot").select("line", *named(other="pivot"))
-    roots = union_find(_verified(spokes, candidates, similarity), staging)
+    roots = union_find(_links(spokes, candidates, similarity, staging), staging)
     unsettled = staging.store(_unsettled(members, roots))
     bitmaps = similarity.bitmaps(candidates.join(unsettled, "line", "left_semi"))
     pairs = _across_components(staging.store(unsettled.join(bitmaps, "line")), similarity)
-    bridges = _verified(staging.store(pairs), candidates, similarity)
+    bridges = _links(staging.store(pairs), candidates, similarity, staging)
     return union_find(roots.union(bridges), staging)
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _links(
+    pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity, staging: Staging
+) -> DataFrame:
     """The pairs of ``line`` and ``other`` that are alike."""
     ours = pairs.distinct().join(candidates.select("line", "text"), "line")
     theirs = candidates.select(*named(other="line", other_text="text"))
     both = spread_join(ours, theirs, ["other"], "line")
-    return both.where(similarity.are_alike("text", "other_text")).select("line", "other")
+    verdict = named(alike=similarity.are_alike("text", "other_text"))
+    return staging.store(both.select("line", "other", *verdict)).where("alike").drop("alike")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:

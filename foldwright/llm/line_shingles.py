@@ -1,7 +1,12 @@
-"""Character shingles of lines in Spark SQL: their MinHash bands, bitmaps and exact similarity."""
+"""Character shingles of lines in Spark SQL: their MinHash bands, bitmaps and exact similarity.
+
+Signatures use one permutation (Li et al., 2012): a shingle's hash picks one bin, and each bin keeps
+its smallest hash. An empty bin borrows from the others in a fixed order (Shrivastava, 2017).
+"""
 
 from __future__ import annotations
 
+import itertools
 import random
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.sql import array, named, total
+from foldwright.functions.sql import array, named, total, unfused
 from foldwright.llm.banding import Banding
 from foldwright.llm.corpus import let
 
@@ -17,9 +22,9 @@ from foldwright.llm.corpus import let
 # Characters beyond U+FFFF count as two.
 _CODE_BYTES = 2
 # So many shingles share a row, and so one update of the signature.
-_LANES = 8
-# Each order of the shingles reads their hashes from one of these bits on, under a mask of its own.
-_SHIFTS = (0, 12, 24)
+_LANES = 4
+# An empty bin tries so many others before it takes the smallest hash of all.
+_LENDERS = 16
 _BITMAP_WORDS = 16
 
 
@@ -45,40 +50,43 @@ class LineSimilarity:
             f"lane_{no}": self._hash("codes", f"least(start + {no * _CODE_BYTES}, {last})")
             for no in range(_LANES)
         }
-        shifted = {f"{lane}_{bits}": f"{lane} << {bits}" for lane in lanes for bits in _SHIFTS}
+        bins = {f"{lane}_bin": f"int(({lane} & 65535) * {banding.hashes} >> 16)" for lane in lanes}
         shingles = (
             lines.select(*keys, *named(codes=_codes("text")))
             .withColumn("start", F.expr(f"explode(sequence(1, {last}, {_LANES * _CODE_BYTES}))"))
             .select(*keys, *named(**lanes))
-            .select(*keys, *named(**shifted))
+            .select("*", *named(**bins))
+            .select("*", *named(touched=" | ".join(f"shiftleft(1L, {name})" for name in bins)))
         )
-        masks = random.Random(self.seed)
-        minima = []
+        minima = {}
         for no in range(banding.hashes):
-            bits, mask = _SHIFTS[no % len(_SHIFTS)], masks.getrandbits(64) - (1 << 63)
-            ranks = ", ".join(f"{lane}_{bits} ^ {mask}L" for lane in lanes)
-            minima.append(f"min(least({ranks}))")
-        bands = (
-            f"xxhash64({band}, {', '.join(minima[band * banding.rows :][: banding.rows])})"
-            for band in range(banding.bands)
-        )
-        return shingles.groupBy(*keys).agg(*named(buckets=array(bands)))
+            members = ", ".join(f"if({lane}_bin = {no}, {lane}, NULL)" for lane in lanes)
+            touched = f"touched & shiftleft(1L, {no}) != 0"
+            minima[f"bin_{no}"] = f"min(least({members})) FILTER (WHERE {touched})"
+        signed = shingles.groupBy(*keys).agg(*named(**minima))
+        signed = signed.select("*", *named(smallest=f"array_min({array(minima)})"))
+        return signed.select(*keys, *named(buckets=unfused(self._bands(list(minima), banding))))
 
     def are_alike(self, one: str, other: str) -> str:
-        """SQL that tells from their full shingle sets whether two texts reach the threshold."""
-        common = "size(array_intersect(sets[0], sets[1]))"
-        verdict = self._enough(common, "size(sets[0]) + size(sets[1])")
-        return let("sets", array(map(self._shingle_set, (one, other))), verdict)
+        """SQL that tells from their full shingle sets whether two texts reach the threshold.
+
+        It is meant for a projection, where Spark computes the repeated shingles only once.
+        """
+        both = f"{self._shingles(one)}, {self._shingles(other)}"
+        return self._enough(f"size(array_intersect({both}))", f"size(array_union({both}))")
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """Per ``line`` a ``bitmap``: its number of shingles, then words whose bits they flip."""
-        shingles = lines.select("line", *named(shingle=f"explode({self._shingle_set('text')})"))
+        distinct = f"explode(array_distinct({self._shingles('text')}))"
+        shingles = lines.select("line", *named(shingle=distinct))
         placed = shingles.select(
             "line",
             *named(word=f"pmod(shingle >> 6, {_BITMAP_WORDS})", bit="1L << int(shingle & 63)"),
         )
-        flipped = [f"bit_xor(if(word = {no}, bit, 0))" for no in range(_BITMAP_WORDS)]
-        return placed.groupBy("line").agg(*named(bitmap=array(["count(*)", *flipped])))
+        flipped = ", ".join(
+            f"bit_xor(if(word = {no}, bit, 0)) AS word_{no}" for no in range(_BITMAP_WORDS)
+        )
+        return placed.groupBy("line").agg(*named(bitmap=f"struct(count(*) AS size, {flipped})"))
 
     def may_be_alike(self, one: str, other: str) -> str:
         """SQL that is false only if two bitmaps prove their lines to be below the threshold.
@@ -86,19 +94,27 @@ class LineSimilarity:
         Every bit in which they differ takes a shingle that only one line has (Sandes et al., 2017).
         """
         differing = total(
-            [f"bit_count({one}[{no}] ^ {other}[{no}])" for no in range(1, _BITMAP_WORDS + 1)]
+            [f"bit_count({one}.word_{no} ^ {other}.word_{no})" for no in range(_BITMAP_WORDS)]
         )
-        both = f"{one}[0] + {other}[0]"
-        return self._enough(f"({both} - {differing}) div 2", both)
+        both = f"{one}.size + {other}.size"
+        return self._enough(f"{both} - {differing}", f"{both} + {differing}")
 
-    def _enough(self, common: str, both: str) -> str:
+    def _enough(self, common: str, either: str) -> str:
         part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
-        return f"{part + whole}L * ({common}) >= {part}L * ({both})"
+        return f"{whole}L * ({common}) >= {part}L * ({either})"
+
+    def _bands(self, bins: list[str], banding: Banding) -> str:
+        chance, filled = random.Random(self.seed), []
+        for own in bins:
+            lenders = chance.sample(bins, min(_LENDERS, len(bins)))
+            filled.append(f"coalesce({own}, {', '.join(lenders)}, smallest)")
+        bands = enumerate(itertools.batched(filled, banding.rows))
+        return array(f"xxhash64({band}, {', '.join(rows)})" for band, rows in bands)
 
-    def _shingle_set(self, text: str) -> str:
+    def _shingles(self, text: str) -> str:
         starts = f"sequence(1, {self._last_start('codes')}, {_CODE_BYTES})"
         hashes = f"transform({starts}, start -> {self._hash('codes', 'start')})"
-        return let("codes", _codes(text), f"array_distinct({hashes})")
+        return let("codes", _codes(text), hashes)
 
     def _last_start(self, codes: str) -> str:
         """A line that is shorter than a shingle is its own only shingle."""

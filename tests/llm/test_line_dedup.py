@@ -75,13 +75,9 @@ def test_banding_finds_pairs_right_at_the_threshold(spark, size):
 def test_bitmaps_rule_out_only_unlike_lines(spark):
     similarity, base = LineSimilarity(), prose(1, 60)
     lines = [(no, reworded(base, no // 4, no)) for no in range(60)]
-    bitmaps = dict(rows(similarity.bitmaps(table(spark, "line long, text string", lines))))
-    pairs = table(
-        spark,
-        "line long, one array<long>, other array<long>",
-        [(no, bitmaps[0], bitmap) for no, bitmap in bitmaps.items()],
-    )
-    passed = {no for (no,) in rows(pairs.where(similarity.may_be_alike("one", "other")), "line")}
+    bitmaps = similarity.bitmaps(table(spark, "line long, text string", lines))
+    pairs = bitmaps.selectExpr("line", "bitmap", "first(bitmap) OVER (ORDER BY line) AS base")
+    passed = {no for (no,) in rows(pairs.where(similarity.may_be_alike("bitmap", "base")), "line")}
     alike, near = (
         {no for no, line in lines if jaccard_at_least(shingles(base), shingles(line), percent)}
         for percent in (80, 70)
