@@ -44,10 +44,9 @@ def with_repeated_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     The keys that a sample shows to be frequent are known to repeat, so they can be salted.
     """
     hot = is_frequent(rows.select(key).sample(SEARCH_SHARE, seed=0), key, 2)
-    # A single integer to sort by lets Spark use its radix sort.
-    group = F.when(hot, F.xxhash64(key, salt(rows, spread_by))).otherwise(F.col(key))
-    counted = rows.withColumn("_size", F.count("*").over(Window.partitionBy(group)))
-    return counted.where((F.col("_size") > 1) | hot).drop("_size")
+    salted = rows.withColumn("_salt", F.when(hot, salt(rows, spread_by)))
+    counted = salted.withColumn("_size", F.count("*").over(Window.partitionBy(key, "_salt")))
+    return counted.where("_size > 1 OR _salt IS NOT NULL").drop("_salt", "_size")
 
 
 def is_frequent(rows: DataFrame, key: str, least_rows: int) -> Column:
