@@ -47,8 +47,8 @@ from foldwright.sources.staging import Staging
 BLOCK_BYTES = 2 << 20
 # A task that looks for shared anchors gets about as many as so many blocks have.
 BLOCKS_PER_BUCKET = 8
-# An anchor with about so many phrases or more is split up.
-HOT_ANCHOR_PHRASES = 2000
+# An anchor is split up if it has this share of the phrases of an average task.
+HOT_TASK_SHARE = 0.5
 
 _CLEANED = """doc_id long, n_bytes long, span_starts array<long>, span_stops array<long>,
     remaining binary"""
@@ -186,25 +186,32 @@ def _excerpts(
 def _with_hot_anchors_split(phrases: DataFrame, window: int) -> DataFrame:
     """The phrases, some of them already known to be ``copied``, with no anchor holding too many.
 
-    The phrases of a hot anchor are first compared in salted parts. Those that stand their ground
-    are cut into single windows, each anchored on all of its bytes, and compared in parts again.
+    Of a hot anchor's phrases, those that are no copies are cut into single windows, each of which
+    is anchored on all of its bytes.
     """
     sample = phrases.select("anchor").sample(SEARCH_SHARE, seed=0)
-    hot = is_frequent(sample, "anchor", round(HOT_ANCHOR_PHRASES * SEARCH_SHARE))
-    in_parts = ["anchor", salt(phrases, "doc_id"), "phrase"]
+    per_task = SEARCH_SHARE * phrases.count() / parallelism(phrases.sparkSession)
+    hot = is_frequent(sample, "anchor", max(2, round(HOT_TASK_SHARE * per_task)))
+    phrases = phrases.withColumn("copied", F.lit(False))
     starts = F.expr(f"explode(sequence(0, if(copied, 0, length(phrase) - {window})))")
     part = f"if(copied, phrase, substring(phrase, start + 1, {window}))"
     windows = (
-        phrases.where(hot)
-        .withColumn("copied", _is_later(*in_parts))
+        _with_copies_marked(phrases.where(hot))
         .withColumn("start", starts)
         .select("doc_id", "copied", *named(place="place + start", phrase=part))
-        .withColumn("anchor", F.xxhash64("phrase"))
-        .withColumn("copied", F.col("copied") | _is_later(*in_parts))
-        # What is settled needs no company, and goes anywhere.
-        .withColumn("anchor", F.expr("if(copied, xxhash64(doc_id, place), anchor)"))
     )
-    return phrases.where(~hot).withColumn("copied", F.lit(False)).unionByName(windows)
+    # A copy is settled. It needs no company, and goes anywhere.
+    anchor = F.expr("if(copied, xxhash64(doc_id, place), xxhash64(phrase))")
+    split = _with_copies_marked(windows).withColumn("anchor", anchor)
+    return phrases.where(~hot).unionByName(split)
+
+
+def _with_copies_marked(phrases: DataFrame) -> DataFrame:
+    """Compare equal phrases in salted parts first, and then only the earliest of each part."""
+    part = salt(phrases, "doc_id")
+    for parts in (part, F.when(F.col("copied"), part)):
+        phrases = phrases.withColumn("copied", F.col("copied") | _is_later("phrase", parts))
+    return phrases
 
 
 def _look_up(phrases: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def test_removed_bytes_are_those_of_brute_force(spark, window, more):
 
 def test_hot_anchors_and_small_blocks_change_nothing(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr("foldwright.llm.suffix_dedup.SEARCH_SHARE", 1.0)
-    monkeypatch.setattr("foldwright.llm.suffix_dedup.HOT_ANCHOR_PHRASES", 6)
+    monkeypatch.setattr("foldwright.llm.suffix_dedup.HOT_TASK_SHARE", 0.02)
     monkeypatch.setattr("foldwright.llm.suffix_dedup.BLOCK_BYTES", 2000)
     documents = tangled_documents()
     assert rows(remove_repeated_passages(corpus(spark, documents))) == by_brute_force(documents, 50)
