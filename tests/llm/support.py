@@ -46,7 +46,7 @@ def reworded(text: str, edits: int, seed: int) -> str:
 def odd_documents(first_id: int = 1000) -> list[Document]:
     """Null, empty, blank, tiny, non-ASCII and very long texts, a repeated row and extreme ids."""
     long = "\n".join(prose(9000 + no, 100) for no in range(500))
-    texts = [None, "", " \t\n", "x", "x", "é😀 ü ß   İ " * 9, long, long + "\nthe end"]
+    texts = [None, "", " \t\n", "x", "x", "é😀 ü\u00a0ß \u2028 İ " * 9, long, long + "\nthe end"]
     repeated = (first_id + len(texts), prose(77, 40))
     extreme = [(-(2**63), prose(78, 30)), (2**63 - 1, prose(78, 30))]
     return [*enumerate(texts, first_id), repeated, repeated, *extreme, (None, prose(77, 40))]

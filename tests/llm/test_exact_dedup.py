@@ -13,7 +13,7 @@ from tests.llm.support import corpus, identified, odd_documents, prose
 from tests.support import rows
 
 DOCUMENTS = [
-    *enumerate(["a b", "a  b", "a\t\r\n\x0b\x0cb", "a\nb", " a b", "a b\n", "A b", "a b"]),
+    *enumerate(["a b", "a  b", "a\t\r\n\x0b\x0cb", "a\nb", " a b", "a b\n", "A b", "a\u00a0b"]),
     *((100 + no, prose(no if no % 3 else 0, 20)) for no in range(90)),
     (3, "the same id with another text"),
     *odd_documents(),

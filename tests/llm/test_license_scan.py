@@ -21,7 +21,8 @@ def test_every_place_of_a_name_is_found_and_nothing_like_it(spark):
         "the mit-license, MIT\nLICENSE_apache (license)",
         "GNU General Public License",
         "general public, license general public",
-        "permit license, mit licenses, MİT license, mit license, public license, mit x license",
+        "permit license, mit licenses, MİT license, mit\u00a0license, public license",
+        "mit x license, general x public license",
     ]
     found = matches(spark, texts, NAMES)
     assert [[(place, label) for place, _, label, *_ in text] for text in found] == [
@@ -30,6 +31,7 @@ def test_every_place_of_a_name_is_found_and_nothing_like_it(spark):
         [(1, "gpl")],
         [(0, "gpl")],
         [],
+        [],
     ]
 
 
