@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from foldwright.functions.sql import array, named, pick, quoted
-from foldwright.functions.values import finite_or_null, is_missing, is_numeric
+from foldwright.functions.values import is_missing, is_numeric
 from foldwright.operators.layout import (
     HAS_VALUE,
     column_is_numeric,
@@ -29,10 +29,10 @@ from foldwright.settings import CATEGORICAL_LIMIT, FOLD_COUNT
 
 @dataclass(frozen=True)
 class FitKinds:
-    """How many rows a fit has, and the mean finite value of each of its numerical features."""
+    """How many rows a fit has, and which of its features are numerical."""
 
     row_count: int
-    numerical: dict[str, float]
+    numerical: list[str]
 
 
 def feature_kinds(train: DataFrame, limit: int = CATEGORICAL_LIMIT) -> DataFrame:
@@ -72,25 +72,22 @@ def classify_features(
     """
     fields = [field for field in feature_fields(folded) if is_numeric(field)]
     size = max(limit.bit_length() + 2, 4)
-    per_fold, distinct, means = {"row_count": "count(*)"}, [], []
+    per_fold, distinct = {"row_count": "count(*)"}, []
     for no, field in enumerate(fields):
         name = quoted(field.name)
         hashed = f"if({is_missing(field)}, NULL, xxhash64({name}))"
         per_fold[f"sketch_{no}"] = f"theta_sketch_agg({hashed}, {size})"
-        per_fold[f"sum_{no}"] = f"sum(double({finite_or_null(name)}))"
-        per_fold[f"count_{no}"] = f"count({finite_or_null(name)})"
         distinct.append(f"theta_sketch_estimate(theta_union_agg(sketch_{no}, {size}))")
-        means.append(f"coalesce(try_divide(sum(sum_{no}), sum(count_{no})), 0)")
     own_fold = one_part_per_task(folded).groupBy("fold").agg(*named(**per_fold))
     per_fit = (
         in_every_fit(own_fold, fit_count)
         .groupBy("fold")
-        .agg(*named(row_count="sum(row_count)", distinct=array(distinct), means=array(means)))
+        .agg(*named(row_count="sum(row_count)", distinct=array(distinct)))
     )
-    fits = [FitKinds(0, {})] * fit_count
+    fits = [FitKinds(0, [])] * fit_count
     for fit in per_fit.collect():
-        facts = zip(fields, fit.distinct, fit.means, strict=True)
-        numerical = {field.name: mean for field, count, mean in facts if count > limit}
+        counts = zip(fields, fit.distinct, strict=True)
+        numerical = [field.name for field, count in counts if count > limit]
         fits[fit.fold] = FitKinds(fit.row_count, numerical)
     return fits
 

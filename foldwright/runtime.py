@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+_open_blocks: Counter[tuple] = Counter()
+_earlier_settings: dict[tuple, dict[str, str | None]] = {}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library works with any other, too."""
@@ -52,18 +57,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change settings of the session for the length of a block.
+
+    Blocks of several threads may overlap. The last one to end puts the earlier values back.
+    """
+    key = spark, *settings
+    with _settings_lock:
+        if not _open_blocks[key]:
+            _earlier_settings[key] = {name: spark.conf.get(name, None) for name in settings}
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+        _open_blocks[key] += 1
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                _restore(spark, _earlier_settings.pop(key))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -149,5 +161,13 @@ def records(summary: DataFrame) -> list[Record]:
     return [row.asDict(recursive=True) for row in summary.collect()]
 
 
+def _restore(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,6 @@
 import csv
 import math
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from foldwright.functions.csv_text import split_fields
 from foldwright.functions.json_text import instant
 from foldwright.operators.features import with_feature_version
 from foldwright.operators.layout import feature_fields, given_names
-from foldwright.runtime import CHECKPOINT_SETTING, concurrently, shared_folder
+from foldwright.runtime import CHECKPOINT_SETTING, concurrently, session_settings, shared_folder
 from foldwright.settings import Settings
 from foldwright.sources.csv_files import CsvDelivery, Dialect, read_typed
 from foldwright.sources.inputs import Inputs, with_role_names
@@ -185,3 +186,14 @@ def test_no_work_begins_after_an_error(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: (begun.append(n), 1 / n), [2, 0, 1], threads=1)
     assert begun == [2, 0]
+
+
+def test_overlapping_changes_of_a_setting_end_with_its_first_value(spark):
+    name = "spark.foldwright.example"
+    first, second = (ExitStack() for _ in range(2))
+    for block in (first, second):
+        block.enter_context(session_settings(spark, {name: "changed"}))
+    first.close()
+    assert spark.conf.get(name) == "changed"
+    second.close()
+    assert spark.conf.get(name, None) is None
