@@ -92,6 +92,25 @@ def run(request, background_runs) -> Run:
     return background_runs[request.node.get_closest_marker("runs").args].result()
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every table that the test's session checkpoints, collects or writes."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(table, *arguments):
+            if table.sparkSession is spark:
+                plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return action(table, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as it would be at scale."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from foldwright.queries import catalogue
 from tests.support import assert_same_table, plan_text, queries_with_sql, run_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -17,3 +18,10 @@ def test_query_agrees_with_its_sql(run, statement):
     assert_same_table(run.table, run_sql(statement, run.folder))
     plan = plan_text(run.result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.mark.parametrize("name", ["audit_run", "baseline_report", "stage_summary"])
+def test_the_steps_within_a_job_scale_too(spark, awkward, executed_plans, name):
+    catalogue()[name](spark, awkward)
+    assert len(executed_plans) > 3
+    assert not [step for step in UNSCALABLE_STEPS for plan in executed_plans if step in plan]
