@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named, quoted
+from foldwright.llm.corpus import one_row_per_id
 
 # A classifier is fitted on so many labelled documents at most. All documents are scored.
 MAX_TRAINING_ROWS = 50_000
@@ -30,4 +31,4 @@ def with_labels(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return one_row_per_id(rows.join(F.broadcast(chosen), "doc_id"))
