@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
-from foldwright.llm.batches import Columns, map_groups, text_chunks
+from foldwright.llm.batches import Columns, map_groups
 from foldwright.llm.corpus import texts
 from foldwright.llm.differencing import fill_windows
 from foldwright.llm.tokens import ID_TYPE, shared_encoder
@@ -92,12 +92,11 @@ def _pack_pool(
     definition: Broadcast, end_id: int, capacity: int, max_piece: int, pool: pa.Table
 ) -> Columns:
     encoder, ending = shared_encoder(definition.value), ID_TYPE.type(end_id).tobytes()
+    pool = pool.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
+    encoded = encoder.encode(pool["text"].combine_chunks())
     pieces = [
         piece
-        for chunk in text_chunks(pool.sort_by([("doc_id", "ascending"), ("variant", "ascending")]))
-        for doc_id, ids in zip(
-            chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].to_pylist())
-        )
+        for doc_id, ids in zip(pool["doc_id"].to_pylist(), encoded)
         for piece in _cut(doc_id, ids + ending, capacity, max_piece)
     ]
     sequences = [[piece] for piece in pieces if piece.length == capacity]

@@ -2,63 +2,86 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from foldwright.llm.batches import as_lists
+
 # Ids are passed around as bytes of this type, the layout of a token file.
 ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of so many words, and starts afresh when it has more.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 2_000_000
 
-_WORDS_PER_CALL = 256
-# A made-up text that a tokenizer encodes differently word by word if it heeds white space.
-_PROBE = " It's  12.5%,\tisn't it?\n\nYes - ! ? 1 2 été \r\n"
+_CALL_WORDS = 256
+# A made-up text that shows whether a tokenizer heeds white space, and whether it heeds case.
+_PROBE = " It's  12.5%,\tisn't it?\n\nYes, Hello there. - ! ? 1 2 été \r\n"
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space, a text's ids are those of its words one after another.
-    Each word is then encoded only once, which is several times faster.
+    Each word is then encoded only once, which is several times faster. If it also drops case and
+    splits off punctuation, ``Word,`` and ``word`` share that work.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
-        self.by_word = self._encode_by_word(probe) == self._encode_whole(probe)
+        self._forget_words()
+        probe = pa.array([_PROBE], pa.binary())
+        expected = self._encode_whole(probe)
+        self.by_word = self._encode_by_word(probe) == expected
+        self.by_bare_word = self.by_word and self._encode_by_word(_bared(probe)) == expected
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        if not self.by_word:
+            return self._encode_whole(texts)
+        return self._encode_by_word(_bared(texts) if self.by_bare_word else texts)
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _encode_whole(self, texts: pa.BinaryArray) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
-    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._word_ids) > CACHED_WORDS:
-            self._word_ids.clear()
-        split = [text.split() for text in texts]
-        unknown = set().union(*split).difference(self._word_ids)
-        for words in itertools.batched(unknown, _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._word_ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
+    def _encode_by_word(self, texts: pa.BinaryArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        places = self._places_of(words.dictionary)
+        ids = self._word_ids.take(places).take(words.indices)
+        values = ids.values.to_numpy().astype(ID_TYPE, copy=False)
+        cuts = ids.offsets.take(split.offsets).to_numpy()
+        return [part.tobytes() for part in np.split(values, cuts[1:-1])]
+
+    def _places_of(self, words: pa.BinaryArray) -> np.ndarray:
+        """Where distinct words stand among the known ones, to which the new ones are added."""
+        if len(self._words) > CACHED_WORDS:
+            self._forget_words()
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        parts = (unknown.slice(no, _CALL_WORDS) for no in range(0, len(unknown), _CALL_WORDS))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of_words, parts)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
+        return places
+
+    def _ids_of_words(self, words: pa.BinaryArray) -> pa.ListArray:
         encoding = self._tokenizer.encode(
             _decoded(words), is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        pieces = (ids[start:stop] for start, stop in itertools.pairwise(cuts.tolist()))
-        self._word_ids.update(zip(words, pieces))
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return as_lists(np.array(encoding.ids, np.uint32), sizes)
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
 
 @lru_cache(maxsize=1)
@@ -67,5 +90,17 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _decoded(texts: Sequence[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
+def _bared(texts: pa.BinaryArray) -> pa.BinaryArray:
+    """The texts with ASCII words uncapitalised, and a blank before their commas and stops."""
+    content = np.frombuffer(b"".join([b" ", *texts.to_pylist(), b" "]), np.uint8)
+    before, own, after = content[:-2], content[1:-1].copy(), content[2:]
+    own[(before == ord(" ")) & (own - ord("A") < 26) & (after - ord("a") < 26)] += 32
+    marks = np.flatnonzero(((own == ord(",")) | (own == ord("."))) & (before - ord("a") < 26))
+    offsets = np.append(0, np.cumsum(pc.binary_length(texts)))
+    offsets = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(own, marks, ord(" ")))]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _decoded(texts: pa.BinaryArray) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,13 +46,14 @@ def test_encoding_by_word_is_used_only_where_it_changes_nothing(monkeypatch, nam
     monkeypatch.setattr("foldwright.llm.tokens.CACHED_WORDS", 20)
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    assert encoder.by_word == by_word
-    tricky = st.sampled_from([" ", "\n", "\x1c", "\x85", " ", "́", "'s", "Σ", "<|endoftext|>"])
+    assert encoder.by_word == encoder.by_bare_word == by_word
+    spaces = [" ", "\n", "\x1c", "\x85", "\u00a0"]
+    tricky = st.sampled_from([*spaces, *"aJΣ.,\u030c", " Ab", "'s", "<|endoftext|>"])
 
     @settings(database=None, deadline=None)
     @given(st.lists(st.one_of(tricky, st.text(max_size=4))).map("".join))
     def check(text):
-        (ids,) = encoder.encode([text.encode()])
+        (ids,) = encoder.encode(pa.array([text], pa.binary()))
         assert as_ids(ids) == tokenizer.encode(text, add_special_tokens=False).ids
 
     check()
