@@ -153,16 +153,20 @@ def _statistics(window: int) -> str:
 
 
 def _repeated_words(window: int) -> str:
-    """How many ``words`` lie in a window that occurs twice. Sorting brings those together."""
-    windows = f"""transform(sequence(1, size(words) - {window - 1}),
-        start -> concat_ws(' ', slice(words, start, {window})))"""
-    ordered = """sort_array(transform(windows,
-        (phrase, start) -> named_struct('phrase', phrase, 'start', start)))"""
+    """How many ``words`` lie in a window that occurs twice.
+
+    Most texts are cleared by hashes alone. In the others, sorting brings equal windows together.
+    """
+    starts = f"sequence(0, size(words) - {window})"
+    mixed = " ^ ".join(f"shiftright(hashes[start + {no}], {no})" for no in range(window))
+    word_hashes = "transform(words, word -> xxhash64(word))"
+    hashes = let("hashes", word_hashes, f"transform({starts}, start -> {mixed})")
+    ordered = f"""sort_array(transform({starts}, start -> named_struct(
+        'phrase', array_join(slice(words, start + 1, {window}), ' '), 'start', start)))"""
     repeated = """filter(ordered, (one, no) ->
         one.phrase = get(ordered, no - 1).phrase OR one.phrase = get(ordered, no + 1).phrase)"""
-    starts = let("ordered", ordered, f"sort_array({repeated}.start)")
     covered = f"""aggregate(
         transform(starts, (start, no) -> least({window}, get(starts, no + 1) - start)),
         0, (total, more) -> total + more)"""
-    any_repeated = "size(array_distinct(windows)) < size(windows)"
-    return let("windows", windows, f"if({any_repeated}, {let('starts', starts, covered)}, 0)")
+    exact = let("starts", let("ordered", ordered, f"sort_array({repeated}.start)"), covered)
+    return f"if(size(array_distinct({hashes})) > size(words) - {window}, 0, {exact})"
