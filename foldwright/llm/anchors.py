@@ -7,12 +7,12 @@ windows mostly share their anchor, and together they make one phrase.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from foldwright.llm.batches import starts_of
+from foldwright.llm.batches import starts_of, widen
 
 MIN_WINDOW = 8
 # In periodic text one anchor can go on for ever, so phrases are also cut after so many windows.
@@ -60,18 +60,8 @@ def _window_anchors(content: bytes, window: int) -> np.ndarray:
     """The anchor of every window. The hashed stretches are two thirds as long as a window."""
     stretch = max(MIN_WINDOW, window * 2 // 3 // 8 * 8)
     eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
-    hashes = _widen(_mixed(eights * _SPREAD), 8, stretch, lambda a, b: _mixed(a * _SPREAD + b))
-    return _widen(hashes.view(np.int64), 1, window - stretch + 1, np.minimum)
-
-
-def _widen(
-    values: np.ndarray, width: int, wanted: int, combine: Callable[..., np.ndarray]
-) -> np.ndarray:
-    """From values that each cover ``width`` places to values that cover ``wanted``."""
-    while width < wanted:
-        step = min(width, wanted - width)
-        values, width = combine(values[:-step], values[step:]), width + step
-    return values
+    hashes = widen(_mixed(eights * _SPREAD), 8, stretch, lambda a, b: _mixed(a * _SPREAD + b))
+    return widen(hashes.view(np.int64), 1, window - stretch + 1, np.minimum)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:

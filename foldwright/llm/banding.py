@@ -1,8 +1,10 @@
-"""How to cut a MinHash signature into bands."""
+"""When texts count as similar, and how MinHash signatures are cut into bands to find them."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 
@@ -33,3 +35,22 @@ class Banding(NamedTuple):
     def recall(self, similarity: float) -> float:
         """The probability that a pair of this similarity becomes a candidate."""
         return 1 - math.pow(1 - similarity**self.rows, self.bands)
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if their sets of runs of ``shingle`` symbols are ``threshold`` similar.
+
+    A pair right at the threshold is found with probability ``recall``, using a signature of at
+    most ``max_hashes``. No pair below it is ever linked.
+    """
+
+    shingle: int
+    threshold: float
+    recall: float
+    max_hashes: int
+    seed: int = 0
+
+    @cached_property
+    def banding(self) -> Banding:
+        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)

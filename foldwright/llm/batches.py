@@ -94,6 +94,16 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(sizes), sizes) + np.arange(sizes.sum())
 
 
+def widen(
+    values: np.ndarray, width: int, wanted: int, combine: Callable[..., np.ndarray]
+) -> np.ndarray:
+    """From values that each cover ``width`` places to values that cover ``wanted``."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values
+
+
 def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of these sizes."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

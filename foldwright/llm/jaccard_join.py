@@ -2,18 +2,13 @@
 
 1. Documents with the same words are represented by one of them.
 2. Band hashes are shuffled, and texts that share no bucket with another are done.
-3. The others are gathered with their likely partners into blocks of bounded size. Two blocks meet
-   in a tile, to which each sends only the texts that share a bucket with the other.
-4. A tile verifies its pairs on their full n-gram sets, and reports for each text only the number
-   of its links and one edge for union-find. Pairs never become rows, and a bucket of any size is
-   spread over as many tasks as it needs.
+3. The others are verified on their full n-gram sets (``tiles``).
+4. Union-find turns the links into classes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -22,41 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
-from foldwright.llm.banding import Banding
-from foldwright.llm.batches import Columns, as_lists, map_groups, map_text_chunks
+from foldwright.llm.banding import Similarity
+from foldwright.llm.batches import Columns, as_lists, map_text_chunks
 from foldwright.llm.corpus import ROW_KEY, keep_documents, texts
-from foldwright.llm.word_grams import band_hashes, overlaps
+from foldwright.llm.shingles import Shingles
+from foldwright.llm.tiles import verify_candidates
 from foldwright.operators.components import union_find
 from foldwright.operators.groups import spread_join, with_group_totals, with_repeated_key
 from foldwright.sources.staging import Staging
 
-# A block has about so much text, and about so many texts, at most.
-BLOCK_BYTES = 1 << 20
-BLOCK_TEXTS = 256
+NEAR_COPIES = Similarity(shingle=5, threshold=0.8, recall=0.999999, max_hashes=192)
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``gram_words``-grams are ``threshold`` similar or more.
-
-    A pair right at the threshold is found with probability ``recall``, using a signature of at
-    most ``max_hashes``. No pair below it is ever linked.
-    """
-
-    threshold: float = 0.8
-    gram_words: int = 5
-    recall: float = 0.999999
-    max_hashes: int = 192
-    seed: int = 0
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-
-def link_similar_documents(
-    documents: DataFrame, similarity: Similarity = Similarity()
-) -> DataFrame:
+def link_similar_documents(documents: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Link similar documents, and group them into the classes that the links connect.
 
     Returns per document ``doc_id``, ``class_id`` (the smallest id of its class) and ``n_links``,
@@ -69,25 +42,21 @@ def link_similar_documents(
     rows = texts(documents).select(*ROW_KEY, *named(text="binary(text)"))
     with Staging(documents.sparkSession) as staging:
         signed = staging.store(_with_copies(staging.store(_signatures(rows, similarity))))
-        members = signed.where("doc_id = original").withColumn("bucket", F.explode("buckets"))
-        members = staging.store(
-            with_repeated_key(members.select("doc_id", "bucket"), "bucket", "doc_id")
+        originals = signed.where("doc_id = original").withColumn("node", F.col("doc_id"))
+        members = originals.select("node", *named(bucket="explode(buckets)"))
+        members = staging.store(with_repeated_key(members, "bucket", "node"))
+        candidates = (
+            originals.join(members, "node", "left_semi")
+            .join(rows, ROW_KEY)
+            .dropDuplicates(ROW_KEY)
+            .select("node", "text", *named(weight="copies"))
         )
-        blocks = staging.store(_blocks(members, signed))
-        found = staging.store(
-            map_groups(
-                _tiles(members, blocks, rows),
-                ["low", "high"],
-                partial(_verify_tile, similarity),
-                "original long, partner long, links long",
-            )
-        )
-        roots = union_find(found.select("original", "partner"), staging)
-        links = found.groupBy("original").agg(*named(links="sum(links)"))
+        shingler = partial(_shingles, similarity.shingle)
+        found = verify_candidates(members, candidates, shingler, similarity.threshold, staging)
+        roots = union_find(found.select("node", "partner"), staging)
         classes = (
-            signed.where("doc_id = original")
-            .join(links, "original", "left")
-            .join(roots.withColumnRenamed("node", "original"), "original", "left")
+            originals.join(found.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
+            .join(roots, "node", "left")
             .select(
                 "original",
                 *named(
@@ -99,7 +68,7 @@ def link_similar_documents(
         return staging.result(everyone.select("doc_id", "class_id", "n_links"))
 
 
-def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_copies(documents: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """The documents with only the first of each class of similar ones."""
     classes = link_similar_documents(documents, similarity)
     return keep_documents(documents, classes.withColumn("kept", F.expr("doc_id = class_id")))
@@ -108,21 +77,24 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
 def _signatures(rows: DataFrame, similarity: Similarity) -> DataFrame:
     signed = map_text_chunks(
         rows,
-        partial(_sign, similarity, similarity.banding),
-        "doc_id long, variant int, size long, digest binary, buckets array<long>",
+        partial(_sign, similarity),
+        "doc_id long, variant int, digest binary, buckets array<long>",
     )
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("variant"))
     return signed.withColumn("place", place).where("place = 1").drop("place")
 
 
-def _sign(similarity: Similarity, banding: Banding, chunk: pa.RecordBatch) -> Columns:
-    contents = chunk["text"].to_pylist()
-    words = [content.split() for content in contents]
-    buckets = band_hashes(words, similarity.gram_words, banding, similarity.seed)
+def _shingles(width: int, contents: list[bytes]) -> Shingles:
+    return Shingles.of_words([content.split() for content in contents], width)
+
+
+def _sign(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
+    words, banding = [text.split() for text in chunk["text"].to_pylist()], similarity.banding
+    shingles = Shingles.of_words(words, similarity.shingle, exact=False)
+    buckets = shingles.bands(banding, similarity.seed)
     return {
         "doc_id": chunk["doc_id"],
         "variant": chunk["variant"],
-        "size": list(map(len, contents)),
         "digest": [hashlib.sha256(b" ".join(text)).digest() for text in words],
         "buckets": as_lists(buckets.ravel(), np.full(len(chunk), banding.bands)),
     }
@@ -132,64 +104,3 @@ def _with_copies(signed: DataFrame) -> DataFrame:
     """Add ``original``, the smallest id with the same words, and the number of such ``copies``."""
     totals = {"original": ("min", "doc_id"), "copies": ("sum", "1")}
     return with_group_totals(signed, ["digest"], "doc_id", **totals).drop("digest")
-
-
-def _blocks(members: DataFrame, signed: DataFrame) -> DataFrame:
-    """Gather texts around the smallest id in their buckets, and split what grows too large."""
-    led = with_group_totals(members, ["bucket"], "doc_id", leader=("min", "doc_id"))
-    gathered = led.groupBy("doc_id").agg(*named(leader="min(leader)")).join(signed, "doc_id")
-    load = ("sum", f"greatest(size, {BLOCK_BYTES // BLOCK_TEXTS})")
-    part = f"pmod(xxhash64('block', doc_id), ceil(load / {BLOCK_BYTES}))"
-    return with_group_totals(gathered, ["leader"], "doc_id", load=load).select(
-        *ROW_KEY, "copies", *named(block=f"xxhash64(leader, {part})")
-    )
-
-
-def _tiles(members: DataFrame, blocks: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each text once for every block, its own included, that it shares a bucket with."""
-    present = (
-        members.join(blocks, "doc_id").groupBy("bucket").agg(*named(others="collect_set(block)"))
-    )
-    meetings = (
-        spread_join(members, present, ["bucket"], "doc_id")
-        .groupBy("doc_id")
-        .agg(*named(others="array_distinct(flatten(collect_list(others)))"))
-    )
-    return (
-        meetings.join(blocks, "doc_id")
-        .join(rows, ROW_KEY)
-        .dropDuplicates(ROW_KEY)
-        .withColumn("other", F.explode("others"))
-        .select(
-            "doc_id",
-            "copies",
-            "block",
-            "text",
-            *named(low="least(block, other)", high="greatest(block, other)"),
-        )
-    )
-
-
-def _verify_tile(similarity: Similarity, tile: pa.Table) -> Columns:
-    tile = tile.sort_by("doc_id")
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    shared = overlaps([text.split() for text in tile["text"].to_pylist()], similarity.gram_words)
-    either = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
-    threshold = Fraction(similarity.threshold).limit_denominator()
-    similar = shared * threshold.denominator >= either * threshold.numerator
-    # Pairs from one block are counted in that block's own tile.
-    own_tile = tile["low"][0] == tile["high"][0]
-    sides = ids if own_tile else blocks
-    links = (similar & np.not_equal.outer(sides, sides)) @ copies
-    return {"original": ids, "partner": ids[_first_connected(similar)], "links": links}
-
-
-def _first_connected(adjacent: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the first node of its component."""
-    firsts = np.full(len(adjacent), -1)
-    for node in range(len(adjacent)):
-        frontier = [node] if firsts[node] < 0 else []
-        while len(frontier):
-            firsts[frontier] = node
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (firsts < 0))
-    return firsts

@@ -1,34 +1,39 @@
-"""Fuzzy deduplication of lines across a corpus, in Spark SQL.
-
-1. Equal lines are counted into one, which gets a MinHash signature of its character shingles.
-2. In every band's bucket, each line is verified against the bucket's most frequent line, and
-   union-find joins those that are alike. That settles most buckets in linear time.
-3. Where a bucket still spans several components, lines of different components are compared too,
-   first by bitmaps and then exactly. So the components are those of all candidate pairs.
-4. Of each component, only the first occurrence of its first line stays.
+"""Fuzzy deduplication of lines across a corpus.
+
+1. Every line gets a MinHash signature of its character shingles, and equal lines become one.
+2. Band hashes are shuffled, and lines that share no bucket with another are done.
+3. The others' texts are fetched and verified by their exact Jaccard similarity (``tiles``).
+4. Union-find joins the similar lines, and of each component only the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
-from foldwright.llm.corpus import ROW_KEY, WORD, let, single_spaced, texts
-from foldwright.llm.line_shingles import LineSimilarity
+from foldwright.llm.banding import Similarity
+from foldwright.llm.batches import Columns, as_lists, map_text_chunks
+from foldwright.llm.corpus import ROW_KEY, WORD, let, texts
+from foldwright.llm.shingles import Shingles
+from foldwright.llm.tiles import verify_candidates
 from foldwright.operators.components import union_find
-from foldwright.operators.groups import spread_join, with_group_totals, with_repeated_key
+from foldwright.operators.groups import with_group_totals, with_repeated_key
 from foldwright.sources.staging import Staging
 
-# An unsettled bucket is compared in parts of about so many lines.
-PART_LINES = 128
+SIMILAR_LINES = Similarity(shingle=8, threshold=0.8, recall=0.998, max_hashes=64)
 
 _LINES = r"split(text, '\n')"
 _PLACE = [*ROW_KEY, "line_no"]
 
 
 def remove_duplicate_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity()
+    documents: DataFrame, similarity: Similarity = SIMILAR_LINES
 ) -> DataFrame:
     """Keep one line of each group of similar lines: the first by ``doc_id`` and place.
 
@@ -40,131 +45,86 @@ def remove_duplicate_lines(
     rows = texts(documents).select(*ROW_KEY, "text")
     with Staging(documents.sparkSession) as staging:
         lines = staging.store(_distinct_lines(rows, similarity))
-        members = lines.select("line", *named(bucket="explode(buckets)"))
-        members = staging.store(with_repeated_key(members, "bucket", "line"))
-        candidates = staging.store(_with_text(lines.join(members, "line", "left_semi"), rows))
-        roots = _components(members, candidates, similarity, staging)
+        members = lines.select("node", *named(bucket="explode(buckets)"))
+        members = staging.store(with_repeated_key(members, "bucket", "node"))
+        candidates = staging.store(lines.drop("buckets").join(members, "node", "left_semi"))
+        shingler = partial(_shingles, similarity.shingle)
+        found = verify_candidates(
+            members, _line_texts(candidates, rows), shingler, similarity.threshold, staging
+        )
+        roots = union_find(found.select("node", "partner"), staging)
         kept = staging.result(_kept_lines(lines, candidates, roots))
-    blank = f"filter(numbers, no -> lines[no] NOT RLIKE {WORD})"
-    outcome = rf"""array(struct(
-        bigint(size(lines)) AS n_lines,
-        removed AS removed_lines,
-        array_join(transform(array_except(numbers, removed), no -> lines[no]), '\n') AS text))"""
-    removed = f"array_except(numbers, concat({blank}, coalesce(kept, array())))"
-    outcome = let("numbers", "sequence(0, size(lines) - 1)", let("removed", removed, outcome))
-    return rows.join(kept, ROW_KEY, "left").select(
-        "doc_id", F.inline(F.expr(let("lines", _LINES, outcome)))
-    )
+    return rows.join(kept, ROW_KEY, "left").select("doc_id", F.inline(F.expr(_only_lines("kept"))))
 
 
-def _plain(line: str) -> str:
-    return f"lower(trim({single_spaced(line)}))"
+def _plain(line: bytes) -> str:
+    return b" ".join(line.split()).decode(errors="replace").lower()
 
 
-def _distinct_lines(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line, told by a 128-bit hash, with its first place, buckets and a number."""
-    occurrences = (
-        rows.select(*ROW_KEY, F.expr(f"posexplode(transform({_LINES}, line -> {_plain('line')}))"))
-        .toDF(*_PLACE, "text")
-        .where("text != ''")
-    )
-    distinct = (
-        occurrences.groupBy(*named(high="xxhash64(text)", low="xxhash64(0, text)"))
-        .agg(*named(first=f"min(struct({', '.join(_PLACE)}, text))", copies="count(*)"))
-        .select("high", "low", "copies", "first.*")
-    )
-    signed = similarity.buckets(distinct, ["high", "low", "copies", *_PLACE])
-    # The more copies a line has, the smaller its number, so the smallest in a bucket is typical.
-    number = "monotonically_increasing_id() - (bigint(least(log2(copies), 31)) << 58)"
-    return signed.select(*_PLACE, "buckets", *named(line=number))
+def _shingles(width: int, lines: list[bytes]) -> Shingles:
+    return Shingles.of_characters(list(map(_plain, lines)), width)
 
 
-def _with_text(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(line, line_no))"))
-    fetched = f"""transform(wanted, one -> struct(
-        one.line, one.line_no, {_plain("lines[one.line_no]")} AS text))"""
+def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct line, told by a 128-bit digest, with its first place, buckets and a number."""
+    signed = map_text_chunks(
+        rows.withColumn("text", F.col("text").cast("binary")),
+        partial(_sign, similarity),
+        "doc_id long, variant int, line_no int, digest binary, buckets array<long>",
+    )
+    first = named(first=f"min(struct({', '.join(_PLACE)}, buckets))")
+    distinct = signed.groupBy("digest").agg(*first).select("first.*")
+    return distinct.withColumn("node", F.monotonically_increasing_id())
+
+
+def _sign(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
+    owners, numbers, lines = [], [], []
+    for owner, text in enumerate(chunk["text"].to_pylist()):
+        for number, line in enumerate(map(_plain, text.split(b"\n"))):
+            if line:
+                owners.append(owner)
+                numbers.append(number)
+                lines.append(line)
+    shingles = Shingles.of_characters(lines, similarity.shingle)
+    buckets = shingles.one_permutation_bands(similarity.banding, similarity.seed)
+    return {
+        **{name: chunk[name].to_numpy()[owners] for name in ROW_KEY},
+        "line_no": numbers,
+        "digest": [hashlib.blake2b(line.encode(), digest_size=16).digest() for line in lines],
+        "buckets": as_lists(buckets.ravel(), np.full(len(lines), similarity.banding.bands)),
+    }
+
+
+def _line_texts(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = candidates.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(node, line_no))"))
+    fetched = """transform(wanted, one -> struct(
+        one.node, binary(lines[one.line_no]) AS text, 1L AS weight))"""
     return (
         rows.join(wanted, ROW_KEY)
         .dropDuplicates(ROW_KEY)
-        .select(*ROW_KEY, F.inline(F.expr(let("lines", _LINES, fetched))))
-    )
-
-
-def _components(
-    members: DataFrame, candidates: DataFrame, similarity: LineSimilarity, staging: Staging
-) -> DataFrame:
-    """The ``root`` of every ``node``, a line, that is linked to others."""
-    members = staging.store(
-        with_group_totals(members, ["bucket"], "line", pivot=("min", "line"), size=("sum", "1"))
-    )
-    spokes = members.where("line != pivot").select("line", *named(other="pivot"))
-    roots = union_find(_links(spokes, candidates, similarity, staging), staging)
-    unsettled = staging.store(_unsettled(members, roots))
-    bitmaps = similarity.bitmaps(candidates.join(unsettled, "line", "left_semi"))
-    pairs = _across_components(staging.store(unsettled.join(bitmaps, "line")), similarity)
-    bridges = _links(staging.store(pairs), candidates, similarity, staging)
-    return union_find(roots.union(bridges), staging)
-
-
-def _links(
-    pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity, staging: Staging
-) -> DataFrame:
-    """The pairs of ``line`` and ``other`` that are alike."""
-    ours = pairs.distinct().join(candidates.select("line", "text"), "line")
-    theirs = candidates.select(*named(other="line", other_text="text"))
-    both = spread_join(ours, theirs, ["other"], "line")
-    verdict = named(alike=similarity.are_alike("text", "other_text"))
-    return staging.store(both.select("line", "other", *verdict)).where("alike").drop("alike")
-
-
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets' lines that have yet to be compared, and which lie ``outside`` the pivot's."""
-    rooted = (
-        members.where("size > 2")
-        .join(roots.withColumnRenamed("node", "line"), "line", "left")
-        .withColumn("root", F.coalesce("root", "line"))
-    )
-    spans = with_group_totals(
-        rooted,
-        ["bucket"],
-        "line",
-        pivot_root=("min", "if(line = pivot, root, NULL)"),
-        lowest=("min", "if(line != pivot, root, NULL)"),
-        highest=("max", "if(line != pivot, root, NULL)"),
-    )
-    return spans.where("line != pivot AND lowest < highest").select(
-        "bucket",
-        "line",
-        "root",
-        *named(outside="root != pivot_root", parts=f"ceil(size / {PART_LINES})"),
-    )
-
-
-def _across_components(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of a bucket that would join two components, unless their bitmaps rule them out."""
-    visitors = unsettled.where("outside").withColumn(
-        "part", F.expr("explode(sequence(0, parts - 1))")
-    )
-    hosts = unsettled.select(
-        "bucket",
-        *named(part="pmod(xxhash64(line), parts)", host="struct(line, root, outside, bitmap)"),
-    )
-    return (
-        visitors.join(hosts, ["bucket", "part"])
-        .where("root < host.root OR NOT host.outside")
-        .where(similarity.may_be_alike("bitmap", "host.bitmap"))
-        .select("line", *named(other="host.line"))
+        .select(F.inline(F.expr(let("lines", _LINES, fetched))))
     )
 
 
 def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """For each document the numbers of its lines that are the first of their component."""
-    rooted = candidates.join(roots.withColumnRenamed("node", "line"), "line", "left").select(
-        "line", *named(root="coalesce(root, line)", place=f"struct({', '.join(_PLACE)})")
+    rooted = candidates.join(roots, "node", "left").select(
+        "node", *named(root="coalesce(root, node)", place=f"struct({', '.join(_PLACE)})")
     )
-    placed = with_group_totals(rooted, ["root"], "line", first=("min", "place"))
+    placed = with_group_totals(rooted, ["root"], "node", first=("min", "place"))
     return (
-        lines.join(placed.where("place > first"), "line", "left_anti")
+        lines.join(placed.where("place > first"), "node", "left_anti")
         .groupBy(*ROW_KEY)
         .agg(*named(kept="collect_list(line_no)"))
     )
+
+
+def _only_lines(kept: str) -> str:
+    """An array of one struct, with what is left of a text that keeps these and its blank lines."""
+    others = f"array_except(numbers, coalesce({kept}, array()))"
+    outcome = r"""array(struct(
+        bigint(size(lines)) AS n_lines,
+        removed AS removed_lines,
+        array_join(transform(array_except(numbers, removed), no -> lines[no]), '\n') AS text))"""
+    outcome = let("removed", f"filter({others}, no -> lines[no] RLIKE {WORD})", outcome)
+    return let("lines", _LINES, let("numbers", "sequence(0, size(lines) - 1)", outcome))

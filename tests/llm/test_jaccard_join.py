@@ -3,7 +3,7 @@ import pytest
 
 from foldwright.llm.banding import Banding
 from foldwright.llm.jaccard_join import drop_near_copies, link_similar_documents
-from foldwright.llm.word_grams import band_hashes
+from foldwright.llm.shingles import Shingles
 from tests.llm.support import (
     corpus,
     identified,
@@ -46,7 +46,7 @@ def by_brute_force(documents):
 
 @pytest.mark.parametrize("block_texts", [256, 8])
 def test_links_and_classes_are_those_of_all_pairs(spark, no_broadcast, monkeypatch, block_texts):
-    monkeypatch.setattr("foldwright.llm.jaccard_join.BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr("foldwright.llm.tiles.BLOCK_TEXTS", block_texts)
     found = rows(link_similar_documents(corpus(spark, DOCUMENTS)))
     assert found == by_brute_force(DOCUMENTS)
     assert {(301, 300, 1), (311, 311, 0), (200, 181, 1)} <= set(found)
@@ -55,7 +55,7 @@ def test_links_and_classes_are_those_of_all_pairs(spark, no_broadcast, monkeypat
 def test_bands_collide_as_often_as_theory_says():
     pairs = [prose(seed, 104).encode().split() for seed in range(600)]
     texts = [words[:length] for words in pairs for length in (104, 84)]
-    hashes = band_hashes(texts, 5, Banding(20, 5), seed=0)
+    hashes = Shingles.of_words(texts, 5, exact=False).bands(Banding(20, 5), seed=0)
     assert np.mean(hashes[::2] == hashes[1::2]) == pytest.approx(0.8**5, abs=0.02)
     assert not (hashes[2::2] == hashes[:-2:2]).any()
 

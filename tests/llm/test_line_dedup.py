@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from foldwright.llm.line_dedup import remove_duplicate_lines
-from foldwright.llm.line_shingles import LineSimilarity
+from foldwright.llm.line_dedup import SIMILAR_LINES, remove_duplicate_lines
+from foldwright.llm.shingles import Shingles
 from tests.llm.support import (
     corpus,
     identified,
@@ -13,7 +13,7 @@ from tests.llm.support import (
     reworded,
     words_of,
 )
-from tests.support import rows, smallest_connected, table
+from tests.support import rows, smallest_connected
 
 
 def shingles(line):
@@ -52,7 +52,7 @@ def tangled_documents():
 
 
 def test_the_lines_that_stay_are_those_of_all_pairs(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("foldwright.llm.line_dedup.PART_LINES", 8)
+    monkeypatch.setattr("foldwright.llm.tiles.BLOCK_TEXTS", 8)
     documents = tangled_documents() + odd_documents()
     assert rows(remove_duplicate_lines(corpus(spark, documents))) == by_brute_force(documents)
 
@@ -60,26 +60,11 @@ def test_the_lines_that_stay_are_those_of_all_pairs(spark, no_broadcast, monkeyp
 @pytest.mark.parametrize("size", [25, 400])
 def test_banding_finds_pairs_right_at_the_threshold(spark, size):
     lines = [
-        (seed, part, prose(seed, 90).replace(" ", "")[: int(size * part) + 7])
+        prose(seed, 90).replace(" ", "")[: int(size * part) + 7]
         for seed in range(1000)
         for part in (1.0, 0.8)
     ]
-    signed = LineSimilarity().buckets(
-        table(spark, "pair int, part double, text string", lines), ["pair", "part"]
-    )
-    buckets = [set(row[-1]) for row in rows(signed)]
+    bands = Shingles.of_characters(lines, 8).one_permutation_bands(SIMILAR_LINES.banding, seed=0)
+    buckets = [set(row) for row in bands]
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 990
     assert not any(one & other for one, other in zip(buckets[::2], buckets[2::2]))
-
-
-def test_bitmaps_rule_out_only_unlike_lines(spark):
-    similarity, base = LineSimilarity(), prose(1, 60)
-    lines = [(no, reworded(base, no // 4, no)) for no in range(60)]
-    bitmaps = similarity.bitmaps(table(spark, "line long, text string", lines))
-    pairs = bitmaps.selectExpr("line", "bitmap", "first(bitmap) OVER (ORDER BY line) AS base")
-    passed = {no for (no,) in rows(pairs.where(similarity.may_be_alike("bitmap", "base")), "line")}
-    alike, near = (
-        {no for no, line in lines if jaccard_at_least(shingles(base), shingles(line), percent)}
-        for percent in (80, 70)
-    )
-    assert alike <= passed <= near

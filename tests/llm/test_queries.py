@@ -1,5 +1,7 @@
 """The ready-made corpus queries on the sample tables, and on tables without rows."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,6 +59,13 @@ def test_query_agrees_with_its_sql(spark, data_dir, query, statement):
     assert_same_table(query(spark, folder).select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("query", [queries.license_scan, queries.quality_rules])
+def test_no_step_runs_python_or_a_cross_join(spark, data_dir, executed_plans, query):
+    assert len(query(spark, str(data_dir / "sf0.001")).collect()) == 200
+    assert len(executed_plans) > 1
+    assert not re.findall("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(executed_plans))
+
+
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.toxicity, "toxic"), (queries.quality_classifier, "quality")]
 )
