@@ -184,3 +184,11 @@ def test_regrown_trees_are_not_scored_again_and_the_curve_ends_by_patience(train
     curve = rows(stopping_curves([model], training), "round_no", "is_best")
     assert len(scored) == len(curve) > 2 * family.patience
     assert curve[-2:] == [(model.rounds, True), (model.rounds + 1, False)]
+
+
+def test_the_held_out_plan_adds_each_tree_once(training, executed_plans):
+    model = TreeModel.fit(training, 0, replace(SMALL, depth=1), rounds=6)
+    watch = HeldOutWatch(model.inputs.with_vector(training.held_out_rows(0)), patience=10)
+    executed_plans.clear()
+    assert len(watch.follow(model.classifier)) == 6
+    assert executed_plans[0].count(" * ") == 6
