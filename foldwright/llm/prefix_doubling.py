@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
-from foldwright.runtime import parallelism
+from foldwright.runtime import in_tasks, parallelism, tasks_for
 
 # The first ranks are a suffix's first bytes themselves, so many at most.
 MAX_SEED_BYTES = 16
@@ -30,9 +30,10 @@ def repeated_windows(phrases: DataFrame, window: int) -> DataFrame:
     while width > MAX_SEED_BYTES:
         width = math.ceil(width / 2)
     offset = min(width, window - width)
-    # A phrase becomes dozens of rows, so Spark must not merge partitions that look small.
-    dealt = phrases.repartition(parallelism(phrases.sparkSession), "anchor")
-    pairs = _seed_pairs(dealt, width, offset)
+    # A phrase becomes up to a row per byte, and a task holds the sorts of all rounds at once.
+    (suffixes,) = phrases.selectExpr("coalesce(sum(length(phrase)), 0)").first()
+    tasks = max(tasks_for(suffixes), parallelism(phrases.sparkSession))
+    pairs = _seed_pairs(in_tasks(phrases, tasks, "anchor"), width, offset)
     while (width := width + offset) < window:
         offset = min(width, window - width)
         pairs = _pair_up(_rerank(pairs), offset)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwright.llm.anchors import Phrases
+from foldwright.llm.prefix_doubling import repeated_windows
 from foldwright.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.support import corpus, identified, odd_documents, prose, reworded
 from tests.support import rows
@@ -71,3 +72,19 @@ def test_hot_anchors_and_small_blocks_change_nothing(spark, no_broadcast, monkey
     monkeypatch.setattr("foldwright.llm.suffix_dedup.BLOCK_BYTES", 2000)
     documents = tangled_documents()
     assert rows(remove_repeated_passages(corpus(spark, documents))) == by_brute_force(documents, 50)
+
+
+def test_suffix_sorting_takes_more_tasks_for_more_bytes(spark, monkeypatch):
+    monkeypatch.setattr("foldwright.runtime.SHUFFLED_ROWS_PER_TASK", 640)
+
+    def tasks(phrase_count):
+        phrases = spark.range(phrase_count).selectExpr(
+            "id div 2 AS anchor",
+            "id AS doc_id",
+            "0L AS place",
+            "binary(sha2(string(id div 2), 256)) AS phrase",
+        )
+        return repeated_windows(phrases, 50).rdd.getNumPartitions()
+
+    enough = max(10, spark.sparkContext.defaultParallelism)
+    assert (tasks(10 * enough), tasks(30 * enough)) == (enough, 3 * enough)
