@@ -130,6 +130,12 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task hold only 1,000 rows, so that small tables are dealt out as large ones are."""
+    monkeypatch.setattr("foldwright.runtime.SHUFFLED_ROWS_PER_TASK", 1000)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -7,6 +7,7 @@ import importlib.util
 import io
 import itertools
 import math
+import re
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -65,6 +66,32 @@ def plan_text(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_sizes(result: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by key in the plan, the earliest first."""
+    return [int(size) for size in re.findall(r"hashpartitioning\(.*, (\d+)\),", plan_text(result))]
+
+
+def stored_runs(spark: SparkSession, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """Train rows and three runs on them: with distinct, half tied and constant predictions."""
+    train = spark.range(row_count, numPartitions=3).selectExpr(
+        "id",
+        "int(id % 5) AS fold",
+        "int(pmod(hash(id), 2)) AS target",
+        "string(id % 3) AS word",
+        "if(id % 7 = 0, NULL, 'some') AS note",
+    )
+    oof = train.selectExpr(
+        "*", "(pmod(hash(id, 1), 1000000) / 1e6 + 0.3D * target) / 1.3D AS score"
+    ).selectExpr(
+        "id",
+        "fold",
+        "target",
+        """stack(3, 'distinct', score, 'half tied', if(id % 2 = 0, 0.5D, score), 'constant', 0.25D)
+            AS (experiment_id, prediction)""",
+    )
+    return train, oof
+
+
 def file_contents(folder: str | Path) -> dict[Path, bytes]:
     """Everything below a folder, to show later that nothing was changed."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

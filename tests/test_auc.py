@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 
 from foldwright.operators.auc import approximate_auc, auc_bounds, roc_auc
+from foldwright.operators.predictions import auc_summary
 from foldwright.queries import scoring
 from foldwright.queries.scoring_sql import AUC_SUMMARY
-from tests.support import pairwise_auc, rows, run_sql, table
+from tests.support import pairwise_auc, rows, run_sql, shuffle_sizes, stored_runs, table
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,15 @@ def test_pair_counts_beyond_64_bits(spark):
     levels = table(spark, schema, [("a", 0, 10**12, 3 * 10**12), ("a", 1, 3 * 10**12, 10**12)])
     (bounds,) = rows(auc_bounds(levels, ["run"]), "auc_low", "auc", "auc_high")
     assert bounds == pytest.approx((9 / 16, 12 / 16, 15 / 16))
+
+
+def test_a_summary_takes_as_many_tasks_as_its_rows_need(spark, small_tasks):
+    _, oof = stored_runs(spark, 4000)
+    summary = auc_summary(oof)
+    assert min(shuffle_sizes(summary)[:2]) >= 24
+    found = summary.toPandas().set_index("experiment_id")
+    for name, run in oof.toPandas().groupby("experiment_id"):
+        folds = [pairwise_auc(fold.target, fold.prediction) for _, fold in run.groupby("fold")]
+        overall = pairwise_auc(run.target, run.prediction)
+        expected = [4000, overall, 5, np.mean(folds), np.std(folds)]
+        assert list(found.loc[name]) == pytest.approx(expected, abs=1e-12)
