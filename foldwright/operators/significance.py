@@ -2,74 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwright.functions.sql import named
+from foldwright.functions.sql import array, literal, named, pick
 from foldwright.functions.values import is_probability
-from foldwright.operators.auc import score_levels
+from foldwright.operators.auc import SCORE_PART, TIE_PART, with_score_parts
+from foldwright.operators.groups import aggregate_in_tasks
 from foldwright.operators.joins import lookup_join
-from foldwright.operators.ordering import VALUE_RANGE, with_running_totals
-from foldwright.runtime import materialize
+from foldwright.operators.ordering import VALUE_RANGE
+from foldwright.runtime import in_tasks, materialize, tasks_for
 
 # A gain of more standard errors than this is significant at the 5% level.
 CRITICAL_RATIO = 1.96
 
-_PAIR = ["experiment_a", "experiment_b"]
-
 
 def auc_gain_significance(oof: DataFrame, train: DataFrame) -> DataFrame:
     """Compare every two of a few runs on the train rows that both predict.
 
     A row's placement is the share of the other class that a run orders rightly against it. The
     variance of the differences in placement gives the standard error of the gain.
+
+    Each run is sorted once for all its partners. Pairs are formed last, and are never shuffled.
     """
-    rows = shared = materialize(_shared_rows(oof, train))
-    for run in "ab":
-        rows = lookup_join(rows, _rows_below(shared, run), [*_PAIR, run])
+    valid = oof.where(is_probability("prediction"))
+    sizes = dict(valid.groupBy("experiment_id").count().orderBy("experiment_id").collect())
+    runs, tasks = list(sizes) or [None], tasks_for(sum(sizes.values()))
+    placed = _rows_below(materialize(_lined_up(valid, train, runs, tasks)), len(runs), tasks)
+    pairs = (
+        in_tasks(placed, tasks, "row_no")
+        .groupBy("row_no", "target")
+        .agg(*named(runs="collect_list(struct(run, below))"))
+        .selectExpr("target", "runs", "inline(runs) AS (run_a, below_a)")
+        .selectExpr("target", "run_a", "below_a", "inline(runs) AS (run_b, below_b)")
+        .where("run_a < run_b")
+        .select("run_a", "run_b", "target", *named(a="below_a[run_b]", b="below_b[run_a]"))
+    )
 
     def mean(value: str) -> str:
         return f"try_divide(avg({value}) FILTER (WHERE target = 1), count_if(target = 0))"
 
-    def variance(target: int, others: str) -> str:
-        spread = f"var_samp({others}_b - {others}_a) FILTER (WHERE target = {target})"
+    def variance(target: int) -> str:
+        spread = f"var_samp(b - a) FILTER (WHERE target = {target})"
         scale = f"count_if(target = {target}) * pow(count_if(target != {target}), 2)"
         return f"try_divide({spread}, {scale})"
 
-    compared = rows.groupBy(*_PAIR).agg(
-        *named(
-            positive_count="count_if(target = 1)",
-            negative_count="count_if(target = 0)",
-            auc_a=mean("negatives_a"),
-            auc_b=mean("negatives_b"),
-            gain=mean("negatives_b - negatives_a"),
-            std_error=f"sqrt({variance(1, 'negatives')} + {variance(0, 'positives')})",
-        )
-    )
-    return compared.select("*", *named(significant=f"abs(gain) > {CRITICAL_RATIO}D * std_error"))
+    figures = {
+        "positive_count": "count_if(target = 1)",
+        "negative_count": "count_if(target = 0)",
+        "auc_a": mean("a"),
+        "auc_b": mean("b"),
+        "gain": mean("b - a"),
+        "std_error": f"sqrt({variance(1)} + {variance(0)})",
+    }
+    names = {f"experiment_{side}": f"string({pick(runs, f'run_{side}')})" for side in "ab"}
+    significant = f"abs(gain) > {CRITICAL_RATIO}D * std_error"
+    compared = pairs.groupBy("run_a", "run_b").agg(*named(**figures))
+    return compared.select(*named(**names), *figures, *named(significant=significant))
 
 
-def _shared_rows(oof: DataFrame, train: DataFrame) -> DataFrame:
-    """One row per pair of runs and id, with each run's greatest valid prediction."""
-    pairs = """flatten(transform(runs, (one, no) -> transform(
-        slice(runs, no + 2, size(runs)),
-        other -> struct(one.experiment_id AS experiment_a, other.experiment_id AS experiment_b,
-            one.value AS a, other.value AS b))))"""
+def _lined_up(valid: DataFrame, train: DataFrame, runs: Sequence[str], tasks: int) -> DataFrame:
+    """Each predicted train row under a number of its own, with every run's greatest prediction."""
+    greatest = array(f"max(if(experiment_id <=> {literal(run)}, prediction, NULL))" for run in runs)
+    by_id = aggregate_in_tasks(valid, tasks, ["id"], *named(predictions=greatest))
     return (
-        oof.where(is_probability("prediction"))
-        .groupBy("id", "experiment_id")
-        .agg(*named(value="max(prediction)"))
-        .groupBy("id")
-        .agg(*named(runs="sort_array(collect_list(struct(experiment_id, value)))"))
+        in_tasks(by_id, tasks, "id")
         .join(train.select("id", "target"), "id")
-        .select("target", F.inline(F.expr(pairs)))
+        .select("target", "predictions", *named(row_no="monotonically_increasing_id()"))
     )
 
 
-def _rows_below(shared: DataFrame, run: str) -> DataFrame:
-    """Per pair and value of one run, the rows of each class below it, ties counting half."""
-    levels = score_levels(shared.withColumnRenamed(run, "prediction"), _PAIR)
-    sizes = {"positives": "positive_count", "negatives": "negative_count"}
-    below = {f"{name}_{run}": f"{name} - {size} / 2" for name, size in sizes.items()}
-    totals = with_running_totals(levels, _PAIR, VALUE_RANGE, "prediction", **sizes)
-    return totals.select(*_PAIR, *named(**{run: "prediction"}, **below))
+def _rows_below(lined_up: DataFrame, run_count: int, tasks: int) -> DataFrame:
+    """Per row and run, how many rows of the other class lie ``below`` it, ties counting half.
+
+    There is one such count for each run, taken among the rows that this one predicts too.
+    """
+    runs = range(run_count)
+    predicted = array(f"predictions[{run}] IS NOT NULL" for run in runs)
+    scored = lined_up.select("*", *named(predicted=predicted)).selectExpr(
+        "row_no", "target", "predicted", "posexplode(predictions) AS (run, prediction)"
+    )
+    parts = with_score_parts(scored.where("prediction IS NOT NULL"), tasks)
+
+    in_part = f"PARTITION BY run, {', '.join(SCORE_PART)}"
+    before, within = {}, {}
+    for run in runs:
+        for target in (0, 1):
+            count = f"count_if(predicted[{run}] AND target = {target})"
+            # A range that is split into parts holds one value, and half of it counts as before.
+            before[f"before_{run}_{target}"] = f"""
+                sum({count}) OVER (PARTITION BY run ORDER BY {VALUE_RANGE})
+                - {count} * if(max({TIE_PART}) < 0, 1.0D, 0.5D)"""
+            within[f"within_{run}_{target}"] = f"""if({TIE_PART} < 0,
+                {count} OVER ({in_part} ORDER BY prediction)
+                - {count} OVER ({in_part}, prediction) / 2, 0)"""
+
+    def rows_below(run: int, target: int) -> str:
+        return f"before_{run}_{target} + within_{run}_{target}"
+
+    ranges = parts.groupBy("run", VALUE_RANGE).agg(*named(**before))
+    counted = in_tasks(parts, tasks, "run", *SCORE_PART).select("*", *named(**within))
+    below = array(f"if(target = 1, {rows_below(run, 0)}, {rows_below(run, 1)})" for run in runs)
+    placed = lookup_join(counted, ranges, ["run", VALUE_RANGE], tasks=tasks)
+    return placed.select("row_no", "target", "run", *named(below=below))
