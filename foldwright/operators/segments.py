@@ -7,24 +7,32 @@ from pyspark.sql.types import StringType
 
 from foldwright.functions.sql import named, quoted
 from foldwright.functions.values import missing_pattern
-from foldwright.operators.auc import roc_auc
+from foldwright.operators.auc import (
+    SCORE_PART,
+    TIE_PART,
+    auc_of_levels,
+    score_levels,
+    with_score_parts,
+)
 from foldwright.operators.duplicates import leaked_rows
 from foldwright.operators.encoders import text_categories
 from foldwright.operators.joins import lookup_join
 from foldwright.operators.layout import feature_fields
-from foldwright.operators.ordering import VALUE_RANGE, number_rows, with_value_range
+from foldwright.operators.ordering import number_rows
 from foldwright.operators.predictions import usable
+from foldwright.runtime import in_tasks, tasks_for
 
 
-def in_ranges(oof: DataFrame) -> DataFrame:
+def in_ranges(oof: DataFrame, tasks: int | None = None) -> DataFrame:
     """The usable predictions with their value ranges, which are best placed before any join."""
-    return with_value_range(usable(oof), "prediction")
+    return with_score_parts(usable(oof), tasks or tasks_for(oof.count()))
 
 
 def auc_by_segment(oof: DataFrame, segments: DataFrame) -> DataFrame:
     """Score every run per segment. ``segments`` has one row per id; its other columns group."""
     groups = [name for name in segments.columns if name != "id"]
-    return _scores(_joined(oof, segments), groups)
+    tasks = tasks_for(oof.count())
+    return _scores(_joined(oof, segments, tasks), groups, tasks)
 
 
 def auc_by_missing_pattern(oof: DataFrame, train: DataFrame) -> DataFrame:
@@ -48,14 +56,19 @@ def auc_by_leakage(oof: DataFrame, folded: DataFrame) -> DataFrame:
 def auc_by_category(oof: DataFrame, train: DataFrame) -> DataFrame:
     """Score every run within each category of every text feature."""
     fields = [field for field in feature_fields(train) if isinstance(field.dataType, StringType)]
-    joined = _joined(oof, train.select("id", *(quoted(field.name) for field in fields)))
-    keep = ["experiment_id", "target", "prediction", VALUE_RANGE]
-    return _scores(text_categories(joined, fields, keep), ["feature", "category"])
+    tasks = tasks_for(len(fields) * oof.count())
+    joined = _joined(oof, train.select("id", *(quoted(field.name) for field in fields)), tasks)
+    keep = ["experiment_id", "target", "prediction", *SCORE_PART]
+    return _scores(text_categories(joined, fields, keep), ["feature", "category"], tasks)
 
 
-def _joined(oof: DataFrame, attributes: DataFrame) -> DataFrame:
-    return lookup_join(oof if VALUE_RANGE in oof.columns else in_ranges(oof), attributes, ["id"])
+def _joined(oof: DataFrame, attributes: DataFrame, tasks: int) -> DataFrame:
+    """Predictions with their attributes, in the tasks that will score them."""
+    ranged = oof if TIE_PART in oof.columns else in_ranges(oof, tasks)
+    joined = lookup_join(ranged, attributes, ["id"], tasks=tasks)
+    return in_tasks(joined, tasks, "experiment_id", *SCORE_PART)
 
 
-def _scores(scored: DataFrame, groups: list[str]) -> DataFrame:
-    return roc_auc(scored, ["experiment_id", *groups]).drop("negative_count")
+def _scores(scored: DataFrame, groups: list[str], tasks: int) -> DataFrame:
+    keys = ["experiment_id", *groups]
+    return auc_of_levels(score_levels(scored, keys), keys, tasks).drop("negative_count")

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from foldwright.operators import significance
-from tests.support import rows, stored_runs
+from foldwright.operators import segments, significance
+from tests.support import pairwise_auc, rows, shuffle_sizes, stored_runs
 
 
 def test_gains_are_exact_without_storing_a_row_per_pair(spark, small_tasks, executed_plans):
@@ -26,3 +26,15 @@ def test_gains_are_exact_without_storing_a_row_per_pair(spark, small_tasks, exec
         variance = sum(gains.mean(axis).var(ddof=1) / gains.shape[1 - axis] for axis in (0, 1))
         expected = [*gains.shape, right_a.mean(), right_b.mean(), gains.mean(), variance**0.5]
         assert figures == pytest.approx(expected, abs=1e-12)
+
+
+def test_categories_are_joined_and_scored_in_enough_tasks(spark, small_tasks, no_broadcast):
+    train, oof = stored_runs(spark, 2000)
+    scores = segments.auc_by_category(oof, train)
+    assert min(shuffle_sizes(scores)) >= 12
+    joined = oof.join(train.select("id", "word", "note"), "id").toPandas().fillna("__MISSING__")
+    assert rows(scores, "experiment_id", "feature", "category", "row_count", "auc") == sorted(
+        (run, feature, category, len(own), pytest.approx(pairwise_auc(own.target, own.prediction)))
+        for feature in ("word", "note")
+        for (run, category), own in joined.groupby(["experiment_id", feature])
+    )
