@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from foldwright.operators import segments, significance
+from foldwright.operators import predictions, segments, significance
 from tests.support import pairwise_auc, rows, shuffle_sizes, stored_runs
 
 
@@ -38,3 +38,15 @@ def test_categories_are_joined_and_scored_in_enough_tasks(spark, small_tasks, no
         for feature in ("word", "note")
         for (run, category), own in joined.groupby(["experiment_id", feature])
     )
+
+
+def test_rare_and_frequent_ids_are_tallied_in_enough_tasks(spark, small_tasks):
+    train, oof = stored_runs(spark, 3000)
+    copies = oof.where("experiment_id = 'constant'").selectExpr("-1L AS id", *oof.columns[1:])
+    checks = predictions.oof_checks(oof.union(copies), train, train)
+    assert shuffle_sizes(checks)[0] >= 12
+    assert rows(checks) == [
+        ("constant", 6000, 0, 3000, 2999, 0, 0, 0, 0, False),
+        ("distinct", 3000, *[0] * 7, True),
+        ("half tied", 3000, *[0] * 7, True),
+    ]
