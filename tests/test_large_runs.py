@@ -50,3 +50,13 @@ def test_rare_and_frequent_ids_are_tallied_in_enough_tasks(spark, small_tasks):
         ("distinct", 3000, *[0] * 7, True),
         ("half tied", 3000, *[0] * 7, True),
     ]
+
+
+def test_folds_are_scored_in_enough_tasks(spark, small_tasks):
+    _, oof = stored_runs(spark, 4000)
+    scores = predictions.auc_by_fold(oof)
+    assert min(shuffle_sizes(scores)) >= 12
+    assert rows(scores, "experiment_id", "fold", "auc") == [
+        (*key, pytest.approx(pairwise_auc(own.target, own.prediction), abs=1e-12))
+        for key, own in oof.toPandas().groupby(["experiment_id", "fold"])
+    ]
