@@ -35,8 +35,9 @@ class Run(NamedTuple):
 
 
 def pytest_collection_modifyitems(items):
-    """Tests that wait for a background run come last."""
-    items.sort(key=lambda item: item.get_closest_marker("runs") is not None)
+    """Tests that wait for a background run come late, and those that would disturb one last."""
+    for marker in ("runs", "alone"):
+        items.sort(key=lambda item: item.get_closest_marker(marker) is not None)
 
 
 @pytest.fixture(scope="session")

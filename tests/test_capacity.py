@@ -10,6 +10,8 @@ from foldwright.models.trees import TreeModel
 from foldwright.runtime import concurrently
 from foldwright.settings import Settings, TreeSettings
 
+pytestmark = pytest.mark.alone
+
 
 def test_fits_too_large_to_cache_together_take_turns(spark, monkeypatch):
     running, seen = [], []
@@ -39,3 +41,14 @@ def test_small_fits_overlap_even_after_a_large_one_failed(spark):
             return all_inside.wait()
 
     assert sorted(concurrently(spark, fit, range(3))) == [0, 1, 2]
+
+
+def test_broadcast_blocks_are_small_until_the_last_fit_ends(spark):
+    def block_size():
+        return spark.sparkContext.getConf().get("spark.broadcast.blockSize")
+
+    with room_to_fit(spark, 1000):
+        with room_to_fit(spark, 1000):
+            assert block_size() == "128k"
+        assert block_size() == "128k"
+    assert block_size() is None
