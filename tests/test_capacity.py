@@ -52,3 +52,17 @@ def test_broadcast_blocks_are_small_until_the_last_fit_ends(spark):
             assert block_size() == "128k"
         assert block_size() == "128k"
     assert block_size() is None
+
+
+def test_small_fits_do_not_outnumber_the_cores(spark):
+    most, running, seen = max(spark.sparkContext.defaultParallelism, 5), [], []
+
+    def fit(no):
+        with room_to_fit(spark, 1000):
+            running.append(no)
+            time.sleep(0.5)
+            seen.append(len(running))
+            running.remove(no)
+
+    concurrently(spark, fit, range(2 * most), 2 * most)
+    assert len(seen) == 2 * most and max(seen) <= most
