@@ -192,3 +192,15 @@ def test_the_held_out_plan_adds_each_tree_once(training, executed_plans):
     executed_plans.clear()
     assert len(watch.follow(model.classifier)) == 6
     assert executed_plans[0].count(" * ") == 6
+
+
+def test_the_held_out_plan_is_no_deeper_for_more_trees(training, executed_plans):
+    model = TreeModel.fit(training, 0, replace(SMALL, depth=1), rounds=6)
+
+    def projections(tree_count):
+        watch = HeldOutWatch(model.inputs.with_vector(training.held_out_rows(0)), patience=10)
+        executed_plans.clear()
+        watch.follow(first_trees(model.classifier, tree_count))
+        return executed_plans[0].count("Project")
+
+    assert projections(6) == projections(2)
