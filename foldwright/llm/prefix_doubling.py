@@ -29,28 +29,41 @@ def repeated_windows(phrases: DataFrame, window: int) -> DataFrame:
     width = math.ceil(window / 2)
     while width > MAX_SEED_BYTES:
         width = math.ceil(width / 2)
-    offset = min(width, window - width)
     # A phrase becomes up to a row per byte, and a task holds the sorts of all rounds at once.
     (suffixes,) = phrases.selectExpr("coalesce(sum(length(phrase)), 0)").first()
     tasks = max(tasks_for(suffixes), parallelism(phrases.sparkSession))
-    pairs = _seed_pairs(in_tasks(phrases, tasks, "anchor"), width, offset)
-    while (width := width + offset) < window:
-        offset = min(width, window - width)
+    pairs = _seed_pairs(in_tasks(phrases, tasks, "anchor"), width, window)
+    for offset in _offsets(width, window)[1:]:
         pairs = _pair_up(_rerank(pairs), offset)
     equal = Window.partitionBy("anchor", "rank", "next_rank")
     judged = pairs.select(*_SUFFIX, F.min("doc_id").over(equal).alias("earliest"))
     return judged.where("doc_id > earliest").select(*_SUFFIX)
 
 
-def _seed_pairs(phrases: DataFrame, width: int, offset: int) -> DataFrame:
-    starts = F.expr(f"explode(sequence(0, length(phrase) - {width + offset}))")
-    return phrases.withColumn("start", starts).select(
-        *_SUFFIX,
-        *named(
-            rank=f"substring(phrase, start + 1, {width})",
-            next_rank=f"substring(phrase, start + {1 + offset}, {width})",
-        ),
+def _offsets(width: int, window: int) -> list[int]:
+    """By how many bytes each round lengthens the prefixes, from ``width`` up to ``window``."""
+    offsets = []
+    while width < window:
+        offsets.append(min(width, window - width))
+        width += offsets[-1]
+    return offsets
+
+
+def _seed_pairs(phrases: DataFrame, width: int, window: int) -> DataFrame:
+    """The first pairs of ranks, for the suffixes that some window is put together from.
+
+    Those lie whole pairs beyond the window's start, or beyond the start of its second half.
+    """
+    offsets = _offsets(width, window)
+    span, windows = width + offsets[0], f"length(phrase) - {window - 1}"
+    starts = F.expr(f"explode(sequence(0, length(phrase) - {span}))")
+    needed = f"least(start % {span}, pmod(start - {offsets[-1]}, {span})) < {windows}"
+    # Strings compare by their bytes too, valid or not, and a sort need not copy them to do so.
+    ranks = named(
+        rank=f"string(substring(phrase, start + 1, {width}))",
+        next_rank=f"string(substring(phrase, start + {1 + offsets[0]}, {width}))",
     )
+    return phrases.withColumn("start", starts).where(needed).select(*_SUFFIX, *ranks)
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
@@ -65,8 +78,9 @@ def _rerank(pairs: DataFrame) -> DataFrame:
 def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
     """Pair each rank with the one ``offset`` bytes on.
 
-    If a suffix on the way there has left, the longer prefix holds a unique part and is settled too.
+    If the suffix there has left, the longer prefix holds a unique part and is settled too.
     """
-    along = Window.partitionBy("anchor", "doc_id", "place").orderBy("start")
-    ahead = {f"next_{name}": F.lead(name, offset).over(along) for name in ("rank", "start")}
+    phrase = Window.partitionBy("anchor", "doc_id", "place")
+    along = phrase.orderBy(F.col("start") % offset, "start")
+    ahead = {f"next_{name}": F.lead(name).over(along) for name in ("rank", "start")}
     return ranks.withColumns(ahead).where(f"next_start = start + {offset}").drop("next_start")

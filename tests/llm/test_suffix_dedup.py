@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from foldwright.llm import prefix_doubling
 from foldwright.llm.anchors import Phrases
 from foldwright.llm.prefix_doubling import repeated_windows
 from foldwright.llm.suffix_dedup import remove_repeated_passages
@@ -88,3 +89,18 @@ def test_suffix_sorting_takes_more_tasks_for_more_bytes(spark, monkeypatch):
 
     enough = max(10, spark.sparkContext.defaultParallelism)
     assert (tasks(10 * enough), tasks(30 * enough)) == (enough, 3 * enough)
+
+
+def test_only_the_suffixes_that_windows_are_made_of_are_sorted(spark, monkeypatch):
+    sorted_starts, rerank = [], prefix_doubling._rerank
+
+    def recording(pairs):
+        sorted_starts.append([start for (start,) in rows(pairs.where("doc_id = 0"), "start")])
+        return rerank(pairs)
+
+    monkeypatch.setattr(prefix_doubling, "_rerank", recording)
+    phrases = spark.range(2).selectExpr(
+        "id div 2 AS anchor", "id AS doc_id", "0L AS place", f"binary('{prose(1, 20)[:52]}') phrase"
+    )
+    assert rows(repeated_windows(phrases, 50), "doc_id", "start") == [(1, 0), (1, 1), (1, 2)]
+    assert sorted_starts == [[0, 1, 2, 24, 25, 26]]
