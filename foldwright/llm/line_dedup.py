@@ -27,9 +27,12 @@ from foldwright.operators.groups import with_group_totals, with_repeated_key
 from foldwright.sources.staging import Staging
 
 SIMILAR_LINES = Similarity(shingle=8, threshold=0.8, recall=0.998, max_hashes=64)
+# So much text is signed at a time. Its hashes, 8 bytes a character, then stay in the CPU's cache.
+SIGNED_BYTES = 128 << 10
 
 _LINES = r"split(text, '\n')"
 _PLACE = [*ROW_KEY, "line_no"]
+_UNUSUAL_SPACES = (b"\t", b"\v", b"\f", b"\r", b"  ")
 
 
 def remove_duplicate_lines(
@@ -61,6 +64,13 @@ def _plain(line: bytes) -> str:
     return b" ".join(line.split()).decode(errors="replace").lower()
 
 
+def _plain_lines(text: bytes) -> list[str]:
+    """:func:`_plain` of every line. A text with only single blanks is not cut into words."""
+    if any(space in text for space in _UNUSUAL_SPACES):
+        return list(map(_plain, text.split(b"\n")))
+    return [line.strip().decode(errors="replace").lower() for line in text.split(b"\n")]
+
+
 def _shingles(width: int, lines: list[bytes]) -> Shingles:
     return Shingles.of_characters(list(map(_plain, lines)), width)
 
@@ -71,6 +81,7 @@ def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
         rows.withColumn("text", F.col("text").cast("binary")),
         partial(_sign, similarity),
         "doc_id long, variant int, line_no int, digest binary, buckets array<long>",
+        SIGNED_BYTES,
     )
     first = named(first=f"min(struct({', '.join(_PLACE)}, buckets))")
     distinct = signed.groupBy("digest").agg(*first).select("first.*")
@@ -80,7 +91,7 @@ def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _sign(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     owners, numbers, lines = [], [], []
     for owner, text in enumerate(chunk["text"].to_pylist()):
-        for number, line in enumerate(map(_plain, text.split(b"\n"))):
+        for number, line in enumerate(_plain_lines(text)):
             if line:
                 owners.append(owner)
                 numbers.append(number)

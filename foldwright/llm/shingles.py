@@ -79,7 +79,8 @@ class Shingles(NamedTuple):
         Shingles are numbered by their very symbols, so no hash collision can add to an overlap.
         """
         count = len(self.lengths)
-        numbers = self._combined(np.int64, lambda left, right: pd.factorize(left << 32 | right)[0])
+        compact = self._replace(symbols=pd.factorize(self.symbols)[0])
+        numbers, _ = pd.factorize(compact._combined(np.int64, _paired))
         owners = np.repeat(np.arange(count), self._counts)
         held = np.sort(numbers * count + owners)
         numbers, owners = np.divmod(held[np.diff(held, prepend=-1) > 0], count)
@@ -120,6 +121,12 @@ class Shingles(NamedTuple):
         return values[ranges(starts_of(self.lengths), self._counts)]
 
 
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number for each distinct pair. Its parts are renumbered only if too large to fit in one."""
+    left, right = (pd.factorize(part)[0] if part.max() >> 31 else part for part in (left, right))
+    return left * (right.max() + 1) + right
+
+
 def _band_hashes(
     signatures: np.ndarray, banding: Banding, random: np.random.RandomState
 ) -> np.ndarray:

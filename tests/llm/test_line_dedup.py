@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from foldwright.llm.line_dedup import SIMILAR_LINES, remove_duplicate_lines
 from foldwright.llm.shingles import Shingles
+from foldwright.operators.groups import with_repeated_key
 from tests.llm.support import (
     corpus,
     identified,
@@ -13,7 +15,7 @@ from tests.llm.support import (
     reworded,
     words_of,
 )
-from tests.support import rows, smallest_connected
+from tests.support import plan_text, rows, smallest_connected
 
 
 def shingles(line):
@@ -68,3 +70,20 @@ def test_banding_finds_pairs_right_at_the_threshold(spark, size):
     buckets = [set(row) for row in bands]
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 990
     assert not any(one & other for one, other in zip(buckets[::2], buckets[2::2]))
+
+
+@pytest.mark.parametrize("alphabet", [2, 200, 60_000])
+def test_overlaps_are_exact_for_alphabets_of_any_size(alphabet):
+    chance = random.Random(0)
+    text = "".join(chr(0x10000 + chance.randrange(alphabet)) for _ in range(3000))
+    lines = [text, text[:2000], text[1000:], text[::-1], text[:5]]
+    expected = [[len(shingles(one) & shingles(other)) for other in lines] for one in lines]
+    assert Shingles.of_characters(lines, 8).overlaps().tolist() == expected
+
+
+def test_shared_buckets_are_found_by_sorting_a_single_number(spark, monkeypatch):
+    monkeypatch.setattr("foldwright.operators.groups.SEARCH_SHARE", 1.0)
+    members = spark.range(300).selectExpr("id AS node", "if(id < 100, id, 3) AS bucket")
+    shared = with_repeated_key(members, "bucket", "node")
+    assert re.search(r"\[bucket#\d+L ASC NULLS FIRST\]", plan_text(shared))
+    assert rows(shared) == [(node, 3) for node in (3, *range(100, 300))]
