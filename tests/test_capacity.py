@@ -9,6 +9,7 @@ from foldwright.models.training import TrainingSet
 from foldwright.models.trees import TreeModel
 from foldwright.runtime import concurrently
 from foldwright.settings import Settings, TreeSettings
+from tests.support import rows
 
 pytestmark = pytest.mark.alone
 
@@ -66,3 +67,27 @@ def test_small_fits_do_not_outnumber_the_cores(spark):
 
     concurrently(spark, fit, range(2 * most), 2 * most)
     assert len(seen) == 2 * most and max(seen) <= most
+
+
+def test_large_fits_encode_their_rows_once_and_grow_the_same_trees(spark, monkeypatch):
+    sheets = spark.range(900).selectExpr(
+        "id", "int(id % 3) AS fold", "int(rand(1) * 900 < id) AS target", "id AS x"
+    )
+    monkeypatch.setattr("foldwright.models.training.ROWS_PER_TASK", 300)
+    training = TrainingSet(sheets, Settings(fold_count=3), expected_rows=900)
+    family = TreeSettings("ordinal", depth=2, min_leaf_rows=1, row_share=0.5)
+    seen, grow = [], GBTClassifier.fit
+
+    def fit(learner, matrix):
+        seen.append((matrix, matrix.storageLevel.useMemory))
+        return grow(learner, matrix)
+
+    def predictions():
+        return rows(TreeModel.fit(training, 0, family, 2).score(training.rows), "id", "prediction")
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    as_small_fit = predictions()
+    monkeypatch.setattr("foldwright.models.capacity.ROWS_WORTH_CACHING", 600)
+    assert predictions() == as_small_fit
+    assert [was_cached for _, was_cached in seen] == [False, True]
+    assert not any(matrix.storageLevel.useMemory for matrix, _ in seen)
