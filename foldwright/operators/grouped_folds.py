@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.errors import InvalidData
-from foldwright.functions.sql import array, named
+from foldwright.functions.sql import array, named, unfused
 from foldwright.functions.values import is_missing, value_or_null
 from foldwright.operators.components import union_find
 from foldwright.operators.groups import spread_join, with_group_totals, with_repeated_key
@@ -28,21 +28,8 @@ def near_duplicate_groups(train: DataFrame) -> DataFrame:
     left out, so each row is listed under a 128-bit hash of every such remainder, and linked only
     to the first row with the same hash. No pairs are formed.
     """
-    fields = feature_fields(train)
-
-    def remainders(seed: int) -> str:
-        cells = array(
-            f"xxhash64({seed}, {no}, {is_missing(field)}, {value_or_null(field)})"
-            for no, field in enumerate(fields)
-        )
-        return f"""aggregate({cells}, 0L, (whole, cell) -> whole ^ cell,
-            whole -> transform({cells}, cell -> whole ^ cell))"""
-
-    listed = train.select("id", *named(high=remainders(0), low=remainders(1))).select(
-        "id", F.expr("inline(arrays_zip(high, low))")
-    )
     with Staging(train.sparkSession) as staging:
-        shared = staging.store(with_repeated_key(listed, "high", "id"))
+        shared = staging.store(with_repeated_key(_remainders(train), "high", "id"))
         links = with_group_totals(shared, ["high", "low"], "id", first=("min", "id"))
         roots = union_find(links.select("id", "first"), staging).withColumnRenamed("node", "id")
         rooted = train.select("id", "target").join(roots, "id", "left")
@@ -86,6 +73,26 @@ def with_leaks(folds: DataFrame) -> DataFrame:
     return spans.withColumn("leaked", F.expr("_low < _high")).drop("_low", "_high")
 
 
+def _remainders(train: DataFrame) -> DataFrame:
+    """Per ``id`` and feature, the ``high`` and ``low`` half of a hash of the other features."""
+
+    def cells(seed: int) -> str:
+        hashes = (
+            f"xxhash64({seed}, {no}, {is_missing(field)}, {value_or_null(field)})"
+            for no, field in enumerate(feature_fields(train))
+        )
+        return unfused(array(hashes))
+
+    whole = "aggregate({}, 0L, (whole, cell) -> whole ^ cell)".format
+    # Ahead of an inner explode, Spark would hash every cell again to see whether there is any.
+    return (
+        train.select("id", *named(highs=cells(0), lows=cells(1)))
+        .select("*", *named(high=whole("highs"), low=whole("lows")))
+        .select("*", F.posexplode_outer("highs").alias("place", "cell"))
+        .select("id", *named(high="high ^ cell", low="low ^ lows[place]"))
+    )
+
+
 def _dealt_in_turn(groups: DataFrame, fold_count: int) -> tuple[int, int]:
     """The positions that cover all larger groups, and a group of each class for every fold."""
     negative, positive, total, first, last = groups.selectExpr(
