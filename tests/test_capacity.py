@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from foldwright.models.capacity import room_to_fit
 from foldwright.models.training import TrainingSet
-from foldwright.models.trees import TreeModel
+from foldwright.models.trees import HeldOutWatch, TreeModel
 from foldwright.runtime import concurrently
 from foldwright.settings import Settings, TreeSettings
 from tests.support import rows
@@ -91,3 +91,18 @@ def test_large_fits_encode_their_rows_once_and_grow_the_same_trees(spark, monkey
     assert predictions() == as_small_fit
     assert [was_cached for _, was_cached in seen] == [False, True]
     assert not any(matrix.storageLevel.useMemory for matrix, _ in seen)
+
+
+def test_the_heap_is_still_spared_while_held_out_rows_are_scored(spark, monkeypatch):
+    seen = []
+
+    def follow(watch, classifier):
+        is_watched = any(thread.name == "foldwright-memory" for thread in threading.enumerate())
+        seen.append((spark.sparkContext.getConf().get("spark.broadcast.blockSize"), is_watched))
+        return [0.5]
+
+    monkeypatch.setattr(HeldOutWatch, "follow", follow)
+    sheets = spark.range(900).selectExpr("id", "int(id % 3) AS fold", "id % 2 AS target", "id AS x")
+    family = TreeSettings("text", depth=1, min_leaf_rows=1, round_limit=1)
+    TreeModel.fit_with_early_stopping(TrainingSet(sheets, Settings(fold_count=3)), 0, family)
+    assert seen == [("128k", True)]
