@@ -1,38 +1,39 @@
-"""Fuzzy deduplication of lines across a corpus.
+"""Fuzzy deduplication of lines across a corpus, in DataFrame operations only.
 
-1. Every line gets a MinHash signature of its character shingles, and equal lines become one.
+1. Equal lines become one, which gets a MinHash signature of its character shingles.
 2. Band hashes are shuffled, and lines that share no bucket with another are done.
-3. The others' texts are fetched and verified by their exact Jaccard similarity (``tiles``).
-4. Union-find joins the similar lines, and of each component only the first occurrence stays.
+3. The others are verified against their buckets' pivots, by the Jaccard similarity of their whole
+   shingle sets, and union-find joins the similar ones. That settles most buckets in linear time.
+4. Where a bucket still spans several components, their lines are compared too. So the components
+   are those of all candidate pairs, and of each only the first occurrence stays.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
 from foldwright.llm.banding import Similarity
-from foldwright.llm.batches import Columns, as_lists, map_text_chunks
-from foldwright.llm.corpus import ROW_KEY, WORD, let, texts
-from foldwright.llm.shingles import Shingles
-from foldwright.llm.tiles import verify_candidates
+from foldwright.llm.corpus import ROW_KEY, WORD, let, single_spaced, texts
+from foldwright.llm.line_shingles import (
+    are_similar,
+    least_differing,
+    line_buckets,
+    parities,
+    shingles,
+)
 from foldwright.operators.components import union_find
-from foldwright.operators.groups import with_group_totals, with_repeated_key
+from foldwright.operators.groups import spread_join, with_group_totals, with_repeated_key
 from foldwright.sources.staging import Staging
 
 SIMILAR_LINES = Similarity(shingle=8, threshold=0.8, recall=0.998, max_hashes=64)
-# So much text is signed at a time. Its hashes, 8 bytes a character, then stay in the CPU's cache.
-SIGNED_BYTES = 128 << 10
+# A bucket that spans several components is compared in parts of about so many lines.
+PART_LINES = 1024
 
 _LINES = r"split(text, '\n')"
 _PLACE = [*ROW_KEY, "line_no"]
-_UNUSUAL_SPACES = (b"\t", b"\v", b"\f", b"\r", b"  ")
+_SPOKE = ["node", "pivot"]
 
 
 def remove_duplicate_lines(
@@ -51,65 +52,35 @@ def remove_duplicate_lines(
         members = lines.select("node", *named(bucket="explode(buckets)"))
         members = staging.store(with_repeated_key(members, "bucket", "node"))
         candidates = staging.store(lines.drop("buckets").join(members, "node", "left_semi"))
-        shingler = partial(_shingles, similarity.shingle)
-        found = verify_candidates(
-            members, _line_texts(candidates, rows), shingler, similarity.threshold, staging
-        )
-        roots = union_find(found.select("node", "partner"), staging)
+        line_texts = staging.store(_line_texts(candidates, rows))
+        roots = _components(members, line_texts, similarity, staging)
         kept = staging.result(_kept_lines(lines, candidates, roots))
     return rows.join(kept, ROW_KEY, "left").select("doc_id", F.inline(F.expr(_only_lines("kept"))))
 
 
-def _plain(line: bytes) -> str:
-    return b" ".join(line.split()).decode(errors="replace").lower()
-
-
-def _plain_lines(text: bytes) -> list[str]:
-    """:func:`_plain` of every line. A text with only single blanks is not cut into words."""
-    if any(space in text for space in _UNUSUAL_SPACES):
-        return list(map(_plain, text.split(b"\n")))
-    return [line.strip().decode(errors="replace").lower() for line in text.split(b"\n")]
-
-
-def _shingles(width: int, lines: list[bytes]) -> Shingles:
-    return Shingles.of_characters(list(map(_plain, lines)), width)
+def _plain(line: str) -> str:
+    return f"lower(trim({single_spaced(line)}))"
 
 
 def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct line, told by a 128-bit digest, with its first place, buckets and a number."""
-    signed = map_text_chunks(
-        rows.withColumn("text", F.col("text").cast("binary")),
-        partial(_sign, similarity),
-        "doc_id long, variant int, line_no int, digest binary, buckets array<long>",
-        SIGNED_BYTES,
+    plain = f"posexplode(transform({_LINES}, one -> {_plain('one')})) AS (line_no, line)"
+    distinct = (
+        rows.selectExpr(*ROW_KEY, plain)
+        .where("line != ''")
+        .groupBy(*named(high="xxhash64(line)", low="xxhash64(0, line)"))
+        .agg(*named(first=f"min(struct({', '.join(_PLACE)}, line))", copies="count(*)"))
+        .select("high", "low", "copies", "first.*")
     )
-    first = named(first=f"min(struct({', '.join(_PLACE)}, buckets))")
-    distinct = signed.groupBy("digest").agg(*first).select("first.*")
-    return distinct.withColumn("node", F.monotonically_increasing_id())
-
-
-def _sign(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
-    owners, numbers, lines = [], [], []
-    for owner, text in enumerate(chunk["text"].to_pylist()):
-        for number, line in enumerate(_plain_lines(text)):
-            if line:
-                owners.append(owner)
-                numbers.append(number)
-                lines.append(line)
-    shingles = Shingles.of_characters(lines, similarity.shingle)
-    buckets = shingles.one_permutation_bands(similarity.banding, similarity.seed)
-    return {
-        **{name: chunk[name].to_numpy()[owners] for name in ROW_KEY},
-        "line_no": numbers,
-        "digest": [hashlib.blake2b(line.encode(), digest_size=16).digest() for line in lines],
-        "buckets": as_lists(buckets.ravel(), np.full(len(lines), similarity.banding.bands)),
-    }
+    signed = line_buckets(distinct, ["high", "low", "copies", *_PLACE], similarity)
+    # The more copies a line has, the smaller its number, so the smallest in a bucket is typical.
+    node = "monotonically_increasing_id() - shiftleft(bigint(least(log2(copies), 31)), 58)"
+    return signed.select(*_PLACE, "buckets", *named(node=node))
 
 
 def _line_texts(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = candidates.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(node, line_no))"))
-    fetched = """transform(wanted, one -> struct(
-        one.node, binary(lines[one.line_no]) AS text, 1L AS weight))"""
+    fetched = f"transform(wanted, one -> struct(one.node, {_plain('lines[one.line_no]')} AS line))"
     return (
         rows.join(wanted, ROW_KEY)
         .dropDuplicates(ROW_KEY)
@@ -117,6 +88,102 @@ def _line_texts(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _components(
+    members: DataFrame, line_texts: DataFrame, similarity: Similarity, staging: Staging
+) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its component. A root itself gets no row."""
+    members = staging.store(
+        with_group_totals(members, ["bucket"], "node", pivot=("min", "node"), crowd=("sum", "1"))
+    )
+    spokes = staging.store(_spokes(members, line_texts, similarity))
+    roots = union_find(spokes.where("similar").select(*_SPOKE), staging)
+    unsettled = staging.store(_unsettled(members, spokes, roots))
+    merged = union_find(_bridges(unsettled, similarity.threshold), staging)
+    moved = spread_join(roots, merged.toDF("root", "new_root"), ["root"], "node")
+    every = roots.union(merged).union(moved.select("node", "new_root"))
+    return staging.store(every.groupBy("node").agg(*named(root="min(root)")))
+
+
+def _spokes(members: DataFrame, line_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each line against each of its pivots: whether they are ``similar``, and its ``size``.
+
+    If a third line shares their bucket, ``difference`` has the shingles of only one of the two.
+    """
+    pairs = members.where("node != pivot").groupBy(*_SPOKE).agg(*named(crowd="max(crowd)"))
+    pivots, width = line_texts.toDF("pivot", "pivot_line"), similarity.shingle
+    sizes, differing = "2 * size - size(added) + size(lost)", "size(added) + size(lost)"
+    return (
+        spread_join(pairs, pivots, ["pivot"], "node")
+        .join(line_texts, "node")
+        .select("*", *named(ours=shingles("line", width), theirs=shingles("pivot_line", width)))
+        .select(
+            "*",
+            *named(
+                size="size(array_distinct(ours))",
+                added="array_except(ours, theirs)",
+                lost="array_except(theirs, ours)",
+            ),
+        )
+        .select(
+            *_SPOKE,
+            "size",
+            *named(
+                similar=are_similar(sizes, differing, similarity.threshold),
+                difference="if(crowd > 2, concat(added, lost), NULL)",
+            ),
+        )
+    )
+
+
+def _unsettled(members: DataFrame, spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets' lines that are yet to be compared, and which lie ``outside`` the pivot's set."""
+    rooted = (
+        members.where("crowd > 2")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    spans = with_group_totals(
+        rooted,
+        ["bucket"],
+        "node",
+        pivot_root=("min", "if(node = pivot, root, NULL)"),
+        lowest=("min", "if(node != pivot, root, NULL)"),
+        highest=("max", "if(node != pivot, root, NULL)"),
+    )
+    crowded = spokes.where("difference IS NOT NULL")
+    return (
+        spans.where("node != pivot AND lowest < highest")
+        .join(crowded, _SPOKE)
+        .join(parities(crowded, _SPOKE, "difference"), _SPOKE)
+        .select(
+            *"bucket node root size difference parity".split(),
+            *named(outside="root != pivot_root", parts=f"ceil(crowd / {PART_LINES})"),
+        )
+    )
+
+
+def _bridges(unsettled: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of roots whose components have similar lines in a bucket.
+
+    Two lines differ in just those shingles in which only one of them differs from the pivot. Their
+    parities rule out most pairs before these are counted, and never a similar one.
+    """
+    visitors = unsettled.where("outside").select("*", *named(part="explode(sequence(1, parts))"))
+    hosts = unsettled.select("*", *named(part="pmod(xxhash64(node), parts) + 1"))
+    differing = """size(one.difference) + size(other.difference)
+        - 2 * size(array_intersect(one.difference, other.difference))"""
+    may_be, are = (
+        are_similar("one.size + other.size", count, threshold)
+        for count in (least_differing("one.parity", "other.parity"), differing)
+    )
+    return (
+        visitors.alias("one")
+        .join(hosts.alias("other"), ["bucket", "part"])
+        .where(f"(one.root < other.root OR NOT other.outside) AND {may_be} AND {are}")
+        .select("one.root", "other.root")
+    )
+
+
 def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """For each document the numbers of its lines that are the first of their component."""
     rooted = candidates.join(roots, "node", "left").select(

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from foldwright.llm.line_dedup import SIMILAR_LINES, remove_duplicate_lines
+from foldwright.llm.line_shingles import line_buckets
 from foldwright.llm.shingles import Shingles
 from foldwright.operators.groups import with_repeated_key
 from tests.llm.support import (
@@ -15,7 +16,7 @@ from tests.llm.support import (
     reworded,
     words_of,
 )
-from tests.support import plan_text, rows, smallest_connected
+from tests.support import plan_text, rows, smallest_connected, table
 
 
 def shingles(line):
@@ -87,3 +88,30 @@ def test_shared_buckets_are_found_by_sorting_a_single_number(spark, monkeypatch)
     shared = with_repeated_key(members, "bucket", "node")
     assert re.search(r"\[bucket#\d+L ASC NULLS FIRST\]", plan_text(shared))
     assert rows(shared) == [(node, 3) for node in (3, *range(100, 300))]
+
+
+def test_buckets_in_parts_lose_no_link_and_need_no_python(spark, executed_plans, monkeypatch):
+    monkeypatch.setattr("foldwright.llm.line_dedup.PART_LINES", 4)
+    # Made-up twins that are like each other, but not like the frequent line that they begin with.
+    common = prose(5, 60)
+    twins = [f"{common} {prose(600 + no, 20)}{end}" for no in range(40) for end in ".!"]
+    documents = list(enumerate([common] * 4 + twins))
+    found = rows(remove_duplicate_lines(corpus(spark, documents)))
+    assert found == by_brute_force(documents)
+    assert len(executed_plans) > 1
+    assert not re.findall("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(executed_plans))
+
+
+@pytest.mark.parametrize(("size", "letters"), [(25, "abc"), (25, "é語😀"), (400, "abc")])
+def test_buckets_in_sql_find_pairs_right_at_the_threshold(spark, size, letters):
+    spelling = str.maketrans("abc", letters, " ")
+    lines = [
+        prose(seed, 90).translate(spelling)[: int(size * part) + 7]
+        for seed in range(1000)
+        for part in (1.0, 0.8)
+    ]
+    numbered = table(spark, "no int, line string", list(enumerate(lines)))
+    signed = line_buckets(numbered, ["no"], SIMILAR_LINES)
+    buckets = [set(found) for _, found in sorted(signed.collect())]
+    assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 990
+    assert not any(one & other for one, other in zip(buckets[::2], buckets[2::2]))
