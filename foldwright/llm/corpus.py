@@ -31,11 +31,16 @@ def single_spaced(text: str) -> str:
 
     Most texts have only single blanks and line feeds, and are spared the regular expression.
     """
+    return let("flat", f"replace({text}, chr(10), ' ')", single_spaced_line("flat"))
+
+
+def single_spaced_line(line: str) -> str:
+    """:func:`single_spaced` for a column without line feeds, in a form that Spark can compile."""
     unusual = " OR ".join(
-        f"contains(flat, {space})" for space in ("'  '", "chr(9)", "chr(11)", "chr(12)", "chr(13)")
+        f"contains({line}, {space})"
+        for space in ("'  '", "chr(9)", "chr(11)", "chr(12)", "chr(13)")
     )
-    spaced = f"if({unusual}, regexp_replace(flat, {_SPACES}, ' '), flat)"
-    return let("flat", f"replace({text}, chr(10), ' ')", spaced)
+    return f"if({unusual}, regexp_replace({line}, {_SPACES}, ' '), {line})"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.sql import named
 from foldwright.llm.banding import Similarity
-from foldwright.llm.corpus import ROW_KEY, WORD, let, single_spaced, texts
+from foldwright.llm.corpus import ROW_KEY, WORD, let, single_spaced_line, texts
 from foldwright.llm.line_shingles import (
     are_similar,
     least_differing,
@@ -59,20 +59,22 @@ def remove_duplicate_lines(
 
 
 def _plain(line: str) -> str:
-    return f"lower(trim({single_spaced(line)}))"
+    return f"lower(trim({single_spaced_line(line)}))"
 
 
 def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct line, told by a 128-bit digest, with its first place, buckets and a number."""
-    plain = f"posexplode(transform({_LINES}, one -> {_plain('one')})) AS (line_no, line)"
     distinct = (
-        rows.selectExpr(*ROW_KEY, plain)
-        .where("line != ''")
+        rows.selectExpr(*ROW_KEY, f"posexplode({_LINES}) AS (line_no, line)")
+        .where(f"line RLIKE {WORD}")
+        .select(*_PLACE, *named(line=_plain("line")))
         .groupBy(*named(high="xxhash64(line)", low="xxhash64(0, line)"))
         .agg(*named(first=f"min(struct({', '.join(_PLACE)}, line))", copies="count(*)"))
+        # Signing reads these twice. If both readings need the count, they share one shuffle.
+        .where("copies > 0")
         .select("high", "low", "copies", "first.*")
     )
-    signed = line_buckets(distinct, ["high", "low", "copies", *_PLACE], similarity)
+    signed = line_buckets(distinct, ["high", "low"], similarity)
     # The more copies a line has, the smaller its number, so the smallest in a bucket is typical.
     node = "monotonically_increasing_id() - shiftleft(bigint(least(log2(copies), 31)), 58)"
     return signed.select(*_PLACE, "buckets", *named(node=node))
@@ -80,11 +82,13 @@ def _distinct_lines(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _line_texts(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = candidates.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(node, line_no))"))
-    fetched = f"transform(wanted, one -> struct(one.node, {_plain('lines[one.line_no]')} AS line))"
     return (
         rows.join(wanted, ROW_KEY)
-        .dropDuplicates(ROW_KEY)
-        .select(F.inline(F.expr(let("lines", _LINES, fetched))))
+        .select("wanted", *named(lines=_LINES))
+        .select("lines", F.inline("wanted"))
+        .select("node", *named(line="lines[line_no]"))
+        .select("node", *named(line=_plain("line")))
+        .distinct()
     )
 
 
@@ -190,10 +194,13 @@ def _kept_lines(lines: DataFrame, candidates: DataFrame, roots: DataFrame) -> Da
         "node", *named(root="coalesce(root, node)", place=f"struct({', '.join(_PLACE)})")
     )
     placed = with_group_totals(rooted, ["root"], "node", first=("min", "place"))
+    later = placed.where("place > first").select("place.*").withColumnRenamed("line_no", "later")
     return (
-        lines.join(placed.where("place > first"), "node", "left_anti")
+        lines.select(*_PLACE)
+        .unionByName(later, allowMissingColumns=True)
+        .repartition(*ROW_KEY)
         .groupBy(*ROW_KEY)
-        .agg(*named(kept="collect_list(line_no)"))
+        .agg(*named(kept="array_except(collect_list(line_no), collect_list(later))"))
     )
 
 

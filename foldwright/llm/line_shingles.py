@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -11,54 +12,88 @@ from foldwright.llm.banding import Similarity
 from foldwright.llm.corpus import let
 
 # A line is signed in rows of so many shingles, which share the cost of being aggregated.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 8
 # A 64-bit hash gives so many orders of the shingles: it is read from another bit on for each.
 ORDERS_PER_HASH = 48
+# A line is expected to have at least so many early ranks in each order.
+EARLY_RANKS = 6
+MOST_ZEROS = 6
 PARITY_WORDS = 16
 # In UTF-32 a shingle is found by its offset, without counting the characters before it.
 _CHARACTER_BYTES = 4
 
 
 def line_buckets(lines: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
-    """The ``keys`` of each ``line`` with its ``buckets``, a hash of each band of its signature.
+    """Replace each ``line`` by its ``buckets``, a hash of each band of its signature.
 
-    No lambda is involved, so that Spark compiles all work per shingle. Lines that are partitioned
-    by some of their keys are not shuffled.
+    ``keys`` identify a line, and lines that are partitioned by them are not shuffled. The few
+    minima that :func:`early_minima` leaves open are searched for among all shingles.
     """
-    width, banding = similarity.shingle, similarity.banding
-    places = range(SHINGLES_PER_ROW)
-    starts = [f"least(start + {place * _CHARACTER_BYTES}, last)" for place in places]
-    hashes = {
-        f"hash_{no}_{place}": f"xxhash64({similarity.seed}L, {no}, crc32({_shingle(at, width)}))"
-        for no in range(0, banding.hashes, ORDERS_PER_HASH)
-        for place, at in enumerate(starts)
-    }
-    smallest = {}
-    for no in range(banding.hashes):
-        shift = no % ORDERS_PER_HASH
-        ranks = (f"shiftleft(hash_{no - shift}_{place}, {shift})" for place in places)
-        smallest[f"smallest_{no}"] = f"min(least({', '.join(ranks)}))"
+    banding, minima, smallest = similarity.banding, {}, []
+    for orders in batched(range(banding.hashes), ORDERS_PER_HASH):
+        first = orders[0]
+        hashes = _per_shingle("line", similarity.shingle, _signing_hash("start", first, similarity))
+        searched = "coalesce(known, array_min(transform(hashes, one -> shiftleft(one, shift))))"
+        filled = f"transform(minima_{first}, (known, shift) -> {searched})"
+        filled = let("hashes", f"array_distinct({hashes})", filled)
+        minima[f"all_minima_{first}"] = f"if(is_open, {filled}, minima_{first})"
+        smallest += [f"all_minima_{first}[{no - first}]" for no in orders]
     bands = (
-        f"xxhash64({band}, {', '.join(list(smallest)[band :: banding.bands])})"
+        f"xxhash64({band}, {', '.join(smallest[band :: banding.bands])})"
         for band in range(banding.bands)
     )
+    return (
+        lines.join(early_minima(lines, keys, similarity).hint("merge"), keys)
+        .select("*", *named(**minima))
+        .select(*lines.drop("line").columns, *named(buckets=array(bands)))
+    )
+
+
+def early_minima(lines: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """Each line's smallest ranks in the orders from ``n`` on, as the array ``minima_n``.
+
+    An order in which no rank is early has a null there, and the line ``is_open``.
+    A rank is early if it begins as the smallest integer does, with a one and some zeros: the more,
+    the longer the line. A few bit operations tell that for all orders at once, so most rows of
+    shingles need no comparison in an order. No lambda is involved, so that Spark compiles it all.
+    """
+    places, zeros = range(SHINGLES_PER_ROW), range(1, MOST_ZEROS + 1)
+    hashes, marks, smallest, minima = {}, {}, {}, {}
+    for orders in batched(range(similarity.banding.hashes), ORDERS_PER_HASH):
+        first = orders[0]
+        names = [f"hash_{first}_{place}" for place in places]
+        for place, name in enumerate(names):
+            start = f"least(start + {place * _CHARACTER_BYTES}, last)"
+            hashes[name] = _signing_hash(start, first, similarity)
+        early = (
+            f"({name} & ~({' | '.join(f'shiftleft({name}, zero_{no})' for no in zeros)}))"
+            for name in names
+        )
+        marks[f"early_{first}"] = f"if(zeros < 1, -1L, {' | '.join(early)})"
+        for shift, no in enumerate(orders):
+            ranks = ", ".join(f"shiftleft({name}, {shift})" for name in names)
+            has_early = f"shiftleft(early_{first}, {shift}) < 0"
+            smallest[f"smallest_{no}"] = f"min(least({ranks})) FILTER (WHERE {has_early})"
+        minima[f"minima_{first}"] = array(f"smallest_{no}" for no in orders)
+    is_open = f"array_contains({array(f'{name} IS NULL' for name in smallest)}, true)"
     step = SHINGLES_PER_ROW * _CHARACTER_BYTES
     return (
         lines.select(*keys, *named(symbols=_symbols("line")))
-        .select("*", *named(last=_last_start(width)))
+        .select("*", *named(last=_last_start(similarity.shingle)))
+        .select("*", *named(zeros=f"int(log2(last / {2 * EARLY_RANKS * _CHARACTER_BYTES}))"))
+        .select("*", *named(**{f"zero_{no}": f"least({no}, zeros)" for no in zeros}))
         .select("*", *named(start=f"explode(sequence(1, last, {step}))"))
-        .select(*keys, *named(**hashes))
+        .select("*", *named(**hashes))
+        .select("*", *named(**marks))
         .groupBy(*keys)
         .agg(*named(**smallest))
-        .select(*keys, *named(buckets=array(bands)))
+        .select(*keys, *named(**minima, is_open=is_open))
     )
 
 
 def shingles(line: str, width: int) -> str:
     """SQL for a 64-bit hash of every shingle of a line. A shorter line is its own only shingle."""
-    starts = f"sequence(1, {_last_start(width)}, {_CHARACTER_BYTES})"
-    hashes = f"transform({starts}, start -> xxhash64({_shingle('start', width)}))"
-    return let("symbols", _symbols(line), hashes)
+    return _per_shingle(line, width, f"xxhash64({_shingle('start', width)})")
 
 
 def are_similar(sizes: str, differing: str, threshold: float) -> str:
@@ -87,6 +122,15 @@ def least_differing(one: str, other: str) -> str:
     return total([f"bit_count({one}[{no}] ^ {other}[{no}])" for no in range(PARITY_WORDS)])
 
 
+def _signing_hash(start: str, no: int, similarity: Similarity) -> str:
+    return f"xxhash64({similarity.seed}L, {no}, crc32({_shingle(start, similarity.shingle)}))"
+
+
+def _per_shingle(line: str, width: int, value: str) -> str:
+    starts = f"sequence(1, {_last_start(width)}, {_CHARACTER_BYTES})"
+    return let("symbols", _symbols(line), f"transform({starts}, start -> {value})")
+
+
 def _symbols(line: str) -> str:
     return f"encode({line}, 'UTF-32')"
 

@@ -1,10 +1,11 @@
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
 from foldwright.llm.line_dedup import SIMILAR_LINES, remove_duplicate_lines
-from foldwright.llm.line_shingles import line_buckets
+from foldwright.llm.line_shingles import early_minima, line_buckets
 from foldwright.llm.shingles import Shingles
 from foldwright.operators.groups import with_repeated_key
 from tests.llm.support import (
@@ -115,3 +116,22 @@ def test_buckets_in_sql_find_pairs_right_at_the_threshold(spark, size, letters):
     buckets = [set(found) for _, found in sorted(signed.collect())]
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 990
     assert not any(one & other for one, other in zip(buckets[::2], buckets[2::2]))
+
+
+@pytest.mark.parametrize("max_hashes", [64, 100])
+def test_skipping_late_ranks_leaves_every_bucket_as_it_is(spark, monkeypatch, max_hashes):
+    # Made-up lines of all lengths, and repetitive ones that have too few shingles for their length.
+    lines = ["x", *(prose(no, no) for no in range(1, 120)), prose(0, 3000)]
+    lines += ["é語😀" * 400, f"{prose(1, 9)} " * 30]
+    numbered = table(spark, "no int, line string", list(enumerate(lines)))
+    similarity = replace(SIMILAR_LINES, max_hashes=max_hashes)
+
+    def signed():
+        is_open = early_minima(numbered, ["no"], similarity).where("is_open").select("no")
+        buckets = line_buckets(numbered, ["no"], similarity)
+        return {row.no for row in is_open.collect()}, dict(buckets.collect())
+
+    searched, buckets = signed()
+    assert {len(lines) - 2, len(lines) - 1} <= searched and len(searched) < 15
+    monkeypatch.setattr("foldwright.llm.line_shingles.EARLY_RANKS", 10**6)
+    assert signed() == (set(), buckets)
